@@ -15,6 +15,7 @@ from galeframe.conventions import LOCAL_ZONE
 from galeframe.functions.names import ColumnOrName, column
 
 EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 PARITIES = ("odd", "even")
@@ -34,13 +35,12 @@ def time_literal(time: datetime) -> Column:
 
 def interval(length: timedelta) -> Column:
     """A day-time interval constant."""
-    return F.expr(f"interval {length // timedelta(microseconds=1)} microseconds")
+    return F.expr(f"interval {length // MICROSECOND} microseconds")
 
 
 def to_wall_clock(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """What the clocks of ``zone`` show at an instant."""
-    in_utc = time_literal(EPOCH) + F.unix_micros(column(instant)) * interval(timedelta(microseconds=1))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+    return time_literal(EPOCH) + F.unix_micros(F.from_utc_timestamp(column(instant), zone)) * interval(MICROSECOND)
 
 
 def zone_offset_minutes(text: ColumnOrName) -> Column:
@@ -56,9 +56,9 @@ def parse_time(text: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     trimmed = F.trim(column(text))
     length = F.when(F.substring(trimmed, 17, 1) == ":", 19).otherwise(16)
     written = F.replace(F.left(trimmed, length), F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
-    in_utc = written - zone_offset_minutes(text) * interval(timedelta(minutes=1))
-    converted = F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
-    return F.when(trimmed.rlike(TIME_PATTERN), F.coalesce(converted, written))
+    offset = zone_offset_minutes(text)
+    instant = F.timestamp_seconds(seconds_between(time_literal(EPOCH), written) - 60 * offset)
+    return F.when(trimmed.rlike(TIME_PATTERN), F.when(offset.isNull(), written).otherwise(to_wall_clock(instant, zone)))
 
 
 def from_day_number(days: ColumnOrName) -> Column:

@@ -1,113 +1,135 @@
 """Growing one model's trees inside a task, for training sets whose size has been checked to fit there."""
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 
 from galeframe.models.settings import BoostSettings
 from galeframe.models.trees import Tree, leaves
 
-MIN_BINS, MAX_BINS, ROWS_PER_BIN = 32, 256, 16
+MIN_BINS, MAX_BINS, ROWS_PER_BIN = 64, 256, 32
 MIN_GAIN = 1e-6
 
 
+class Splits(NamedTuple):
+    """The best split of each ``node`` that has one: its histogram cell, and the sums that go left."""
+
+    node: np.ndarray
+    cell: np.ndarray
+    missing_left: np.ndarray
+    gain: np.ndarray
+    left: np.ndarray
+
+
 class TreeGrower:
     """Fits trees to residuals level by level, from histograms over quantile bins.
 
-    A node's histogram has one line of ``bins`` cells per numeric feature, the last cell for missing values,
-    and then one cell per indicator. ``weight`` says for how many equal rows a row stands.
+    A node's histogram has a line of ``bins`` cells per numeric feature, the last cell for missing values,
+    and then a cell for "no indicator" and one per indicator. ``weight`` says for how many equal rows a row
+    stands. Sums are complex numbers, so that one operation adds residuals (real) and rows (imaginary).
     """
 
     def __init__(self, columns: np.ndarray, indicator: np.ndarray, weight: np.ndarray, settings: BoostSettings):
         self.settings, self.weight = settings, weight
-        self.bins = int(np.clip(len(weight) // ROWS_PER_BIN, MIN_BINS, MAX_BINS))
+        self.bins = min(max(len(weight) // ROWS_PER_BIN, MIN_BINS), MAX_BINS)
         self.edges = np.stack([_bin_edges(values, self.bins) for values in columns])
-        self.codes = np.stack([np.searchsorted(edges[:-1], values) for edges, values in zip(self.edges, columns)])
+        self.codes = np.stack([edges[:-1].searchsorted(values) for edges, values in zip(self.edges, columns)])
         self.indicators, self.indicator_codes = np.unique(np.append(indicator, -1), return_inverse=True)
 
     def grow(self, residual: np.ndarray, random: np.random.Generator) -> Tree:
         """One tree, fitted on random shares of the rows and the features."""
         weight = random.binomial(self.weight, self.settings.subsample)
-        rows = np.flatnonzero(weight)
-        sums = np.stack([residual[rows] * weight[rows], weight[rows]])
-        numeric, cells = self._draw_features(rows, random)
-        node, totals = np.zeros(len(rows), np.intp), sums.sum(axis=1, keepdims=True)
-        levels, next_node = [self._leaves(totals)], 1
-        for _ in range(self.settings.max_depth):
-            parents, cell, missing_left, gain, left = self._best_splits(node, cells, sums, totals)
-            if not len(parents):
+        rows = weight.nonzero()[0]
+        sums = (residual[rows] + 1j) * weight[rows]
+        cells, cell_feature, cell_threshold = self._draw_features(rows, random)
+        node, totals, levels = np.zeros(len(rows), np.intp), [sums.sum(keepdims=True)], []
+        while len(levels) < self.settings.max_depth:
+            is_open = totals[-1].imag >= 2 * self.settings.min_child_weight
+            node, cells, sums = _rows_of(is_open.nonzero()[0], len(is_open), node, cells, sums)
+            splits = self._best_splits(node, cells, sums, totals[-1][is_open])
+            if not len(splits.node):
                 break
-            line, is_indicator = np.minimum(cell // self.bins, len(numeric)), cell >= len(numeric) * self.bins
-            level, by_value, by_indicator = levels[-1], parents[~is_indicator], parents[is_indicator]
-            level.feature[by_value] = numeric[line[~is_indicator]]
-            level.threshold[by_value] = self.edges[level.feature[by_value], cell[~is_indicator] % self.bins]
-            level.feature[by_indicator] = len(self.edges) + self.indicators[cell[is_indicator] - len(numeric) * self.bins]
-            level.threshold[by_indicator] = 0.5
-            level.missing_left[parents], level.gain[parents] = missing_left, gain
-            level.left_child[parents] = next_node + 2 * np.arange(len(parents))
-            level.right_child[parents] = level.left_child[parents] + 1
-
-            split = np.full(totals.shape[1], -1)
-            split[parents] = np.arange(len(parents))
-            split = split[node]
-            if len(parents) < totals.shape[1]:
-                active = split >= 0
-                split, cells, sums = split[active], cells.compress(active, axis=1), sums.compress(active, axis=1)
-            own, chosen = cells[line[split], np.arange(len(split))], cell[split]
-            stays_left = missing_left[split] & (own % self.bins == self.bins - 1)
-            node = 2 * split + np.where(is_indicator[split], own == chosen, (own > chosen) & ~stays_left)
-            totals = np.stack([left, totals[:, parents] - left], axis=2).reshape(2, -1)
-            levels.append(self._leaves(totals))
-            next_node += 2 * len(parents)
-        return Tree(*map(np.concatenate, zip(*levels)))
-
-    def _draw_features(self, rows: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """The drawn numeric features, and the rows' histogram cells: for each of these and for the indicator."""
-        offered = len(self.edges) + len(self.indicators) - 1
+            node, cells, sums = _rows_of(splits.node, len(is_open), node, cells, sums)
+            node = 2 * node + self._goes_right(splits, node, cells)
+            parents = is_open.nonzero()[0][splits.node]
+            levels.append(splits._replace(node=parents + sum(map(len, totals[:-1]))))
+            totals.append(np.column_stack([splits.left, totals[-1][parents] - splits.left]).ravel())
+
+        totals = np.concatenate(totals)
+        tree = leaves(self.settings.learning_rate * self._shrunk(totals) / self._damped(totals), totals.imag)
+        if levels:
+            node, cell, missing_left, gain, _ = map(np.concatenate, zip(*levels))
+            tree.feature[node], tree.threshold[node] = cell_feature[cell], cell_threshold[cell]
+            tree.missing_left[node], tree.gain[node] = missing_left, gain
+            tree.left_child[node], tree.right_child[node] = np.arange(1, len(totals)).reshape(-1, 2).T
+        return tree
+
+    def _draw_features(self, rows: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+        """The rows' cells for the drawn features, and the feature and threshold that each cell stands for."""
+        count = len(self.edges)
+        offered = count + len(self.indicators) - 1
         drawn = random.permutation(offered) < max(1, int(offered * self.settings.colsample_bytree))
-        numeric = np.flatnonzero(drawn[: len(self.edges)])
-        indicator = self.indicator_codes[rows]
-        codes = np.vstack([self.codes[numeric][:, rows], indicator * drawn[len(self.edges) - 1 + indicator]])
-        return numeric, codes + self.bins * np.arange(len(codes))[:, None]
-
-    def _best_splits(self, node: np.ndarray, cells: np.ndarray, sums: np.ndarray, totals: np.ndarray) -> tuple:
-        """The nodes worth splitting, each with its cell, side for missing values, gain and left sums."""
-        nodes, lines = totals.shape[1], len(cells) - 1
-        width = (lines + -(-len(self.indicators) // self.bins)) * self.bins
-        places = (cells + node * width).ravel()
-        counted = [np.bincount(places, np.tile(values, len(cells)), nodes * width) for values in sums]
-        histogram = np.stack(counted).reshape(2, nodes, -1, self.bins)
+        numeric, indicator = drawn[:count].nonzero()[0], self.indicator_codes[rows]
+        codes = np.vstack([self.codes[numeric].take(rows, axis=1), indicator * drawn[count - 1 + indicator]])
+        return (
+            codes + self.bins * np.arange(len(codes))[:, None],
+            np.append(numeric.repeat(self.bins), count + self.indicators),
+            np.append(self.edges[numeric], np.full(len(self.indicators), 0.5)),
+        )
+
+    def _best_splits(self, node: np.ndarray, cells: np.ndarray, sums: np.ndarray, totals: np.ndarray) -> Splits:
+        nodes, numeric = len(totals), len(cells) - 1
+        left = np.zeros((nodes, numeric + math.ceil(len(self.indicators) / self.bins), self.bins), complex)
+        width = left.shape[1] * self.bins
+        np.add.at(left.reshape(-1), (cells + node * width).ravel(), sums[None].repeat(len(cells), axis=0).ravel())
 
         # Nodes with missing values are tried a second time, with these on the left.
-        tried = np.append(np.arange(nodes), np.flatnonzero(histogram[1, :, :lines, -1].any(axis=1)))
-        left = histogram[:, tried]
-        usable = left[1] > 0
-        usable[:, lines, 0] = False
-        left[:, nodes:, :lines, 0] += left[:, nodes:, :lines, -1]
-        np.cumsum(left[:, :, :lines], axis=3, out=left[:, :, :lines])
-        left[:, :, lines:] = totals[:, tried, None, None] - left[:, :, lines:]
-        least = self.settings.min_child_weight
-        usable &= (left[1] >= least) & (left[1] <= totals[1, tried, None, None] - least)
-
-        left, candidates = left.reshape(2, -1), np.flatnonzero(usable)
-        part, whole = left.take(candidates, axis=1), totals.take(tried[candidates // width], axis=1)
-        scores = np.zeros((len(tried), width))
-        scores.flat[candidates] = self._score(part) + self._score(whole - part)
-        cell = scores.argmax(axis=1)
-        gain = scores[np.arange(len(tried)), cell] - self._score(totals)[tried]
-        best = np.arange(nodes)
-        better = np.flatnonzero(gain > gain[tried])
+        tried = np.append(np.arange(nodes), left.imag[:, :numeric, -1].any(axis=1).nonzero())
+        left, whole = left[tried], totals[tried, None, None]
+        left[nodes:, :numeric, 0] += left[nodes:, :numeric, -1]
+        left[:, :numeric] = left[:, :numeric].cumsum(axis=2)
+        left[:, numeric:] = whole - left[:, numeric:]
+        left[:, numeric, 0] = 0
+
+        least, left = self.settings.min_child_weight, left.reshape(-1, width)
+        allowed = ((left.imag >= least) & (left.imag <= whole.imag[:, 0] - least)).ravel().nonzero()[0]
+        part, scores = left.take(allowed), np.zeros(left.shape)
+        scores.put(allowed, self._score(part) + self._score(whole.take(allowed // width) - part))
+        cell, gain = scores.argmax(axis=1), scores.max(axis=1) - self._score(whole.ravel())
+        best, better = np.arange(nodes), (gain > gain[tried]).nonzero()[0]
         best[tried[better]] = better
         best = best[gain[best] > MIN_GAIN]
-        return tried[best], cell[best], best >= nodes, gain[best], left[:, best * width + cell[best]]
+        return Splits(tried[best], cell[best], best >= nodes, gain[best], left[best, cell[best]])
+
+    def _goes_right(self, splits: Splits, node: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        line = np.minimum(splits.cell // self.bins, len(cells) - 1)
+        by_indicator = line == len(cells) - 1
+        lowest = splits.cell + ~by_indicator
+        highest = np.where(by_indicator, splits.cell, (line + 1) * self.bins - 1 - splits.missing_left)
+        own = cells.take(line.take(node) * len(node) + np.arange(len(node)))
+        return (own >= lowest.take(node)) & (own <= highest.take(node))
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         """The penalised squared error that the best constant removes from rows with these sums."""
-        shrunk = np.maximum(np.abs(sums[0]) - self.settings.reg_alpha, 0)
-        return shrunk * shrunk / (np.maximum(sums[1], 1) + self.settings.reg_lambda)
+        return self._shrunk(sums) ** 2 / self._damped(sums)
+
+    def _shrunk(self, sums: np.ndarray) -> np.ndarray:
+        return sums.real - np.minimum(np.maximum(sums.real, -self.settings.reg_alpha), self.settings.reg_alpha)
+
+    def _damped(self, sums: np.ndarray) -> np.ndarray:
+        return np.maximum(sums.imag + self.settings.reg_lambda, 1)
+
 
-    def _leaves(self, sums: np.ndarray) -> Tree:
-        shrunk = np.sign(sums[0]) * np.maximum(np.abs(sums[0]) - self.settings.reg_alpha, 0)
-        best = shrunk / (np.maximum(sums[1], 1) + self.settings.reg_lambda)
-        return leaves(self.settings.learning_rate * best, sums[1])
+def _rows_of(kept: np.ndarray, nodes: int, node: np.ndarray, cells: np.ndarray, sums: np.ndarray) -> tuple:
+    """The rows in the ``kept`` ones of a level's nodes, with these nodes numbered afresh from 0."""
+    number = np.full(nodes, -1)
+    number[kept] = np.arange(len(kept))
+    node = number.take(node)
+    rows = (node >= 0).nonzero()[0]
+    if len(rows) == len(node):
+        return node, cells, sums
+    return node.take(rows), cells.take(rows, axis=1), sums.take(rows)
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
@@ -116,6 +138,6 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
     distinct = np.unique(known)
     upper = np.arange(1, len(distinct))
     if len(distinct) >= bins:
-        upper = np.setdiff1d(np.searchsorted(distinct, known[np.arange(bins - 1) * len(known) // (bins - 1)]), 0)
+        upper = np.setdiff1d(distinct.searchsorted(known[np.arange(bins - 1) * len(known) // (bins - 1)]), 0)
     edges = (distinct[upper - 1] + distinct[upper]) / 2
     return np.pad(edges, (0, bins - len(edges)), constant_values=np.inf)

@@ -50,7 +50,7 @@ def asof_join(
         answers = _latest_within(timeline, by, max(bucket_width, tolerance), tolerance)
         answers = answers.filter(F.col("_time") - F.col("_match")[right_on] <= interval(tolerance))
     answers = answers.filter("_asked").select(*by, F.col("_time").alias(left_on), "_match.*")
-    return left.join(answers, [*by, left_on], "left").select(*map(column, [*left.columns, *payload]))
+    return left.join(answers, [left_on, *by], "left").select(*map(column, [*left.columns, *payload]))
 
 
 def asof_join_each(
@@ -74,7 +74,7 @@ def asof_join_each(
         .agg(F.max(F.struct(*map(column, ranked))).alias("_match"))
         .select(*by, left_on, *each, "_match.*")
     )
-    return left.join(latest, [*by, left_on]).select(*map(column, [*left.columns, *payload]))
+    return left.join(latest, [left_on, *by]).select(*map(column, [*left.columns, *payload]))
 
 
 def aggregate_preceding(
@@ -91,10 +91,10 @@ def aggregate_preceding(
     totals = (
         _assign_to_times(left, right, by, left_on, right_on, span)
         .filter(column(right_on) < column(left_on))
-        .groupBy(*by, left_on)
+        .groupBy(left_on, *by)
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
-    return left.join(totals, [*by, left_on], "left").select(*map(column, [*left.columns, *aggregates]))
+    return left.join(totals, [left_on, *by], "left").select(*map(column, [*left.columns, *aggregates]))
 
 
 def _latest_in_bucket(by: Sequence[str]) -> Column:
@@ -137,5 +137,5 @@ def _assign_to_times(
     earliest = column(left_on) - interval(reach)
     buckets = F.sequence(time_bucket(earliest, width), time_bucket(left_on, width))
     times = left.select(*by, left_on).distinct().withColumn("_bucket", F.explode(buckets))
-    nearby = right.withColumn("_bucket", time_bucket(right_on, width)).join(times, [*by, "_bucket"])
+    nearby = right.withColumn("_bucket", time_bucket(right_on, width)).join(times, ["_bucket", *by])
     return nearby.filter(column(right_on).between(earliest, column(left_on))).drop("_bucket")

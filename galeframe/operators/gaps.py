@@ -5,7 +5,7 @@ projection of that. Looking ahead uses a running frame in descending order, beca
 that end at ``unbounded following`` in quadratic time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from galeframe.runtime.workspace import materialize
 SIDES = {"before": ("asc nulls last", "max_by"), "after": ("desc nulls first", "min_by")}
 
 ROW, AXIS = "_gap_row", "_gap_axis"
+FLAGS_PER_MASK = 63
 
 
 def with_neighbours(
@@ -29,10 +30,9 @@ def with_neighbours(
     Distances are counted in rows, or measured along the numeric ``axis`` if one is given. ``only`` filters
     the result, and saves most of the work where it keeps few rows.
     """
-    series = series.with_columns({ROW: F.row_number().over(series.window()).cast("long")})
+    numbering = {ROW: F.row_number().over(series.window()).cast("long")}
+    series = series.with_columns(numbering) if only is None else _thinned(series, columns, only, numbering)
     series = series.with_columns({AXIS: F.col(ROW) if axis is None else axis})
-    if only is not None:
-        series = _thinned(series, columns, only)
     rows = series.rows
     for side, order in (("before", series.order), ("after", [ROW])):
         frame = _running(series.partition, order, side, "current row")
@@ -52,11 +52,6 @@ def with_neighbours(
     return rows.selectExpr(*kept, *(f"coalesce({name}, _beyond.{name}) as {name}" for name in helpers))
 
 
-def without_neighbours(rows: DataFrame) -> DataFrame:
-    """Drop the helper columns of ``with_neighbours``."""
-    return rows.select(*(column(name) for name in rows.columns if not name.startswith("_gap_")))
-
-
 def previous_known(name: str) -> Column:
     """The last known value at or before the row."""
     value, _ = _helpers(name, "before")
@@ -91,30 +86,39 @@ def interpolate(
     only: Column | None = None,
 ) -> DataFrame:
     """Fill each column linearly, by row position or along ``axis``, and flat beyond its known values."""
-    filled = {name: interpolated(name, fill_start) for name in columns}
-    return without_neighbours(with_neighbours(series, columns, axis, only).withColumns(filled))
+    return _fill(series, {name: interpolated(name, fill_start) for name in columns}, axis, only)
 
 
 def forward_fill(series: Series, columns: Sequence[str]) -> DataFrame:
     """Fill columns of any type with their previous known value."""
-    filled = {name: previous_known(name) for name in columns}
-    return without_neighbours(with_neighbours(series, columns).withColumns(filled))
+    return _fill(series, {name: previous_known(name) for name in columns})
 
 
 def backward_fill(series: Series, columns: Sequence[str]) -> DataFrame:
     """Fill columns of any type with their next known value."""
-    filled = {name: next_known(name) for name in columns}
-    return without_neighbours(with_neighbours(series, columns).withColumns(filled))
+    return _fill(series, {name: next_known(name) for name in columns})
+
+
+def _fill(
+    series: Series, fills: Mapping[str, Column], axis: Column | None = None, only: Column | None = None
+) -> DataFrame:
+    """Apply ``fills``. Rows without a gap, usually nearly all, skip the search for neighbours."""
+    rows = series.to_frame()
+    has_gap = F.expr(" or ".join(f"{quoted(name)} is null" for name in fills))
+    located = with_neighbours(series, list(fills), axis, has_gap if only is None else only)
+    filled = located.withColumns(dict(fills)).select(*map(column, rows.columns))
+    return rows.filter(~has_gap).unionByName(filled) if only is None else filled
 
 
-def _thinned(series: Series, columns: Sequence[str], wanted: Column) -> Series:
+def _thinned(series: Series, columns: Sequence[str], wanted: Column, numbering: Mapping[str, Column]) -> Series:
     """The ``wanted`` rows and those at the edge of a gap or a block, as no other row can fill a gap."""
-    pattern, window = F.col("_gap_pattern"), series.window()
-    nulls = F.expr(f"struct({', '.join(f'{quoted(name)} is null' for name in columns)})")
-    is_inner = pattern.eqNullSafe(F.lag(pattern).over(window)) & pattern.eqNullSafe(F.lead(pattern).over(window))
-    marked = series.rows.withColumn("_gap_pattern", nulls).withColumn("_gap_inner", is_inner)
-    kept = marked.filter(wanted | ~F.col("_gap_inner")).drop("_gap_pattern", "_gap_inner")
-    return replace(series, rows=materialize(kept))
+    window, is_inner = series.window(), F.lit(True)
+    for start in range(0, len(columns), FLAGS_PER_MASK):
+        flagged = enumerate(columns[start : start + FLAGS_PER_MASK])
+        nulls = F.expr(" + ".join(f"if({quoted(name)} is null, {1 << bit}L, 0L)" for bit, name in flagged))
+        is_inner &= nulls.eqNullSafe(F.lag(nulls).over(window)) & nulls.eqNullSafe(F.lead(nulls).over(window))
+    marked = series.rows.withColumns({**numbering, "_gap_inner": is_inner})
+    return replace(series, rows=materialize(marked.filter(wanted | ~F.col("_gap_inner")).drop("_gap_inner")))
 
 
 def _beyond_blocks(series: Series, columns: Sequence[str], counts_rows: bool) -> DataFrame:

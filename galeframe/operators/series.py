@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from galeframe.functions.names import column, quoted
 from galeframe.operators.ordering import ascending, with_position
 from galeframe.operators.projection import union_all
-from galeframe.operators.skew import find_hot_keys, key_sizes
+from galeframe.operators.skew import PIECES_PER_TASK, find_hot_keys, key_sizes
 
 # A struct of a series' keys and a block number. Structs compare equal on null fields, so that joins on it
 # keep null keys and still reuse the partitioning of the windows.
@@ -26,8 +26,6 @@ BLOCK_NUMBER = "_block_number"
 # A row's position among the rows of all long series; null in short series.
 SLOT = "_slot"
 
-BLOCKS_PER_TASK = 8
-
 
 @dataclass(frozen=True)
 class Series:
@@ -76,7 +74,7 @@ class Series:
             with_position(rows.join(long_keys, is_long, "left_semi"), [*keys, *order], SLOT),
         )
         # At least the root of the longest series, so that no series has more blocks than a block has rows.
-        block_rows = max(hot.limit // BLOCKS_PER_TASK, math.isqrt(hot.largest))
+        block_rows = max(hot.limit // PIECES_PER_TASK, math.isqrt(hot.largest))
         series = replace(series, block_rows=block_rows)
         return series._in_blocks(slotted, series._block_number())
 

@@ -21,6 +21,9 @@ TASK_ROWS_SETTING = "spark.galeframe.taskRows"
 BROADCAST_ROWS_SETTING = "spark.galeframe.broadcastRows"
 SALT = "_salt"
 
+# A hot key is cut into pieces this much smaller than a task, so that hashing spreads them evenly.
+PIECES_PER_TASK = 8
+
 
 def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "1000000"))
@@ -69,28 +72,32 @@ def find_hot_keys(sizes: DataFrame) -> HotKeys | None:
 
 def salt_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``SALT`` column to both tables, so that matching them on keys and salt has no hot key.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both tables, and the columns on which they can be matched without a hot key.
 
-    A hot key's facts are dealt over as many salts as it needs, and its lookup rows are copied to each of
-    these; all other keys get the one salt 0. The salt is a hash of the row, so a retried task deals alike,
-    and facts need a column that tells them apart. ``sizes`` saves counting the facts per key.
+    If there are hot keys, a ``SALT`` column joins the keys. A hot key's facts are dealt over as many salts as
+    it needs and its lookup rows are copied to each; other keys have one salt. The salt is a hash of the row,
+    so a retried task deals alike, and facts need a column that tells them apart. ``sizes`` saves counting
+    the facts per key.
     """
+    keys = list(keys)
     hot = find_hot_keys(key_sizes(facts, keys) if sizes is None else sizes)
     if hot is None:
-        return facts.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
-    fan_out = F.broadcast(hot.sizes.select(*keys, F.ceil(2 * F.col("rows") / hot.limit).alias("_salts")))
+        return facts, lookup, keys
+    needed = F.ceil(F.col("rows") * PIECES_PER_TASK / hot.limit)
+    fan_out = F.broadcast(hot.sizes.select(*keys, needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = F.pmod(F.xxhash64(*map(column, facts.columns)), salts)
     copied = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        facts.join(fan_out, list(keys), "left").withColumn(SALT, dealt).drop("_salts"),
-        lookup.join(fan_out, list(keys), "left").withColumn(SALT, copied).drop("_salts"),
+        facts.join(fan_out, keys, "left").withColumn(SALT, dealt).drop("_salts"),
+        lookup.join(fan_out, keys, "left").withColumn(SALT, copied).drop("_salts"),
+        [*keys, SALT],
     )
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a narrow table with one row per key onto a large one whose keys may be hot.
+    """Join a narrow table with few rows per key onto a large one whose keys may be hot.
 
     The lookup is computed once and counted. It is broadcast if small, and joined on salted keys otherwise.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -109,5 +116,5 @@ class Lookup:
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         if self.size <= broadcast_rows(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        facts, copies = salt_hot_keys(facts, self.rows, self.keys)
-        return facts.join(copies.hint("merge"), [*self.keys, SALT], how).drop(SALT)
+        facts, copies, keys = salt_hot_keys(facts, self.rows, self.keys)
+        return facts.join(copies.hint("merge"), keys, how).drop(SALT)

@@ -1,7 +1,5 @@
 """From sensor readings to the features of a yield model."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +25,7 @@ from galeframe.operators.quantiles import clip_bounds, winsorize
 from galeframe.operators.series import Series
 from galeframe.operators.skew import Lookup, key_sizes, lookup_join
 from galeframe.operators.windows import with_lags_and_rolling
+from galeframe.runtime.concurrency import computed_once, in_parallel
 from galeframe.runtime.workspace import materialize
 
 TURBINE_KEYS = (PLANT, TURBINE)
@@ -98,16 +97,20 @@ class SensorHistory:
     def feature_names(self) -> list[str]:
         return [*FEATURES, *self.extra_features]
 
-    @cached_property
+    @computed_once
     def turbines(self) -> DataFrame:
         """Per plant and turbine id, null included: its dated ``rows`` and its place among the indicators."""
         return materialize(index_categories(key_sizes(dated(self.readings), TURBINE_KEYS), [PLANT], TURBINE))
 
-    @cached_property
+    @computed_once
     def speed_bounds(self) -> Lookup:
         """Each plant's clipping bounds, from all its speeds, undated ones included."""
         return clip_bounds(self.readings, [PLANT], SPEED, self._exact_bounds)
 
+    def prepare(self) -> None:
+        """Compute both small tables now, side by side."""
+        in_parallel(self.readings.sparkSession, lambda: self.turbines, lambda: self.speed_bounds)
+
     def of_plants(self, plants: Lookup) -> "SensorHistory":
         """The history of some plants, which shares the tables computed for all of them."""
         part = SensorHistory(plants.join(self.readings, "left_semi"))
@@ -136,4 +139,5 @@ class SensorHistory:
         return filled.select("row_id", *TURBINE_KEYS, "dt", "month", "hour", "dayofweek", *features)
 
     def _clipped_series(self, readings: DataFrame) -> Series:
+        self.prepare()
         return plant_series(winsorize(dated(readings), SPEED, self.speed_bounds), self.turbines)

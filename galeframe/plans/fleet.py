@@ -1,19 +1,18 @@
 """A fleet's inputs taken together, and the check of which plants can be forecast."""
 
 from datetime import datetime, timedelta
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeframe.conventions import MATCH_TOLERANCE, NON_FEATURES, PLANT, TURBINE
+from galeframe.conventions import MATCH_TOLERANCE, NON_FEATURES, PLANT
 from galeframe.functions.numbers import finite
 from galeframe.functions.times import time_literal
-from galeframe.operators.categories import with_sparse_indicators
 from galeframe.operators.projection import feature_names, require_distinct_names, union_all
 from galeframe.operators.skew import Lookup
 from galeframe.plans.features import SensorHistory
 from galeframe.plans.labels import has_train_months, split_labels, with_sensor_features
+from galeframe.runtime.concurrency import computed_once, in_parallel
 from galeframe.runtime.reporting import report
 from galeframe.runtime.workspace import materialize
 
@@ -49,17 +48,17 @@ class Fleet:
         self.meter = meter.withColumns({name: finite(name) for name in extras}) if extras else meter
         self.feature_names = [*history.feature_names, *extras]
 
-    @cached_property
+    @computed_once
     def statuses(self) -> DataFrame:
         """Every plant's settings with its ``status``: ``ok``, or why it is skipped."""
         counts = _counts_per_plant(
             dated_readings=self.history.turbines.select(PLANT, F.col("rows")),
-            training_rows=self._split_labels.select(PLANT, is_training().cast("long")),
+            training_rows=self.labels.select(PLANT, is_training().cast("long")),
         )
         checked = self.plants.join(counts, PLANT, "left").fillna(0, ["dated_readings", "training_rows"])
         return materialize(checked.withColumn("status", _status(F.col("dated_readings") > 0)))
 
-    @cached_property
+    @computed_once
     def ready(self) -> Lookup:
         """The settings of the plants that are ready."""
         return Lookup(self.statuses.filter(F.col("status") == "ok").drop("workbook_names"), [PLANT])
@@ -68,23 +67,26 @@ class Fleet:
         skipped = self.statuses.filter(F.col("status") != "ok")
         report("Skipped plant", skipped.select(PLANT, F.col("status").alias("reason")), path)
 
+    @computed_once
     def labels(self) -> DataFrame:
-        """The ready plants' labels, with their ``split``."""
-        return self.ready.join(self._split_labels, "left_semi")
+        """The labels of the plants with valid training months, with their ``split``."""
+        return split_labels(self.meter, self.plants)
 
     def examples(self, labels: DataFrame) -> DataFrame:
-        """``labels`` with the features of their matching reading."""
-        return with_sensor_features(labels, self.history, self.tolerance)
+        """The ready plants' rows among ``labels``, with the features of their matching reading."""
+        examples, ready = in_parallel(
+            labels.sparkSession, lambda: with_sensor_features(labels, self.history, self.tolerance), lambda: self.ready
+        )
+        return ready.join(examples, "left_semi")
 
-    def with_indicators(self, examples: DataFrame) -> DataFrame:
-        """Add the sparse one-hot encoding of the turbine that an example's reading comes from."""
-        return with_sparse_indicators(examples, [PLANT], TURBINE, self.history.turbines)
+    def training_examples(self) -> DataFrame:
+        return self.examples(self.labels.filter(is_training()))
 
     def only(self, plants: DataFrame) -> "Fleet":
         """The fleet made of these rows of ``ready.rows``."""
         chosen = Lookup(plants, [PLANT])
         part = Fleet(chosen.rows, self.history.of_plants(chosen), self.meter, self.tolerance)
-        part.statuses, part.ready, part._split_labels = chosen.rows, chosen, self._split_labels
+        part.statuses, part.ready, part.labels = chosen.rows, chosen, chosen.join(self.labels, "left_semi")
         return part
 
     def before(self, cutoff: datetime) -> "Fleet":
@@ -93,10 +95,6 @@ class Fleet:
         meter = self.meter.filter(F.col("end_datetime") < time_literal(cutoff))
         return Fleet(self.plants, history, meter, self.tolerance)
 
-    @cached_property
-    def _split_labels(self) -> DataFrame:
-        return split_labels(self.meter, self.plants)
-
 
 def check_inputs(plants: DataFrame, readings: DataFrame, meter: DataFrame, files: DataFrame) -> DataFrame:
     """The ``status`` and input counts of every plant named in any table, without opening a workbook."""

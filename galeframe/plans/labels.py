@@ -11,6 +11,7 @@ from galeframe.functions.times import HOUR, PARITIES, interval, microseconds_bet
 from galeframe.operators.asof import aggregate_preceding, asof_join, asof_join_each
 from galeframe.operators.skew import lookup_join
 from galeframe.plans.features import SensorHistory, attributed
+from galeframe.runtime.concurrency import in_parallel
 from galeframe.runtime.reporting import report
 from galeframe.runtime.workspace import materialize
 
@@ -95,9 +96,10 @@ def with_sensor_features(
     The match is found on four narrow columns, and features are then finished only for matched readings.
     """
     candidates = history.readings.select(PLANT, "row_id", TURBINE, "dt")
-    matched = materialize(with_latest_reading(labels, candidates, tolerance))
+    matches = with_latest_reading(labels, candidates, tolerance)
+    matched, _ = in_parallel(labels.sparkSession, lambda: materialize(matches), history.prepare)
     features = history.features(wanted=matched).select(PLANT, "row_id", *map(column, history.feature_names))
-    joined = matched.join(features, [PLANT, "row_id"], "left")
+    joined = matched.join(features, ["row_id", PLANT], "left")
     return joined.select(*map(column, [*matched.columns, *history.feature_names]))
 
 

@@ -1,6 +1,8 @@
 """The model's input for future hours: usual wind, once for each turbine that could stand for the farm."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +27,10 @@ from galeframe.operators.projection import union_all
 from galeframe.operators.resample import with_hours
 from galeframe.operators.series import Series
 from galeframe.operators.skew import SALT, salt_hot_keys, task_count
-from galeframe.plans.climatology import CELL, month_hour_means, with_cell
+from galeframe.plans.climatology import month_hour_means
 from galeframe.plans.features import SensorHistory, with_instant_features
+from galeframe.runtime.concurrency import computed_once, in_parallel
+from galeframe.runtime.workspace import materialize
 
 Horizon = tuple[datetime, datetime]
 
@@ -49,10 +53,10 @@ def vocabulary(history: SensorHistory, prefix: str = SCENARIO_PREFIX) -> DataFra
     return union_all(turbines.filter(F.col(TURBINE).isNotNull()), placeholders)
 
 
-def forecast_hours(plants: DataFrame, horizon: Horizon = HORIZON) -> DataFrame:
+def forecast_hours(plants: DataFrame, horizon: Horizon = HORIZON, keep: Sequence[str] = ()) -> DataFrame:
     """Each plant's hours ``dt`` in the horizon's odd months if ``forecast_months`` is ``odd``, else even ones."""
-    parity = F.when(F.col("forecast_months") == "odd", "odd").otherwise("even")
-    spread = plants.select(PLANT, parity.alias("_parity")).repartition(task_count(plants.sparkSession), PLANT)
+    parity = F.when(F.col("forecast_months") == "odd", "odd").otherwise("even").alias("_parity")
+    spread = plants.select(PLANT, *keep, parity).repartition(task_count(plants.sparkSession), PLANT)
     return with_hours(spread, *horizon).filter(month_parity("dt") == F.col("_parity")).drop("_parity")
 
 
@@ -67,43 +71,64 @@ class Scenarios:
     def __init__(
         self, plants: DataFrame, history: SensorHistory, horizon: Horizon = HORIZON, prefix: str = SCENARIO_PREFIX
     ):
-        self._history = history
-        self.hours = forecast_hours(plants.join(history.turbines, PLANT, "left_semi"), horizon)
-        in_order = Window.partitionBy(PLANT).orderBy(TURBINE)
-        chosen = vocabulary(history, prefix).filter("is_scenario").select(PLANT, TURBINE, INDEX, WIDTH)
-        self._turbines = chosen.withColumns(
-            {
-                "_scenario": F.row_number().over(in_order) - 1,
-                "_scenarios": F.count("*").over(Window.partitionBy(PLANT)),
-            }
-        )
-        # About half of the horizon lies in a plant's forecast months.
-        hours_per_plant = (horizon[1] - horizon[0]) // (2 * HOUR) + 1
-        self.sizes = chosen.groupBy(PLANT).agg((F.count("*") * hours_per_plant).alias("rows"))
+        self._plants, self._history, self._horizon, self._prefix = plants, history, horizon, prefix
+
+    @computed_once
+    def turbines(self) -> DataFrame:
+        """Each plant's scenarios, numbered in the order of their ids."""
+        chosen = vocabulary(self._history, self._prefix).filter("is_scenario").select(PLANT, TURBINE, INDEX, WIDTH)
+        plant = Window.partitionBy(PLANT)
+        place = {"_scenario": F.row_number().over(plant.orderBy(TURBINE)) - 1, "_scenarios": F.count("*").over(plant)}
+        return materialize(chosen.withColumns(place))
+
+    @computed_once
+    def _climatology(self) -> DataFrame:
+        """Per plant, the cleaned history's means as an array with a place for each hour of each month."""
+        means = month_hour_means(self._history.measurements())
+        entry = F.struct(_cell_number(F.col("month"), F.col("hour")), F.struct(*MEASUREMENTS))
+        known = means.groupBy(PLANT).agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
+        places = F.sequence(F.lit(0), F.lit(_cell_number(12, 23)))
+        return materialize(known.withColumn("_cells", F.transform(places, lambda at: F.try_element_at("_cells", at))))
+
+    def prepare(self) -> Self:
+        """Compute the climatology and the list of scenarios now, side by side."""
+        in_parallel(self._plants.sparkSession, lambda: self._climatology, lambda: self.turbines)
+        return self
+
+    def sizes(self) -> DataFrame:
+        """About how many ``rows`` each plant has after the expansion: half the horizon for every scenario."""
+        hours = (self._horizon[1] - self._horizon[0]) // (2 * HOUR) + 1
+        return self.turbines.filter(F.col("_scenario") == 0).select(PLANT, (F.col("_scenarios") * hours).alias("rows"))
+
+    def hours(self) -> DataFrame:
+        return forecast_hours(self._plants.join(self.turbines, PLANT, "left_semi"), self._horizon)
 
     def base(self) -> DataFrame:
-        """One row of features per plant and hour, from the cleaned history's means; null for empty cells."""
-        means = month_hour_means(self._history.measurements())
-        usual = with_cell(self.hours).join(means, list(CELL), "left")
+        """One row of features per plant and hour; null where the history has nothing for that month and hour.
+
+        The means are attached before the hours are generated, so the hours are never shuffled.
+        """
+        hours = forecast_hours(self._plants.join(self._climatology, PLANT), self._horizon, keep=["_cells"])
+        cell = F.get("_cells", _cell_number(F.month("dt"), F.hour("dt")))
+        usual = hours.select(PLANT, "dt", *(cell[name].alias(name) for name in MEASUREMENTS))
         return with_instant_features(usual).withColumns(steady_wind()).select(PLANT, "dt", *FEATURES)
 
-    def expand(self, hours: DataFrame) -> DataFrame:
+    def expand(self, hours: DataFrame, turbines: DataFrame | None = None) -> DataFrame:
         """One copy of each of a plant's ``hours`` per scenario. Plants with many turbines span several tasks."""
-        turbines, copies = (
-            side.repartition(task_count(hours.sparkSession), PLANT, SALT)
-            for side in salt_hot_keys(self._turbines, hours, [PLANT], self.sizes)
-        )
-        return copies.join(turbines.hint("shuffle_hash"), [PLANT, SALT]).drop(SALT)
+        *sides, keys = salt_hot_keys(self.turbines if turbines is None else turbines, hours, [PLANT], self.sizes())
+        turbines, copies = (side.repartition(task_count(hours.sparkSession), *keys) for side in sides)
+        return copies.join(turbines.hint("shuffle_hash"), keys).drop(SALT)
 
-    def matrix(self) -> DataFrame:
+    def matrix(self, turbines: DataFrame | None = None) -> DataFrame:
         """The expanded ``base``, with empty cells filled linearly along each plant's hours and scenarios.
 
         The gaps are located before the expansion, where a plant has no more rows than the horizon has hours.
+        ``turbines`` may give the list of scenarios with other indicator numbers.
         """
         nullable = [*MEASUREMENTS, "wind_dir_sin", "wind_dir_cos", "wind_x_hour_sin"]
-        located = with_neighbours(Series.whole(self.base(), [PLANT], ["dt"]), nullable)
+        located = with_neighbours(Series.whole(self.prepare().base(), [PLANT], ["dt"]), nullable)
         filled = {name: interpolated(name, copy="_scenario", copies="_scenarios") for name in nullable}
-        rows = self.expand(located).withColumns(filled).withColumns(steady_wind())
+        rows = self.expand(located, turbines).withColumns(filled).withColumns(steady_wind())
         return rows.select(PLANT, "dt", TURBINE, INDEX, WIDTH, *FEATURES)
 
 
@@ -115,3 +140,7 @@ def farm_yield(predictions: DataFrame) -> DataFrame:
     """
     hours = predictions.groupBy(PLANT, F.col("dt").alias("end_datetime"))
     return hours.agg(floor_at_zero(F.avg("predicted_kwh")).alias("yield_kwh"))
+
+
+def _cell_number(month: Column | int, hour: Column | int) -> Column | int:
+    return (month - 1) * 24 + hour

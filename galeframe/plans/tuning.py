@@ -24,7 +24,7 @@ CANDIDATES = tuple(
 def validation_examples(fleet: Fleet) -> DataFrame:
     """The training examples of plants with several training months; the latest month's are for validation."""
     month = F.trunc(F.col("end_datetime").cast("date"), "month")
-    training = fleet.labels().filter(is_training())
+    training = fleet.labels.filter(is_training())
     spans = training.groupBy(PLANT).agg(F.min(month).alias("_first"), F.max(month).alias("_latest"))
     marked = lookup_join(training, spans.filter(F.col("_first") < F.col("_latest")), [PLANT], "inner")
     return fleet.examples(marked.withColumn(VALIDATES, month == F.col("_latest")).drop("_first", "_latest"))

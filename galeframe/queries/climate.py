@@ -76,7 +76,7 @@ def future_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every future hour once per turbine scenario, with only that turbine's indicator set."""
     scenarios = _scenarios(spark, data_dir)
-    return scenarios.expand(scenarios.hours).select(PLANT, "dt", TURBINE, INDEX, WIDTH)
+    return scenarios.expand(scenarios.hours()).select(PLANT, "dt", TURBINE, INDEX, WIDTH)
 
 
 def scenario_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

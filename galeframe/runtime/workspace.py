@@ -3,20 +3,24 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that names none gets a temporary one."""
     context = spark.sparkContext
-    current = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or current or _temporary_folder(context.master)
-    if current is None:
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        current = context.getCheckpointDir()
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or current or _temporary_folder(context.master)
+        if current is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

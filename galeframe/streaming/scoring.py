@@ -10,7 +10,7 @@ from galeframe.models.scoring import PREDICTION, predict
 from galeframe.operators.quantiles import winsorize
 from galeframe.operators.skew import Lookup
 from galeframe.plans.features import with_instant_features
-from galeframe.plans.fleet import Fleet, is_training
+from galeframe.plans.fleet import Fleet
 from galeframe.runtime.workspace import materialize
 from galeframe.sinks.tables import AppendTable
 from galeframe.sources.feed import TEXT_COLUMNS
@@ -23,7 +23,7 @@ LIVE_FEATURES = tuple(name for name in FEATURES if name not in HISTORY_FEATURES)
 
 def store_live_models(fleet: Fleet, folder: str) -> None:
     """Fit each ready plant on ``LIVE_FEATURES`` and save the models with the plants' speed bounds."""
-    examples = fleet.examples(fleet.labels().filter(is_training()))
+    examples = fleet.training_examples()
     fleet.history.speed_bounds.rows.write.parquet(f"{folder}/speed_bounds")
     fit_models(examples, fleet.ready.rows, [PLANT], LIVE_FEATURES, ENERGY).save(folder)
 

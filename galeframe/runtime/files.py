@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop supports."""
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -7,6 +8,11 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take brackets, braces and wildcards in it as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -33,6 +39,14 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def parquet_annotations(self, uri: str) -> dict[str, str]:
+        """Each column's logical type in a Parquet file's footer, such as ``TIMESTAMP(NANOS,false)``."""
+        jvm = self._gateway.jvm
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader
+        footer = reader.readFooter(self._configuration, self._path(jvm.java.net.URI(uri)))
+        fields = footer.getFileMetaData().getSchema().getFields()
+        return {field.getName(): str(field.getLogicalTypeAnnotation()) for field in fields}
+
     def create_marker(self, path: str) -> None:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._path(path), False).close()

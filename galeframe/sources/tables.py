@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from galeframe.conventions import DIRECTION, ENERGY, LOCAL_ZONE, PLANT, SPEED, TURBINE, UNKNOWN_TURBINE
 from galeframe.functions.numbers import as_number
 from galeframe.functions.times import as_wall_clock
-from galeframe.operators.ordering import with_position
 from galeframe.operators.projection import require_columns, trim_names
 from galeframe.runtime.files import FileSystem
 
@@ -93,16 +92,3 @@ def conform_meter(delivered: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return rows.withColumns(
         {"end_datetime": as_wall_clock(rows, "end_datetime", zone), ENERGY: as_number(rows, ENERGY)}
     )
-
-
-def read_plant_table(spark: SparkSession, path: str, plant: str, row_key: str) -> DataFrame:
-    """One plant's rows from a fleet table, or from a Parquet download that holds only this plant.
-
-    A download has no ``row_key`` column. Its rows are numbered in file order and all belong to ``plant``.
-    """
-    delivered = spark.read.parquet(path)
-    if row_key in delivered.columns and PLANT in delivered.columns:
-        return delivered.filter(F.col(PLANT) == plant)
-    origin = {"_file": F.col("_metadata.file_path"), "_line": F.col("_metadata.row_index")}
-    numbered = with_position(delivered.withColumns(origin), list(origin), row_key)
-    return numbered.drop(*origin).withColumn(PLANT, F.lit(plant))

@@ -21,6 +21,9 @@ MATCH_TOLERANCE = timedelta(minutes=65)
 # Speeds outside these percentiles of their plant count as outliers.
 CLIP_PERCENTILES = {"lower_bound": 0.01, "upper_bound": 0.99}
 
+# Turbines shut down at this speed; readings from it upwards are storms or error codes.
+CUT_OUT_SPEED = 25.0
+
 # Lags and the rolling frame count rows; they are hours once a series has been resampled to hours.
 LAG_ROWS = (1, 24)
 ROLLING_ROWS = 24

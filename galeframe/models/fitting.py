@@ -29,7 +29,6 @@ from galeframe.runtime.reporting import report
 from galeframe.runtime.workspace import materialize
 
 VALIDATES = "is_validation"
-TASKS_PER_CORE = 4
 
 # A sum of trees can leave the range of its labels for inputs it never saw; predictions stay within this
 # multiple of the largest absolute label.
@@ -97,7 +96,7 @@ def fit_models(
         unapplied = catalog.filter(F.size("unapplied_settings") > 0).select(*keys, "unapplied_settings")
         report("Settings that distributed training cannot apply", unapplied)
     # Models differ widely in cost, so there are several small tasks per core.
-    tasks = TASKS_PER_CORE * task_count(spark)
+    tasks = task_count(spark, per_core=4)
     left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (small, catalog))
     trees = [left.cogroup(right).applyInArrow(fit, schema)]
 

@@ -5,51 +5,28 @@ projection of that. Looking ahead uses a running frame in descending order, beca
 that end at ``unbounded following`` in quadratic time.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeframe.functions.names import column, quoted
-from galeframe.operators.series import BLOCK, SLOT, Series
+from galeframe.operators.series import BLOCK, Series
 from galeframe.runtime.workspace import materialize
 
 # For each side of a row: the sort order that reaches it last, and how to pick a block's outermost value.
 SIDES = {"before": ("asc nulls last", "max_by"), "after": ("desc nulls first", "min_by")}
 
+# A row's number within its block, and its place on the axis along which distances are measured.
 ROW, AXIS = "_gap_row", "_gap_axis"
+
 FLAGS_PER_MASK = 63
 
 
-def with_neighbours(
-    series: Series, columns: Sequence[str], axis: Column | None = None, only: Column | None = None
-) -> DataFrame:
-    """The rows with the helper columns that ``previous_known``, ``next_known`` and ``interpolated`` read.
-
-    Distances are counted in rows, or measured along the numeric ``axis`` if one is given. ``only`` filters
-    the result, and saves most of the work where it keeps few rows.
-    """
-    numbering = {ROW: F.row_number().over(series.window()).cast("long")}
-    series = series.with_columns(numbering) if only is None else _thinned(series, columns, only, numbering)
-    series = series.with_columns({AXIS: F.col(ROW) if axis is None else axis})
-    rows = series.rows
-    for side, order in (("before", series.order), ("after", [ROW])):
-        frame = _running(series.partition, order, side, "current row")
-        nearest = [
-            f"last(if({quoted(name)} is null, null, {source}), true) {frame} as {helper}"
-            for name in columns
-            for helper, source in _helpers(name, side).items()
-        ]
-        rows = rows.selectExpr("*", *nearest)
-    if only is not None:
-        rows = rows.filter(only)
-    if not series.has_blocks:
-        return rows
-    helpers = [helper for side in SIDES for name in columns for helper in _helpers(name, side)]
-    kept = [quoted(name) for name in series.rows.columns if name not in (BLOCK, SLOT)]
-    rows = rows.join(_beyond_blocks(series, columns, counts_rows=axis is None), BLOCK, "left")
-    return rows.selectExpr(*kept, *(f"coalesce({name}, _beyond.{name}) as {name}" for name in helpers))
+def with_neighbours(series: Series, columns: Sequence[str]) -> DataFrame:
+    """The rows with the helper columns that ``previous_known``, ``next_known`` and ``interpolated`` read."""
+    numbered = series.with_columns({ROW: _row_number(series)}).with_columns({AXIS: F.col(ROW)})
+    return _locate_neighbours(numbered, columns, counts_rows=True)
 
 
 def previous_known(name: str) -> Column:
@@ -78,6 +55,16 @@ def interpolated(name: str, fill_start: bool = True, copy: str = "0", copies: st
     return F.expr(f"coalesce({quoted(name)}, {line}, {before}, {after if fill_start else 'null'})")
 
 
+def forward_fill(series: Series, columns: Sequence[str]) -> DataFrame:
+    """Fill columns of any type with their previous known value."""
+    return _fill(series, columns, previous_known)
+
+
+def backward_fill(series: Series, columns: Sequence[str]) -> DataFrame:
+    """Fill columns of any type with their next known value."""
+    return _fill(series, columns, next_known)
+
+
 def interpolate(
     series: Series,
     columns: Sequence[str],
@@ -85,44 +72,87 @@ def interpolate(
     fill_start: bool = True,
     only: Column | None = None,
 ) -> DataFrame:
-    """Fill each column linearly, by row position or along ``axis``, and flat beyond its known values."""
-    return _fill(series, {name: interpolated(name, fill_start) for name in columns}, axis, only)
+    """Fill each double column linearly, by row position or along ``axis``, and flat beyond its known values.
 
+    Gaps are rare, so one pass picks out the cells in and beside them. The search for neighbours runs on that
+    narrow table, and its results are patched into the rows that need them. ``only`` filters the result, and
+    saves evaluating ``series`` a second time for its complete rows.
+    """
+    rows = series.to_frame()
+    has_gap = F.expr(" or ".join(f"{quoted(name)} is null" for name in columns))
+    wanted = has_gap if only is None else only
+    near_gaps = _rows_near_gaps(series, columns, wanted).withColumn(AXIS, F.col(ROW) if axis is None else axis)
+
+    cells = near_gaps.select("*", F.inline("_gap_cells")).filter(F.col("_column").isNotNull())
+    located = _locate_neighbours(series.per("_column", cells, order=[ROW]), ["_value"], counts_rows=axis is None)
+    estimates = located.filter(F.col("_value").isNull()).withColumn("_value", interpolated("_value", fill_start))
+    numbers = range(len(columns))
+    patches = estimates.groupBy("_gap_id").agg(
+        *(F.expr(f"max(if(_column = {number}, _value, null)) as _patch{number}") for number in numbers)
+    )
+    patched = near_gaps.filter(wanted).join(patches, "_gap_id", "left")
+    filled = patched.withColumns(
+        {name: F.expr(f"coalesce({quoted(name)}, _patch{number})") for number, name in zip(numbers, columns)}
+    ).select(*map(column, rows.columns))
+    return rows.filter(~has_gap).unionByName(filled) if only is None else filled
 
-def forward_fill(series: Series, columns: Sequence[str]) -> DataFrame:
-    """Fill columns of any type with their previous known value."""
-    return _fill(series, {name: previous_known(name) for name in columns})
 
+def _fill(series: Series, columns: Sequence[str], neighbour: Callable[[str], Column]) -> DataFrame:
+    filled = with_neighbours(series, columns).withColumns({name: neighbour(name) for name in columns})
+    return filled.select(*map(column, series.to_frame().columns))
 
-def backward_fill(series: Series, columns: Sequence[str]) -> DataFrame:
-    """Fill columns of any type with their next known value."""
-    return _fill(series, {name: next_known(name) for name in columns})
 
+def _row_number(series: Series) -> Column:
+    return F.row_number().over(series.window()).cast("long")
 
-def _fill(
-    series: Series, fills: Mapping[str, Column], axis: Column | None = None, only: Column | None = None
-) -> DataFrame:
-    """Apply ``fills``. Rows without a gap, usually nearly all, skip the search for neighbours."""
-    rows = series.to_frame()
-    has_gap = F.expr(" or ".join(f"{quoted(name)} is null" for name in fills))
-    located = with_neighbours(series, list(fills), axis, has_gap if only is None else only)
-    filled = located.withColumns(dict(fills)).select(*map(column, rows.columns))
-    return rows.filter(~has_gap).unionByName(filled) if only is None else filled
 
+def _rows_near_gaps(series: Series, columns: Sequence[str], wanted: Column) -> DataFrame:
+    """The ``wanted`` rows and those that may fill a gap, each with an id and the ``_gap_cells`` that matter.
 
-def _thinned(series: Series, columns: Sequence[str], wanted: Column, numbering: Mapping[str, Column]) -> Series:
-    """The ``wanted`` rows and those at the edge of a gap or a block, as no other row can fill a gap."""
-    window, is_inner = series.window(), F.lit(True)
+    A cell matters at either end of a gap or a block, and where a wanted row lacks it. Columns are tracked
+    as the bits of a mask, so that one lag and one lead serve many of them.
+    """
+    window, masks, cells = series.window(), {}, []
     for start in range(0, len(columns), FLAGS_PER_MASK):
-        flagged = enumerate(columns[start : start + FLAGS_PER_MASK])
-        nulls = F.expr(" + ".join(f"if({quoted(name)} is null, {1 << bit}L, 0L)" for bit, name in flagged))
-        is_inner &= nulls.eqNullSafe(F.lag(nulls).over(window)) & nulls.eqNullSafe(F.lead(nulls).over(window))
-    marked = series.rows.withColumns({**numbering, "_gap_inner": is_inner})
-    return replace(series, rows=materialize(marked.filter(wanted | ~F.col("_gap_inner")).drop("_gap_inner")))
+        names, mask = list(map(quoted, columns[start : start + FLAGS_PER_MASK])), f"_gap_mask{start}"
+        nulls = F.expr(" + ".join(f"if({name} is null, {1 << bit}L, 0L)" for bit, name in enumerate(names)))
+        earlier, later = (nulls.bitwiseXOR(shift(nulls).over(window)) for shift in (F.lag, F.lead))
+        at_edges = F.coalesce(earlier.bitwiseOR(later), F.lit(-1))
+        masks[mask] = at_edges.bitwiseOR(F.when(wanted, nulls).otherwise(0))
+        cells += [
+            f"if(getbit({mask}, {bit}) = 1, struct({start + bit} as _column, {name} as _value), null)"
+            for bit, name in enumerate(names)
+        ]
+    marked = series.rows.withColumns({ROW: _row_number(series), **masks})
+    kept = marked.filter(wanted | F.expr(" or ".join(f"{mask} <> 0" for mask in masks)))
+    stored = materialize(kept.withColumn("_gap_id", F.monotonically_increasing_id()))
+    return stored.withColumn("_gap_cells", F.expr(f"array({', '.join(cells)})"))
+
+
+def _locate_neighbours(series: Series, columns: Sequence[str], counts_rows: bool) -> DataFrame:
+    """Find each row's neighbours in its own block, and where it has none there, in the rest of the chain."""
+    rows = series.rows
+    for side, order in (("before", series.order), ("after", [ROW])):
+        frame = _running(series.partition, order, side, "current row")
+        nearest = [
+            f"last(if({quoted(name)} is null, null, {source}), true) {frame} as {helper}"
+            for name in columns
+            for helper, source in _helpers(name, side).items()
+        ]
+        rows = rows.selectExpr("*", *nearest)
+    if not series.has_blocks:
+        return rows
+    helpers = [helper for side in SIDES for name in columns for helper in _helpers(name, side)]
+    anywhere = [f"coalesce({helper}, _beyond.{helper}) as {helper}" for helper in helpers]
+    rows = rows.join(_beyond_blocks(series, columns, counts_rows), BLOCK, "left")
+    return rows.selectExpr(*map(quoted, series.to_frame().columns), *anywhere)
 
 
 def _beyond_blocks(series: Series, columns: Sequence[str], counts_rows: bool) -> DataFrame:
-    """For each block, the struct ``_beyond``: the nearest known values in the other blocks of its chain."""
+    """For each block, the struct ``_beyond``: the nearest known values in the other blocks of its chain.
+
+    Where the axis ``counts_rows``, their places are shifted into the block's own numbering.
+    """
     outermost, beyond = [F.max(ROW).alias("_rows")], []
     for side, (_, pick) in SIDES.items():
         frame = _running(series.chain, series.block_order, side, "1 preceding")

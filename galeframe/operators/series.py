@@ -99,6 +99,11 @@ class Series:
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
+    def per(self, key: str, rows: DataFrame, order: Sequence[str]) -> Self:
+        """The same series and blocks over derived ``rows``, separately for each value of their column ``key``."""
+        series = replace(self, rows=rows, keys=(key, *self.keys), chain=(key, *self.chain), order=tuple(order))
+        return series._in_blocks(rows, F.col(BLOCK)[BLOCK_NUMBER]) if self.has_blocks else series
+
     def trailing(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Self:
         """Add window expressions that look at most ``reach`` rows back.
 

@@ -30,12 +30,12 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def broadcast_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_SETTING, "500000"))
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """Partitions for work that is heavy per byte, which adaptive execution would pack into too few tasks."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -60,3 +60,20 @@ def silences(rows: DataFrame, keys: Sequence[str], time: str, value: str, longer
         )
     )
     return spells.filter(F.col("next_seen").isNotNull())
+
+
+def constant_runs(series: Series, time: str, value: str, min_rows: int) -> DataFrame:
+    """One row per run of at least ``min_rows`` (two or more) consecutive rows with the same known ``value``."""
+    repeats = F.col("_repeats")
+    compared = series.trailing(
+        1,
+        lambda window: {
+            "_repeats": column(value) == F.lag(column(value)).over(window),
+            "_earlier_time": F.lag(column(time)).over(window),
+        },
+    )
+    numbered = compared.sum_before("_run", F.when(repeats, 0).otherwise(1)).to_frame()
+    runs = numbered.filter(repeats).groupBy(*series.keys, "_run", value).agg(
+        F.min("_earlier_time").alias("first_dt"), F.max(time).alias("last_dt"), (F.count("*") + 1).alias("readings")
+    )
+    return runs.filter(F.col("readings") >= min_rows).drop("_run")

@@ -1,6 +1,6 @@
 """Lags and rolling statistics, over a number of rows or over a span of time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,6 +10,10 @@ from galeframe.conventions import LAG_ROWS, ROLLING_FEATURES, ROLLING_ROWS
 from galeframe.functions.names import column
 from galeframe.functions.times import DAY, interval, time_bucket
 from galeframe.operators.series import Series
+from galeframe.operators.skew import find_hot_keys, key_sizes
+
+# The sums from which a frame's statistics follow, each with the aggregate that merges it.
+FRAME_SUMS = {"_count": F.sum, "_sum": F.sum, "_squares": F.sum, "_max": F.max, "_min": F.min}
 
 
 def with_lags_and_rolling(
@@ -55,43 +59,48 @@ def with_trailing_time_statistics(
 ) -> DataFrame:
     """Add the ``count`` and ``frame_statistics`` of the known values in (time - span, time] of each key.
 
-    Rows of one time are first reduced to their sums. With time cut into buckets as long as the span (whole
-    seconds), every frame is the start of its own bucket plus the end of the one before. Both are running
-    aggregates, so the cost per row does not grow with the density of the readings, and no task sees more
-    than two spans of one key at a time. Rows with a null key or time get nulls.
+    With time cut into buckets as long as the span (whole seconds), every frame is the start of its own bucket
+    plus the end of the one before. Both are running aggregates, so the cost per row does not grow with the
+    density of the readings, and a window partition holds just two spans of one key. If even a bucket is hot,
+    rows that share a time are first reduced to their sums. Keys and times must not be null.
     """
     number = column(value)
-    sums = {
-        "_count": (F.count(number), F.sum),
-        "_sum": (F.sum(number), F.sum),
-        "_squares": (F.sum(number * number), F.sum),
-        "_max": (F.max(number), F.max),
-        "_min": (F.min(number), F.min),
-    }
-    moments = rows.groupBy(*keys, time).agg(*(first.alias(name) for name, (first, _) in sums.items()))
-
-    # Each moment appears where it enters the frame and, one bucket later, where it leaves it.
+    own = dict(zip(FRAME_SUMS, (number.isNotNull().cast("long"), number, number * number, number, number)))
+    moments = rows.withColumns(own)
+    statistics = dict(zip((count, *names), _statistics_from_sums(), strict=True))
+    if find_hot_keys(key_sizes(rows.withColumn("_bucket", time_bucket(time, span)), [*keys, "_bucket"])) is None:
+        return _sum_over_span(moments, keys, time, span).withColumns(statistics).drop(*FRAME_SUMS)
+    moments = moments.groupBy(time, *keys).agg(*(merge(name).alias(name) for name, merge in FRAME_SUMS.items()))
+    frames = _sum_over_span(moments, keys, time, span).withColumns(statistics).drop(*FRAME_SUMS)
+    return rows.join(frames, [time, *keys]).select(*map(column, [*rows.columns, *statistics]))
+
+
+def _sum_over_span(moments: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> DataFrame:
+    """Replace each row's ``FRAME_SUMS`` by those of its whole frame.
+
+    A row appears at the time when it enters the frame and, one bucket later, at the time when it leaves.
+    """
     leaves = F.col("_leaves")
     events = moments.withColumn("_leaves", F.explode(F.lit([False, True])))
     events = events.withColumn(time, F.when(leaves, column(time) + interval(span)).otherwise(column(time)))
-    events = events.withColumn("_bucket", time_bucket(time, span))
-    bucket = Window.partitionBy("_bucket", *keys).rowsBetween(Window.unboundedPreceding, 0)
-    entered = bucket.orderBy(column(time))
-    not_yet_left = bucket.orderBy(column(time).desc(), leaves)
+    bucket = Window.partitionBy("_bucket", *keys)
+    entered, not_yet_left = bucket.orderBy(column(time)), bucket.orderBy(column(time).desc(), leaves)
 
-    def in_frame(name: str) -> Column:
-        _, merge = sums[name]
+    def in_frame(name: str, merge: Callable) -> Column:
         recent = merge(F.when(~leaves, F.col(name))).over(entered)
         older = merge(F.when(leaves, F.col(name))).over(not_yet_left)
         if merge is F.sum:
             return F.zeroifnull(recent) + F.zeroifnull(older)
         return F.greatest(recent, older) if merge is F.max else F.least(recent, older)
 
-    frames = events.withColumns({name: in_frame(name) for name in sums}).filter(~leaves)
-    known, total, squares, highest, lowest = map(F.col, sums)
+    sums = {name: in_frame(name, merge) for name, merge in FRAME_SUMS.items()}
+    framed = events.withColumn("_bucket", time_bucket(time, span)).withColumns(sums)
+    return framed.filter(~leaves).drop("_leaves", "_bucket")
+
+
+def _statistics_from_sums() -> tuple[Column, ...]:
+    known, total, squares, highest, lowest = map(F.col, FRAME_SUMS)
     mean = F.try_divide(total, known)
+    deviation = F.sqrt(F.try_divide(F.greatest(squares - total * mean, F.lit(0.0)), known - 1))
     # The deviation never exceeds the range, which keeps it at exactly 0 for a frozen sensor.
-    deviation = F.least(F.sqrt(F.greatest(squares - total * mean, F.lit(0.0)) / (known - 1)), highest - lowest)
-    statistics = zip((count, *names), (known, mean, F.when(known > 1, deviation), highest, lowest), strict=True)
-    frames = frames.select(*keys, time, *(statistic.alias(name) for name, statistic in statistics))
-    return rows.join(frames, [*keys, time], "left")
+    return known, mean, F.when(known > 1, F.least(deviation, highest - lowest)), highest, lowest

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeframe.conventions import (
+    CUT_OUT_SPEED,
     DIRECTION,
     FEATURES,
     HISTORY_FEATURES,
@@ -42,6 +43,11 @@ def attributed(readings: DataFrame) -> DataFrame:
     return dated(readings).filter(F.col(TURBINE).isNotNull())
 
 
+def is_operating_speed() -> Column:
+    """Whether the speed is one at which a turbine can run."""
+    return (F.col(SPEED) >= 0) & (F.col(SPEED) < CUT_OUT_SPEED)
+
+
 def turbine_series(readings: DataFrame, sizes: DataFrame | None = None) -> Series:
     """Each turbine's dated readings in time order."""
     return Series.split(readings, TURBINE_KEYS, READING_ORDER, sizes=sizes)

@@ -3,26 +3,61 @@
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeframe.conventions import ENERGY, PLANT, SPEED, TURBINE
+from galeframe.operators.skew import lookup_join
+from galeframe.plans.climatology import CELL, with_cell
+from galeframe.plans.features import dated, is_operating_speed
 from galeframe.plans.labels import labelled, with_latest_reading
+from galeframe.runtime.workspace import materialize
 
-# Turbines shut down at the cut-out speed; readings above it are storms or error codes.
-CUT_OUT_SPEED = 25.0
 BIN_WIDTH = 0.5
+BIN = (PLANT, "bin_start")
 
+# An hour counts as curtailed below this share of the curve, where the curve is at least this share of its top.
+CURTAILED_SHARE, PRODUCTIVE_SHARE = 0.5, 0.25
 
-def binned_power_curve(meter: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per plant and speed bin, the number of matched ``pairs`` and the mean and spread of their energy."""
-    pairs = with_latest_reading(labelled(meter), readings.select(PLANT, "dt", TURBINE, "row_id", SPEED))
-    running = pairs.filter((F.col(SPEED) >= 0) & (F.col(SPEED) < CUT_OUT_SPEED))
-    return running.groupBy(PLANT, (F.floor(F.col(SPEED) / BIN_WIDTH) * BIN_WIDTH).alias("bin_start")).agg(
+
+def in_speed_bins(rows: DataFrame) -> DataFrame:
+    """The rows with an operating speed, and the ``bin_start`` that it rounds down to."""
+    return rows.filter(is_operating_speed()).withColumn("bin_start", F.floor(F.col(SPEED) / BIN_WIDTH) * BIN_WIDTH)
+
+
+def speed_energy_pairs(meter: DataFrame, readings: DataFrame) -> DataFrame:
+    """The labels whose matching reading has an operating speed, in speed bins."""
+    return in_speed_bins(with_latest_reading(labelled(meter), readings.select(PLANT, "dt", TURBINE, "row_id", SPEED)))
+
+
+def binned_power_curve(pairs: DataFrame) -> DataFrame:
+    """Per plant and speed bin, the number of ``pairs`` and the mean and spread of their energy."""
+    return pairs.groupBy(*BIN).agg(
         F.count("*").alias("pairs"), F.avg(ENERGY).alias("mean_kwh"), F.stddev_samp(ENERGY).alias("std_kwh")
     )
 
 
+def curtailments(pairs: DataFrame) -> DataFrame:
+    """The pairs in which a plant delivered far less than its curve promises for a good wind."""
+    pairs, expected = materialize(pairs), F.col("fitted_kwh")
+    curve = monotone_fit(binned_power_curve(pairs)).withColumn("top", F.max(expected).over(Window.partitionBy(PLANT)))
+    productive = curve.filter((expected > 0) & (expected >= PRODUCTIVE_SHARE * F.col("top")))
+    short = lookup_join(pairs, productive, BIN, "inner").filter(F.col(ENERGY) < CURTAILED_SHARE * expected)
+    return short.select("meter_row_id", PLANT, "end_datetime", SPEED, ENERGY, expected.alias("expected_kwh"))
+
+
+def expected_yield(curve: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per month and hour, the mean of a fitted ``curve`` over all measured speeds in the bins that it covers.
+
+    Energy grows faster than speed, so in light winds this is more than the curve gives for the cell's mean speed.
+    """
+    speeds = F.col("speeds")
+    histograms = with_cell(in_speed_bins(dated(readings))).groupBy(*CELL, "bin_start").agg(F.count("*").alias("speeds"))
+    return lookup_join(histograms, curve, BIN, "inner").groupBy(*CELL).agg(
+        F.sum(speeds).alias("speeds"), (F.sum(speeds * F.col("fitted_kwh")) / F.sum(speeds)).alias("expected_kwh")
+    )
+
+
 def monotone_fit(bins: DataFrame) -> DataFrame:
     """The least-squares curve through each plant's bins that never falls as the wind rises.
 

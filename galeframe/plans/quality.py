@@ -1,12 +1,15 @@
 """How complete and punctual the sensor data is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeframe.conventions import DIRECTION, PLANT, SPEED, TURBINE
+from galeframe.functions.numbers import root_mean_square
 from galeframe.functions.times import hour_number, year_month
+from galeframe.operators.resample import hourly_means
 from galeframe.operators.series import Series
-from galeframe.plans.features import TURBINE_KEYS, attributed
+from galeframe.plans.features import TURBINE_KEYS, SensorHistory, attributed, is_operating_speed
+from galeframe.plans.scenarios import vocabulary
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14
@@ -40,6 +43,34 @@ def quality_report(readings: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_turbines(history: SensorHistory) -> DataFrame:
+    """The ids that differ from a more frequent id of their plant only in case or outer spaces.
+
+    Each gets an indicator and a series of its own, and may count as a whole turbine in the farm's mean.
+    """
+    spellings = vocabulary(history).filter(F.col("readings") > 0)
+    commonest = Window.partitionBy(PLANT, F.upper(F.trim(TURBINE))).orderBy(F.desc("readings"), TURBINE)
+    named = spellings.withColumn("usual_id", F.first(TURBINE).over(commonest))
+    variants = named.filter(F.col(TURBINE) != F.col("usual_id"))
+    return variants.select(*TURBINE_KEYS, "usual_id", "readings", "is_scenario")
+
+
+def speed_bias(readings: DataFrame) -> DataFrame:
+    """Per turbine, how its hourly mean speed differs from the mean of its plant's other turbines.
+
+    The others' mean is the plant's hourly sum less the turbine's own share, so turbines are never paired.
+    """
+    hours = hourly_means(attributed(readings).filter(is_operating_speed()), TURBINE_KEYS, "dt", [SPEED])
+    farm = hours.groupBy("dt", PLANT).agg(F.sum(SPEED).alias("total"), F.count("*").alias("turbines"))
+    difference = F.col(SPEED) - (F.col("total") - F.col(SPEED)) / (F.col("turbines") - 1)
+    shared = hours.join(farm.filter(F.col("turbines") > 1), ["dt", PLANT])
+    return shared.groupBy(*TURBINE_KEYS).agg(
+        F.count("*").alias("hours"),
+        F.avg(difference).alias("bias_mps"),
+        root_mean_square(difference).alias("rmse_mps"),
+    )
+
+
 def reporting_sketches(readings: DataFrame) -> DataFrame:
     """Per plant and calendar month, mergeable sketches of the hours and turbine-hours with a usable speed."""
     usable = attributed(readings).filter(F.col(SPEED).isNotNull())

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from galeframe.conventions import ENERGY, MEASUREMENTS, PLANT, SPEED, TURBINE
-from galeframe.functions.times import seconds_between
+from galeframe.functions.times import HOUR, seconds_between
+from galeframe.operators.spells import silences
 from galeframe.plans.evaluation import baseline_errors
 from galeframe.plans.features import SensorHistory
 from galeframe.plans.fleet import check_inputs, is_training
@@ -17,7 +18,13 @@ from galeframe.plans.labels import (
     with_latest_turbine_readings,
     with_sensor_features,
 )
-from galeframe.plans.power_curve import binned_power_curve, monotone_fit
+from galeframe.plans.power_curve import (
+    binned_power_curve,
+    curtailments,
+    expected_yield,
+    monotone_fit,
+    speed_energy_pairs,
+)
 from galeframe.sources.tables import load_meter, load_readings, load_table
 
 
@@ -70,7 +77,7 @@ def asof_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_curve_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's metered energy tabulated against the matched wind speed."""
-    return binned_power_curve(load_meter(spark, data_dir), load_readings(spark, data_dir))
+    return binned_power_curve(_pairs(spark, data_dir))
 
 
 def monotone_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +88,22 @@ def monotone_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of two model-free forecasts, the bar that a learned model has to beat."""
     return baseline_errors(split_labels(load_meter(spark, data_dir), load_table(spark, data_dir, "plants")))
+
+
+def meter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a plant's meter gave no usable label, which training passes over unnoticed."""
+    return silences(load_meter(spark, data_dir), [PLANT], "end_datetime", ENERGY, HOUR)
+
+
+def curtailed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a plant was throttled or stopped in good wind: labels that mislead a model."""
+    return curtailments(_pairs(spark, data_dir))
+
+
+def expected_yield_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yield per month and hour under the whole spread of past speeds: a check on a forecast from means."""
+    return expected_yield(monotone_power_curve(spark, data_dir), load_readings(spark, data_dir))
+
+
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return speed_energy_pairs(load_meter(spark, data_dir), load_readings(spark, data_dir))

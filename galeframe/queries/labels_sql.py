@@ -1,6 +1,13 @@
 """The results of the label jobs in DuckDB's SQL."""
 
-from galeframe.queries.inputs_sql import ATTRIBUTED_READINGS, DATED_READINGS, KNOWN_SPEEDS, LABELS, TIMED_METER
+from galeframe.queries.inputs_sql import (
+    ATTRIBUTED_READINGS,
+    DATED_READINGS,
+    KNOWN_SPEEDS,
+    LABELS,
+    MONTH_AND_HOUR,
+    TIMED_METER,
+)
 from galeframe.queries.sensors_sql import FEATURE_LIST, SENSOR_FEATURES
 
 
@@ -123,3 +130,29 @@ select plant_name, training_rows, count(*) as holdout_rows, sqrt(avg((constant -
 from labels join constants using (plant_name) left join hours using (plant_name, hour)
 where split = 'holdout' group by all
 """
+
+METER_GAPS = f"""
+with meter as ({TIMED_METER}), steps as (
+    select plant_name, end_datetime as last_seen,
+        lead(end_datetime) over (partition by plant_name order by end_datetime) as next_seen
+    from (select distinct plant_name, end_datetime from ({LABELS}))
+)
+select s.*, date_sub('second', last_seen, next_seen) as gap_seconds, count(meter_row_id) as empty_readings
+from steps s left join (select * from meter where energy_kwh is null) m
+    on m.plant_name = s.plant_name and end_datetime > last_seen and end_datetime < next_seen
+where next_seen > last_seen + interval 1 hour group by all
+"""
+
+CURTAILED_HOURS = f"""
+select meter_row_id, plant_name, end_datetime, wind_speed_mps, energy_kwh, fitted_kwh as expected_kwh
+from (select *, floor(wind_speed_mps * 2) / 2 as bin_start from ({latest_reading(LABELS, DATED_READINGS)}))
+join (select *, max(fitted_kwh) over (partition by plant_name) as top from ({MONOTONE_POWER_CURVE}))
+    using (plant_name, bin_start)
+where fitted_kwh > 0 and fitted_kwh >= top / 4 and energy_kwh < fitted_kwh / 2
+"""
+
+EXPECTED_YIELD_CLIMATOLOGY = f"""
+select plant_name, {MONTH_AND_HOUR}, count(*) as speeds, avg(fitted_kwh) as expected_kwh
+from (select *, floor(wind_speed_mps * 2) / 2 as bin_start from ({KNOWN_SPEEDS}))
+join ({MONOTONE_POWER_CURVE}) using (plant_name, bin_start) group by all
+"""

@@ -22,7 +22,7 @@ from galeframe.operators.ordering import with_position
 from galeframe.operators.quantiles import approximate_percentiles, clip_bounds, exact_percentiles, winsorize
 from galeframe.operators.resample import resample_hourly
 from galeframe.operators.series import Series
-from galeframe.operators.spells import silences
+from galeframe.operators.spells import constant_runs, silences
 from galeframe.operators.windows import with_lags_and_rolling, with_trailing_time_statistics
 from galeframe.plans.features import (
     READING_ORDER,
@@ -36,7 +36,7 @@ from galeframe.plans.features import (
     turbine_series,
     with_speed_history,
 )
-from galeframe.plans.quality import quality_report, reporting_hours, reporting_sketches
+from galeframe.plans.quality import misspelt_turbines, quality_report, reporting_hours, reporting_sketches, speed_bias
 from galeframe.plans.scenarios import indicator_name, vocabulary
 from galeframe.queries.ingest import workbook_hourly_load
 from galeframe.runtime.workspace import materialize, scratch_folder
@@ -161,6 +161,22 @@ def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(load_readings(spark, data_dir))
 
 
+def frozen_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of six or more equal speeds of a turbine: a stuck sensor, which clipping and filling both miss."""
+    speeds = attributed(load_readings(spark, data_dir)).select(*TURBINE_KEYS, *READING_ORDER, SPEED).dropna()
+    return constant_runs(turbine_series(speeds), "dt", SPEED, min_rows=6)
+
+
+def turbine_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turbine ids that look like misspellings of another, and whether they would be forecast."""
+    return misspelt_turbines(SensorHistory(load_readings(spark, data_dir)))
+
+
+def turbine_speed_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each turbine's speed strays from its neighbours', and so how well it can stand for the farm."""
+    return speed_bias(load_readings(spark, data_dir))
+
+
 def approx_reporting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's distinct hours and turbine-hours of usable history, from stored monthly sketches."""
     path = scratch_folder(spark, "reporting-sketches")

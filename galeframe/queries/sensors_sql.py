@@ -171,3 +171,35 @@ select plant_name, count(*) as readings, count(distinct turbine_id) as turbines,
     count(*) filter (is_repeat) as repeats, count(*) filter (is_late) as late
 from ({ARRIVALS}) group by all
 """
+
+FROZEN_SENSOR_RUNS = f"""
+select plant_name, turbine_id, wind_speed_mps, min(dt) as first_dt, max(dt) as last_dt, count(*) as readings
+from (
+    select *, row_number() over ({TURBINE_ORDER})
+        - row_number() over (partition by plant_name, turbine_id, wind_speed_mps order by dt, row_id) as run
+    from ({ATTRIBUTED_READINGS}) where wind_speed_mps is not null
+)
+group by plant_name, turbine_id, wind_speed_mps, run having count(*) >= 6
+"""
+
+TURBINE_ID_VARIANTS = f"""
+select plant_name, turbine_id,
+    first_value(turbine_id) over (partition by plant_name, upper(trim(turbine_id, ' ')) order by readings desc, turbine_id)
+        as usual_id,
+    readings, is_scenario
+from ({TURBINE_VOCABULARY}) where readings > 0 qualify turbine_id <> usual_id
+"""
+
+TURBINE_SPEED_BIAS = f"""
+with hours as (
+    select plant_name, turbine_id, date_trunc('hour', dt) as hour, avg(wind_speed_mps) as speed
+    from ({ATTRIBUTED_READINGS}) where wind_speed_mps >= 0 and wind_speed_mps < 25 group by all
+), differences as (
+    select *, speed - avg(speed) over (
+        partition by plant_name, hour rows between unbounded preceding and unbounded following exclude current row
+    ) as difference
+    from hours
+)
+select plant_name, turbine_id, count(*) as hours, avg(difference) as bias_mps, sqrt(avg(difference ^ 2)) as rmse_mps
+from differences where difference is not null group by all
+"""

@@ -39,6 +39,10 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def size(self, folder: str) -> int:
+        """The bytes in all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def parquet_annotations(self, uri: str) -> dict[str, str]:
         """Each column's logical type in a Parquet file's footer, such as ``TIMESTAMP(NANOS,false)``."""
         jvm = self._gateway.jvm

@@ -10,6 +10,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Delete a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams keep state without a watermark, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Keep a turbine's series in the window operator's plain buffer instead of its spilling one.
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     # A forecast generates several hundred classes. Keep them, and compile them in one class loader.

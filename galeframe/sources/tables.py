@@ -7,8 +7,11 @@ from galeframe.conventions import DIRECTION, ENERGY, LOCAL_ZONE, PLANT, SPEED, T
 from galeframe.functions.numbers import as_number
 from galeframe.functions.times import as_wall_clock
 from galeframe.operators.projection import require_columns, trim_names
+from galeframe.operators.skew import task_count
 from galeframe.runtime.files import FileSystem
 
+STREAM_BYTES_PER_TASK = 128 * 2**20
+
 SCHEMAS = {
     "plants": (
         "plant_name string, output_rank bigint, sensor_source string, workbook_names array<string>, "
@@ -48,12 +51,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """An input table as a stream of its arriving files, read with its declared schema.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger``, for example, paces a large backlog.
+    ``options`` go to Spark's file source. Without any, a backlog is taken in batches sized to the cluster.
     """
     path = table_path(data_dir, name)
     if FileSystem(spark, path).is_file(path):
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
+    options = options or {"maxBytesPerTrigger": str(task_count(spark) * STREAM_BYTES_PER_TASK)}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 

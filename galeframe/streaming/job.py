@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from galeframe.sinks.tables import BatchTable
+from galeframe.sinks.tables import BatchTable, KeyedTable
 
 
 class StreamJob(ABC):
@@ -67,3 +67,5 @@ class TableJob(StreamJob):
             rows.write.format("noop").mode("append").save()
         else:
             self.apply(rows, batch)
+        if isinstance(self.table, KeyedTable):
+            self.table.compact_if_due()

@@ -1,12 +1,10 @@
 """Labelled pairs, built continuously from the meter stream and the sensor stream."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeframe.conventions import ENERGY, MATCH_TOLERANCE, PLANT, SPEED, TURBINE
-from galeframe.functions.times import DAY, interval
+from galeframe.functions.times import day_number, interval
 from galeframe.operators.projection import union_all
 from galeframe.plans.features import dated
 from galeframe.plans.labels import labelled, with_latest_reading
@@ -33,24 +31,24 @@ class LabelledPairs(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         reading = "row_id bigint, dt timestamp_ntz, wind_speed_mps double"
-        label = "day date, meter_row_id bigint, plant_name string, end_datetime timestamp_ntz, energy_kwh double"
+        label = "day int, meter_row_id bigint, plant_name string, end_datetime timestamp_ntz, energy_kwh double"
         self.candidates = AppendTable(
-            spark, f"{folder}/candidates", f"day date, plant_name string, turbine_id string, {reading}"
+            spark, f"{folder}/candidates", f"day int, plant_name string, turbine_id string, {reading}"
         )
         self.table = KeyedTable(spark, f"{folder}/pairs", f"{label}, {reading}", ["day", "meter_row_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("day", F.coalesce("end_datetime", "dt").cast("date"))
+        return stream.withColumn("day", day_number(F.coalesce("end_datetime", "dt")))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         best = dated(rows).groupBy("day", "dt", PLANT).agg(F.max(F.struct(TURBINE, "row_id", SPEED)).alias("best"))
         self.candidates.append(best.select("day", "dt", PLANT, "best.*").sortWithinPartitions("day"), batch)
 
-        served_until = F.coalesce("end_datetime", F.col("dt") + interval(MATCH_TOLERANCE)).cast("date")
+        served_until = day_number(F.coalesce("end_datetime", F.col("dt") + interval(MATCH_TOLERANCE)))
         days = {day for span in rows.select("day", served_until).distinct().collect() for day in span}
         arrived = labelled(rows).select(*LABEL_COLUMNS, F.lit(True).alias("_is_new"))
         stored = self.table.read().filter(_falls_on(days)).select(*LABEL_COLUMNS, F.col("row_id").alias("_match"))
-        nearby = self.candidates.read().filter(_falls_on(days | {day - DAY for day in days if day > date.min}))
+        nearby = self.candidates.read().filter(_falls_on(days | {day - 1 for day in days}))
         pairs = with_latest_reading(union_all(arrived, stored), nearby.drop("day"))
         self.table.upsert(pairs.filter(F.col("_is_new") | ~F.col("_match").eqNullSafe(F.col("row_id"))), batch)
 
@@ -58,6 +56,6 @@ class LabelledPairs(TableJob):
         return self.table.read().drop("day")
 
 
-def _falls_on(days: set[date]) -> Column:
-    listed = ", ".join(f"date'{day}'" for day in sorted(days))
+def _falls_on(days: set[int]) -> Column:
+    listed = ", ".join(map(str, sorted(days)))
     return F.expr(f"day in ({listed})") if days else F.lit(False)

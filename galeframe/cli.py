@@ -13,7 +13,7 @@ from galeframe.conventions import HORIZON, MATCH_TOLERANCE
 from galeframe.functions.times import PARITIES
 from galeframe.models.settings import BoostSettings
 from galeframe.plans.forecast import RESULT_NAME, forecast_plant, load_fleet, run_fleet_forecast
-from galeframe.plans.resume import PLANTS_PER_BATCH, ResumableForecast
+from galeframe.plans.resume import ResumableForecast
 from galeframe.queries.labels import plant_input_check
 from galeframe.runtime.reporting import report
 from galeframe.runtime.session import build_session
@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     fleet.add_argument("--resumable", action="store_true", help="keep finished plants, and skip them next time")
-    fleet.add_argument("--plants-per-batch", type=int, default=PLANTS_PER_BATCH)
+    fleet.add_argument("--plants-per-batch", type=int, help="how many plants a resumable run stores at a time")
 
     plant.add_argument("--meter", required=True, help="a Parquet table of metered energy")
     source = plant.add_mutually_exclusive_group(required=True)

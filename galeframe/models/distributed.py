@@ -14,7 +14,7 @@ from galeframe.models.trees import LEAF, has_stalled
 from galeframe.operators.categories import INDEX
 from galeframe.operators.projection import union_all
 from galeframe.operators.skew import task_count
-from galeframe.runtime.workspace import scratch_folder
+from galeframe.runtime.workspace import materialize, scratch_folder
 
 # MLlib rejects missing values. This stand-in lies below every threshold, so missing values always go left.
 MISSING = -1e30
@@ -23,10 +23,10 @@ MLLIB_MAX_DEPTH = 30
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str], vectors: Sequence[str] = ()) -> DataFrame:
     """Add MLlib's ``features`` column: the numeric ``features``, which may be null, and then ``vectors``."""
-    filled = {f"_input{at}": F.coalesce(column(name).cast("double"), F.lit(MISSING)) for at, name in enumerate(features)}
-    assembled = VectorAssembler(inputCols=[*filled, *vectors], outputCol="features").transform(rows.withColumns(filled))
+    filled = {f"_input{number}": F.coalesce(column(name), F.lit(MISSING)) for number, name in enumerate(features)}
+    assembler = VectorAssembler(inputCols=[*filled, *vectors], outputCol="features")
     # Without metadata, indicators are split by a threshold like any other feature.
-    return assembled.drop(*filled).withMetadata("features", {})
+    return assembler.transform(rows.withColumns(filled)).drop(*filled).withMetadata("features", {})
 
 
 def mllib_booster(settings: BoostSettings, bins: int = 256) -> GBTRegressor:
@@ -59,10 +59,12 @@ def fit_across_cluster(
 ) -> DataFrame:
     """Fit one key's weighted examples and return the model as rows of the table of trees."""
     weight, label, validates = F.col("weight"), F.col("label"), F.col("is_validation")
-    fit_rows, mean = examples.filter(~validates).agg(F.sum(weight), F.sum(weight * label) / F.sum(weight)).first()
     # MLlib draws its samples per partition, so the layout is fixed to make the model repeatable.
-    laid_out = examples.repartition(task_count(examples.sparkSession), *inputs).sortWithinPartitions(INDEX, *inputs)
-    centred = _vectorized(laid_out, inputs).withColumn("label", label - mean)
+    identity = ["is_validation", INDEX, *inputs]
+    spread = examples.repartition(task_count(examples.sparkSession), *identity)
+    examples = materialize(spread.sortWithinPartitions(*identity))
+    fit_rows, mean = examples.filter(~validates).agg(F.sum(weight), F.sum(weight * label) / F.sum(weight)).first()
+    centred = _vectorized(examples, inputs).withColumn("label", label - mean)
     booster = mllib_booster(settings).setParams(
         weightCol="weight",
         minInstancesPerNode=1,
@@ -124,7 +126,8 @@ def _tree_rows(model: GBTRegressionModel, examples: DataFrame, mean: float, fit_
     }
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     node = F.struct("id", *(value.alias(name) for name, (value, _) in fields.items()))
-    boosted = saved.groupBy((F.col("treeID") + 1).alias("tree_no")).agg(F.sort_array(F.collect_list(node)).alias("nodes"))
+    by_tree = saved.groupBy((F.col("treeID") + 1).alias("tree_no"))
+    boosted = by_tree.agg(F.sort_array(F.collect_list(node)).alias("nodes"))
     return union_all(
         boosted.select("tree_no", *(F.col("nodes")[name].alias(name) for name in fields)),
         spark.range(1, numPartitions=1).select(

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from galeframe.functions.names import column
 from galeframe.functions.times import interval, time_bucket
 from galeframe.operators.projection import require_distinct_names, union_all
+from galeframe.operators.skew import salted_join
 
+# A week holds at most 604,800 distinct seconds, which one task handles with ease.
 BUCKET_WIDTH = timedelta(days=7)
 
 
@@ -31,7 +33,8 @@ def asof_join(
 
     Both sides are reduced to one timeline with a row per key and distinct time, so repeated times cost
     nothing after the first partial aggregation. The latest right row is then carried along each bucket of
-    the timeline; no task sees a key's whole history, and no pairs of rows are formed.
+    the timeline; no task sees a key's whole history, and no pairs of rows are formed. The answers return to
+    the left rows in an equi-join, whose skewed partitions adaptive execution splits.
     """
     payload = [name for name in right.columns if name not in by]
     require_distinct_names(left.columns, payload, "the as-of join")
@@ -74,7 +77,7 @@ def asof_join_each(
         .agg(F.max(F.struct(*map(column, ranked))).alias("_match"))
         .select(*by, left_on, *each, "_match.*")
     )
-    return left.join(latest, [left_on, *by]).select(*map(column, [*left.columns, *payload]))
+    return salted_join(left, latest, [left_on, *by], "inner").select(*map(column, [*left.columns, *payload]))
 
 
 def aggregate_preceding(
@@ -94,7 +97,7 @@ def aggregate_preceding(
         .groupBy(left_on, *by)
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
-    return left.join(totals, [left_on, *by], "left").select(*map(column, [*left.columns, *aggregates]))
+    return salted_join(left, totals, [left_on, *by]).select(*map(column, [*left.columns, *aggregates]))
 
 
 def _latest_in_bucket(by: Sequence[str]) -> Column:

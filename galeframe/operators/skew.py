@@ -96,6 +96,12 @@ def salt_hot_keys(
     )
 
 
+def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join two large tables, of which ``facts`` may have hot keys."""
+    facts, copies, keys = salt_hot_keys(facts, other, keys)
+    return facts.join(copies, keys, how).drop(SALT)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a narrow table with few rows per key onto a large one whose keys may be hot.
 

@@ -10,7 +10,7 @@ from galeframe.conventions import LAG_ROWS, ROLLING_FEATURES, ROLLING_ROWS
 from galeframe.functions.names import column
 from galeframe.functions.times import DAY, interval, time_bucket
 from galeframe.operators.series import Series
-from galeframe.operators.skew import find_hot_keys, key_sizes
+from galeframe.operators.skew import find_hot_keys, key_sizes, salted_join
 
 # The sums from which a frame's statistics follow, each with the aggregate that merges it.
 FRAME_SUMS = {"_count": F.sum, "_sum": F.sum, "_squares": F.sum, "_max": F.max, "_min": F.min}
@@ -72,7 +72,7 @@ def with_trailing_time_statistics(
         return _sum_over_span(moments, keys, time, span).withColumns(statistics).drop(*FRAME_SUMS)
     moments = moments.groupBy(time, *keys).agg(*(merge(name).alias(name) for name, merge in FRAME_SUMS.items()))
     frames = _sum_over_span(moments, keys, time, span).withColumns(statistics).drop(*FRAME_SUMS)
-    return rows.join(frames, [time, *keys]).select(*map(column, [*rows.columns, *statistics]))
+    return salted_join(rows, frames, [time, *keys]).select(*map(column, [*rows.columns, *statistics]))
 
 
 def _sum_over_span(moments: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> DataFrame:

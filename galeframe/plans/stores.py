@@ -1,6 +1,8 @@
 """Stored tables that deliveries are merged into. A delivery applied again under its name changes nothing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from galeframe.conventions import (
@@ -19,10 +21,10 @@ from galeframe.operators.projection import require_schema, union_all
 from galeframe.operators.skew import lookup_join
 from galeframe.operators.windows import lag_columns, rolling_columns
 from galeframe.plans.climatology import CELL, with_cell
-from galeframe.plans.features import TURBINE_KEYS, attributed, dated, turbine_series
+from galeframe.plans.features import READING_ORDER, TURBINE_KEYS, attributed, dated, turbine_series
 from galeframe.plans.labels import labelled
 from galeframe.runtime.workspace import materialize
-from galeframe.sinks.tables import AppendTable, KeyedTable, MonthlyTable
+from galeframe.sinks.tables import AppendTable, KeyedTable, MonthlyTable, days_of
 from galeframe.sources.feed import with_parsed_values
 from galeframe.sources.tables import SCHEMAS, conform_readings
 
@@ -63,7 +65,7 @@ class CurrentReadings:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/readings", self.SCHEMA, READING_KEY)
+        self.table = KeyedTable(spark, f"{folder}/readings", self.SCHEMA, READING_KEY, time="dt")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['sensor_feed']}, reason string")
 
     def start(self, readings: DataFrame) -> None:
@@ -87,7 +89,8 @@ class CurrentReadings:
         accepted = messages.filter(F.col("reason").isNull()).groupBy(*READING_KEY)
         winners = accepted.agg(F.max(F.struct("received_at", "message_id", *MEASUREMENTS)).alias("winner"))
         winners = materialize(winners.select(*READING_KEY, "winner.*"))
-        touched = lookup_join(self.table.read(), winners.select(*READING_KEY), READING_KEY, "left_semi")
+        same_days = self.table.read(days_of(winners, "dt"))
+        touched = lookup_join(same_days, winners.select(*READING_KEY), READING_KEY, "left_semi")
         stored = touched.select(*READING_KEY, F.col("merge_action").alias("_action"), version.alias("_stored"))
         newer = winners.join(stored, list(READING_KEY), "left").filter(
             F.col("_stored").isNull() | (version > F.col("_stored"))
@@ -109,15 +112,15 @@ class CurrentLabels:
     KEY = (PLANT, "end_datetime")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, self.SCHEMA, self.KEY)
+        self.table = KeyedTable(spark, folder, self.SCHEMA, self.KEY, time="end_datetime")
 
     def merge(self, meter: DataFrame, delivery: str) -> None:
         """Apply conformed meter rows. Row ids decide which version is newest, not the order of deliveries."""
         versions = labelled(meter).withColumns(
             {"first_row_id": F.col("meter_row_id"), "first_energy_kwh": F.col(ENERGY), "versions": F.lit(1)}
         )
-        delivered = self._combined(versions)
-        stored = self.table.read().join(delivered, list(self.KEY), "left_semi")
+        delivered = materialize(self._combined(versions))
+        stored = self.table.read(days_of(delivered, "end_datetime")).join(delivered, list(self.KEY), "left_semi")
         self.table.upsert(self._combined(union_all(stored, delivered)), delivery)
 
     def read(self) -> DataFrame:
@@ -178,6 +181,7 @@ class StoredSpeedHistory:
         "row_id bigint, plant_name string, turbine_id string, dt timestamp_ntz, wind_speed_mps double, "
         f"is_new boolean, {', '.join(f'{name} double' for name in HISTORY_FEATURES)}"
     )
+    INPUTS = ("row_id", *READING_KEY, SPEED)
     REACH = max(*LAG_ROWS, ROLLING_ROWS - 1)
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -186,23 +190,36 @@ class StoredSpeedHistory:
     def add(self, readings: DataFrame, delivery: str) -> DataFrame:
         """Store readings with new row ids, and repair the stored rows that have one of them within reach.
 
-        Only the delivered turbines' series are recomputed. Returns the rows written; ``is_new`` tells the
-        delivered ones from the repaired ones.
+        Returns the rows written; ``is_new`` tells the delivered ones from the repaired ones.
         """
 
-        def refreshed(window: WindowSpec) -> dict:
+        def refreshed(window: WindowSpec) -> dict[str, Column]:
             is_affected = F.bool_or("is_new").over(window.rowsBetween(-self.REACH, Window.currentRow))
             return lag_columns(SPEED, window) | rolling_columns(SPEED, window) | {"_affected": is_affected}
 
-        inputs = ["row_id", *READING_KEY, SPEED]
-        rows = attributed(readings).select(*inputs, F.lit(True).alias("is_new"))
+        rows = attributed(readings).select(*self.INPUTS, F.lit(True).alias("is_new"))
         if self.table.commits():
-            stored = self.table.read().select(*inputs, F.lit(False).alias("is_new"))
-            turbines = rows.select(*TURBINE_KEYS).distinct()
-            rows = union_all(rows, lookup_join(stored, turbines, TURBINE_KEYS, "left_semi"))
+            rows = union_all(rows, self._stored_around(rows).withColumn("is_new", F.lit(False)))
         changed = turbine_series(rows).trailing(self.REACH, refreshed).to_frame().filter("_affected")
         self.table.upsert(changed, delivery)
         return self.table.read_batch(delivery)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("is_new")
+
+    def _stored_around(self, delivered: DataFrame) -> DataFrame:
+        """The stored rows within each turbine's span of delivered times, and those within reach of it.
+
+        Spark picks the nearest rows on the map side, so the rest of the history is never shuffled.
+        """
+        time, first, last = F.col("dt"), F.col("_first"), F.col("_last")
+        spans = delivered.groupBy(*TURBINE_KEYS).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        stored = lookup_join(self.table.read().select(*self.INPUTS), spans, TURBINE_KEYS, "inner")
+
+        def nearest(side: Column, direction: Callable[[str], Column]) -> DataFrame:
+            outwards = Window.partitionBy(*TURBINE_KEYS).orderBy(*map(direction, READING_ORDER))
+            ranked = stored.filter(side).withColumn("_distance", F.row_number().over(outwards))
+            return ranked.filter(F.col("_distance") <= self.REACH)
+
+        inside = stored.filter(time.between(first, last))
+        return union_all(inside, nearest(time < first, F.desc), nearest(time > last, F.asc)).select(*self.INPUTS)

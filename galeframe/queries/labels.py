@@ -71,7 +71,7 @@ def meter_interval_wind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many labels find a fresh reading per plant and month, to judge the match tolerance."""
+    """How many labels find a fresh reading per plant and month, to assess the match tolerance."""
     return match_coverage(load_meter(spark, data_dir), load_readings(spark, data_dir))
 
 

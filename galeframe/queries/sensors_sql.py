@@ -184,8 +184,8 @@ group by plant_name, turbine_id, wind_speed_mps, run having count(*) >= 6
 
 TURBINE_ID_VARIANTS = f"""
 select plant_name, turbine_id,
-    first_value(turbine_id) over (partition by plant_name, upper(trim(turbine_id, ' ')) order by readings desc, turbine_id)
-        as usual_id,
+    first_value(turbine_id)
+        over (partition by plant_name, upper(trim(turbine_id, ' ')) order by readings desc, turbine_id) as usual_id,
     readings, is_scenario
 from ({TURBINE_VOCABULARY}) where readings > 0 qualify turbine_id <> usual_id
 """

@@ -1,18 +1,18 @@
 """Labelled pairs, built continuously from the meter stream and the sensor stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeframe.conventions import ENERGY, MATCH_TOLERANCE, PLANT, SPEED, TURBINE
-from galeframe.functions.times import day_number, interval
+from galeframe.functions.times import interval
 from galeframe.operators.projection import union_all
 from galeframe.plans.features import dated
 from galeframe.plans.labels import labelled, with_latest_reading
-from galeframe.sinks.tables import AppendTable, KeyedTable
+from galeframe.sinks.tables import AppendTable, KeyedTable, days_of
 from galeframe.sources.tables import conform_meter, conform_readings
 from galeframe.streaming.job import TableJob
 
-LABEL_COLUMNS = ("day", "meter_row_id", PLANT, "end_datetime", ENERGY)
+LABEL_COLUMNS = ("meter_row_id", PLANT, "end_datetime", ENERGY)
 
 
 def interleave(meter: DataFrame, readings: DataFrame) -> DataFrame:
@@ -24,38 +24,23 @@ class LabelledPairs(TableJob):
     """Keeps each label matched with its plant's latest reading, whichever of the two arrives first.
 
     A stream-stream join would need a watermark and could not revise a match. Instead, the best reading of
-    each plant and time is stored as well. A batch rematches only the days that it touches, and both tables
-    are sorted by day so that Parquet skips the others.
+    each plant and time is stored as well, and a batch rematches the labels of the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         reading = "row_id bigint, dt timestamp_ntz, wind_speed_mps double"
-        label = "day int, meter_row_id bigint, plant_name string, end_datetime timestamp_ntz, energy_kwh double"
-        self.candidates = AppendTable(
-            spark, f"{folder}/candidates", f"day int, plant_name string, turbine_id string, {reading}"
-        )
-        self.table = KeyedTable(spark, f"{folder}/pairs", f"{label}, {reading}", ["day", "meter_row_id"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("day", day_number(F.coalesce("end_datetime", "dt")))
+        candidate = f"plant_name string, turbine_id string, {reading}"
+        pair = f"meter_row_id bigint, plant_name string, end_datetime timestamp_ntz, energy_kwh double, {reading}"
+        self.candidates = AppendTable(spark, f"{folder}/candidates", candidate, time="dt")
+        self.table = KeyedTable(spark, f"{folder}/pairs", pair, ["meter_row_id"], time="end_datetime")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        best = dated(rows).groupBy("day", "dt", PLANT).agg(F.max(F.struct(TURBINE, "row_id", SPEED)).alias("best"))
-        self.candidates.append(best.select("day", "dt", PLANT, "best.*").sortWithinPartitions("day"), batch)
+        best = dated(rows).groupBy("dt", PLANT).agg(F.max(F.struct(TURBINE, "row_id", SPEED)).alias("best"))
+        self.candidates.append(best.select("dt", PLANT, "best.*"), batch)
 
-        served_until = day_number(F.coalesce("end_datetime", F.col("dt") + interval(MATCH_TOLERANCE)))
-        days = {day for span in rows.select("day", served_until).distinct().collect() for day in span}
+        days = days_of(rows, "end_datetime", "dt", F.col("dt") + interval(MATCH_TOLERANCE))
         arrived = labelled(rows).select(*LABEL_COLUMNS, F.lit(True).alias("_is_new"))
-        stored = self.table.read().filter(_falls_on(days)).select(*LABEL_COLUMNS, F.col("row_id").alias("_match"))
-        nearby = self.candidates.read().filter(_falls_on(days | {day - 1 for day in days}))
-        pairs = with_latest_reading(union_all(arrived, stored), nearby.drop("day"))
-        self.table.upsert(pairs.filter(F.col("_is_new") | ~F.col("_match").eqNullSafe(F.col("row_id"))), batch)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("day")
-
-
-def _falls_on(days: set[int]) -> Column:
-    listed = ", ".join(map(str, sorted(days)))
-    return F.expr(f"day in ({listed})") if days else F.lit(False)
+        stored = self.table.read(days).select(*LABEL_COLUMNS, F.col("row_id").alias("_stored_match"))
+        pairs = with_latest_reading(union_all(arrived, stored), self.candidates.read(days | {day - 1 for day in days}))
+        self.table.upsert(pairs.filter(F.col("_is_new") | ~F.col("_stored_match").eqNullSafe(F.col("row_id"))), batch)

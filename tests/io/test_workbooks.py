@@ -3,7 +3,7 @@ import pytest
 from galeframe.queries import ingest, sensors, streams
 from galeframe.queries.sensors_sql import FEATURE_LIST, SENSOR_FEATURES
 from galeframe.sources.tables import SCHEMAS
-from galeframe.sources.workbooks import NoSheetLoaded, load_workbooks, read_workbook_files
+from galeframe.sources.workbooks import NoSheetLoaded, load_workbooks, read_workbook_files, workbook_records
 from tests.support.documents import HEADER, vendor_sheet, workbook
 from tests.support.fleets import numbered, plant, write_fleet
 from tests.support.frames import assert_same_rows, at, frame, run_sql, to_pandas, tuples
@@ -88,6 +88,13 @@ def test_bad_files_and_sheets_are_reported_and_stop_nothing(spark, folder, caplo
     assert all(name in caplog.text for name in ("cut.xlsx", "empty.xlsx", "null.xlsx", "renamed", "damaged"))
 
 
+def test_dealing_a_files_sheets_over_tasks_changes_nothing(spark):
+    files = frame(spark, SCHEMAS["workbook_files"], [*FILES, ("no sheets.xlsx", workbook({}))])
+    whole = tuples(workbook_records(files))
+    assert {record[0] for record in whole} == {*dict(FILES), "no sheets.xlsx"}
+    assert tuples(workbook_records(files, bytes_per_task=250)) == whole
+
+
 def test_loading_fails_if_no_sheet_loads(spark):
     with pytest.raises(NoSheetLoaded):
         load_workbooks(frame(spark, SCHEMAS["workbook_files"], FILES[2:]))

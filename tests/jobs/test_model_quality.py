@@ -6,8 +6,8 @@ import pytest
 
 from galeframe.queries import forecasts, models, streams
 from galeframe.queries.climate_sql import FORECAST_CALENDAR, SCENARIO_EXPANSION, WIND_CLIMATOLOGY
-from galeframe.queries.inputs_sql import DATED_READINGS, KNOWN_SPEEDS, MONTH_AND_HOUR, clipped
-from galeframe.queries.labels_sql import MONTH_PARITY_SPLIT, PLANT_INPUT_CHECK
+from galeframe.queries.inputs_sql import DATED_READINGS, KNOWN_SPEEDS, MEANS, MONTH_AND_HOUR, clipped
+from galeframe.queries.labels_sql import MONTH_PARITY_SPLIT, PLANT_INPUT_CHECK, TRAINING_LABELS
 from galeframe.queries.sensors_sql import INDICATOR_COUNTS
 from galeframe.queries.streams_sql import STREAM_FEED_INGEST
 from tests.support.frames import run_sql, to_pandas
@@ -18,7 +18,7 @@ class Sample:
 
     def __init__(self, folder: str):
         self.folder = folder
-        labels = self.sql(f"from ({MONTH_PARITY_SPLIT}) where plant_name in (select plant_name from ({DATED_READINGS}))")
+        labels = self.sql(f"from ({MONTH_PARITY_SPLIT}) semi join ({DATED_READINGS}) using (plant_name)")
         self.training = labels[labels.split == "train"]
         self.held_out = labels[(labels.split == "holdout") & labels.plant_name.isin(self.training.plant_name)]
         self.energy = self.training.groupby("plant_name").energy_kwh
@@ -42,7 +42,8 @@ class Sample:
         return self.median(cells, lambda own: own[value].corr(own.wind_speed_mps))
 
     def is_plausible(self, rows: pd.DataFrame, value: str) -> bool:
-        peaks = self.energy.agg(lambda labels: labels.abs().max())
+        labels = self.sql(TRAINING_LABELS)
+        peaks = labels.energy_kwh.abs().groupby(labels.plant_name).max()
         return (rows[value].abs() <= 1.25 * rows.plant_name.map(peaks)).all()
 
 
@@ -70,7 +71,8 @@ def check_validation_split(result: pd.DataFrame, sample: Sample) -> None:
         fit, validation = own.energy_kwh[month < month.max()], own.energy_kwh[month == month.max()]
         if len(fit):
             expected[plant] = pytest.approx((len(fit), len(validation), rmse(validation - fit.mean())))
-    assert {row.plant_name: (row.fit_rows, row.validation_rows, row.baseline_rmse) for row in result.itertuples()} == expected
+    found = {row.plant_name: (row.fit_rows, row.validation_rows, row.baseline_rmse) for row in result.itertuples()}
+    assert found == expected
 
 
 def test_fleet_forecast(spark, sample):
@@ -140,7 +142,7 @@ def test_backtest(spark, sample):
             and plant_name in (select plant_name from labels where split = 'train' and end_datetime < '2024-01-01')
     """)
     assert keys(result, "meter_row_id") == keys(expected, "meter_row_id")
-    means = f"select plant_name, {MONTH_AND_HOUR}, avg(wind_speed_mps) wind_speed_mps from ({clipped(earlier)}) group by all"
+    means = f"select plant_name, {MONTH_AND_HOUR}, {MEANS} from ({clipped(earlier)}) group by all"
     assert (result.yield_kwh >= 0).all() and sample.follows_wind(result, "end_datetime", "yield_kwh", means) > 0.7
 
 

@@ -56,8 +56,10 @@ def test_a_delivery_counts_once_in_the_climatology(spark, awkward_dir, tmp_path)
 
 
 def test_repaired_features_equal_a_full_recomputation(spark, awkward_dir, tmp_path):
-    history = StoredSpeedHistory(spark, str(tmp_path))
+    readings, history = load_readings(spark, awkward_dir), StoredSpeedHistory(spark, str(tmp_path))
+    in_november = F.month("dt") == 11
     for number in THIRDS_WITH_A_REPEAT:
-        history.add(third(load_readings(spark, awkward_dir), "row_id", number), f"part-{number}")
+        history.add(third(readings.filter(~in_november), "row_id", number), f"part-{number}")
+    history.add(readings.filter(in_november), "november")
     expected = f"select * exclude (wind_direction_degree) from ({SPEED_HISTORY}) where turbine_id is not null"
     assert_same_rows(history.read(), run_sql(awkward_dir, expected))

@@ -1,5 +1,6 @@
 """Streams fed in shuffled parts, stopped after each, and made to repeat a batch as after a crash."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -95,7 +96,8 @@ def test_batch_boundaries_do_not_affect_scores(spark, arrivals, tmp_path):
     store_live_models(table_fleet(spark, arrivals.source), models)
     at_once = LiveScoring(spark, str(tmp_path / "at-once"), models)
     expected = at_once.catch_up(stream_table(spark, arrivals.source, "sensor_feed")).read().toArrow()
-    job = arrivals.run(lambda *place: LiveScoring(*place, models), arrivals.stream("sensor_feed"), in_parts("sensor_feed"))
+    scoring = partial(LiveScoring, model_folder=models)
+    job = arrivals.run(scoring, arrivals.stream("sensor_feed"), in_parts("sensor_feed"))
     assert len(expected) > 50
     assert_same_rows(job.read(), expected)
 

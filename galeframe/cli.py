@@ -1,10 +1,11 @@
-"""The command line: forecast a fleet or one plant, or check a fleet's inputs first."""
+"""Forecast the hourly yield of wind farms."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +13,21 @@ from pyspark.sql import functions as F
 from galeframe.conventions import HORIZON, MATCH_TOLERANCE
 from galeframe.functions.times import PARITIES
 from galeframe.models.settings import BoostSettings
-from galeframe.plans.forecast import RESULT_NAME, forecast_plant, load_fleet, run_fleet_forecast
+from galeframe.plans.forecast import RESULT_NAME, load_fleet, run_fleet_forecast
+from galeframe.plans.plant_jobs import PlantJob, parse_manifest, run_plant_forecasts
 from galeframe.plans.resume import ResumableForecast
 from galeframe.queries.labels import plant_input_check
 from galeframe.runtime.reporting import report
 from galeframe.runtime.session import build_session
 from galeframe.runtime.workspace import materialize
-from galeframe.sinks.csv_file import write_csv_file
-
-MINUTE = timedelta(minutes=1)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    first, last = getattr(options, "horizon", HORIZON)
+    if last < first:
+        parser.error("the horizon ends before it starts")
     logging.basicConfig(format="%(levelname)s %(message)s")
     return options.run(build_session(), options)
 
@@ -36,36 +39,44 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _fleet(spark: SparkSession, options: argparse.Namespace) -> int:
-    horizon = tuple(options.horizon)
     if options.resumable:
         fleet = load_fleet(spark, options.data_dir, options.report_dir)
         job = ResumableForecast(spark, options.output_dir)
-        job.run(fleet, horizon, plants_per_batch=options.plants_per_batch)
+        job.run(fleet, options.horizon, plants_per_batch=options.plants_per_batch)
     else:
-        run_fleet_forecast(spark, options.data_dir, options.output_dir, horizon, options.report_dir)
+        run_fleet_forecast(spark, options.data_dir, options.output_dir, options.horizon, options.report_dir)
     print(f"{options.output_dir}/{RESULT_NAME}")
     return 0
 
 
+def _plants(spark: SparkSession, options: argparse.Namespace) -> int:
+    print(run_plant_forecasts(spark, options.manifest, options.output_dir, options.horizon, options.tolerance))
+    return 0
+
+
 def _plant(spark: SparkSession, options: argparse.Namespace) -> int:
-    forecast = forecast_plant(
-        spark,
-        options.plant,
-        options.meter,
-        sensor_path=options.sensors,
-        workbook_paths=options.workbooks,
-        train_months=options.train_months,
-        forecast_months=options.forecast_months,
-        horizon=tuple(options.horizon),
-        settings=BoostSettings.from_row(vars(options)),
-        tolerance=options.tolerance,
-    )
-    print(write_csv_file(materialize(forecast).orderBy("end_datetime"), options.output_dir, RESULT_NAME))
+    given = vars(options) | {"settings": BoostSettings.from_row(vars(options))}
+    job = PlantJob(**{field.name: given[field.name] for field in fields(PlantJob)})
+    print(run_plant_forecasts(spark, [job], options.output_dir, options.horizon, options.tolerance))
     return 0
 
 
-def _tolerance(text: str) -> timedelta | None:
-    return None if text == "none" else float(text) * MINUTE
+def _manifest(path: str) -> list[PlantJob]:
+    try:
+        return parse_manifest(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _wall_clock(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    if time.tzinfo is not None:
+        raise argparse.ArgumentTypeError(f"give {text} as local wall-clock time, without a zone")
+    return time
+
+
+def _minutes(text: str) -> timedelta | None:
+    return None if text == "none" else timedelta(minutes=float(text))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -73,18 +84,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     check = commands.add_parser("check", help="list the plants that cannot be forecast; exit with 1 if any")
     fleet = commands.add_parser("fleet", help="forecast every plant of an input folder")
+    plants = commands.add_parser("plants", help="forecast the plants of a manifest from their own files")
     plant = commands.add_parser("plant", help="forecast one plant from its own files")
-    for command, run in ((check, _check), (fleet, _fleet), (plant, _plant)):
+    for command, run in ((check, _check), (fleet, _fleet), (plants, _plants), (plant, _plant)):
         command.set_defaults(run=run)
 
-    plant.add_argument("plant", help="the plant's name")
+    plants.add_argument("manifest", type=_manifest, help="a TOML file with one [[plant]] table per plant")
+    plant.add_argument("name", help="the plant's name")
     for command in (check, fleet):
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--report-dir", help="a new folder in which to keep what was skipped, and why")
-    for command in (fleet, plant):
+    for command in (fleet, plants, plant):
         command.add_argument("output_dir", help=f"the folder for {RESULT_NAME}")
+        command.add_argument("--horizon", nargs=2, type=_wall_clock, default=HORIZON, metavar=("FIRST", "LAST"))
+    for command in (plants, plant):
         command.add_argument(
-            "--horizon", nargs=2, type=datetime.fromisoformat, default=HORIZON, metavar=("FIRST", "LAST")
+            "--tolerance", type=_minutes, default=MATCH_TOLERANCE, help="a reading's greatest age in minutes, or none"
         )
 
     fleet.add_argument("--resumable", action="store_true", help="keep finished plants, and skip them next time")
@@ -94,11 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     source = plant.add_mutually_exclusive_group(required=True)
     source.add_argument("--sensors", help="a Parquet table of readings")
     source.add_argument("--workbooks", nargs="+", default=(), help="vendor .xlsx files, or folders of them")
-    plant.add_argument("--train-months", choices=PARITIES, default="odd")
-    plant.add_argument("--forecast-months", choices=PARITIES, default="even")
-    plant.add_argument(
-        "--tolerance", type=_tolerance, default=MATCH_TOLERANCE, help="a reading's greatest age in minutes, or none"
-    )
+    plant.add_argument("--train-months", choices=PARITIES, default=PlantJob.train_months)
+    plant.add_argument("--forecast-months", choices=PARITIES, default=PlantJob.forecast_months)
     for setting in fields(BoostSettings):
         plant.add_argument(f"--{setting.name.replace('_', '-')}", type=setting.type, default=setting.default)
     return parser

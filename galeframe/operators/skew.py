@@ -112,15 +112,21 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 class Lookup:
-    """The small side of ``lookup_join``, for joining it onto several tables."""
+    """The small side of ``lookup_join``, for joining it onto several tables.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    ``unique_facts`` promises that the large tables have one row per key, which saves looking for hot ones.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], unique_facts: bool = False):
         self.rows = materialize(rows)
         self.keys = list(keys)
         self.size = self.rows.count()
+        self._unique_facts = unique_facts
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         if self.size <= broadcast_rows(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        if self._unique_facts:
+            return facts.join(self.rows.hint("merge"), self.keys, how)
         facts, copies, keys = salt_hot_keys(facts, self.rows, self.keys)
         return facts.join(copies.hint("merge"), keys, how).drop(SALT)

@@ -24,7 +24,7 @@ from galeframe.operators.gaps import interpolate
 from galeframe.operators.projection import feature_names
 from galeframe.operators.quantiles import clip_bounds, winsorize
 from galeframe.operators.series import Series
-from galeframe.operators.skew import Lookup, key_sizes, lookup_join
+from galeframe.operators.skew import Lookup, key_sizes
 from galeframe.operators.windows import with_lags_and_rolling
 from galeframe.runtime.concurrency import computed_once, in_parallel
 from galeframe.runtime.workspace import materialize
@@ -90,7 +90,8 @@ def as_readings(hourly: DataFrame) -> DataFrame:
 class SensorHistory:
     """Conformed readings, in which ``row_id`` is unique per plant, and what several steps derive from them.
 
-    Any further numeric column becomes a feature. Small intermediate tables are computed on first use, once.
+    Any further numeric column becomes a feature. Without ``exact_bounds``, speeds are clipped to estimated
+    percentiles. Small intermediate tables are computed on first use, once.
     """
 
     def __init__(self, readings: DataFrame, exact_bounds: bool = True):
@@ -125,25 +126,25 @@ class SensorHistory:
 
     def measurements(self) -> DataFrame:
         """The dated readings with the speed clipped, and then speed and direction gap-filled."""
-        return interpolate(self._clipped_series(self.readings.drop(*self.extra_features)), MEASUREMENTS)
+        return interpolate(plant_series(self._clipped().drop(*self.extra_features), self.turbines), MEASUREMENTS)
 
     def features(self, wanted: DataFrame | None = None) -> DataFrame:
-        """One row of features per dated reading, or only for the ``wanted`` plants' row ids.
+        """One row of features per dated reading, or only for the plants and row ids in ``wanted``.
 
         The order matters: speeds are clipped first, features are derived next, and last each column is
         gap-filled on its own. The values of a row do not depend on ``wanted``.
         """
-        readings, only = self.readings, None
+        readings, only = self._clipped(), None
         if wanted is not None:
             marks = wanted.select(PLANT, "row_id", F.lit(True).alias("_wanted")).dropna().distinct()
-            readings, only = lookup_join(readings, marks, [PLANT, "row_id"]), F.col("_wanted")
+            readings, only = Lookup(marks, ["row_id", PLANT], unique_facts=True).join(readings), F.col("_wanted")
         derived = bearing_parts(DIRECTION) | speed_by_hour()
-        series = with_speed_history(self._clipped_series(readings)).with_columns(derived)
+        series = with_speed_history(plant_series(readings, self.turbines)).with_columns(derived)
         nullable = [*MEASUREMENTS, *HISTORY_FEATURES, *derived, *self.extra_features]
         filled = interpolate(series, nullable, only=only).withColumns(calendar_parts("dt"))
         features = map(column, self.feature_names)
         return filled.select("row_id", *TURBINE_KEYS, "dt", "month", "hour", "dayofweek", *features)
 
-    def _clipped_series(self, readings: DataFrame) -> Series:
+    def _clipped(self) -> DataFrame:
         self.prepare()
-        return plant_series(winsorize(dated(readings), SPEED, self.speed_bounds), self.turbines)
+        return winsorize(dated(self.readings), SPEED, self.speed_bounds)

@@ -18,7 +18,7 @@ from galeframe.conventions import (
 )
 from galeframe.functions.times import year_month
 from galeframe.operators.projection import require_schema, union_all
-from galeframe.operators.skew import lookup_join
+from galeframe.operators.skew import Lookup, lookup_join
 from galeframe.operators.windows import lag_columns, rolling_columns
 from galeframe.plans.climatology import CELL, with_cell
 from galeframe.plans.features import READING_ORDER, TURBINE_KEYS, attributed, dated, turbine_series
@@ -87,12 +87,11 @@ class CurrentReadings:
 
         version = F.struct("received_at", "message_id")
         accepted = messages.filter(F.col("reason").isNull()).groupBy(*READING_KEY)
-        winners = accepted.agg(F.max(F.struct("received_at", "message_id", *MEASUREMENTS)).alias("winner"))
-        winners = materialize(winners.select(*READING_KEY, "winner.*"))
-        same_days = self.table.read(days_of(winners, "dt"))
-        touched = lookup_join(same_days, winners.select(*READING_KEY), READING_KEY, "left_semi")
+        newest = accepted.agg(F.max(F.struct("received_at", "message_id", *MEASUREMENTS)).alias("winner"))
+        winners = Lookup(newest.select(*READING_KEY, "winner.*"), READING_KEY, unique_facts=True)
+        touched = winners.join(self.table.read(days_of(winners.rows, "dt")), "left_semi")
         stored = touched.select(*READING_KEY, F.col("merge_action").alias("_action"), version.alias("_stored"))
-        newer = winners.join(stored, list(READING_KEY), "left").filter(
+        newer = winners.rows.join(stored, list(READING_KEY), "left").filter(
             F.col("_stored").isNull() | (version > F.col("_stored"))
         )
         action = F.when(F.col("_action").isin("kept", "updated"), "updated").otherwise("inserted")

@@ -8,10 +8,12 @@ from functools import cached_property
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_PARALLEL_STEPS = 8
+
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run ``steps`` side by side, under the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 

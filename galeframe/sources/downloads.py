@@ -1,5 +1,6 @@
 """One plant's own Parquet files, as its logger or a pandas script writes them."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ from galeframe.runtime.workspace import materialize
 NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 PANDAS_INDEX = "__index_level_0__"
 
+_changing_setting = threading.Lock()
+
 
 def read_plant_table(spark: SparkSession, path: str, plant: str, row_key: str) -> DataFrame:
     """One plant's rows from a fleet table, or from a download that holds only this plant.
@@ -29,18 +32,20 @@ def read_plant_table(spark: SparkSession, path: str, plant: str, row_key: str) -
         if row_key in delivered.columns and PLANT in delivered.columns:
             return materialize(delivered.filter(F.col(PLANT) == plant).withColumns(times))
         origin = {"_file": F.col("_metadata.file_path"), "_line": F.col("_metadata.row_index")}
-        numbered = with_position(delivered.withColumns(times | origin), list(origin), row_key)
-    return numbered.drop(*origin, PANDAS_INDEX).withColumn(PLANT, F.lit(plant))
+        named = delivered.withColumns({**times, **origin, PLANT: F.lit(plant)})
+        return with_position(named, list(origin), row_key).drop(*origin, PANDAS_INDEX)
 
 
 @contextmanager
 def _nanoseconds_as_numbers(spark: SparkSession) -> Iterator[None]:
-    earlier = spark.conf.get(NANOSECONDS_SETTING)
-    spark.conf.set(NANOSECONDS_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(NANOSECONDS_SETTING, earlier)
+    """The setting exists only for a whole session, so files must be read to their end within the block."""
+    with _changing_setting:
+        earlier = spark.conf.get(NANOSECONDS_SETTING)
+        spark.conf.set(NANOSECONDS_SETTING, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(NANOSECONDS_SETTING, earlier)
 
 
 def _nanosecond_times(delivered: DataFrame) -> dict[str, Column]:

@@ -8,14 +8,18 @@ import pandas as pd
 import pytest
 
 from galeframe.cli import main
+from galeframe.conventions import FEATURES
 from galeframe.plans.evaluation import backtest, predict_held_out
-from galeframe.plans.forecast import forecast_plant, load_fleet
+from galeframe.plans.features import SensorHistory
+from galeframe.plans.forecast import load_fleet
+from galeframe.plans.plant_jobs import PlantJob
 from galeframe.plans.resume import ResumableForecast
 from galeframe.plans.yield_models import YieldModels
 from galeframe.queries import forecasts, models
+from galeframe.sources.tables import SCHEMAS
 from tests.support.documents import parquet_file, vendor_sheet, workbook
 from tests.support.fleets import SEOUL, daily_wind, numbered, plant, steady_history, write_fleet
-from tests.support.frames import at, to_pandas, tuples, values
+from tests.support.frames import at, frame, to_pandas, tuples, values
 
 HORIZON = (at("2024-04-30 00:00"), at("2024-05-01 23:00"))
 HORIZON_OPTION = ["--horizon", *map(str, HORIZON)]
@@ -97,14 +101,14 @@ def test_a_stopped_run_resumes_and_a_finished_one_changes_nothing(spark, folder,
     assert job.run(fleet, HORIZON)
     check_result(tmp_path, FLEET_DAYS)
     runs = tuples(job.read().groupBy("plant_name", "run_no").count())
-    assert runs == [("first", 1, 24), ("second", 2, 24), ("unranked", 2, 24)]
+    assert runs == [("first", 1, 24), ("second", 3, 24), ("unranked", 3, 24)]
     finished = stored_files()
     assert after_first_run.items() <= finished.items()
     assert job.run(fleet, HORIZON) and stored_files() == finished
 
 
-@pytest.mark.parametrize("source", ["--sensors", "--workbooks"])
-def test_the_plant_command_reads_a_plants_own_files(spark, tmp_path, source):
+@pytest.fixture
+def own_files(tmp_path) -> Path:
     readings, meter = steady_history("any", turbines=["WTG01"])
     _, _, times, speeds, _ = zip(*readings)
     _, ends, energy = zip(*meter)
@@ -115,19 +119,51 @@ def test_the_plant_command_reads_a_plants_own_files(spark, tmp_path, source):
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    sensors = tmp_path / ("sensors.parquet" if source == "--sensors" else "2023.xlsx")
-    inputs = ["--meter", str(tmp_path / "meter.parquet"), source, str(sensors), "--tolerance", "none"]
-    settings = ["--n-estimators", "20", "--learning-rate", "0.3", "--min-child-weight", "2"]
-    months = ["--train-months", "even", "--forecast-months", "odd", *HORIZON_OPTION]
-    assert main(["plant", "바람골", str(tmp_path / "output"), *inputs, *settings, *months]) == 0
-    check_result(tmp_path / "output", {"바람골": "2024-05-01"})
+    return tmp_path
 
 
-def test_a_plant_needs_valid_months_and_a_sensor_source(spark):
+def test_the_plant_command_reads_a_plants_own_files(spark, own_files):
+    inputs = ["--meter", f"{own_files}/meter.parquet", "--sensors", f"{own_files}/sensors.parquet"]
+    settings = ["--n-estimators", "20", "--learning-rate", "0.3", "--min-child-weight", "2", "--tolerance", "none"]
+    months = ["--train-months", "even", "--forecast-months", "odd", *HORIZON_OPTION]
+    assert main(["plant", "바람골", f"{own_files}/output", *inputs, *settings, *months]) == 0
+    check_result(own_files / "output", {"바람골": "2024-05-01"})
+
+
+def test_the_plants_of_a_manifest_are_published_in_its_order(spark, own_files):
+    shared = f"""
+        meter = "{own_files}/meter.parquet"
+        settings = {{ n_estimators = 20, learning_rate = 0.3, min_child_weight = 2 }}
+    """
+    manifest = f"""
+        [[plant]]
+        name = "West"
+        sensors = "{own_files}/sensors.parquet"
+        train_months = "even"
+        forecast_months = "odd"
+        {shared}
+        [[plant]]
+        name = "East"
+        workbooks = ["{own_files}/2022.xlsx", "{own_files}/2023.xlsx"]
+        {shared}
+    """
+    (own_files / "plants.toml").write_text(manifest)
+    assert main(["plants", f"{own_files}/plants.toml", f"{own_files}/output", *HORIZON_OPTION]) == 0
+    check_result(own_files / "output", {"West": "2024-05-01", "East": "2024-04-30"})
+
+
+def test_a_plant_needs_valid_months_and_a_sensor_source():
     with pytest.raises(ValueError, match="train_months"):
-        forecast_plant(spark, "a", "meter", sensor_path="sensors", train_months="Odd")
+        PlantJob("a", "meter", "sensors", train_months="Odd")
     with pytest.raises(ValueError, match="No sensor source"):
-        forecast_plant(spark, "a", "meter")
+        PlantJob("a", "meter")
+
+
+def test_further_columns_become_gap_filled_features(spark):
+    readings = [(row, "a", "WTG01", at(f"2023-01-01 0{row}:00"), 5.0, 0.0, rpm) for row, rpm in enumerate([2, None, 8])]
+    history = SensorHistory(frame(spark, f"{SCHEMAS['turbine_readings']}, rotor_rpm int", readings), exact_bounds=False)
+    assert history.feature_names == [*FEATURES, "rotor_rpm"]
+    assert values(history.features(), "rotor_rpm", "row_id") == [2, 5, 8]
 
 
 def test_later_data_and_held_out_labels_never_affect_a_prediction(spark, tmp_path):

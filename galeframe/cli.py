@@ -2,11 +2,13 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if last < first:
         parser.error("the horizon ends before it starts")
     logging.basicConfig(format="%(levelname)s %(message)s")
-    return options.run(build_session(), options)
+    try:
+        return options.run(build_session(), options)
+    except (ValueError, AnalysisException) as error:
+        print(f"{parser.prog}: error: {error}", file=sys.stderr)
+        return 2
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -64,15 +64,18 @@ def run_plant_forecasts(
 ) -> str:
     """Forecast the plants, publish them in the order of ``jobs`` as one ``result.csv`` and return its path.
 
-    Each plant runs as Spark jobs of its own, since its files may have columns of their own. For more than a
-    handful of plants, use ``run_fleet_forecast``.
+    Nothing is published unless every plant has a forecast. Each runs as Spark jobs of its own, since its files
+    may have columns of their own; for more than a handful of plants, use ``run_fleet_forecast``.
     """
     names = [job.name for job in jobs]
     if not names or len(set(names)) < len(names):
         raise ValueError(f"Give at least one plant, and each only once: {names}")
 
     def finished(job: PlantJob) -> DataFrame:
-        return materialize(forecast_plant(spark, job, horizon, tolerance))
+        forecast = materialize(forecast_plant(spark, job, horizon, tolerance))
+        if forecast.isEmpty():
+            raise ValueError(f"Plant {job.name!r} has no reading, no training label or no hour in the horizon")
+        return forecast
 
     forecasts = in_parallel(spark, *(partial(finished, job) for job in jobs))
     ranks = spark.createDataFrame(list(enumerate(names)), "output_rank int, plant_name string")
@@ -92,8 +95,10 @@ def forecast_plant(
 def _readings(spark: SparkSession, job: PlantJob) -> DataFrame:
     if job.sensors is not None:
         return conform_readings(read_plant_table(spark, job.sensors, job.name, "row_id"))
-    sheets = load_workbooks(read_workbook_files(spark, job.workbooks)).withColumn(PLANT, F.lit(job.name))
-    return materialize(as_readings(resample_hourly(sheets, [PLANT], "dt", MEASUREMENTS)))
+    sheets = load_workbooks(read_workbook_files(spark, job.workbooks))
+    # Stored, the name is a key like any other. As a constant it would be optimised out of windows and joins.
+    named = materialize(sheets.select(F.lit(job.name).alias(PLANT), "dt", *MEASUREMENTS))
+    return materialize(as_readings(resample_hourly(named, [PLANT], "dt", MEASUREMENTS)))
 
 
 def _as_plants_table(spark: SparkSession, job: PlantJob) -> DataFrame:

@@ -152,6 +152,14 @@ def test_the_plants_of_a_manifest_are_published_in_its_order(spark, own_files):
     check_result(own_files / "output", {"West": "2024-05-01", "East": "2024-04-30"})
 
 
+def test_a_mistyped_plant_leaves_the_earlier_result_alone(spark, folder, tmp_path, capsys):
+    (tmp_path / "result.csv").write_text("earlier")
+    inputs = ["--meter", f"{folder}/meter_readings.parquet", "--sensors", f"{folder}/turbine_readings.parquet"]
+    assert main(["plant", "secnod", str(tmp_path), *inputs]) == 2
+    assert "'secnod' has no reading" in capsys.readouterr().err
+    assert (tmp_path / "result.csv").read_text() == "earlier"
+
+
 def test_a_plant_needs_valid_months_and_a_sensor_source():
     with pytest.raises(ValueError, match="train_months"):
         PlantJob("a", "meter", "sensors", train_months="Odd")

@@ -12,7 +12,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,7 +24,8 @@ from galeframe.models.settings import SEED, SETTING_COLUMNS, BoostSettings
 from galeframe.models.trees import TREE_SCHEMA, has_stalled, leaf_values, leaves
 from galeframe.operators.categories import INDEX
 from galeframe.operators.projection import union_all
-from galeframe.operators.skew import task_count, task_rows
+from galeframe.operators.skew import lookup_join, task_count, task_rows
+from galeframe.runtime.concurrency import in_parallel
 from galeframe.runtime.reporting import report
 from galeframe.runtime.workspace import materialize
 
@@ -82,29 +83,42 @@ def fit_models(
     ``is_validation`` marks rows that are only scored. With ``patience``, a model stops growing after that
     many trees without a new lowest validation error.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    inputs = [f"x{number}" for number in range(len(features))]
+    keys, inputs = list(keys), [f"x{number}" for number in range(len(features))]
     examples = materialize(_weighted_examples(rows, keys, dict(zip(inputs, features)), label))
     catalog = materialize(_catalog(examples, settings, keys))
-    large = catalog.filter("is_distributed").collect()
-
-    schema = StructType([*examples.select(*keys).schema, *StructType.fromDDL(TREE_SCHEMA)]).toNullable()
-    fit = partial(_fit_in_task, schema=to_arrow_schema(schema), inputs=inputs, patience=patience)
-    small = examples
+    large = _fit_large_keys(examples, catalog.filter("is_distributed"), keys, inputs, patience)
     if large:
-        small = examples.join(F.broadcast(catalog.filter("is_distributed")), keys, "left_anti")
+        examples = lookup_join(examples, catalog.filter("is_distributed").select(*keys), keys, "left_anti")
+    small = _fit_small_keys(examples, catalog, keys, inputs, patience)
+    return Models(keys, list(features), catalog, materialize(union_all(small, *large)))
+
+
+def _fit_large_keys(
+    examples: DataFrame, catalog: DataFrame, keys: list[str], inputs: list[str], patience: int | None
+) -> list[DataFrame]:
+    """The trees of each key in ``catalog``. Each key fills more than a task, so there are few of them."""
+
+    def fit(job: Row) -> DataFrame:
+        own = examples.filter(F.struct(*keys) == F.struct(*(F.lit(job[key]).alias(key) for key in keys)))
+        trees = fit_across_cluster(own, inputs, BoostSettings.from_row(job), patience)
+        return trees.withColumns({name: F.lit(job[name]) for name in (*keys, "prediction_limit")})
+
+    jobs = catalog.collect()
+    if jobs:
         unapplied = catalog.filter(F.size("unapplied_settings") > 0).select(*keys, "unapplied_settings")
         report("Settings that distributed training cannot apply", unapplied)
-    # Models differ widely in cost, so there are several small tasks per core.
-    tasks = task_count(spark, per_core=4)
-    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (small, catalog))
-    trees = [left.cogroup(right).applyInArrow(fit, schema)]
+    return in_parallel(examples.sparkSession, *(partial(fit, job) for job in jobs))
 
-    for job in large:
-        own = examples.filter(F.struct(*keys) == F.struct(*(F.lit(job[key]).alias(key) for key in keys)))
-        fitted = fit_across_cluster(own, inputs, BoostSettings.from_row(job), patience)
-        trees.append(fitted.withColumns({name: F.lit(job[name]) for name in (*keys, "prediction_limit")}))
-    return Models(keys, list(features), catalog, materialize(union_all(*trees)))
+
+def _fit_small_keys(
+    examples: DataFrame, catalog: DataFrame, keys: list[str], inputs: list[str], patience: int | None
+) -> DataFrame:
+    """The trees of all keys. Their models differ widely in cost, so there are several small tasks per core."""
+    schema = StructType([*examples.select(*keys).schema, *StructType.fromDDL(TREE_SCHEMA)]).toNullable()
+    fit = partial(_fit_in_task, schema=to_arrow_schema(schema), inputs=inputs, patience=patience)
+    tasks = task_count(examples.sparkSession, per_core=4)
+    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (examples, catalog))
+    return left.cogroup(right).applyInArrow(fit, schema)
 
 
 def _weighted_examples(rows: DataFrame, keys: list[str], inputs: dict[str, str], label: str) -> DataFrame:

@@ -49,7 +49,7 @@ def leaf_values(tree: Tree, columns: np.ndarray, indicator: np.ndarray) -> np.nd
     feature, threshold, missing_left, left_child, right_child, value = (array.tolist() for array in tree[:6])
     while pending:
         node, rows = pending.pop()
-        if feature[node] == LEAF:
+        if feature[node] == LEAF or not len(rows):
             result[rows] = value[node]
             continue
         if feature[node] >= len(columns):

@@ -50,12 +50,9 @@ class Fleet:
 
     @computed_once
     def statuses(self) -> DataFrame:
-        """Every plant's settings with its ``status``: ``ok``, or why it is skipped."""
-        counts = _counts_per_plant(
-            dated_readings=self.history.turbines.select(PLANT, F.col("rows")),
-            training_rows=self.labels.select(PLANT, is_training().cast("long")),
-        )
-        checked = self.plants.join(counts, PLANT, "left").fillna(0, ["dated_readings", "training_rows"])
+        """Every plant, with its settings and its ``status``: ``ok``, or why it is skipped."""
+        readings = self.history.turbines.select(PLANT, "rows")
+        checked = _with_counts(self.plants, self.meter, self.labels, dated_readings=readings)
         return materialize(checked.withColumn("status", _status(F.col("dated_readings") > 0)))
 
     @computed_once
@@ -99,29 +96,38 @@ class Fleet:
 def check_inputs(plants: DataFrame, readings: DataFrame, meter: DataFrame, files: DataFrame) -> DataFrame:
     """The ``status`` and input counts of every plant named in any table, without opening a workbook."""
     listed = plants.select(PLANT, F.explode(F.array_distinct("workbook_names")).alias("file_name"))
-    counts = _counts_per_plant(
-        listings=plants.select(PLANT, F.lit(1)),
-        meter_rows=meter.select(PLANT, F.lit(1)),
+    checked = _with_counts(
+        plants,
+        meter,
+        split_labels(meter, plants),
         dated_readings=readings.select(PLANT, F.col("dt").isNotNull().cast("long")),
         workbooks_found=listed.join(files, "file_name", "left_semi").select(PLANT, F.lit(1)),
-        training_rows=split_labels(meter, plants).select(PLANT, is_training().cast("long")),
     )
     sensor_data = F.when(is_workbook_fed(), F.col("workbooks_found")).otherwise(F.col("dated_readings"))
-    status = F.when(F.col("listings") == 0, "unlisted").otherwise(_status(sensor_data > 0))
-    checked = counts.join(plants, PLANT, "left")
+    status = _status(sensor_data > 0)
     return checked.select(PLANT, status.alias("status"), "dated_readings", "workbooks_found", "training_rows")
 
 
-def _counts_per_plant(**amounts: DataFrame) -> DataFrame:
-    """Sum several tables of (plant, amount) in one shuffle, each into the column of its argument's name."""
+def _with_counts(plants: DataFrame, meter: DataFrame, labels: DataFrame, **amounts: DataFrame) -> DataFrame:
+    """Every plant named in any input, with its settings, its ``training_rows`` and the sums of ``amounts``.
+
+    Each of these is a table of plants and numbers. All are summed in one shuffle.
+    """
+    amounts |= {
+        "listings": plants.select(PLANT, F.lit(1)),
+        "meter_rows": meter.select(PLANT, F.lit(1)),
+        "training_rows": labels.select(PLANT, is_training().cast("long")),
+    }
     stacked = union_all(*(rows.toDF(PLANT, name) for name, rows in amounts.items()))
-    return stacked.groupBy(PLANT).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
+    counts = stacked.groupBy(PLANT).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
+    return counts.join(plants, PLANT, "left")
 
 
 def _status(has_sensor_data: Column) -> Column:
     lacks_list = is_workbook_fed() & (F.zeroifnull(F.array_size("workbook_names")) == 0)
     return (
-        F.when(~has_train_months(), "bad_train_months")
+        F.when(F.col("listings") == 0, "unlisted")
+        .when(~has_train_months(), "bad_train_months")
         .when(~has_sensor_data & lacks_list, "no_workbook_list")
         .when(~has_sensor_data, "no_sensor_data")
         .when(F.col("training_rows") == 0, "no_labels")

@@ -9,10 +9,12 @@ import pytest
 
 from galeframe.cli import main
 from galeframe.conventions import FEATURES
+from galeframe.models.settings import BoostSettings
 from galeframe.plans.evaluation import backtest, predict_held_out
 from galeframe.plans.features import SensorHistory
 from galeframe.plans.forecast import load_fleet
 from galeframe.plans.plant_jobs import PlantJob
+from galeframe.plans.pooled import PooledModel
 from galeframe.plans.resume import ResumableForecast
 from galeframe.plans.yield_models import YieldModels
 from galeframe.queries import forecasts, models
@@ -218,6 +220,17 @@ def test_the_exported_trees_reproduce_the_predictions(spark, awkward_dir):
     assert predicted == pytest.approx(list(sums.clip([-limit for limit in limits], limits)))
 
 
+def test_a_stored_pooled_model_scales_to_each_plant(spark, tmp_path):
+    schema = f"meter_row_id long, plant_name string, energy_kwh double, {' double, '.join(FEATURES)} double"
+    unused = [None] * (len(FEATURES) - 1)
+    sizes = {"large": 1000.0, "small": 10.0, "idle": -1.0}
+    rows = numbered([(name, size * speed, speed, *unused) for name, size in sizes.items() for speed in [1.0, 4.0] * 20])
+    examples = frame(spark, schema, rows)
+    PooledModel.fit(examples, BoostSettings(n_estimators=2, subsample=1.0, colsample_bytree=1.0)).save(str(tmp_path))
+    predictions = PooledModel.load(spark, str(tmp_path)).predict(examples, ["meter_row_id"])
+    assert values(predictions, "predicted_kwh", "meter_row_id") == pytest.approx([row[2] for row in rows[:80]])
+
+
 @pytest.mark.parametrize("job", [forecasts.fleet_forecast, models.scenario_scoring, models.fleet_pooled_model])
 def test_an_empty_fleet_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

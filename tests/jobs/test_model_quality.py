@@ -102,7 +102,8 @@ def test_fit_report(spark, sample, caplog):
     assert list(report.label_mean) == pytest.approx(list(sample.energy.mean()), rel=1e-12)
     assert list(report.label_std) == pytest.approx(list(sample.energy.std(ddof=0)), rel=1e-12)
     assert sample.median(report, lambda own: (own.train_rmse / own.label_std).item()) < 0.5
-    assert sum("Skipped plant" in message for message in caplog.messages) == len(sample.plants) - len(report)
+    skipped = len(sample.sql(PLANT_INPUT_CHECK)) - len(report)
+    assert sum("Skipped plant" in message for message in caplog.messages) == skipped
 
 
 def test_scenario_scores(spark, sample):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from galeframe.functions.names import column
 from galeframe.functions.times import interval, time_bucket
 from galeframe.operators.projection import require_distinct_names, union_all
-from galeframe.operators.skew import salted_join
+from galeframe.operators.skew import lookup_join, salted_join
 
 # A week holds at most 604,800 distinct seconds, which one task handles with ease.
 BUCKET_WIDTH = timedelta(days=7)
@@ -140,5 +140,5 @@ def _assign_to_times(
     earliest = column(left_on) - interval(reach)
     buckets = F.sequence(time_bucket(earliest, width), time_bucket(left_on, width))
     times = left.select(*by, left_on).distinct().withColumn("_bucket", F.explode(buckets))
-    nearby = right.withColumn("_bucket", time_bucket(right_on, width)).join(times, ["_bucket", *by])
+    nearby = lookup_join(right.withColumn("_bucket", time_bucket(right_on, width)), times, ["_bucket", *by], "inner")
     return nearby.filter(column(right_on).between(earliest, column(left_on))).drop("_bucket")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from galeframe.functions.names import column
 from galeframe.functions.times import HOUR, hour_number, hour_start, interval, time_literal
+from galeframe.operators.skew import task_count
 
 # Long gaps are generated in stretches of this many hours, so that a stray date cannot build a huge array.
 STRETCH_HOURS = 8192
@@ -49,6 +50,8 @@ def resample_hourly(
     """
     hour, stretch = F.col("_hour"), F.col("_stretch")
     means = hourly_means(rows, keys, time, values, count).withColumn("_hour", hour_number(time))
+    # A fixed number of tasks, because the rows are about to multiply.
+    means = means.repartition(task_count(rows.sparkSession), *keys)
     next_hour = F.lead(hour).over(Window.partitionBy(*keys).orderBy(hour))
     last_in_stretch = F.least(stretch + STRETCH_HOURS - 1, F.col("_until"))
     dense = (

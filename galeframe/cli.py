@@ -25,6 +25,7 @@ from galeframe.runtime.workspace import materialize
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a command and return its exit code: 1 if a check finds problems, 2 for unusable input."""
     parser = _parser()
     options = parser.parse_args(arguments)
     first, last = getattr(options, "horizon", HORIZON)
@@ -45,12 +46,13 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _fleet(spark: SparkSession, options: argparse.Namespace) -> int:
+    loading = {"report_dir": options.report_dir, "cutoff": options.cutoff}
     if options.resumable:
-        fleet = load_fleet(spark, options.data_dir, options.report_dir)
+        fleet = load_fleet(spark, options.data_dir, **loading)
         job = ResumableForecast(spark, options.output_dir)
         job.run(fleet, options.horizon, plants_per_batch=options.plants_per_batch)
     else:
-        run_fleet_forecast(spark, options.data_dir, options.output_dir, options.horizon, options.report_dir)
+        run_fleet_forecast(spark, options.data_dir, options.output_dir, options.horizon, **loading)
     print(f"{options.output_dir}/{RESULT_NAME}")
     return 0
 
@@ -108,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
             "--tolerance", type=_minutes, default=MATCH_TOLERANCE, help="a reading's greatest age in minutes, or none"
         )
 
+    fleet.add_argument("--cutoff", type=_wall_clock, help="use only readings and labels from before this time")
     fleet.add_argument("--resumable", action="store_true", help="keep finished plants, and skip them next time")
     fleet.add_argument("--plants-per-batch", type=int, help="how many plants a resumable run stores at a time")
 

@@ -52,6 +52,7 @@ class Models:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> Self:
+        """The models that ``save`` wrote to a folder, with their stored feature list."""
         catalog = spark.read.parquet(f"{folder}/catalog")
         first = catalog.select("features").first()
         return cls(list(keys), first.features if first else [], catalog, spark.read.parquet(f"{folder}/trees"))
@@ -159,7 +160,7 @@ def _fit_in_task(
     # A fixed row order makes the random draws, and so the model, independent of partitioning.
     examples = examples.sort_by([(name, "ascending") for name in (VALIDATES, INDEX, *inputs)])
     trees, curve = [], []
-    for tree in _boost(examples, inputs, BoostSettings.from_row(job)):
+    for tree in _boost(examples, inputs, BoostSettings.from_row(job), job["prediction_limit"]):
         trees.append(job | tree)
         curve.append(tree["validation_rmse"])
         if patience and job["validation_rows"] and has_stalled(curve[1:], patience):
@@ -167,7 +168,7 @@ def _fit_in_task(
     return pa.Table.from_pylist(trees, schema)
 
 
-def _boost(examples: pa.Table, inputs: list[str], settings: BoostSettings) -> Iterator[dict]:
+def _boost(examples: pa.Table, inputs: list[str], settings: BoostSettings, limit: float) -> Iterator[dict]:
     """The constant tree 0 and then each boosted tree, with the errors that remain after it."""
     columns = np.stack([examples[name].to_numpy() for name in inputs]).astype(float)
     indicator, weight, label, scatter, validates = (
@@ -176,14 +177,17 @@ def _boost(examples: pa.Table, inputs: list[str], settings: BoostSettings) -> It
     fit_count = np.count_nonzero(~validates)
     fit, validation = slice(None, fit_count), slice(fit_count, None)
     mean = np.average(label[fit], weights=weight[fit])
+    # Single precision again, or the last digits of a mean could decide between two equally good splits.
     target = label[fit].astype(np.float32).astype(float) - float(np.float32(mean))
     boosted = np.zeros(len(label))
 
     def rmse(part: slice) -> float | None:
-        squares = weight[part] * (label[part] - mean - boosted[part]) ** 2 + scatter[part]
+        prediction = (mean + boosted[part]).clip(-limit, limit)
+        squares = weight[part] * (label[part] - prediction) ** 2 + scatter[part]
         return np.sqrt(squares.sum() / weight[part].sum()) if len(squares) else None
 
-    grower, random = TreeGrower(columns[:, fit], indicator[fit], weight[fit], settings), np.random.default_rng(SEED)
+    grower = TreeGrower(columns[:, fit], indicator[fit], weight[fit], settings)
+    random = np.random.default_rng(SEED)
     tree = leaves(np.array([mean]), weight[fit].sum(keepdims=True, dtype=float))
     for tree_no in range(settings.n_estimators + 1):
         if tree_no:

@@ -34,9 +34,11 @@ class BoostSettings:
 
     @classmethod
     def from_row(cls, row: Mapping) -> Self:
+        """The settings among the fields of a row, such as one of the plants table."""
         return cls(**{field.name: row[field.name] for field in fields(cls)})
 
     def as_columns(self) -> dict[str, Column]:
+        """The settings as constant columns."""
         return {name: F.lit(value) for name, value in asdict(self).items()}
 
 

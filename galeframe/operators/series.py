@@ -85,6 +85,7 @@ class Series:
 
     @property
     def partition(self) -> tuple[str, ...]:
+        """The columns that identify a window partition."""
         return (BLOCK,) if self.has_blocks else self.keys
 
     @property
@@ -143,6 +144,7 @@ class Series:
         return blocks.withColumn(BLOCK_NUMBER, F.col(BLOCK)[BLOCK_NUMBER])
 
     def to_frame(self) -> DataFrame:
+        """The rows without the columns that track their blocks."""
         return self.rows.drop(BLOCK, SLOT)
 
     def _in_blocks(self, rows: DataFrame, number: Column) -> Self:

@@ -124,6 +124,7 @@ class Lookup:
         self._unique_facts = unique_facts
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Broadcast the lookup if its counted size allows, and shuffle both tables otherwise."""
         if self.size <= broadcast_rows(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if self._unique_facts:

@@ -21,10 +21,12 @@ METER_BOOKKEEPING = ("meter_row_id", "category", "hour_label")
 
 
 def is_workbook_fed() -> Column:
+    """Whether a plant's history comes from workbooks instead of the readings table."""
     return F.col("sensor_source") == "workbook"
 
 
 def is_training() -> Column:
+    """Whether a label lies in its plant's training months."""
     return F.col("split") == "train"
 
 
@@ -61,6 +63,7 @@ class Fleet:
         return Lookup(self.statuses.filter(F.col("status") == "ok").drop("workbook_names"), [PLANT])
 
     def report_skipped(self, path: str | None = None) -> None:
+        """Log each plant that is not ready with the reason, and keep the list at ``path`` if one is given."""
         skipped = self.statuses.filter(F.col("status") != "ok")
         report("Skipped plant", skipped.select(PLANT, F.col("status").alias("reason")), path)
 
@@ -77,6 +80,7 @@ class Fleet:
         return ready.join(examples, "left_semi")
 
     def training_examples(self) -> DataFrame:
+        """The ``examples`` of the training months."""
         return self.examples(self.labels.filter(is_training()))
 
     def only(self, plants: DataFrame) -> "Fleet":

@@ -43,6 +43,7 @@ def has_train_months() -> Column:
 
 
 def report_invalid_selectors(plants: DataFrame) -> None:
+    """Log the plants that ``split_labels`` leaves out."""
     report("Invalid training months", plants.filter(~has_train_months()).select(PLANT, "train_months"))
 
 

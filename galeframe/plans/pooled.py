@@ -46,6 +46,7 @@ class PooledModel:
         return cls(mllib_booster(settings, POOLED_BINS).fit(training), scales)
 
     def save(self, folder: str) -> None:
+        """Write the model and each plant's scales to a new folder."""
         if self.model is not None:
             self.model.save(f"{folder}/model")
         self.scales.rows.write.parquet(f"{folder}/scales")

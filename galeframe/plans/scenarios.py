@@ -36,6 +36,7 @@ Horizon = tuple[datetime, datetime]
 
 
 def indicator_name() -> Column:
+    """The name of the feature that is 1 for a row's turbine."""
     return F.concat(F.lit(INDICATOR_PREFIX), TURBINE).alias("indicator_name")
 
 
@@ -101,6 +102,7 @@ class Scenarios:
         return self.turbines.filter(F.col("_scenario") == 0).select(PLANT, (F.col("_scenarios") * hours).alias("rows"))
 
     def hours(self) -> DataFrame:
+        """Each plant's forecast hours, without features."""
         return forecast_hours(self._plants.join(self.turbines, PLANT, "left_semi"), self._horizon)
 
     def base(self) -> DataFrame:

@@ -98,6 +98,7 @@ class CurrentReadings:
         self.table.upsert(newer.withColumn("merge_action", action), delivery)
 
     def read(self) -> DataFrame:
+        """The current readings. ``merge_action`` says whether the feed left, updated or inserted each."""
         return self.table.read().drop("received_at")
 
 
@@ -147,6 +148,7 @@ class StoredClimatology:
         self.table = KeyedTable(spark, folder, self.SCHEMA, CELL)
 
     def add(self, readings: DataFrame, delivery: str) -> None:
+        """Add a delivery's sums to the cells that it touches."""
         sums = {
             "readings": F.count("*"),
             "speeds": F.count(SPEED),

@@ -79,6 +79,13 @@ def test_the_fleet_command_publishes_one_ordered_file_and_its_reports(spark, fol
     assert tuples(found["doubtful_settings"]) == [("unranked", "forecast_months", None, "even")]
 
 
+def test_a_cutoff_before_a_plants_first_training_month_leaves_it_out(spark, folder, tmp_path, caplog):
+    january = ["--horizon", "2025-01-31T00:00", "2025-02-01T23:00", "--cutoff", "2023-02-01"]
+    assert main(["fleet", folder, str(tmp_path), *january, "--resumable"]) == 0
+    assert "plant_name='second', reason='no_labels'" in caplog.text
+    assert set(pd.read_csv(tmp_path / "result.csv").plant_name) == {"first", "unranked"}
+
+
 def test_the_check_command_fails_if_a_plant_cannot_be_forecast(spark, folder, empty_dir, caplog):
     assert main(["check", folder]) == 1 and "bad_train_months" in caplog.text
     assert main(["check", empty_dir]) == 0
@@ -107,6 +114,8 @@ def test_a_stopped_run_resumes_and_a_finished_one_changes_nothing(spark, folder,
     finished = stored_files()
     assert after_first_run.items() <= finished.items()
     assert job.run(fleet, HORIZON) and stored_files() == finished
+    with pytest.raises(ValueError, match="horizon"):
+        job.run(fleet)
 
 
 @pytest.fixture

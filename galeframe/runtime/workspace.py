@@ -2,6 +2,7 @@
 
 import atexit
 import shutil
+import sys
 import tempfile
 import threading
 import uuid
@@ -32,7 +33,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Drop the size estimate that a checkpoint inherits from its plan, once that is beyond any real size.
+
+    Joins multiply estimates. In a loop their digits double with every pass, until planning no longer ends.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.queryExecution().logical()
+    if int(str(plan.stats().sizeInBytes())) <= sys.maxsize:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), stored._jdf.schema(), False), spark)
 
 
 def _temporary_folder(master: str) -> str:

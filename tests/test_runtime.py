@@ -5,7 +5,7 @@ import pytest
 
 from galeframe.runtime.concurrency import computed_once, in_parallel
 from galeframe.runtime.reporting import LOGGED_PROBLEMS, report
-from galeframe.runtime.workspace import scratch_folder, shared_folder
+from galeframe.runtime.workspace import materialize, scratch_folder, shared_folder
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
@@ -39,3 +39,11 @@ def test_parallel_steps_share_one_computation_and_the_job_group(spark):
     results = in_parallel(spark, lambda: shared.value, lambda: shared.value)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert results == ["nightly", "nightly"] and len(calls) == 1
+
+
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id"))
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**64
+    assert rows.count() == 3

@@ -39,7 +39,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
-    page = parse_page(html.removeprefix("﻿"))
+    page = parse_page(html.removeprefix("\ufeff"))
     eligible = _outside_furniture(page)
     prose = np.array([max(len(line.text) - line.link_chars, 0) for line in page.lines], int) * eligible
     if not prose.any():

@@ -21,7 +21,6 @@ from galeframe.llm.training import Sample, sigmoid
 BLANK = 0
 WINDOWS_PER_STEP = 8192
 BLAME_PASSES = 12
-BLAME_PRIOR = 2
 BLAME_SCALE = 3
 
 
@@ -31,7 +30,7 @@ class NetworkSettings:
 
     hash_bits: int = 32
     stem_bytes: int = 6
-    min_documents: int = 2
+    min_documents: int = 4
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
@@ -39,8 +38,8 @@ class NetworkSettings:
     epochs: int = 3
     min_steps: int = 200
     learning_rate: float = 0.02
-    embedding_rate: float = 0.005
-    word_dropout: float = 0.2
+    embedding_rate: float = 0.001
+    word_dropout: float = 0.05
     seed: int = 42
 
 
@@ -127,7 +126,7 @@ def _bucket_blame(sample: Sample, settings: NetworkSettings) -> tuple[np.ndarray
 
     That chance is the first coordinate of the initial embeddings. Max pooling passes gradients to few words, so
     from a purely random start it would learn rare words by heart before it found the telling ones. The estimate
-    is by expectation maximisation: each text with label 1 shares one unit of blame out among its buckets.
+    is that of a noisy-or model, by expectation maximisation: a word loses its blame to better explanations.
     """
     bits, uses = settings.hash_bits, []
     for rows, texts in text_slices(sample.texts):
@@ -136,10 +135,10 @@ def _bucket_blame(sample: Sample, settings: NetworkSettings) -> tuple[np.ndarray
     uses = np.concatenate(uses)
     buckets, users = np.unique_counts(uses % 2**bits)
     text, used = np.divmod(uses[sample.labels[uses >> bits] == 1], 2**bits)
-    bucket, blame = buckets.searchsorted(used), np.ones(len(buckets))
+    bucket, causes = buckets.searchsorted(used), np.full(len(used), 0.5)
     for _ in range(BLAME_PASSES):
-        shares = blame[bucket] / np.bincount(text, blame[bucket])[text]
-        blame = np.bincount(bucket, shares, len(buckets)) / (users + BLAME_PRIOR)
+        blame = np.bincount(bucket, causes, len(buckets)) / (users + 1)
+        causes = blame[bucket] / -np.expm1(np.bincount(text, np.log1p(-blame[bucket])))[text]
     common = users >= settings.min_documents
     return buckets[common], blame[common]
 

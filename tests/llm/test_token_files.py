@@ -19,7 +19,7 @@ from galeframe.llm.tokenizing import Encoder
 from tests.llm.support import documents, prose, token_ids, tokenizer, unpacked
 from tests.support.frames import tuples
 
-AWKWARD_PARTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0 　'.|<a1é漢😀", "  ", "\n\n", "'s", "'ll", "the", "<|endoftext|>"]
+AWKWARD_PARTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000'.|<a1é漢😀", "  ", "\n\n", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -1,24 +1,28 @@
 """Size checks that keep broadcasts small and hot keys out of single tasks.
 
-Two session settings tune them:
+Three session settings tune them:
 
 ``spark.galeframe.taskRows``
     The most rows of one key that a single task handles.
 ``spark.galeframe.broadcastRows``
-    The most rows of a narrow lookup table that are sent to every executor.
+    The most rows of a lookup table that are sent to every executor.
+``spark.galeframe.broadcastBytes``
+    The most bytes of such a table.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from galeframe.functions.names import column
 from galeframe.runtime.workspace import materialize
 
 TASK_ROWS_SETTING = "spark.galeframe.taskRows"
 BROADCAST_ROWS_SETTING = "spark.galeframe.broadcastRows"
+BROADCAST_BYTES_SETTING = "spark.galeframe.broadcastBytes"
 SALT = "_salt"
 
 # A hot key is cut into pieces this much smaller than a task, so that hashing spreads them evenly.
@@ -33,6 +37,10 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 2**20)))
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """Partitions for work that is heavy per byte, which adaptive execution would pack into too few tasks."""
     return max(per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -105,7 +113,7 @@ def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: st
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a narrow table with few rows per key onto a large one whose keys may be hot.
 
-    The lookup is computed once and counted. It is broadcast if small, and joined on salted keys otherwise.
+    The lookup is computed once and measured. It is broadcast if small, and joined on salted keys otherwise.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     return Lookup(lookup, keys).join(facts, how)
@@ -120,14 +128,31 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str], unique_facts: bool = False):
         self.rows = materialize(rows)
         self.keys = list(keys)
-        self.size = self.rows.count()
+        row_bytes = sum(_bytes_of(column(field.name), field.dataType) for field in rows.schema)
+        self.size, self._bytes = self.rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
         self._unique_facts = unique_facts
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Broadcast the lookup if its counted size allows, and shuffle both tables otherwise."""
-        if self.size <= broadcast_rows(facts.sparkSession):
+        """Broadcast the lookup if its measured size allows, and shuffle both tables otherwise."""
+        if self.size <= broadcast_rows(facts.sparkSession) and self._bytes <= broadcast_bytes(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if self._unique_facts:
             return facts.join(self.rows.hint("merge"), self.keys, how)
         facts, copies, keys = salt_hot_keys(facts, self.rows, self.keys)
         return facts.join(copies.hint("merge"), keys, how).drop(SALT)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in one of Spark's rows: a word, and whatever that points to."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, element))
+        case MapType(keyType=key, valueType=item):
+            content = _bytes_of(F.map_keys(value), ArrayType(key)) + _bytes_of(F.map_values(value), ArrayType(item))
+        case _:
+            return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))

@@ -33,6 +33,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and authority, for readers that do not know Hadoop's default file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder does not exist."""
         if not self.exists(folder):

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from galeframe.operators.skew import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING
 from galeframe.runtime.session import build_session
 from tests.support.fleets import write_awkward_fleet, write_fleet
-from tests.support.frames import session_settings
+from tests.support.frames import physical_plan, session_settings
 
 # Every example costs several Spark jobs, so there are few of them and failures are not shrunk.
 settings.register_profile(
@@ -43,14 +43,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +74,17 @@ def tiny_tasks(spark) -> Iterator[None]:
     """Limits so low that a few dozen rows make a hot key, and a few keys are too many to broadcast."""
     with session_settings(spark, {TASK_ROWS_SETTING: "40", BROADCAST_ROWS_SETTING: "6"}):
         yield
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The physical plans of all the intermediate results that are checkpointed during a test."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    return plans

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galeframe.operators.ordering import priority_sort, with_position
-from galeframe.operators.skew import find_hot_keys, key_sizes, lookup_join, salt_hot_keys
+from galeframe.operators.skew import BROADCAST_BYTES_SETTING, find_hot_keys, key_sizes, lookup_join, salt_hot_keys
 from tests.support.frames import frame, physical_plan, session_settings, tuples, values
 
 FACTS = [(row, 0 if row < 400 else row // 20) for row in range(600)] + [(600, None)]
@@ -30,6 +30,13 @@ def test_a_small_lookup_is_broadcast(facts, lookup):
     assert "BroadcastHashJoin" in physical_plan(lookup_join(facts, lookup, ["key"]))
 
 
+@pytest.mark.parametrize("wide", ["repeat(name, 40)", "struct(array(sequence(0, 30)))", "map(1, sequence(0, 30))"])
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, facts, lookup, wide):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "2000"}):
+        assert "BroadcastHashJoin" in physical_plan(lookup_join(facts, lookup, ["key"]))
+        assert "Broadcast" not in physical_plan(lookup_join(facts, lookup.withColumn("name", F.expr(wide)), ["key"]))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_large_lookup_is_joined_on_salted_keys_with_the_same_result(facts, lookup, tiny_tasks, how):
     joined = lookup_join(facts, lookup, ["key"], how)

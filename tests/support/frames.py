@@ -1,5 +1,6 @@
 """Building small DataFrames and comparing results."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -15,6 +16,9 @@ from galeframe.sources.tables import SCHEMAS, table_path
 
 at = datetime.fromisoformat
 
+# Pairs of all rows, everything in one partition, and Python called row by row.
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|Exchange SinglePartition|BatchEvalPython")
+
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     fields = StructType.fromDDL(schema)
@@ -62,6 +66,10 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(*plans: str) -> None:
+    assert [plan for plan in plans if UNSCALABLE.search(plan)] == []
+
+
 @contextmanager
 def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in changes}

@@ -21,9 +21,10 @@ _changing_setting = threading.Lock()
 
 
 def read_plant_table(spark: SparkSession, path: str, plant: str, row_key: str) -> DataFrame:
-    """One plant's rows from a fleet table, or from a download that holds only this plant.
+    """One plant's rows from a fleet table, or from a download.
 
-    A download has no ``row_key`` column. Its rows are numbered in file order and all belong to ``plant``.
+    A download has no ``row_key`` column, and its rows are numbered in file order. If it names several plants, only
+    the rows of ``plant`` are taken. Otherwise all rows are, by whatever name the file knows the plant.
     Nanosecond times, which Spark does not read by itself, are cut to microseconds.
     """
     with _nanoseconds_as_numbers(spark):
@@ -32,8 +33,14 @@ def read_plant_table(spark: SparkSession, path: str, plant: str, row_key: str) -
         if row_key in delivered.columns and PLANT in delivered.columns:
             return materialize(delivered.filter(F.col(PLANT) == plant).withColumns(times))
         origin = {"_file": F.col("_metadata.file_path"), "_line": F.col("_metadata.row_index")}
-        named = delivered.withColumns({**times, **origin, PLANT: F.lit(plant)})
-        return with_position(named, list(origin), row_key).drop(*origin, PANDAS_INDEX)
+        rows = delivered.withColumns(times | origin)
+        if _names_several_plants(delivered):
+            rows = rows.filter(F.col(PLANT) == plant)
+        return with_position(rows.withColumn(PLANT, F.lit(plant)), list(origin), row_key).drop(*origin, PANDAS_INDEX)
+
+
+def _names_several_plants(delivered: DataFrame) -> bool:
+    return PLANT in delivered.columns and bool(delivered.agg(F.min(PLANT) < F.max(PLANT)).first()[0])
 
 
 @contextmanager

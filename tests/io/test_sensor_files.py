@@ -10,7 +10,7 @@ from galeframe.sources.downloads import read_plant_table
 from galeframe.sources.tables import conform_meter, conform_readings
 from tests.support.documents import parquet_file
 from tests.support.fleets import write_fleet
-from tests.support.frames import at, frame, tuples
+from tests.support.frames import at, frame, physical_plan, tuples
 
 NIGHT = at("2023-03-12 02:30")
 
@@ -118,6 +118,18 @@ def test_a_plants_own_download_gets_its_name_and_row_ids(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("names", "speeds"), [(["b", "a", "b"], [2]), (["Farm A", None, "Farm A"], [1, 2, 3])])
+def test_a_download_of_several_plants_gives_only_the_named_one(spark, tmp_path, names, speeds):
+    (tmp_path / "download.parquet").write_bytes(parquet_file({"plant_name": names, "wind_speed_mps": [1.0, 2.0, 3.0]}))
+    rows = read_plant_table(spark, str(tmp_path / "download.parquet"), "a", "row_id")
+    assert tuples(rows.select("plant_name", "wind_speed_mps")) == [("a", speed) for speed in speeds]
+
+
+def test_loading_decodes_the_files_once(spark, folder, stored_plans):
+    plans = [physical_plan(ingest.sensor_file_load(spark, folder)), *stored_plans]
+    assert sum(plan.count("MapInArrow") for plan in plans) == 1
+
+
 @pytest.mark.parametrize(("zone", "wall_clock"), [(None, NIGHT), ("UTC", at("2023-03-12 11:30"))])
 def test_a_download_may_have_the_nanosecond_times_that_pandas_writes(spark, tmp_path, zone, wall_clock):
     columns = {"dt": pa.array([NIGHT, None], pa.timestamp("ns", zone)), "wind_speed_mps": [1.0, 2.0]}

@@ -1,12 +1,22 @@
+import io
+import zipfile
+
 import pytest
 
 from galeframe.queries import ingest, sensors, streams
 from galeframe.queries.sensors_sql import FEATURE_LIST, SENSOR_FEATURES
 from galeframe.sources.tables import SCHEMAS
-from galeframe.sources.workbooks import NoSheetLoaded, load_workbooks, read_workbook_files, workbook_records
+from galeframe.sources.workbooks import (
+    NoSheetLoaded,
+    load_workbooks,
+    read_workbook_files,
+    workbook_parts,
+    workbook_records,
+)
+from galeframe.sources.xlsx import Archive
 from tests.support.documents import HEADER, vendor_sheet, workbook
 from tests.support.fleets import numbered, plant, write_fleet
-from tests.support.frames import assert_same_rows, at, frame, run_sql, to_pandas, tuples
+from tests.support.frames import assert_same_rows, at, frame, run_sql, to_pandas, tuples, values
 
 # The cells below, junk and damage included, are made up for the tests.
 DIRTY = vendor_sheet(
@@ -95,6 +105,33 @@ def test_dealing_a_files_sheets_over_tasks_changes_nothing(spark):
     assert tuples(workbook_records(files, bytes_per_task=250)) == whole
 
 
+def test_each_sheet_of_a_split_file_is_in_one_part(spark):
+    files = frame(spark, SCHEMAS["workbook_files"], FILES[:2])
+    single_sheet, *parts = values(workbook_parts(files, bytes_per_task=250), "content")
+    members = [name for part in parts for name in zipfile.ZipFile(io.BytesIO(part)).namelist() if "worksheets" in name]
+    assert single_sheet == FILES[0][1] and len(parts) == len(members) == len(set(members)) == 6
+
+
+def test_absent_or_damaged_content_comes_before_a_bad_header(spark):
+    late_damage = '<row r="6"/>' + "<row/>" * 10_000 + "<c"
+    archive = Archive(workbook({"fine": DIRTY, "damaged late": late_damage, "absent": DIRTY}))
+    content = archive.excerpt([member for _, member in archive.sheets[:2]])
+    sheets = workbook_records(frame(spark, SCHEMAS["workbook_files"], [("a.xlsx", content)])).filter("row_no is null")
+    assert values(sheets, "status", "sheet_no") == ["loaded", "bad_sheet", "bad_sheet"]
+
+
+def test_every_named_workbook_is_loaded_or_reported(spark, tmp_path, caplog):
+    def loaded(paths) -> list[str]:
+        return [name.rpartition("/")[2] for name in values(read_workbook_files(spark, paths), "file_name")]
+
+    for name in ("a.xlsx", "b.XLSX", "c.xlsm", "_d.xlsx", "e.download"):
+        (tmp_path / name).write_bytes(FILES[0][1])
+    (tmp_path / "f.xlsx").touch()
+    assert loaded(list(map(str, tmp_path.iterdir()))) == ["a.xlsx", "b.XLSX", "c.xlsm", "e.download"]
+    assert len(caplog.messages) == 2 and "_d.xlsx" in caplog.text and "f.xlsx" in caplog.text
+    assert loaded([str(tmp_path)]) == ["a.xlsx", "b.XLSX", "c.xlsm"]
+
+
 def test_loading_fails_if_no_sheet_loads(spark):
     with pytest.raises(NoSheetLoaded):
         load_workbooks(frame(spark, SCHEMAS["workbook_files"], FILES[2:]))
@@ -120,7 +157,7 @@ def test_ingest_report(spark, folder):
         ("mixed", "mixed.xlsx", 2, "WTG02", "loaded", 1),
         ("mixed", "mixed.xlsx", 3, "renamed", "bad_header", 0),
         ("mixed", "mixed.xlsx", 4, "misplaced", "bad_header", 0),
-        ("mixed", "mixed.xlsx", 5, "damaged", "bad_header", 0),
+        ("mixed", "mixed.xlsx", 5, "damaged", "bad_sheet", 0),
         ("mixed", "mixed.xlsx", 6, "no readings", "loaded", 0),
         ("twice", "absent.xlsx", 0, None, "missing", 0),
         ("twice", "dirty.xlsx", 1, "WTG01", "loaded", 4),

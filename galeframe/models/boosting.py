@@ -1,143 +1,76 @@
-"""Growing one model's trees inside a task, for training sets whose size has been checked to fit there."""
+"""Boosting a key whose binned examples fit one task, where its histograms need no shuffle."""
 
-import math
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
-
-from galeframe.models.settings import BoostSettings
-from galeframe.models.trees import Tree, leaves
-
-MIN_BINS, MAX_BINS, ROWS_PER_BIN = 64, 256, 32
-MIN_GAIN = 1e-6
-
-
-class Splits(NamedTuple):
-    """The best split of each ``node`` that has one: its histogram cell, and the sums that go left."""
-
-    node: np.ndarray
-    cell: np.ndarray
-    missing_left: np.ndarray
-    gain: np.ndarray
-    left: np.ndarray
-
-
-class TreeGrower:
-    """Fits trees to residuals level by level, from histograms over quantile bins.
-
-    A node's histogram has a line of ``bins`` cells per numeric feature, the last cell for missing values,
-    and then a cell for "no indicator" and one per indicator. ``weight`` says for how many equal rows a row
-    stands. Sums are complex numbers, so that one operation adds residuals (real) and rows (imaginary).
-    """
-
-    def __init__(self, columns: np.ndarray, indicator: np.ndarray, weight: np.ndarray, settings: BoostSettings):
-        self.settings, self.weight = settings, weight
-        self.bins = min(max(len(weight) // ROWS_PER_BIN, MIN_BINS), MAX_BINS)
-        self.edges = np.stack([_bin_edges(values, self.bins) for values in columns])
-        self.codes = np.stack([edges[:-1].searchsorted(values) for edges, values in zip(self.edges, columns)])
-        self.indicators, self.indicator_codes = np.unique(np.append(indicator, -1), return_inverse=True)
-
-    def grow(self, residual: np.ndarray, random: np.random.Generator) -> Tree:
-        """One tree, fitted on random shares of the rows and the features."""
-        weight = random.binomial(self.weight, self.settings.subsample)
-        rows = weight.nonzero()[0]
-        sums = (residual[rows] + 1j) * weight[rows]
-        cells, cell_feature, cell_threshold = self._draw_features(rows, random)
-        node, totals, levels = np.zeros(len(rows), np.intp), [sums.sum(keepdims=True)], []
-        while len(levels) < self.settings.max_depth:
-            is_open = totals[-1].imag >= 2 * self.settings.min_child_weight
-            node, cells, sums = _rows_of(is_open.nonzero()[0], len(is_open), node, cells, sums)
-            splits = self._best_splits(node, cells, sums, totals[-1][is_open])
-            if not len(splits.node):
-                break
-            node, cells, sums = _rows_of(splits.node, len(is_open), node, cells, sums)
-            node = 2 * node + self._goes_right(splits, node, cells)
-            parents = is_open.nonzero()[0][splits.node]
-            levels.append(splits._replace(node=parents + sum(map(len, totals[:-1]))))
-            totals.append(np.column_stack([splits.left, totals[-1][parents] - splits.left]).ravel())
-
-        totals = np.concatenate(totals)
-        tree = leaves(self.settings.learning_rate * self._shrunk(totals) / self._damped(totals), totals.imag)
-        if levels:
-            node, cell, missing_left, gain, _ = map(np.concatenate, zip(*levels))
-            tree.feature[node], tree.threshold[node] = cell_feature[cell], cell_threshold[cell]
-            tree.missing_left[node], tree.gain[node] = missing_left, gain
-            tree.left_child[node], tree.right_child[node] = np.arange(1, len(totals)).reshape(-1, 2).T
-        return tree
-
-    def _draw_features(self, rows: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
-        """The rows' cells for the drawn features, and the feature and threshold that each cell stands for."""
-        count = len(self.edges)
-        offered = count + len(self.indicators) - 1
-        drawn = random.permutation(offered) < max(1, int(offered * self.settings.colsample_bytree))
-        numeric, indicator = drawn[:count].nonzero()[0], self.indicator_codes[rows]
-        codes = np.vstack([self.codes[numeric].take(rows, axis=1), indicator * drawn[count - 1 + indicator]])
-        return (
-            codes + self.bins * np.arange(len(codes))[:, None],
-            np.append(numeric.repeat(self.bins), count + self.indicators),
-            np.append(self.edges[numeric], np.full(len(self.indicators), 0.5)),
-        )
-
-    def _best_splits(self, node: np.ndarray, cells: np.ndarray, sums: np.ndarray, totals: np.ndarray) -> Splits:
-        nodes, numeric = len(totals), len(cells) - 1
-        left = np.zeros((nodes, numeric + math.ceil(len(self.indicators) / self.bins), self.bins), complex)
-        width = left.shape[1] * self.bins
-        np.add.at(left.reshape(-1), (cells + node * width).ravel(), sums[None].repeat(len(cells), axis=0).ravel())
-
-        # Nodes with missing values are tried a second time, with these on the left.
-        tried = np.append(np.arange(nodes), left.imag[:, :numeric, -1].any(axis=1).nonzero())
-        left, whole = left[tried], totals[tried, None, None]
-        left[nodes:, :numeric, 0] += left[nodes:, :numeric, -1]
-        left[:, :numeric] = left[:, :numeric].cumsum(axis=2)
-        left[:, numeric:] = whole - left[:, numeric:]
-        left[:, numeric, 0] = 0
-
-        least, left = self.settings.min_child_weight, left.reshape(-1, width)
-        allowed = ((left.imag >= least) & (left.imag <= whole.imag[:, 0] - least)).ravel().nonzero()[0]
-        part, scores = left.take(allowed), np.zeros(left.shape)
-        scores.put(allowed, self._score(part) + self._score(whole.take(allowed // width) - part))
-        cell, gain = scores.argmax(axis=1), scores.max(axis=1) - self._score(whole.ravel())
-        best, better = np.arange(nodes), (gain > gain[tried]).nonzero()[0]
-        best[tried[better]] = better
-        best = best[gain[best] > MIN_GAIN]
-        return Splits(tried[best], cell[best], best >= nodes, gain[best], left[best, cell[best]])
-
-    def _goes_right(self, splits: Splits, node: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        line = np.minimum(splits.cell // self.bins, len(cells) - 1)
-        by_indicator = line == len(cells) - 1
-        lowest = splits.cell + ~by_indicator
-        highest = np.where(by_indicator, splits.cell, (line + 1) * self.bins - 1 - splits.missing_left)
-        own = cells.take(line.take(node) * len(node) + np.arange(len(node)))
-        return (own >= lowest.take(node)) & (own <= highest.take(node))
-
-    def _score(self, sums: np.ndarray) -> np.ndarray:
-        """The penalised squared error that the best constant removes from rows with these sums."""
-        return self._shrunk(sums) ** 2 / self._damped(sums)
-
-    def _shrunk(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real - np.minimum(np.maximum(sums.real, -self.settings.reg_alpha), self.settings.reg_alpha)
-
-    def _damped(self, sums: np.ndarray) -> np.ndarray:
-        return np.maximum(sums.imag + self.settings.reg_lambda, 1)
-
-
-def _rows_of(kept: np.ndarray, nodes: int, node: np.ndarray, cells: np.ndarray, sums: np.ndarray) -> tuple:
-    """The rows in the ``kept`` ones of a level's nodes, with these nodes numbered afresh from 0."""
-    number = np.full(nodes, -1)
-    number[kept] = np.arange(len(kept))
-    node = number.take(node)
-    rows = (node >= 0).nonzero()[0]
-    if len(rows) == len(node):
-        return node, cells, sums
-    return node.take(rows), cells.take(rows, axis=1), sums.take(rows)
-
-
-def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Upper edges of about equally full bins, halfway between values; unused bins end at infinity."""
-    known = np.sort(values[~np.isnan(values)])
-    distinct = np.unique(known)
-    upper = np.arange(1, len(distinct))
-    if len(distinct) >= bins:
-        upper = np.setdiff1d(distinct.searchsorted(known[np.arange(bins - 1) * len(known) // (bins - 1)]), 0)
-    edges = (distinct[upper - 1] + distinct[upper]) / 2
-    return np.pad(edges, (0, bins - len(edges)), constant_values=np.inf)
+import pyarrow as pa
+
+from galeframe.models.binning import MISSING
+from galeframe.models.splits import Histogram, drawn_features, drawn_share, split_leaves
+from galeframe.models.trees import LEAF, Tree, has_stalled, leaves
+
+# Above this many cells, a histogram is summed by sorting instead of in a dense array.
+DENSE_CELLS = 2**22
+
+
+def boost_in_task(examples: pa.Table, job: dict, patience: int | None) -> Iterator[dict]:
+    """The constant tree 0 and then each boosted tree, with the errors that remain after it."""
+    codes = examples["codes"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1).astype(np.intp)
+    validates, weight, centred, scatter, target, draw = (
+        examples[name].to_numpy() for name in ("is_validation", "weight", "centred", "scatter", "target", "draw")
+    )
+    boosted, curve = np.zeros(len(examples)), []
+    tree = leaves(np.array([job["mean_label"]]), np.array([job["fit_rows"]], float))
+    for tree_no in range(job["n_estimators"] + 1):
+        if tree_no:
+            rows = np.floor(drawn_share(weight, draw, job["subsample"], tree_no)) * ~validates
+            residual = np.rint((target - boosted) / job["unit"]) * job["unit"]
+            tree, node = grow_tree(codes, residual, rows, drawn_features(job, tree_no), job)
+            boosted += tree.value[node]
+        squares = np.bincount(validates, weight * (centred - boosted) ** 2 + scatter, 2)
+        curve.append(np.sqrt(squares[1] / job["validation_rows"]) if job["validation_rows"] else None)
+        errors = {"fit_rmse": np.sqrt(squares[0] / job["fit_rows"]), "validation_rmse": curve[-1]}
+        yield {"tree_no": tree_no, **errors, **tree._asdict()}
+        if patience and job["validation_rows"] and has_stalled(curve[1:], patience):
+            return
+
+
+def grow_tree(
+    codes: np.ndarray, residual: np.ndarray, rows: np.ndarray, drawn: np.ndarray, job: dict
+) -> tuple[Tree, np.ndarray]:
+    """One tree for examples that each stand for ``rows`` rows, and the leaf that each example reaches."""
+    lines, used = np.append(drawn[: codes.shape[1] - 1], True).nonzero()[0], rows.nonzero()[0]
+    cells = codes.take(used, axis=0).take(lines, axis=1)
+    sizes = cells.max(axis=0, initial=0) + 1
+    starts, width = sizes.cumsum() - sizes, sizes.sum()
+    cells, cell_line, cell_code = cells + starts, lines.repeat(sizes), np.arange(width) - starts.repeat(sizes)
+    weights = [values[used].repeat(len(lines)) for values in (residual * rows, rows)]
+
+    tree, node, settled = leaves(np.zeros(1), np.zeros(1)), np.zeros(len(codes), np.intp), 0
+    for _ in range(job["max_depth"]):
+        # Examples in leaves of earlier levels share slot 0, which is left out.
+        slot = np.maximum(node[used] - settled + 1, 0)
+        occupied, sums = _sum_by((cells + width * slot[:, None]).ravel(), *weights, skipped=width)
+        slot = occupied // width
+        cell = occupied - slot * width
+        histogram, settled = Histogram(slot + settled - 1, cell_line[cell], cell_code[cell], sums), len(tree.value)
+        tree = split_leaves(tree, histogram, drawn, job)
+        if len(tree.value) == settled:
+            break
+        node = _one_level_down(tree, node, codes)
+    return tree, node
+
+
+def _sum_by(cells: np.ndarray, residuals: np.ndarray, rows: np.ndarray, skipped: int) -> tuple[np.ndarray, np.ndarray]:
+    names, cells = np.unique_inverse(cells) if cells.max(initial=0) > DENSE_CELLS else (None, cells)
+    counts = np.bincount(cells, rows)
+    kept = skipped + (counts[skipped:] > 0).nonzero()[0] if names is None else (names >= skipped).nonzero()[0]
+    return kept if names is None else names[kept], np.bincount(cells, residuals)[kept] + 1j * counts[kept]
+
+
+def _one_level_down(tree: Tree, node: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    feature, numeric = tree.feature[node], codes.shape[1] - 1
+    code = codes.take(np.arange(0, codes.size, numeric + 1) + np.minimum(feature, numeric))
+    by_value = np.where(code == MISSING, ~tree.missing_left[node], code > tree.threshold[node])
+    goes_right = np.where(feature >= numeric, code == feature - numeric + 1, by_value)
+    return np.where(feature == LEAF, node, tree.left_child[node] + goes_right)

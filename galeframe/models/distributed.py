@@ -1,136 +1,106 @@
-"""Training one model across the cluster with MLlib, for training sets that no single task should hold."""
+"""Boosting the keys that no single task should hold. Spark sums their histograms, all keys and one level at a time.
 
-import math
-from collections.abc import Sequence
+The trees equal those of ``boost_in_task``: the split rule and the random draws are the same, and residuals are
+rounded to multiples of the job's ``unit``, so their sums are exact in any order.
+"""
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from functools import partial
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeframe.functions.names import column
-from galeframe.models.settings import SEED, BoostSettings
-from galeframe.models.trees import LEAF, has_stalled
-from galeframe.operators.categories import INDEX
-from galeframe.operators.projection import union_all
-from galeframe.operators.skew import task_count
+from galeframe.models.binning import MISSING
+from galeframe.models.splits import Histogram, drawn_features, drawn_share, split_leaves
+from galeframe.models.trees import LEAF, Tree
+from galeframe.operators.skew import Lookup
+from galeframe.runtime.files import literal_path
 from galeframe.runtime.workspace import materialize, scratch_folder
 
-# MLlib rejects missing values. This stand-in lies below every threshold, so missing values always go left.
-MISSING = -1e30
-MLLIB_MAX_DEPTH = 30
-
-
-def with_feature_vector(rows: DataFrame, features: Sequence[str], vectors: Sequence[str] = ()) -> DataFrame:
-    """Add MLlib's ``features`` column: the numeric ``features``, which may be null, and then ``vectors``."""
-    filled = {f"_input{number}": F.coalesce(column(name), F.lit(MISSING)) for number, name in enumerate(features)}
-    assembler = VectorAssembler(inputCols=[*filled, *vectors], outputCol="features")
-    # Without metadata, indicators are split by a threshold like any other feature.
-    return assembler.transform(rows.withColumns(filled)).drop(*filled).withMetadata("features", {})
-
-
-def mllib_booster(settings: BoostSettings, bins: int = 256) -> GBTRegressor:
-    """The closest MLlib estimator. It fits trees to twice the residual, so the step size is halved."""
-    return GBTRegressor(
-        maxIter=settings.n_estimators,
-        stepSize=settings.learning_rate / 2,
-        maxDepth=min(settings.max_depth, MLLIB_MAX_DEPTH),
-        minInstancesPerNode=settings.min_child_weight,
-        subsamplingRate=settings.subsample,
-        featureSubsetStrategy=str(float(settings.colsample_bytree)),
-        maxBins=bins,
-        seed=SEED,
-    )
-
-
-def unapplied_settings() -> Column:
-    """The names of a row's settings that ``mllib_booster`` ignores, or applies per split instead of per tree."""
-    differs = {
-        "reg_lambda": F.col("reg_lambda") > 0,
-        "reg_alpha": F.col("reg_alpha") > 0,
-        "colsample_bytree": F.col("colsample_bytree") < 1,
-        "max_depth": F.col("max_depth") > MLLIB_MAX_DEPTH,
-    }
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in differs.items())))
-
-
-def fit_across_cluster(
-    examples: DataFrame, inputs: Sequence[str], settings: BoostSettings, patience: int | None
-) -> DataFrame:
-    """Fit one key's weighted examples and return the model as rows of the table of trees."""
-    weight, label, validates = F.col("weight"), F.col("label"), F.col("is_validation")
-    # MLlib draws its samples per partition, so the layout is fixed to make the model repeatable.
-    identity = ["is_validation", INDEX, *inputs]
-    spread = examples.repartition(task_count(examples.sparkSession), *identity)
-    examples = materialize(spread.sortWithinPartitions(*identity))
-    fit_rows, mean = examples.filter(~validates).agg(F.sum(weight), F.sum(weight * label) / F.sum(weight)).first()
-    centred = _vectorized(examples, inputs).withColumn("label", label - mean)
-    booster = mllib_booster(settings).setParams(
-        weightCol="weight",
-        minInstancesPerNode=1,
-        minWeightFractionPerNode=min(settings.min_child_weight / fit_rows, math.nextafter(0.5, 0)),
-    )
-    model = booster.fit(centred.filter(~validates))
-
-    fit_errors = _error_curve(model, centred.filter(~validates))
-    validation_errors = _error_curve(model, centred.filter(validates))
-    kept = settings.n_estimators
-    if patience and validation_errors:
-        stalled = (size for size in range(1, kept) if has_stalled(validation_errors[1 : size + 1], patience))
-        kept = next(stalled, kept)
-    trees = _tree_rows(model, examples, mean, fit_rows).filter(F.col("tree_no") <= kept)
-    return trees.withColumns(
-        {
-            "fit_rmse": F.get(F.lit(fit_errors), "tree_no"),
-            "validation_rmse": F.get(F.lit(validation_errors).cast("array<double>"), "tree_no"),
-        }
+CELL = ("node", "line", "code")
+
+
+def boost_across_cluster(examples: DataFrame, jobs: DataFrame, keys: list[str], patience: int | None) -> DataFrame:
+    """The trees of all ``jobs`` from their binned examples, as a table in the shared folder."""
+    spark, folder = jobs.sparkSession, scratch_folder(jobs.sparkSession, "trees")
+    examples = materialize(examples.withColumn("boosted", F.lit(0.0)))
+    jobs = jobs.withColumn("best", F.lit(None).cast("struct<validation_rmse: double, tree_no: int>"))
+    trees = jobs.withColumns(_single_leaf(F.col("mean_label"), F.col("fit_rows")))
+    for tree_no in count():
+        if tree_no:
+            grown, depth = _grow_trees(examples, jobs, keys, tree_no)
+            boosted = F.col("boosted") + F.get("value", _leaf(depth))
+            updated = grown.join(examples, "inner").withColumn("boosted", boosted)
+            trees, examples = grown.rows, materialize(updated.select(examples.columns))
+        finished = materialize(_with_errors(trees, examples, keys).withColumn("tree_no", F.lit(tree_no)))
+        finished.write.parquet(folder, mode="append")
+        jobs = _unfinished(finished, patience).select(jobs.columns)
+        if jobs.isEmpty():
+            return spark.read.parquet(literal_path(folder))
+
+
+def _grow_trees(examples: DataFrame, jobs: DataFrame, keys: list[str], tree_no: int) -> tuple[Lookup, int]:
+    """The jobs with one more tree each, and the depth of the deepest."""
+    trees = Lookup(jobs.withColumns(_single_leaf(F.lit(0), F.lit(0)) | {"is_growing": F.lit(True)}), keys)
+    rows = F.floor(drawn_share(F.col("weight"), F.col("draw"), F.col("subsample"), tree_no))
+    residual = F.rint((F.col("target") - F.col("boosted")) / F.col("unit")) * F.col("unit")
+    for depth in count(1):
+        drawn = trees.join(examples, "inner").filter(F.col("is_growing") & ~F.col("is_validation") & (rows > 0))
+        placed = drawn.withColumns({"node": _leaf(depth - 1), "rows": rows, "each": residual})
+        cells = placed.select("*", F.posexplode("codes").alias("line", "code")).groupBy(*keys, *CELL)
+        histograms = cells.agg(F.sum(F.col("each") * F.col("rows")).alias("residuals"), F.sum("rows").alias("rows"))
+        split = partial(_split_level, tree_no=tree_no, depth=depth)
+        grouped = histograms.toDF(*histograms.columns).groupBy(*keys).cogroup(trees.rows.groupBy(*keys))
+        trees = Lookup(grouped.applyInArrow(split, trees.rows.schema), keys)
+        if trees.rows.filter("is_growing").isEmpty():
+            return trees, depth
+
+
+def _split_level(cells: pa.Table, jobs: pa.Table, *, tree_no: int, depth: int) -> pa.Table:
+    (job,), cells = jobs.to_pylist(), cells.sort_by([(name, "ascending") for name in CELL])
+    *place, residuals, rows = (cells[name].to_numpy() for name in (*CELL, "residuals", "rows"))
+    tree = Tree(*(np.array(job[name]) for name in Tree._fields))
+    grown = split_leaves(tree, Histogram(*place, residuals + 1j * rows), drawn_features(job, tree_no), job)
+    is_growing = len(grown.value) > len(tree.value) and depth < job["max_depth"]
+    return pa.Table.from_pylist([job | grown._asdict() | {"is_growing": is_growing}], jobs.schema)
+
+
+def _leaf(depth: int) -> Column:
+    """The node that an example's ``codes`` reach in a tree of at most this depth."""
+    return F.expr(f"""
+        aggregate(array_repeat(size(codes) - 1, {depth}), 0, (node, inputs) -> case
+            when feature[node] = {LEAF} then node
+            when case
+                when feature[node] >= inputs then codes[inputs] = feature[node] - inputs + 1
+                when codes[feature[node]] = {MISSING} then not missing_left[node]
+                else codes[feature[node]] > threshold[node]
+            end then right_child[node]
+            else left_child[node]
+        end)
+    """)
+
+
+def _single_leaf(value: Column, cover: Column) -> dict[str, Column]:
+    constants = {"feature": LEAF, "threshold": 0.0, "missing_left": False, "left_child": LEAF, "right_child": LEAF}
+    fields = constants | {"value": value.cast("double"), "gain": 0.0, "cover": cover.cast("double")}
+    return {name: F.array(F.lit(entry)) for name, entry in fields.items()}
+
+
+def _with_errors(trees: DataFrame, examples: DataFrame, keys: list[str]) -> DataFrame:
+    validates, error = F.col("is_validation"), F.col("centred") - F.col("boosted")
+    squares = F.col("weight") * error * error + F.col("scatter")
+    sums = examples.groupBy(*keys).agg(
+        F.sum(F.when(~validates, squares)).alias("fit_rmse"), F.sum(F.when(validates, squares)).alias("validation_rmse")
     )
+    errors = {f"{part}_rmse": F.sqrt(F.try_divide(f"{part}_rmse", f"{part}_rows")) for part in ("fit", "validation")}
+    return trees.join(sums, keys).withColumns(errors)
 
 
-def _vectorized(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    indicated = examples.filter(F.col(INDEX) >= 0)
-    if indicated.isEmpty():
-        return with_feature_vector(examples, inputs)
-    # The dropped last category is that of invalid indices, which makes -1 the all-zero vector.
-    encoder = OneHotEncoder(inputCol=INDEX, outputCol="_indicators", handleInvalid="keep", dropLast=True)
-    return with_feature_vector(encoder.fit(indicated).transform(examples), inputs, ["_indicators"])
-
-
-def _error_curve(model: GBTRegressionModel, centred: DataFrame) -> list[float]:
-    """The RMSE of the mean and after each tree; empty without examples."""
-    weight, label = F.col("weight"), F.col("label")
-    rows, squares, scatter = centred.agg(F.sum(weight), F.sum(weight * label * label), F.sum("scatter")).first()
-    if rows is None:
-        return []
-    mean_squares = [squares / rows, *model.evaluateEachIteration(centred, "squared")]
-    return [math.sqrt(mean_square + scatter / rows) for mean_square in mean_squares]
-
-
-def _tree_rows(model: GBTRegressionModel, examples: DataFrame, mean: float, fit_rows: int) -> DataFrame:
-    """Regroup the table of nodes that MLlib saves into one row per tree, after a tree 0 for the mean."""
-    spark = examples.sparkSession
-    folder = scratch_folder(spark, "mllib-model")
-    model.save(folder)
-    is_leaf = F.col("leftChild") < 0
-    # MLlib gives its first tree full weight and all later ones the step size.
-    tree_weight = F.when(F.col("treeID") == 0, 1.0).otherwise(model.getStepSize())
-    fields = {
-        "feature": (F.when(is_leaf, LEAF).otherwise(F.col("split.featureIndex")), LEAF),
-        "threshold": (F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)), 0.0),
-        "missing_left": (~is_leaf, False),
-        "left_child": (F.col("leftChild"), LEAF),
-        "right_child": (F.col("rightChild"), LEAF),
-        "value": (F.col("prediction") * tree_weight, mean),
-        "gain": (F.when(is_leaf, 0.0).otherwise(F.col("gain") * F.col("impurityStats")[0]), 0.0),
-        "cover": (F.col("impurityStats")[0], float(fit_rows)),
-    }
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    node = F.struct("id", *(value.alias(name) for name, (value, _) in fields.items()))
-    by_tree = saved.groupBy((F.col("treeID") + 1).alias("tree_no"))
-    boosted = by_tree.agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-    return union_all(
-        boosted.select("tree_no", *(F.col("nodes")[name].alias(name) for name in fields)),
-        spark.range(1, numPartitions=1).select(
-            F.lit(0).alias("tree_no"), *(F.lit([constant]).alias(name) for name, (_, constant) in fields.items())
-        ),
-    )
+def _unfinished(trees: DataFrame, patience: int | None) -> DataFrame:
+    """The jobs that get another tree, with their ``best`` validation error so far and its tree."""
+    tree_no = F.col("tree_no")
+    latest = F.when((tree_no > 0) & (F.col("validation_rows") > 0), F.struct("validation_rmse", "tree_no"))
+    jobs = trees.withColumn("best", F.least("best", latest)).filter(tree_no < F.col("n_estimators"))
+    return jobs.filter(F.col("best").isNull() | (tree_no - F.col("best.tree_no") < patience)) if patience else jobs

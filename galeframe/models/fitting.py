@@ -1,39 +1,37 @@
 """Fitting one boosted model per key.
 
-Spark first collapses training rows with equal features into weighted examples, which under squared error
-loses nothing and makes repeated rows free. It then counts each key's examples. The many keys that fit one
-task are trained side by side, one task each; a larger key is trained across the cluster by MLlib.
+Spark collapses training rows with equal features into weighted examples, which under squared error loses nothing,
+finds each key's quantile bins and bins the examples. Trees then grow from histograms of the bins (see ``splits``).
+The many keys that fit one task sum theirs there, side by side; those of larger keys are summed across the cluster.
+A key gets the same trees either way.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from galeframe.functions.names import column
-from galeframe.models.boosting import TreeGrower
-from galeframe.models.distributed import fit_across_cluster, unapplied_settings
-from galeframe.models.settings import SEED, SETTING_COLUMNS, BoostSettings
-from galeframe.models.trees import TREE_SCHEMA, has_stalled, leaf_values, leaves
+from galeframe.models.binning import bin_codes, real_thresholds, with_bin_edges
+from galeframe.models.boosting import boost_in_task
+from galeframe.models.distributed import boost_across_cluster
+from galeframe.models.settings import SETTING_COLUMNS, BoostSettings
+from galeframe.models.splits import MODULUS
+from galeframe.models.trees import TREE_SCHEMA
 from galeframe.operators.categories import INDEX
-from galeframe.operators.projection import union_all
-from galeframe.operators.skew import lookup_join, task_count, task_rows
-from galeframe.runtime.concurrency import in_parallel
-from galeframe.runtime.reporting import report
+from galeframe.operators.skew import Lookup, task_count, task_rows
 from galeframe.runtime.workspace import materialize
 
 VALIDATES = "is_validation"
 
-# A sum of trees can leave the range of its labels for inputs it never saw; predictions stay within this
-# multiple of the largest absolute label.
-PREDICTION_MARGIN = 1.25
+# Doubles hold integers of 53 bits. Some are kept back for residuals that exceed the largest label.
+EXACT_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -57,6 +55,10 @@ class Models:
         first = catalog.select("features").first()
         return cls(list(keys), first.features if first else [], catalog, spark.read.parquet(f"{folder}/trees"))
 
+    def only(self, keys: Lookup) -> Self:
+        """The models of some keys."""
+        return replace(self, catalog=keys.join(self.catalog, "left_semi"), trees=keys.join(self.trees, "left_semi"))
+
     def summary(self) -> DataFrame:
         """The catalog with each model's label statistics and its errors before and after boosting."""
         per_model = self.trees.groupBy(*self.keys).agg(
@@ -81,45 +83,22 @@ def fit_models(
     """Fit a model for each key that has a row in ``settings`` and labelled ``rows``.
 
     Features may be null. Two columns of ``rows`` are optional: ``indicator_index`` adds one-hot features, and
-    ``is_validation`` marks rows that are only scored. With ``patience``, a model stops growing after that
-    many trees without a new lowest validation error.
+    ``is_validation`` marks rows that are only scored. ``settings`` may lack ``max_bins``. With ``patience``, a
+    model stops growing after that many trees without a new lowest validation error.
     """
     keys, inputs = list(keys), [f"x{number}" for number in range(len(features))]
     examples = materialize(_weighted_examples(rows, keys, dict(zip(inputs, features)), label))
-    catalog = materialize(_catalog(examples, settings, keys))
-    large = _fit_large_keys(examples, catalog.filter("is_distributed"), keys, inputs, patience)
-    if large:
-        examples = lookup_join(examples, catalog.filter("is_distributed").select(*keys), keys, "left_anti")
-    small = _fit_small_keys(examples, catalog, keys, inputs, patience)
-    return Models(keys, list(features), catalog, materialize(union_all(small, *large)))
-
-
-def _fit_large_keys(
-    examples: DataFrame, catalog: DataFrame, keys: list[str], inputs: list[str], patience: int | None
-) -> list[DataFrame]:
-    """The trees of each key in ``catalog``. Each key fills more than a task, so there are few of them."""
-
-    def fit(job: Row) -> DataFrame:
-        own = examples.filter(F.struct(*keys) == F.struct(*(F.lit(job[key]).alias(key) for key in keys)))
-        trees = fit_across_cluster(own, inputs, BoostSettings.from_row(job), patience)
-        return trees.withColumns({name: F.lit(job[name]) for name in (*keys, "prediction_limit")})
-
-    jobs = catalog.collect()
-    if jobs:
-        unapplied = catalog.filter(F.size("unapplied_settings") > 0).select(*keys, "unapplied_settings")
-        report("Settings that distributed training cannot apply", unapplied)
-    return in_parallel(examples.sparkSession, *(partial(fit, job) for job in jobs))
-
-
-def _fit_small_keys(
-    examples: DataFrame, catalog: DataFrame, keys: list[str], inputs: list[str], patience: int | None
-) -> DataFrame:
-    """The trees of all keys. Their models differ widely in cost, so there are several small tasks per core."""
-    schema = StructType([*examples.select(*keys).schema, *StructType.fromDDL(TREE_SCHEMA)]).toNullable()
-    fit = partial(_fit_in_task, schema=to_arrow_schema(schema), inputs=inputs, patience=patience)
-    tasks = task_count(examples.sparkSession, per_core=4)
-    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (examples, catalog))
-    return left.cogroup(right).applyInArrow(fit, schema)
+    catalog = Lookup(_catalog(examples, settings, keys), keys)
+    edged = Lookup(with_bin_edges(catalog, examples.filter(~F.col(VALIDATES)), inputs), keys)
+    binned, jobs = _binned(edged.join(examples, "inner"), keys, inputs), _jobs(edged.rows)
+
+    is_large = F.col("is_distributed")
+    trees = _fit_in_tasks(binned.filter(~is_large), jobs.filter(~is_large), keys, patience)
+    if not jobs.filter(is_large).isEmpty():
+        large = boost_across_cluster(binned.filter(is_large).drop(is_large), jobs.filter(is_large), keys, patience)
+        trees = trees.unionByName(large.select(trees.columns))
+    trees = edged.join(trees).withColumn("threshold", real_thresholds()).select(trees.columns)
+    return Models(keys, list(features), catalog.rows, materialize(trees))
 
 
 def _weighted_examples(rows: DataFrame, keys: list[str], inputs: dict[str, str], label: str) -> DataFrame:
@@ -140,57 +119,58 @@ def _weighted_examples(rows: DataFrame, keys: list[str], inputs: dict[str, str],
 
 
 def _catalog(examples: DataFrame, settings: DataFrame, keys: list[str]) -> DataFrame:
-    fits, is_distributed = ~F.col(VALIDATES), F.col("is_distributed")
+    fits, weight = ~F.col(VALIDATES), F.col("weight")
+    fit_rows = F.sum(F.when(fits, weight).otherwise(0))
     sizes = examples.groupBy(*keys).agg(
-        F.sum(F.when(fits, F.col("weight")).otherwise(0)).alias("fit_rows"),
-        F.sum(F.when(fits, 0).otherwise(F.col("weight"))).alias("validation_rows"),
-        (F.max(F.when(fits, F.col("largest_label"))) * PREDICTION_MARGIN).alias("prediction_limit"),
+        fit_rows.alias("fit_rows"),
+        (F.sum(weight) - fit_rows).alias("validation_rows"),
+        F.count("*").alias("examples"),
         (F.count("*") > task_rows(examples.sparkSession)).alias("is_distributed"),
+        (F.max(F.when(fits, F.col(INDEX))) + 1).alias("indicators"),
+        F.try_divide(F.sum(F.when(fits, weight * F.col("label"))), fit_rows).alias("mean_label"),
+        F.max(F.when(fits, F.col("largest_label"))).alias("largest_label"),
     )
-    jobs = settings.select(*keys, *SETTING_COLUMNS).join(sizes.filter(F.col("fit_rows") > 0), keys)
-    return jobs.withColumn("unapplied_settings", F.filter(unapplied_settings(), lambda _: is_distributed))
+    if "max_bins" not in settings.columns:
+        settings = settings.withColumn("max_bins", F.lit(BoostSettings.max_bins))
+    return settings.select(*keys, *SETTING_COLUMNS).join(sizes.filter(F.col("fit_rows") > 0), keys)
 
 
-def _fit_in_task(
-    examples: pa.Table, jobs: pa.Table, *, schema: pa.Schema, inputs: list[str], patience: int | None
-) -> pa.Table:
-    if not examples.num_rows or not jobs.num_rows:
-        return schema.empty_table()
-    (job,) = jobs.to_pylist()
-    # A fixed row order makes the random draws, and so the model, independent of partitioning.
-    examples = examples.sort_by([(name, "ascending") for name in (VALIDATES, INDEX, *inputs)])
-    trees, curve = [], []
-    for tree in _boost(examples, inputs, BoostSettings.from_row(job), job["prediction_limit"]):
-        trees.append(job | tree)
-        curve.append(tree["validation_rmse"])
-        if patience and job["validation_rows"] and has_stalled(curve[1:], patience):
-            break
-    return pa.Table.from_pylist(trees, schema)
-
-
-def _boost(examples: pa.Table, inputs: list[str], settings: BoostSettings, limit: float) -> Iterator[dict]:
-    """The constant tree 0 and then each boosted tree, with the errors that remain after it."""
-    columns = np.stack([examples[name].to_numpy() for name in inputs]).astype(float)
-    indicator, weight, label, scatter, validates = (
-        examples[name].to_numpy() for name in (INDEX, "weight", "label", "scatter", VALIDATES)
+def _binned(examples: DataFrame, keys: list[str], inputs: list[str]) -> DataFrame:
+    """What boosting reads of examples that are joined with their key's catalog row and edges.
+
+    Trees are fitted to ``target``. That is in single precision again, or the last digits of a mean could decide
+    between two equally good splits. ``draw`` seeds the example's random numbers, whatever its partition.
+    """
+    label, mean = (F.col(name).cast("float").cast("double") for name in ("label", "mean_label"))
+    return examples.select(
+        *keys,
+        "is_distributed",
+        VALIDATES,
+        "weight",
+        "scatter",
+        bin_codes(inputs).alias("codes"),
+        (F.col("label") - F.col("mean_label")).alias("centred"),
+        (label - mean).alias("target"),
+        (F.pmod(F.xxhash64(INDEX, *inputs), F.lit(MODULUS - 1)) + 1).alias("draw"),
     )
-    fit_count = np.count_nonzero(~validates)
-    fit, validation = slice(None, fit_count), slice(fit_count, None)
-    mean = np.average(label[fit], weights=weight[fit])
-    # Single precision again, or the last digits of a mean could decide between two equally good splits.
-    target = label[fit].astype(np.float32).astype(float) - float(np.float32(mean))
-    boosted = np.zeros(len(label))
-
-    def rmse(part: slice) -> float | None:
-        prediction = (mean + boosted[part]).clip(-limit, limit)
-        squares = weight[part] * (label[part] - prediction) ** 2 + scatter[part]
-        return np.sqrt(squares.sum() / weight[part].sum()) if len(squares) else None
-
-    grower = TreeGrower(columns[:, fit], indicator[fit], weight[fit], settings)
-    random = np.random.default_rng(SEED)
-    tree = leaves(np.array([mean]), weight[fit].sum(keepdims=True, dtype=float))
-    for tree_no in range(settings.n_estimators + 1):
-        if tree_no:
-            tree = grower.grow(target - boosted[fit], random)
-            boosted += leaf_values(tree, columns, indicator)
-        yield {"tree_no": tree_no, "fit_rmse": rmse(fit), "validation_rmse": rmse(validation), **tree._asdict()}
+
+
+def _jobs(catalog: DataFrame) -> DataFrame:
+    """The catalog for the split rule. ``unit`` is the least power of two whose multiples add up exactly."""
+    largest_sum = F.col("largest_label") * F.col("fit_rows") * (F.size("edges") + 1)
+    unit = F.pow(F.lit(2.0), F.zeroifnull(F.ceil(F.log2(largest_sum))) - EXACT_BITS)
+    return catalog.withColumns({"unit": unit, "is_known": F.transform("edges", F.isnotnull)}).drop("edges")
+
+
+def _fit_in_tasks(examples: DataFrame, jobs: DataFrame, keys: list[str], patience: int | None) -> DataFrame:
+    """The trees of all keys. Their models differ widely in cost, so there are several small tasks per core."""
+    schema = StructType([*examples.select(*keys).schema, *StructType.fromDDL(TREE_SCHEMA)]).toNullable()
+    fit = partial(_fit_one_key, schema=to_arrow_schema(schema), patience=patience)
+    tasks = task_count(examples.sparkSession, per_core=4)
+    left, right = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (examples, jobs))
+    return left.cogroup(right).applyInArrow(fit, schema)
+
+
+def _fit_one_key(examples: pa.Table, jobs: pa.Table, *, schema: pa.Schema, patience: int | None) -> pa.Table:
+    (job,) = jobs.to_pylist()
+    return pa.Table.from_pylist([job | tree for tree in boost_in_task(examples, job, patience)], schema)

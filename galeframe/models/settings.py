@@ -13,7 +13,7 @@ SEED = 42
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Squared-error boosting. The names are those of the columns of the plants table."""
+    """Squared-error boosting. The names are those of the columns of the plants table, which lacks ``max_bins``."""
 
     n_estimators: int = 420
     learning_rate: float = 0.02
@@ -23,10 +23,13 @@ class BoostSettings:
     colsample_bytree: float = 0.7
     reg_lambda: float = 0.12
     reg_alpha: float = 0.5
+    max_bins: int = 256
 
     def __post_init__(self):
         if min(self.n_estimators, self.max_depth, self.min_child_weight) < 1:
             raise ValueError(f"Tree count, depth and leaf weight must be at least 1: {self}")
+        if self.max_bins < 2:
+            raise ValueError(f"A feature needs at least 2 bins: {self}")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.subsample, self.colsample_bytree)):
             raise ValueError(f"The learning rate and both shares must be above 0 and at most 1: {self}")
         if not all(0 <= penalty < math.inf for penalty in (self.reg_lambda, self.reg_alpha)):

@@ -13,8 +13,8 @@ import numpy as np
 LEAF = -1
 
 TREE_SCHEMA = (
-    "tree_no int, fit_rmse double, validation_rmse double, prediction_limit double, feature array<int>, "
-    "threshold array<double>, missing_left array<boolean>, left_child array<int>, right_child array<int>, "
+    "tree_no int, fit_rmse double, validation_rmse double, feature array<int>, threshold array<double>, "
+    "missing_left array<boolean>, left_child array<int>, right_child array<int>, "
     "value array<double>, gain array<double>, cover array<double>"
 )
 

@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from galeframe.conventions import ENERGY, FEATURES, PLANT
 from galeframe.functions.numbers import floor_at_zero
-from galeframe.models.distributed import mllib_booster, with_feature_vector
+from galeframe.models.mllib import mllib_booster, with_feature_vector
 from galeframe.models.settings import BoostSettings
 from galeframe.operators.skew import Lookup, task_count
 from galeframe.runtime.workspace import materialize
 
 # Every tree costs several passes over the whole fleet's rows, so there are few of them, with large steps.
 POOLED_SETTINGS = BoostSettings(
-    n_estimators=12, learning_rate=0.4, max_depth=5, subsample=1.0, colsample_bytree=1.0, reg_lambda=0, reg_alpha=0
+    n_estimators=12,
+    learning_rate=0.4,
+    max_depth=5,
+    subsample=1.0,
+    colsample_bytree=1.0,
+    reg_lambda=0,
+    reg_alpha=0,
+    max_bins=64,
 )
-POOLED_BINS = 64
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,7 @@ class PooledModel:
         laid_out = scales.join(examples, "inner").repartition(task_count(examples.sparkSession), "meter_row_id")
         vectors = with_feature_vector(laid_out.sortWithinPartitions("meter_row_id"), FEATURES)
         training = materialize(vectors.select("features", (F.col(ENERGY) / F.col("peak_kwh")).alias("label")))
-        return cls(mllib_booster(settings, POOLED_BINS).fit(training), scales)
+        return cls(mllib_booster(settings).fit(training), scales)
 
     def save(self, folder: str) -> None:
         """Write the model and each plant's scales to a new folder."""

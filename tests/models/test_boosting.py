@@ -1,11 +1,23 @@
 """The tree grower against an exhaustive search over splits."""
 
+from dataclasses import asdict
+
 import numpy as np
 import pytest
 
-from galeframe.models.boosting import TreeGrower
+from galeframe.models import boosting
 from galeframe.models.settings import BoostSettings
-from galeframe.models.trees import has_stalled, leaf_values
+from galeframe.models.splits import MODULUS, drawn_features, drawn_share
+from galeframe.models.trees import has_stalled
+
+
+def grow(columns, indicator, residual, weight, settings: BoostSettings):
+    """The first tree and each row's leaf, for inputs that are small whole numbers or NaN."""
+    job = asdict(settings) | {"is_known": (~np.isnan(columns)).any(axis=1).tolist(), "indicators": indicator.max() + 1}
+    codes = np.nan_to_num(np.vstack([columns, indicator]).T + 1).astype(int)
+    draws = np.random.default_rng(1).integers(1, MODULUS, len(weight))
+    rows = np.floor(drawn_share(weight, draws, settings.subsample, tree_no=1))
+    return boosting.grow_tree(codes, residual, rows, drawn_features(job, tree_no=1), job)
 
 
 def exhaustive_tree(features, residual, weight, settings: BoostSettings, depth: int) -> np.ndarray:
@@ -35,7 +47,8 @@ def exhaustive_tree(features, residual, weight, settings: BoostSettings, depth:
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_a_tree_equals_the_exhaustive_one(seed):
+def test_a_tree_equals_the_exhaustive_one(seed, monkeypatch):
+    monkeypatch.setattr(boosting, "DENSE_CELLS", [boosting.DENSE_CELLS, 0][seed >= 15])
     draw, rows, turbines = np.random.default_rng(seed), 300, [4, 90][seed & 1]
     columns = draw.integers(0, 12, (3, rows)).astype(float)
     indicator, weight = draw.integers(-1, turbines, rows), draw.integers(1, 4, rows)
@@ -43,25 +56,25 @@ def test_a_tree_equals_the_exhaustive_one(seed):
     columns[draw.random(columns.shape) < 0.15] = np.nan
     settings = BoostSettings(1, 0.5, 4, int(draw.integers(1, 12)), 1.0, 1.0, 3 * draw.random(), 5 * draw.random())
 
-    tree = TreeGrower(columns, indicator, weight, settings).grow(residual, draw)
+    tree, leaf = grow(columns, indicator, residual, weight, settings)
     dense = np.vstack([columns, indicator == np.arange(turbines)[:, None]])
     expected = exhaustive_tree(dense, residual, weight, settings, settings.max_depth)
-    assert leaf_values(tree, columns, indicator) == pytest.approx(expected)
+    assert tree.value[leaf] == pytest.approx(expected)
 
 
 def test_a_tree_sees_only_its_share_of_rows_and_features():
     draw = np.random.default_rng(0)
-    columns, none = draw.normal(size=(10, 2000)), np.full(2000, -1)
-    grower = TreeGrower(columns, none, np.ones(2000, int), BoostSettings(subsample=0.5, colsample_bytree=0.3))
-    tree = grower.grow(columns.sum(axis=0), draw)
+    columns, none = draw.integers(0, 50, (10, 2000)), np.full(2000, -1)
+    settings = BoostSettings(subsample=0.5, colsample_bytree=0.3)
+    tree, _ = grow(columns, none, columns.sum(axis=0), np.ones(2000, int), settings)
     assert 900 < tree.cover[0] < 1100
     assert len(set(tree.feature) - {-1}) == 3
 
 
 def test_nothing_to_learn_from_gives_a_single_finite_leaf():
     settings = BoostSettings(min_child_weight=1, subsample=1e-9, colsample_bytree=0.01, reg_lambda=0)
-    grower = TreeGrower(np.full((2, 1), np.nan), np.array([3]), np.array([1]), settings)
-    assert list(grower.grow(np.array([5.0]), np.random.default_rng(0)).value) == [0]
+    tree, _ = grow(np.full((2, 1), np.nan), np.array([3]), np.array([5.0]), np.array([1]), settings)
+    assert list(tree.value) == [0]
 
 
 def test_an_equal_error_is_no_improvement():
@@ -70,7 +83,7 @@ def test_an_equal_error_is_no_improvement():
     assert not has_stalled([3, 4], patience=2)
 
 
-@pytest.mark.parametrize("change", [{"n_estimators": 0}, {"subsample": 1.5}, {"reg_alpha": -1.0}])
+@pytest.mark.parametrize("change", [{"n_estimators": 0}, {"subsample": 1.5}, {"reg_alpha": -1.0}, {"max_bins": 1}])
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
         BoostSettings(**change)

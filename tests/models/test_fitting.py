@@ -1,5 +1,7 @@
 """Fitting and applying many models at once, in single tasks and across the cluster."""
 
+from dataclasses import asdict, replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from galeframe.models.fitting import Models, fit_models
 from galeframe.models.scoring import predict
 from galeframe.models.settings import BoostSettings
+from galeframe.models.trees import Tree
 from galeframe.operators.skew import TASK_ROWS_SETTING
 from tests.support.frames import frame, session_settings, to_pandas, tuples, values
 
@@ -30,15 +33,18 @@ def fit(rows, settings=SETTINGS, patience=None) -> Models:
     return fit_models(rows, sites.withColumns(settings.as_columns()), ["site"], ["x"], "y", patience)
 
 
-def test_a_key_too_large_for_a_task_is_trained_across_the_cluster(spark, rows, caplog):
+def test_a_key_too_large_for_a_task_gets_the_same_trees_across_the_cluster(spark, rows):
+    settings = replace(SETTINGS, colsample_bytree=0.8, reg_lambda=2.0, reg_alpha=3.0, max_bins=40)
     with session_settings(spark, {TASK_ROWS_SETTING: "300"}):
-        models = fit(rows)
-        scored = to_pandas(predict(models, rows, ["row", "y"]))
-    summary = to_pandas(models.summary()).set_index("site")
+        models = fit(rows, settings)
+        scored = to_pandas(predict(models, rows, ["row", "y"])).sort_values("row")
+    in_tasks, summary = fit(rows, settings), to_pandas(models.summary()).set_index("site")
 
     assert summary.is_distributed.to_dict() == {"large": True, "small": False}
-    assert summary.unapplied_settings.map(list).to_dict() == {"large": ["reg_lambda", "reg_alpha"], "small": []}
-    assert "reg_lambda" in caplog.text
+    assert not any(values(in_tasks.catalog, "is_distributed"))
+    across, within = (one.trees.select("site", "tree_no", *Tree._fields) for one in (models, in_tasks))
+    assert tuples(across, "site", "tree_no") == tuples(within, "site", "tree_no")
+    assert list(scored.prediction) == values(predict(in_tasks, rows, ["row"]), "prediction", "row")
     assert len(scored) == 1100
     for site, own in scored.groupby("site"):
         report = summary.loc[site]
@@ -48,6 +54,25 @@ def test_a_key_too_large_for_a_task_is_trained_across_the_cluster(spark, rows, c
         assert report.train_rmse < 0.2 * report.label_std
 
 
+def test_every_setting_changes_the_model(spark, rows):
+    changes = {"n_estimators": 7, "learning_rate": 0.4, "max_depth": 2, "min_child_weight": 40, "subsample": 0.5}
+    changes |= {"colsample_bytree": 0.5, "reg_lambda": 9.0, "reg_alpha": 9.0, "max_bins": 4}
+    variants = [{"site": name, **asdict(replace(SETTINGS, **{name: value}))} for name, value in changes.items()]
+    settings = spark.createDataFrame([{"site": "unchanged", **asdict(SETTINGS)}, *variants])
+    copies = rows.withColumn("site", F.explode(F.lit(["unchanged", *changes])))
+    summary = to_pandas(fit_models(copies, settings, ["site"], ["x"], "y").summary()).set_index("site")
+    assert summary.train_rmse.round(6).nunique() == len(changes) + 1
+    assert (summary.max_bins["unchanged"], summary.max_bins["max_bins"]) == (256, 4)
+
+
+@pytest.mark.parametrize(("max_bins", "borders"), [(4, {2.5, 5.5, 8.5}), (12, {x + 0.5 for x in range(11)})])
+def test_bins_hold_equally_many_examples(spark, max_bins, borders):
+    line = frame(spark, "site string, x double, y double", [("small", float(x), float(x)) for x in range(12)])
+    settings = BoostSettings(1, 1.0, 6, 1, 1.0, 1.0, 0.0, 0.0, max_bins)
+    tree = fit(line, settings).trees.filter("tree_no = 1").first()
+    assert {threshold for threshold, feature in zip(tree.threshold, tree.feature) if feature == 0} == borders
+
+
 def test_both_ways_of_training_stop_early_and_never_learn_from_validation_rows(spark, rows):
     contrary = rows.withColumns({"y": 50 - F.col("y"), "is_validation": F.lit(True)})
     with session_settings(spark, {TASK_ROWS_SETTING: "600"}):

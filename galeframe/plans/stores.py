@@ -1,7 +1,5 @@
 """Stored tables that deliveries are merged into. A delivery applied again under its name changes nothing."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,12 +14,12 @@ from galeframe.conventions import (
     SPEED,
     TURBINE,
 )
-from galeframe.functions.times import year_month
+from galeframe.functions.times import day_number, year_month
 from galeframe.operators.projection import require_schema, union_all
-from galeframe.operators.skew import Lookup, lookup_join
+from galeframe.operators.skew import Lookup, key_sizes, lookup_join
 from galeframe.operators.windows import lag_columns, rolling_columns
 from galeframe.plans.climatology import CELL, with_cell
-from galeframe.plans.features import READING_ORDER, TURBINE_KEYS, attributed, dated, turbine_series
+from galeframe.plans.features import TURBINE_KEYS, attributed, dated, turbine_series
 from galeframe.plans.labels import labelled
 from galeframe.runtime.workspace import materialize
 from galeframe.sinks.tables import AppendTable, KeyedTable, MonthlyTable, days_of
@@ -29,6 +27,7 @@ from galeframe.sources.feed import with_parsed_values
 from galeframe.sources.tables import SCHEMAS, conform_readings
 
 READING_KEY = (*TURBINE_KEYS, "dt")
+TURBINE_DAY = (*TURBINE_KEYS, "day")
 
 
 class SensorArchive:
@@ -103,37 +102,34 @@ class CurrentReadings:
 
 
 class CurrentLabels:
-    """One current energy value per plant and hour, with the value first reported and the number of versions."""
+    """One current energy value per plant and hour, with the value first reported and the number of versions.
 
-    SCHEMA = (
-        "plant_name string, end_datetime timestamp_ntz, meter_row_id bigint, energy_kwh double, "
-        "first_row_id bigint, first_energy_kwh double, versions bigint"
-    )
+    Every version is kept by its row id, so a row counts once however often and under whatever name it comes.
+    """
+
+    VERSION_SCHEMA = "plant_name string, end_datetime timestamp_ntz, meter_row_id bigint, energy_kwh double"
+    SCHEMA = f"{VERSION_SCHEMA}, first_energy_kwh double, versions bigint"
     KEY = (PLANT, "end_datetime")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, self.SCHEMA, self.KEY, time="end_datetime")
+        self.versions = AppendTable(spark, f"{folder}/versions", self.VERSION_SCHEMA, time="end_datetime")
+        self.table = KeyedTable(spark, f"{folder}/labels", self.SCHEMA, self.KEY, time="end_datetime")
 
     def merge(self, meter: DataFrame, delivery: str) -> None:
         """Apply conformed meter rows. Row ids decide which version is newest, not the order of deliveries."""
-        versions = labelled(meter).withColumns(
-            {"first_row_id": F.col("meter_row_id"), "first_energy_kwh": F.col(ENERGY), "versions": F.lit(1)}
-        )
-        delivered = materialize(self._combined(versions))
-        stored = self.table.read(days_of(delivered, "end_datetime")).join(delivered, list(self.KEY), "left_semi")
-        self.table.upsert(self._combined(union_all(stored, delivered)), delivery)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("first_row_id")
-
-    def _combined(self, versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*self.KEY).agg(
+        delivered = materialize(labelled(meter).select(*self.versions.schema.names).distinct())
+        days = days_of(delivered, "end_datetime")
+        self.versions.append(delivered.join(self.versions.read(days), ["meter_row_id", PLANT], "left_anti"), delivery)
+        labels = self.versions.read(days).groupBy(*self.KEY).agg(
             F.max("meter_row_id").alias("meter_row_id"),
             F.max_by(ENERGY, "meter_row_id").alias(ENERGY),
-            F.min("first_row_id").alias("first_row_id"),
-            F.min_by("first_energy_kwh", "first_row_id").alias("first_energy_kwh"),
-            F.sum("versions").alias("versions"),
+            F.min_by(ENERGY, "meter_row_id").alias("first_energy_kwh"),
+            F.count("*").alias("versions"),
         )
+        self.table.upsert(labels.join(delivered.select(*self.KEY).distinct(), list(self.KEY), "left_semi"), delivery)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 class StoredClimatology:
@@ -165,11 +161,12 @@ class StoredClimatology:
 
     def read(self) -> DataFrame:
         """The means per cell. ``new_readings`` counts those of the latest delivery."""
-        latest = [commit.batch for commit in self.table.commits() if commit.is_delivery][-1:]
+        latest = self.table.log().latest
+        is_latest = F.col("delivery") == F.lit(latest and latest.batch)
         return self.table.read().select(
             *CELL,
             "readings",
-            F.when(F.col("delivery").isin(latest), F.col("new_readings")).otherwise(0).alias("new_readings"),
+            F.when(is_latest, F.col("new_readings")).otherwise(0).alias("new_readings"),
             F.try_divide("speed_sum", "speeds").alias(SPEED),
             F.try_divide("direction_sum", "directions").alias(DIRECTION),
         )
@@ -186,21 +183,30 @@ class StoredSpeedHistory:
     REACH = max(*LAG_ROWS, ROLLING_ROWS - 1)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, self.SCHEMA, ["row_id"])
+        self.table = KeyedTable(spark, f"{folder}/rows", self.SCHEMA, ["row_id"], time="dt")
+        self.daily_counts = AppendTable(
+            spark, f"{folder}/daily_counts", "plant_name string, turbine_id string, day int, rows bigint"
+        )
 
     def add(self, readings: DataFrame, delivery: str) -> DataFrame:
         """Store readings with new row ids, and repair the stored rows that have one of them within reach.
 
-        Returns the rows written; ``is_new`` tells the delivered ones from the repaired ones.
+        Returns the rows written; ``is_new`` tells the delivered ones from the repaired ones. A delivery that was
+        interrupted has to be added again before any other.
         """
 
         def refreshed(window: WindowSpec) -> dict[str, Column]:
             is_affected = F.bool_or("is_new").over(window.rowsBetween(-self.REACH, Window.currentRow))
             return lag_columns(SPEED, window) | rolling_columns(SPEED, window) | {"_affected": is_affected}
 
+        begun = self.daily_counts.log().latest
+        if begun and begun.batch != delivery and not self.table.has_batch(begun.batch):
+            raise ValueError(f"The delivery {begun.batch!r} was interrupted; add it again first")
         rows = attributed(readings).select(*self.INPUTS, F.lit(True).alias("is_new"))
-        if self.table.commits():
-            rows = union_all(rows, self._stored_around(rows).withColumn("is_new", F.lit(False)))
+        counts = materialize(key_sizes(rows.withColumn("day", day_number("dt")), TURBINE_DAY))
+        self.daily_counts.append(counts, delivery)
+        if self.table.log().latest:
+            rows = union_all(rows, self._stored_around(counts).withColumn("is_new", F.lit(False)))
         changed = turbine_series(rows).trailing(self.REACH, refreshed).to_frame().filter("_affected")
         self.table.upsert(changed, delivery)
         return self.table.read_batch(delivery)
@@ -209,18 +215,23 @@ class StoredSpeedHistory:
         return self.table.read().drop("is_new")
 
     def _stored_around(self, delivered: DataFrame) -> DataFrame:
-        """The stored rows within each turbine's span of delivered times, and those within reach of it.
+        """The stored rows of the turbines' ``delivered`` days, and of the days that lie within reach of these.
 
-        Spark picks the nearest rows on the map side, so the rest of the history is never shuffled.
+        The daily counts say which days those are, however long the gaps between, so no other day is read.
         """
-        time, first, last = F.col("dt"), F.col("_first"), F.col("_last")
-        spans = delivered.groupBy(*TURBINE_KEYS).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-        stored = lookup_join(self.table.read().select(*self.INPUTS), spans, TURBINE_KEYS, "inner")
-
-        def nearest(side: Column, direction: Callable[[str], Column]) -> DataFrame:
-            outwards = Window.partitionBy(*TURBINE_KEYS).orderBy(*map(direction, READING_ORDER))
-            ranked = stored.filter(side).withColumn("_distance", F.row_number().over(outwards))
-            return ranked.filter(F.col("_distance") <= self.REACH)
-
-        inside = stored.filter(time.between(first, last))
-        return union_all(inside, nearest(time < first, F.desc), nearest(time > last, F.asc)).select(*self.INPUTS)
+        turbines = delivered.select(*TURBINE_KEYS).distinct()
+        stored = lookup_join(self.daily_counts.read(), turbines, TURBINE_KEYS, "left_semi")
+        days = union_all(stored, delivered.select(*TURBINE_DAY, F.lit(True).alias("_delivered"))).groupBy(*TURBINE_DAY)
+        days = days.agg(F.sum("rows").alias("rows"), F.bool_or("_delivered").alias("_delivered"))
+        for side, order in {"_after": F.asc("day"), "_before": F.desc("day")}.items():
+            so_far = Window.partitionBy(*TURBINE_KEYS).orderBy(order)
+            days = days.withColumn("_through", F.sum("rows").over(so_far))
+            through_delivered = F.max(F.when(F.col("_delivered"), F.col("_through"))).over(so_far)
+            days = days.withColumn(side, F.col("_through") - F.col("rows") - through_delivered < self.REACH)
+        near = Lookup(days.filter(F.col("_after") | F.col("_before")).select(*TURBINE_DAY), TURBINE_DAY)
+
+        def only_near(rows: DataFrame) -> DataFrame:
+            return near.join(rows.withColumn("day", day_number("dt")), "left_semi")
+
+        needed = days_of(near.rows, F.date_from_unix_date("day"))
+        return materialize(self.table.read(needed, only_near).select(*self.INPUTS))

@@ -1,10 +1,12 @@
 """Building stored tables from the input folder, delivery by delivery."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeframe.conventions import HISTORY_FEATURES
-from galeframe.functions.times import time_literal, year_month
+from galeframe.functions.times import time_literal
 from galeframe.plans.features import attributed
 from galeframe.plans.quality import with_lateness
 from galeframe.plans.stores import CurrentLabels, CurrentReadings, SensorArchive, StoredClimatology, StoredSpeedHistory
@@ -18,8 +20,9 @@ def sensor_history_store(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = load_table(spark, data_dir, "turbine_readings")
     archive = SensorArchive(spark, scratch_folder(spark, "sensor-archive"))
     archive.load(readings, "history")
-    latest_month = max(archive.table.months(), default=None)
-    archive.load(readings.filter(year_month("dt") == F.lit(latest_month)), "latest-month")
+    if months := archive.table.months():
+        latest_start = datetime.fromisoformat(f"{max(months)}-01")
+        archive.load(readings.filter(F.col("dt") >= time_literal(latest_start)), "latest-month")
     return archive.summary()
 
 

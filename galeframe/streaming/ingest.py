@@ -10,7 +10,7 @@ from galeframe.runtime.workspace import materialize
 from galeframe.sinks.tables import AppendTable
 from galeframe.sources.feed import TEXT_COLUMNS, with_parsed_values
 from galeframe.sources.tables import SCHEMAS
-from galeframe.sources.workbooks import SHEET_COLUMNS, readings_of, workbook_records
+from galeframe.sources.workbooks import SHEET_COLUMNS, WORKBOOK_PATTERN, readings_of, workbook_records
 from galeframe.streaming.job import StreamJob, TableJob
 
 
@@ -46,9 +46,9 @@ class FeedIngest(StreamJob):
 
 
 def watch_workbooks(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The .xlsx files that appear in a folder, as a stream of ``file_name`` and ``content``."""
+    """The workbooks that appear in a folder, as a stream of ``file_name`` and ``content``."""
     schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-    source = spark.readStream.format("binaryFile").schema(schema).options(pathGlobFilter="*.xlsx", **options)
+    source = spark.readStream.format("binaryFile").schema(schema).options(pathGlobFilter=WORKBOOK_PATTERN, **options)
     # The source spells names as in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return source.load(folder).select(name.alias("file_name"), "content")
@@ -72,6 +72,9 @@ class WorkbookArrivals(TableJob):
             "first_dt timestamp_ntz, last_dt timestamp_ntz, mean_speed double",
         )
 
+    def tables(self) -> list[AppendTable]:
+        return [self.readings, self.table]
+
     def apply(self, rows: DataFrame, batch: str) -> None:
         records = materialize(workbook_records(rows.join(self.table.read(), "file_name", "left_anti")))
         status = F.col("status")
@@ -83,7 +86,7 @@ class WorkbookArrivals(TableJob):
         log = records.groupBy("file_name").agg(
             outcome.otherwise("loaded").alias("status"),
             sheets_loaded.cast("int").alias("sheets_loaded"),
-            F.count_if(status == "bad_header").cast("int").alias("sheets_skipped"),
+            F.count_if(status.isin("bad_header", "bad_sheet")).cast("int").alias("sheets_skipped"),
             F.count("row_no").alias("readings"),
             F.min("dt").alias("first_dt"),
             F.max("dt").alias("last_dt"),

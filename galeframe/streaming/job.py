@@ -1,12 +1,13 @@
 """Starting, stopping and resuming a streaming job."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from galeframe.sinks.tables import BatchTable, KeyedTable
+from galeframe.sinks.tables import CompactingTable
 
 
 class StreamJob(ABC):
@@ -44,7 +45,11 @@ class TableJob(StreamJob):
     which comes last in ``apply``, so a repeat of a finished batch is recognised.
     """
 
-    table: BatchTable
+    table: CompactingTable
+
+    def tables(self) -> list[CompactingTable]:
+        """All tables that ``apply`` writes to."""
+        return [self.table]
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work. An aggregation passes on the rows that changed."""
@@ -62,10 +67,13 @@ class TableJob(StreamJob):
 
     def _apply_once(self, rows: DataFrame, number: int) -> None:
         batch = f"stream-{number}"
-        if self.table.has_batch(batch):
-            # Stateful operators save their state only when their rows are consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.apply(rows, batch)
-        if isinstance(self.table, KeyedTable):
-            self.table.compact_if_due()
+        with ExitStack() as writing:
+            for table in self.tables():
+                writing.enter_context(table.writing())
+            if self.table.has_batch(batch):
+                # Stateful operators save their state only when their rows are consumed.
+                rows.write.format("noop").mode("append").save()
+            else:
+                self.apply(rows, batch)
+            for table in self.tables():
+                table.compact_if_due()

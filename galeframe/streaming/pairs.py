@@ -1,14 +1,17 @@
 """Labelled pairs, built continuously from the meter stream and the sensor stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeframe.conventions import ENERGY, MATCH_TOLERANCE, PLANT, SPEED, TURBINE
-from galeframe.functions.times import interval
+from galeframe.functions.times import day_number, interval
 from galeframe.operators.projection import union_all
+from galeframe.operators.skew import Lookup
 from galeframe.plans.features import dated
 from galeframe.plans.labels import labelled, with_latest_reading
-from galeframe.sinks.tables import AppendTable, KeyedTable, days_of
+from galeframe.sinks.tables import AppendTable, CompactingTable, KeyedTable, days_of
 from galeframe.sources.tables import conform_meter, conform_readings
 from galeframe.streaming.job import TableJob
 
@@ -24,7 +27,7 @@ class LabelledPairs(TableJob):
     """Keeps each label matched with its plant's latest reading, whichever of the two arrives first.
 
     A stream-stream join would need a watermark and could not revise a match. Instead, the best reading of
-    each plant and time is stored as well, and a batch rematches the labels of the days that it touches.
+    each plant and time is stored as well, and a batch rematches the labels of the plants' days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,12 +38,32 @@ class LabelledPairs(TableJob):
         self.candidates = AppendTable(spark, f"{folder}/candidates", candidate, time="dt")
         self.table = KeyedTable(spark, f"{folder}/pairs", pair, ["meter_row_id"], time="end_datetime")
 
+    def tables(self) -> list[CompactingTable]:
+        return [self.candidates, self.table]
+
     def apply(self, rows: DataFrame, batch: str) -> None:
         best = dated(rows).groupBy("dt", PLANT).agg(F.max(F.struct(TURBINE, "row_id", SPEED)).alias("best"))
         self.candidates.append(best.select("dt", PLANT, "best.*"), batch)
 
-        days = days_of(rows, "end_datetime", "dt", F.col("dt") + interval(MATCH_TOLERANCE))
+        times = ("end_datetime", "dt", F.col("dt") + interval(MATCH_TOLERANCE))
+        touched = _plant_days(rows, *map(day_number, times))
+        in_reach = _plant_days(touched.rows, F.col("day"), F.col("day") - 1)
+        stored = self.table.read(_days(touched), partial(_on_days, touched, "end_datetime"))
+        candidates = _on_days(in_reach, "dt", self.candidates.read(_days(in_reach)))
+
         arrived = labelled(rows).select(*LABEL_COLUMNS, F.lit(True).alias("_is_new"))
-        stored = self.table.read(days).select(*LABEL_COLUMNS, F.col("row_id").alias("_stored_match"))
-        pairs = with_latest_reading(union_all(arrived, stored), self.candidates.read(days | {day - 1 for day in days}))
+        labels = union_all(arrived, stored.select(*LABEL_COLUMNS, F.col("row_id").alias("_stored_match")))
+        pairs = with_latest_reading(labels, candidates)
         self.table.upsert(pairs.filter(F.col("_is_new") | ~F.col("_stored_match").eqNullSafe(F.col("row_id"))), batch)
+
+
+def _plant_days(rows: DataFrame, *days: Column) -> Lookup:
+    return Lookup(rows.select(PLANT, F.explode(F.array(*days)).alias("day")).dropna().distinct(), [PLANT, "day"])
+
+
+def _days(plant_days: Lookup) -> set[int]:
+    return days_of(plant_days.rows, F.date_from_unix_date("day"))
+
+
+def _on_days(plant_days: Lookup, time: str, rows: DataFrame) -> DataFrame:
+    return plant_days.join(rows.withColumn("day", day_number(time)), "left_semi").drop("day")

@@ -44,5 +44,6 @@ class LiveScoring(TableJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         messages = materialize(rows).withColumn("_measured", F.col(SPEED))
         inputs = with_instant_features(winsorize(messages, SPEED, self._bounds))
-        scores = predict(self._models, inputs, ["message_id", "dt", "_measured"]).withColumnRenamed("_measured", SPEED)
+        models = self._models.only(Lookup(messages.select(PLANT).distinct(), [PLANT]))
+        scores = predict(models, inputs, ["message_id", "dt", "_measured"]).withColumnRenamed("_measured", SPEED)
         self.table.append(scores.withColumn("predicted_kwh", floor_at_zero(PREDICTION)), batch)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from galeframe.conventions import HISTORY_FEATURES, LAG_FEATURES, LAG_ROWS, ROLLING_ROWS, SPEED
 from galeframe.operators.projection import union_all
+from galeframe.operators.skew import Lookup
 from galeframe.operators.windows import frame_statistics
 from galeframe.plans.features import TURBINE_KEYS, attributed
 from galeframe.sinks.tables import KeyedTable
@@ -42,9 +43,10 @@ class TurbineState(TableJob):
         def rows_back(value: str, rows: int) -> Column:
             return F.max(F.when(age == rows, F.col(value)))
 
-        remembered = self.table.read().select(*TURBINE_KEYS, F.inline("recent"))
+        reporting = Lookup(rows.select(*TURBINE_KEYS).distinct(), TURBINE_KEYS, unique_facts=True)
+        stored = self.table.read(only=lambda turbines: reporting.join(turbines, "left_semi"))
         recent = (
-            union_all(rows.withColumn("_is_new", F.lit(True)), remembered)
+            union_all(rows, stored.select(*TURBINE_KEYS, F.inline("recent")))
             .withColumn("_rank", recency(*TURBINE_KEYS, speed.isNull()))
             .filter(F.col("_rank") <= RECENT_ROWS)
             .withColumn("_age", recency(*TURBINE_KEYS) - 1)
@@ -55,10 +57,9 @@ class TurbineState(TableJob):
             **{name: rows_back(SPEED, lag) for name, lag in zip(LAG_FEATURES, LAG_ROWS)},
             **frame_statistics(F.when(age < ROLLING_ROWS, speed)),
             "recent": F.collect_list(F.struct("dt", "row_id", SPEED)),
-            "_has_changed": F.bool_or("_is_new"),
         }
         turbines = recent.groupBy(*TURBINE_KEYS).agg(*(value.alias(name) for name, value in state.items()))
-        self.table.upsert(turbines.filter("_has_changed"), batch)
+        self.table.upsert(turbines, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("recent")

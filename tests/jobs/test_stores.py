@@ -1,5 +1,7 @@
 """Stored tables under deliveries that come in another order, or twice."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from galeframe.plans.stores import CurrentLabels, CurrentReadings, SensorArchive
 from galeframe.queries.inputs_sql import FEED
 from galeframe.queries.sensors_sql import SPEED_HISTORY
 from galeframe.queries.stores_sql import CLIMATOLOGY_INCREMENTAL_UPDATE, METER_RESTATEMENT_UPSERT, SENSOR_FEED_UPSERT
-from galeframe.sources.tables import load_meter, load_readings, load_table
-from tests.support.frames import assert_same_rows, run_sql
+from galeframe.sources.tables import SCHEMAS, load_meter, load_readings, load_table
+from tests.support.frames import assert_same_rows, at, frame, run_sql, values
 
 THIRDS_WITH_A_REPEAT = (2, 0, 1, 0)
 
@@ -44,6 +46,7 @@ def test_restatements_merge_alike_in_any_order(spark, awkward_dir, tmp_path):
     labels = CurrentLabels(spark, str(tmp_path))
     for number in THIRDS_WITH_A_REPEAT:
         labels.merge(third(load_meter(spark, awkward_dir), "meter_row_id", number), f"part-{number}")
+    labels.merge(third(load_meter(spark, awkward_dir), "meter_row_id", 1), "part-1-under-another-name")
     assert_same_rows(labels.read(), run_sql(awkward_dir, METER_RESTATEMENT_UPSERT))
 
 
@@ -63,3 +66,26 @@ def test_repaired_features_equal_a_full_recomputation(spark, awkward_dir, tmp_pa
     history.add(readings.filter(in_november), "november")
     expected = f"select * exclude (wind_direction_degree) from ({SPEED_HISTORY}) where turbine_id is not null"
     assert_same_rows(history.read(), run_sql(awkward_dir, expected))
+
+
+def test_a_late_reading_needs_only_the_stored_days_within_reach(spark, tmp_path, monkeypatch):
+    def readings(rows):
+        times = [(row, name, "WTG01", at("2023-01-01") + timedelta(days), float(row), 0.0) for row, name, days in rows]
+        return frame(spark, SCHEMAS["turbine_readings"], times)
+
+    def stop(*_):
+        raise InterruptedError
+
+    history, late = StoredSpeedHistory(spark, str(tmp_path)), readings([(1000, "a", 505)])
+    history.add(readings((row, "ab"[row // 100], row % 100 * 10) for row in range(200)), "history")
+    with monkeypatch.context() as patches, pytest.raises(InterruptedError):
+        patches.setattr(history.table, "upsert", stop)
+        history.add(late, "late")
+    with pytest.raises(ValueError, match="interrupted"):
+        history.add(late, "another")
+
+    reads, read = [], history.table.read
+    monkeypatch.setattr(history.table, "read", lambda *choice: reads.append(choice) or read(*choice))
+    assert values(history.add(late, "late"), "row_id") == [*range(51, 75), 1000]
+    ((days, only),) = reads
+    assert len(days) == 49 and values(read(days, only), "row_id") == [*range(27, 75), 1000]

@@ -6,11 +6,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from galeframe.queries import streams_sql
 from galeframe.queries.inputs_sql import FEED
 from galeframe.queries.models import table_fleet
-from galeframe.sources.tables import stream_table, table_path
+from galeframe.sources.tables import load_readings, load_table, stream_table, table_path
 from galeframe.streaming.coverage import SensorCoverage
 from galeframe.streaming.ingest import FeedIngest, WorkbookArrivals, watch_workbooks
 from galeframe.streaming.means import HourlyMeans, LiveClimatology
@@ -18,7 +19,8 @@ from galeframe.streaming.pairs import LabelledPairs, interleave
 from galeframe.streaming.scoring import LiveScoring, store_live_models
 from galeframe.streaming.turbines import TurbineState
 from tests.support.documents import vendor_sheet, workbook
-from tests.support.frames import assert_same_rows, run_sql, tuples
+from tests.support.fleets import SEOUL, numbered, plant, write_fleet
+from tests.support.frames import assert_same_rows, at, run_sql, tuples
 
 PARTS = 3
 
@@ -70,7 +72,7 @@ def in_parts(name: str) -> list[tuple[str, int]]:
 )
 def test_restarts_lose_and_repeat_nothing(arrivals, job, table, sql):
     finished = arrivals.run(job, arrivals.stream(table), in_parts(table))
-    assert len(finished.table.commits()) == PARTS
+    assert finished.table.log().version == PARTS
     assert_same_rows(finished.read(), run_sql(arrivals.source, sql))
 
 
@@ -102,13 +104,48 @@ def test_batch_boundaries_do_not_affect_scores(spark, arrivals, tmp_path):
     assert_same_rows(job.read(), expected)
 
 
+def shuffled_rows(plan) -> int:
+    """How many rows an executed physical plan wrote to shuffles."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(number)) for number in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("job_class", [TurbineState, LabelledPairs, LiveScoring])
+def test_a_batch_for_one_plant_shuffles_nothing_of_the_others(spark, tmp_path, monkeypatch, job_class):
+    names, time = [f"plant {number}" for number in range(300)], at("2023-01-10 12:00")
+    folder = write_fleet(
+        tmp_path / "fleet",
+        plants=[plant(name, trees=1) for name in names],
+        turbine_readings=numbered([(name, "WTG01", time, 5.0, 0.0) for name in names]),
+        meter_readings=numbered([(name, time.replace(tzinfo=SEOUL), 500.0) for name in names]),
+    )
+    rows, models = load_readings(spark, folder).withColumn("message_id", F.col("row_id")), []
+    if job_class is LabelledPairs:
+        rows = interleave(load_table(spark, folder, "meter_readings"), rows)
+    if job_class is LiveScoring:
+        models.append(str(tmp_path / "models"))
+        store_live_models(table_fleet(spark, folder), *models)
+    job = job_class(spark, str(tmp_path / "job"), *models)
+    for number in range(3):
+        job.apply(rows.withColumn("row_id", F.col("row_id") + 1000 * number), f"all-{number}")
+    written = []
+    monkeypatch.setattr(job.table, "append" if models else "upsert", lambda changes, _: written.append(changes))
+    job.apply(rows.filter("plant_name = 'plant 7'"), "one")
+    assert written[0].collect()
+    assert 0 < shuffled_rows(written[0]._jdf.queryExecution().executedPlan()) < len(names) / 10
+
+
 def test_a_watched_folder_loads_each_workbook_once(spark, tmp_path):
     inbox, job_folder = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
     content = workbook({"WTG01": vendor_sheet([[44927.0, 2, 350]])})
     (inbox / "2023 추가+1.xlsx").write_bytes(content)
     WorkbookArrivals(spark, job_folder).catch_up(watch_workbooks(spark, str(inbox)))
-    (inbox / "2024.xlsx").write_bytes(content)
+    (inbox / "2024.XLSX").write_bytes(content)
     # A file cut short, made up for the test.
     (inbox / "cut.xlsx").write_bytes(content[:100])
 
@@ -117,5 +154,5 @@ def test_a_watched_folder_loads_each_workbook_once(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     log = tuples(job.read().select("file_name", "status"))
-    assert log == [("2023 추가+1.xlsx", "loaded"), ("2024.xlsx", "loaded"), ("cut.xlsx", "unreadable")]
+    assert log == [("2023 추가+1.xlsx", "loaded"), ("2024.XLSX", "loaded"), ("cut.xlsx", "unreadable")]
     assert job.readings.read().count() == 2

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from galeframe.conventions import HORIZON, MATCH_TOLERANCE
 from galeframe.functions.times import PARITIES
 from galeframe.models.settings import BoostSettings
+from galeframe.plans.channels import run_file_forecast
 from galeframe.plans.forecast import RESULT_NAME, load_fleet, run_fleet_forecast
 from galeframe.plans.plant_jobs import PlantJob, parse_manifest, run_plant_forecasts
 from galeframe.plans.resume import ResumableForecast
@@ -46,7 +47,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _fleet(spark: SparkSession, options: argparse.Namespace) -> int:
-    loading = {"report_dir": options.report_dir, "cutoff": options.cutoff}
+    loading = {"report_dir": options.report_dir, "cutoff": options.cutoff, "tolerance": options.tolerance}
     if options.resumable:
         fleet = load_fleet(spark, options.data_dir, **loading)
         job = ResumableForecast(spark, options.output_dir)
@@ -57,6 +58,13 @@ def _fleet(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _files(spark: SparkSession, options: argparse.Namespace) -> int:
+    folders = options.data_dir, options.output_dir
+    run_file_forecast(spark, *folders, options.horizon, options.report_dir, options.tolerance)
+    print(f"{options.output_dir}/{RESULT_NAME}")
+    return 0
+
+
 def _plants(spark: SparkSession, options: argparse.Namespace) -> int:
     print(run_plant_forecasts(spark, options.manifest, options.output_dir, options.horizon, options.tolerance))
     return 0
@@ -92,20 +100,20 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     check = commands.add_parser("check", help="list the plants that cannot be forecast; exit with 1 if any")
     fleet = commands.add_parser("fleet", help="forecast every plant of an input folder")
+    files = commands.add_parser("files", help="forecast every plant of an input folder from its logger files")
     plants = commands.add_parser("plants", help="forecast the plants of a manifest from their own files")
     plant = commands.add_parser("plant", help="forecast one plant from its own files")
-    for command, run in ((check, _check), (fleet, _fleet), (plants, _plants), (plant, _plant)):
+    for command, run in ((check, _check), (fleet, _fleet), (files, _files), (plants, _plants), (plant, _plant)):
         command.set_defaults(run=run)
 
     plants.add_argument("manifest", type=_manifest, help="a TOML file with one [[plant]] table per plant")
     plant.add_argument("name", help="the plant's name")
-    for command in (check, fleet):
+    for command in (check, fleet, files):
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--report-dir", help="a new folder in which to keep what was skipped, and why")
-    for command in (fleet, plants, plant):
+    for command in (fleet, files, plants, plant):
         command.add_argument("output_dir", help=f"the folder for {RESULT_NAME}")
         command.add_argument("--horizon", nargs=2, type=_wall_clock, default=HORIZON, metavar=("FIRST", "LAST"))
-    for command in (plants, plant):
         command.add_argument(
             "--tolerance", type=_minutes, default=MATCH_TOLERANCE, help="a reading's greatest age in minutes, or none"
         )

@@ -5,12 +5,14 @@ projection of that. Looking ahead uses a running frame in descending order, beca
 that end at ``unbounded following`` in quadratic time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeframe.functions.names import column, quoted
+from galeframe.operators.projection import union_all
 from galeframe.operators.series import BLOCK, Series
 from galeframe.runtime.workspace import materialize
 
@@ -20,6 +22,9 @@ SIDES = {"before": ("asc nulls last", "max_by"), "after": ("desc nulls first", "
 # A row's number within its block, and its place on the axis along which distances are measured.
 ROW, AXIS = "_gap_row", "_gap_axis"
 
+# Whether a row takes part in filling gaps, and the id under which such a row is stored.
+NEAR, GAP_ID = "_gap_near", "_gap_id"
+
 FLAGS_PER_MASK = 63
 
 
@@ -71,30 +76,48 @@ def interpolate(
     axis: Column | None = None,
     fill_start: bool = True,
     only: Column | None = None,
+    single_pass: bool = False,
 ) -> DataFrame:
     """Fill each double column linearly, by row position or along ``axis``, and flat beyond its known values.
 
-    Gaps are rare, so one pass picks out the cells in and beside them. The search for neighbours runs on that
-    narrow table, and its results are patched into the rows that need them. ``only`` filters the result, and
-    saves evaluating ``series`` a second time for its complete rows.
+    Gaps are rare, so one sorted pass picks out the cells in and beside them. The search for neighbours runs on
+    that narrow table, and its results are patched into the rows that need them. The complete rows are read from
+    ``series`` again, unsorted. If that is costly, ``single_pass`` keeps them from the sorted pass instead, and
+    ``only``, which filters the result, keeps just the rows that it chooses.
     """
-    rows = series.to_frame()
-    has_gap = F.expr(" or ".join(f"{quoted(name)} is null" for name in columns))
+    has_gap = _any_null(columns)
     wanted = has_gap if only is None else only
-    near_gaps = _rows_near_gaps(series, columns, wanted).withColumn(AXIS, F.col(ROW) if axis is None else axis)
-
-    cells = near_gaps.select("*", F.inline("_gap_cells")).filter(F.col("_column").isNotNull())
-    located = _locate_neighbours(series.per("_column", cells, order=[ROW]), ["_value"], counts_rows=axis is None)
-    estimates = located.filter(F.col("_value").isNull()).withColumn("_value", interpolated("_value", fill_start))
-    numbers = range(len(columns))
-    patches = estimates.groupBy("_gap_id").agg(
-        *(F.expr(f"max(if(_column = {number}, _value, null)) as _patch{number}") for number in numbers)
-    )
-    patched = near_gaps.filter(wanted).join(patches, "_gap_id", "left")
-    filled = patched.withColumns(
-        {name: F.expr(f"coalesce({quoted(name)}, _patch{number})") for number, name in zip(numbers, columns)}
-    ).select(*map(column, rows.columns))
-    return rows.filter(~has_gap).unionByName(filled) if only is None else filled
+    marked = _with_gap_marks(series, columns, wanted)
+    if single_pass:
+        marked = materialize(marked)
+    near_gaps = materialize(marked.filter(NEAR).withColumn(GAP_ID, F.monotonically_increasing_id()))
+    filled = _patched(series, near_gaps, columns, wanted, axis, fill_start)
+    complete = (marked if single_pass else series.rows).filter(~has_gap).select(*map(column, filled.columns))
+    return complete.unionByName(filled) if only is None else filled
+
+
+def interpolate_with_means(
+    series: Series, columns: Sequence[str], only: Column, averaged: Sequence[str], by: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """What ``interpolate`` gives for ``only``, and the means of the filled columns ``averaged`` over all rows.
+
+    The means are per chain and value of ``by``. Both results come from one sorted pass, which sums the rows that
+    are far from any gap within their partition instead of keeping them.
+    """
+    wanted, groups = only | _any_null(averaged), [*series.chain, *by]
+    marked = _with_gap_marks(series, columns, wanted)
+    kept_row = F.when(F.col(NEAR), F.struct(*map(column, marked.columns))).alias("_gap_near_row")
+    is_complete = ~F.coalesce(wanted, F.lit(False))
+    sums = [F.sum(F.when(is_complete, column(name))).alias(name) for name in averaged]
+    summed = marked.withColumns(dict(by)).groupBy(*dict.fromkeys([*series.partition, *groups]), kept_row)
+    stored = summed.agg(F.count_if(is_complete).alias("_gap_rows"), *sums)
+    stored = materialize(stored.withColumn(GAP_ID, F.monotonically_increasing_id()))
+
+    near_gaps = stored.dropna(subset="_gap_near_row").select("_gap_near_row.*", GAP_ID)
+    filled = materialize(_patched(series, near_gaps, columns, wanted))
+    parts = union_all(stored, filled.withColumns({**by, "_gap_rows": F.lit(1)}))
+    means = [F.try_divide(F.sum(column(name)), F.sum("_gap_rows")).alias(name) for name in averaged]
+    return filled.filter(only), parts.groupBy(*groups).agg(*means)
 
 
 def _fill(series: Series, columns: Sequence[str], neighbour: Callable[[str], Column]) -> DataFrame:
@@ -106,27 +129,52 @@ def _row_number(series: Series) -> Column:
     return F.row_number().over(series.window()).cast("long")
 
 
-def _rows_near_gaps(series: Series, columns: Sequence[str], wanted: Column) -> DataFrame:
-    """The ``wanted`` rows and those that may fill a gap, each with an id and the ``_gap_cells`` that matter.
+def _any_null(columns: Sequence[str]) -> Column:
+    return F.expr(" or ".join(f"{quoted(name)} is null" for name in columns))
+
+
+def _with_gap_marks(series: Series, columns: Sequence[str], wanted: Column) -> DataFrame:
+    """Mark the cells that matter, and as ``NEAR`` the rows that have such a cell or are ``wanted``.
 
     A cell matters at either end of a gap or a block, and where a wanted row lacks it. Columns are tracked
     as the bits of a mask, so that one lag and one lead serve many of them.
     """
-    window, masks, cells = series.window(), {}, []
-    for start in range(0, len(columns), FLAGS_PER_MASK):
-        names, mask = list(map(quoted, columns[start : start + FLAGS_PER_MASK])), f"_gap_mask{start}"
+    window, masks = series.window(), {}
+    for number, names in enumerate(batched(map(quoted, columns), FLAGS_PER_MASK)):
         nulls = F.expr(" + ".join(f"if({name} is null, {1 << bit}L, 0L)" for bit, name in enumerate(names)))
         earlier, later = (nulls.bitwiseXOR(shift(nulls).over(window)) for shift in (F.lag, F.lead))
         at_edges = F.coalesce(earlier.bitwiseOR(later), F.lit(-1))
-        masks[mask] = at_edges.bitwiseOR(F.when(wanted, nulls).otherwise(0))
-        cells += [
-            f"if(getbit({mask}, {bit}) = 1, struct({start + bit} as _column, {name} as _value), null)"
-            for bit, name in enumerate(names)
-        ]
+        masks[f"_gap_mask{number}"] = at_edges.bitwiseOR(F.when(wanted, nulls).otherwise(0))
     marked = series.rows.withColumns({ROW: _row_number(series), **masks})
-    kept = marked.filter(wanted | F.expr(" or ".join(f"{mask} <> 0" for mask in masks)))
-    stored = materialize(kept.withColumn("_gap_id", F.monotonically_increasing_id()))
-    return stored.withColumn("_gap_cells", F.expr(f"array({', '.join(cells)})"))
+    return marked.withColumn(NEAR, wanted | F.expr(" or ".join(f"{mask} <> 0" for mask in masks)))
+
+
+def _patched(
+    series: Series,
+    near_gaps: DataFrame,
+    columns: Sequence[str],
+    wanted: Column,
+    axis: Column | None = None,
+    fill_start: bool = True,
+) -> DataFrame:
+    """The ``wanted`` ones of the stored ``NEAR`` rows, with their gaps filled."""
+    marked_cells = (
+        f"if(getbit(_gap_mask{number // FLAGS_PER_MASK}, {number % FLAGS_PER_MASK}) = 1,"
+        f" struct({number} as _column, {quoted(name)} as _value), null)"
+        for number, name in enumerate(columns)
+    )
+    placed = near_gaps.withColumn(AXIS, F.col(ROW) if axis is None else axis)
+    cells = placed.selectExpr("*", f"inline(array({', '.join(marked_cells)}))").filter(F.col("_column").isNotNull())
+    located = _locate_neighbours(series.per("_column", cells, order=[ROW]), ["_value"], counts_rows=axis is None)
+    estimates = located.filter(F.col("_value").isNull()).withColumn("_value", interpolated("_value", fill_start))
+    numbers = range(len(columns))
+    patches = estimates.groupBy(GAP_ID).agg(
+        *(F.expr(f"max(if(_column = {number}, _value, null)) as _patch{number}") for number in numbers)
+    )
+    patched = near_gaps.filter(wanted).join(patches, GAP_ID, "left")
+    return patched.withColumns(
+        {name: F.expr(f"coalesce({quoted(name)}, _patch{number})") for number, name in zip(numbers, columns)}
+    ).select(*map(column, series.to_frame().columns))
 
 
 def _locate_neighbours(series: Series, columns: Sequence[str], counts_rows: bool) -> DataFrame:

@@ -12,6 +12,8 @@ from galeframe.operators.series import Series
 from galeframe.operators.skew import Lookup
 from galeframe.runtime.workspace import materialize
 
+COPIES = "_copies"
+
 
 def exact_percentiles(
     rows: DataFrame,
@@ -25,8 +27,19 @@ def exact_percentiles(
     Spark's ``percentile`` gathers all of a key's distinct values in one task's memory. Here the values are
     tallied, a running count ranks them, and only the two around each percentile's position are aggregated.
     """
-    tally = materialize(rows.groupBy(*keys, column(value)).agg(F.count(column(value)).alias("_copies")))
-    copies, below, total = F.col("_copies"), F.col("_below"), F.col("_total")
+    tally = materialize(rows.groupBy(*keys, column(value)).agg(F.count(column(value)).alias(COPIES)))
+    return percentiles_of_tally(tally, keys, value, percentiles, count)
+
+
+def percentiles_of_tally(
+    tally: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percentiles: Mapping[str, float] = CLIP_PERCENTILES,
+    count: str = "values",
+) -> DataFrame:
+    """``exact_percentiles`` from a stored table with one row per key and value, and the number of its ``COPIES``."""
+    copies, below, total = F.col(COPIES), F.col("_below"), F.col("_total")
     ranked = Series.split(tally, keys, [value]).sum_before("_below", copies).sum_overall("_total", copies)
 
     def at_rank(rank: Column) -> Column:

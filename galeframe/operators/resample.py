@@ -11,7 +11,7 @@ from galeframe.functions.names import column
 from galeframe.functions.times import HOUR, hour_number, hour_start, interval, time_literal
 from galeframe.operators.skew import task_count
 
-# Long gaps are generated in stretches of this many hours, so that a stray date cannot build a huge array.
+# Long gaps are generated in stretches of this many hours, so that a stray date overloads no task.
 STRETCH_HOURS = 8192
 
 
@@ -33,6 +33,12 @@ def hourly_means(
     return means.withColumn(time, hour_start(time))
 
 
+def spanned_hours(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Per key, the number of ``rows`` that ``resample_hourly`` gives it."""
+    hours = hour_number(F.max(column(time))) - hour_number(F.min(column(time))) + 1
+    return rows.filter(column(time).isNotNull()).groupBy(*keys).agg(hours.alias("rows"))
+
+
 def resample_hourly(
     rows: DataFrame,
     keys: Sequence[str],
@@ -45,18 +51,18 @@ def resample_hourly(
 
     ``label="end"`` names each hour by its end, so that a row holds nothing measured after its own time.
 
-    Each hour generates the empty ones that follow it. The window runs over hourly means, so the calendar
-    bounds its partitions, however many readings a key has.
+    Each hour generates the empty ones that follow it, in stretches that are dealt over all tasks. The window runs
+    over hourly means, so the calendar bounds its partitions, however many readings a key has.
     """
     hour, stretch = F.col("_hour"), F.col("_stretch")
     means = hourly_means(rows, keys, time, values, count).withColumn("_hour", hour_number(time))
-    # A fixed number of tasks, because the rows are about to multiply.
-    means = means.repartition(task_count(rows.sparkSession), *keys)
     next_hour = F.lead(hour).over(Window.partitionBy(*keys).orderBy(hour))
     last_in_stretch = F.least(stretch + STRETCH_HOURS - 1, F.col("_until"))
     dense = (
         means.withColumn("_until", F.coalesce(next_hour - 1, hour))
         .withColumn("_stretch", F.explode(F.sequence(hour, "_until", F.lit(STRETCH_HOURS))))
+        # A fixed number of tasks, because the rows are about to multiply.
+        .repartition(task_count(rows.sparkSession), *keys, stretch)
         .withColumn("_generated", F.explode(F.sequence(stretch, last_in_stretch)))
     )
     has_rows = F.col("_generated") == hour

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeframe.conventions import (
+    CLIP_PERCENTILES,
     CUT_OUT_SPEED,
     DIRECTION,
     FEATURES,
@@ -20,9 +21,9 @@ from galeframe.functions.names import column
 from galeframe.functions.numbers import finite
 from galeframe.functions.times import hour_number
 from galeframe.operators.categories import index_categories
-from galeframe.operators.gaps import interpolate
+from galeframe.operators.gaps import interpolate, interpolate_with_means
 from galeframe.operators.projection import feature_names
-from galeframe.operators.quantiles import clip_bounds, winsorize
+from galeframe.operators.quantiles import COPIES, clip_bounds, percentiles_of_tally, winsorize
 from galeframe.operators.series import Series
 from galeframe.operators.skew import Lookup, key_sizes
 from galeframe.operators.windows import with_lags_and_rolling
@@ -87,6 +88,11 @@ def as_readings(hourly: DataFrame) -> DataFrame:
     )
 
 
+def turbine_table(readings: DataFrame) -> DataFrame:
+    """Per plant and turbine id, null included: its dated ``rows`` and its place among the indicators."""
+    return materialize(index_categories(key_sizes(dated(readings), TURBINE_KEYS), [PLANT], TURBINE))
+
+
 class SensorHistory:
     """Conformed readings, in which ``row_id`` is unique per plant, and what several steps derive from them.
 
@@ -106,13 +112,26 @@ class SensorHistory:
 
     @computed_once
     def turbines(self) -> DataFrame:
-        """Per plant and turbine id, null included: its dated ``rows`` and its place among the indicators."""
-        return materialize(index_categories(key_sizes(dated(self.readings), TURBINE_KEYS), [PLANT], TURBINE))
+        """The ``turbine_table`` of the readings."""
+        if not self._exact_bounds:
+            return turbine_table(self.readings)
+        sizes = self._tallies.filter(F.col("_is_turbine") & (F.col("rows") > 0)).select(*TURBINE_KEYS, "rows")
+        return materialize(index_categories(sizes, [PLANT], TURBINE))
 
     @computed_once
     def speed_bounds(self) -> Lookup:
         """Each plant's clipping bounds, from all its speeds, undated ones included."""
-        return clip_bounds(self.readings, [PLANT], SPEED, self._exact_bounds)
+        if not self._exact_bounds:
+            return clip_bounds(self.readings, [PLANT], SPEED, exact=False)
+        speeds = self._tallies.filter(~F.col("_is_turbine")).select(PLANT, SPEED, COPIES)
+        return Lookup(percentiles_of_tally(speeds, [PLANT], SPEED).select(PLANT, *CLIP_PERCENTILES), [PLANT])
+
+    @computed_once
+    def _tallies(self) -> DataFrame:
+        """From one scan, the dated rows of each turbine and the copies of each speed of a plant."""
+        groups = self.readings.groupingSets([TURBINE_KEYS, [PLANT, SPEED]], *TURBINE_KEYS, SPEED)
+        counts = F.count("dt").alias("rows"), F.count(SPEED).alias(COPIES)
+        return materialize(groups.agg((F.grouping(SPEED) == 1).alias("_is_turbine"), *counts))
 
     def prepare(self) -> None:
         """Compute both small tables now, side by side."""
@@ -124,9 +143,11 @@ class SensorHistory:
         part.turbines, part.speed_bounds = plants.join(self.turbines, "left_semi"), self.speed_bounds
         return part
 
-    def measurements(self) -> DataFrame:
-        """The dated readings with the speed clipped, and then speed and direction gap-filled."""
-        return interpolate(plant_series(self._clipped().drop(*self.extra_features), self.turbines), MEASUREMENTS)
+    def usual_wind(self) -> DataFrame:
+        """Per plant, ``month`` and ``hour``, the mean speed and direction after clipping and gap filling."""
+        filled = interpolate(plant_series(self._clipped().drop(*self.extra_features), self.turbines), MEASUREMENTS)
+        cells = filled.withColumns(_month_and_hour()).groupBy(PLANT, *_month_and_hour())
+        return cells.agg(*(F.avg(name).alias(name) for name in MEASUREMENTS))
 
     def features(self, wanted: DataFrame | None = None) -> DataFrame:
         """One row of features per dated reading, or only for the plants and row ids in ``wanted``.
@@ -134,17 +155,34 @@ class SensorHistory:
         The order matters: speeds are clipped first, features are derived next, and last each column is
         gap-filled on its own. The values of a row do not depend on ``wanted``.
         """
-        readings, only = self._clipped(), None
-        if wanted is not None:
-            marks = wanted.select(PLANT, "row_id", F.lit(True).alias("_wanted")).dropna().distinct()
-            readings, only = Lookup(marks, ["row_id", PLANT], unique_facts=True).join(readings), F.col("_wanted")
-        derived = bearing_parts(DIRECTION) | speed_by_hour()
-        series = with_speed_history(plant_series(readings, self.turbines)).with_columns(derived)
-        nullable = [*MEASUREMENTS, *HISTORY_FEATURES, *derived, *self.extra_features]
-        filled = interpolate(series, nullable, only=only).withColumns(calendar_parts("dt"))
-        features = map(column, self.feature_names)
-        return filled.select("row_id", *TURBINE_KEYS, "dt", "month", "hour", "dayofweek", *features)
+        if wanted is None:
+            return self._finished(interpolate(*self._unfilled(self._clipped()), single_pass=True))
+        return self._finished(interpolate(*self._unfilled(self._marked(wanted)), only=F.col("_wanted")))
+
+    def features_and_usual_wind(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``features`` and ``usual_wind``, for which the history is shuffled and sorted only once."""
+        series, nullable = self._unfilled(self._marked(wanted))
+        filled, means = interpolate_with_means(series, nullable, F.col("_wanted"), MEASUREMENTS, _month_and_hour())
+        return self._finished(filled), means
 
     def _clipped(self) -> DataFrame:
         self.prepare()
         return winsorize(dated(self.readings), SPEED, self.speed_bounds)
+
+    def _marked(self, wanted: DataFrame) -> DataFrame:
+        marks = wanted.select(PLANT, "row_id", F.lit(True).alias("_wanted")).dropna().distinct()
+        return Lookup(marks, ["row_id", PLANT], unique_facts=True).join(self._clipped())
+
+    def _unfilled(self, clipped: DataFrame) -> tuple[Series, list[str]]:
+        """The readings with the features that may have gaps, and the names of these."""
+        derived = bearing_parts(DIRECTION) | speed_by_hour()
+        series = with_speed_history(plant_series(clipped, self.turbines)).with_columns(derived)
+        return series, [*MEASUREMENTS, *HISTORY_FEATURES, *derived, *self.extra_features]
+
+    def _finished(self, filled: DataFrame) -> DataFrame:
+        names = ["row_id", *TURBINE_KEYS, "dt", "month", "hour", "dayofweek", *self.feature_names]
+        return filled.withColumns(calendar_parts("dt")).select(*map(column, names))
+
+
+def _month_and_hour() -> dict[str, Column]:
+    return {"month": F.month("dt"), "hour": F.hour("dt")}

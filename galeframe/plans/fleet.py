@@ -11,7 +11,13 @@ from galeframe.functions.times import time_literal
 from galeframe.operators.projection import feature_names, require_distinct_names, union_all
 from galeframe.operators.skew import Lookup
 from galeframe.plans.features import SensorHistory
-from galeframe.plans.labels import has_train_months, split_labels, with_sensor_features
+from galeframe.plans.labels import (
+    has_train_months,
+    match_readings,
+    split_labels,
+    with_matched_features,
+    with_sensor_features,
+)
 from galeframe.runtime.concurrency import computed_once, in_parallel
 from galeframe.runtime.reporting import report
 from galeframe.runtime.workspace import materialize
@@ -83,6 +89,15 @@ class Fleet:
         """The ``examples`` of the training months."""
         return self.examples(self.labels.filter(is_training()))
 
+    def training_examples_and_usual_wind(self) -> tuple[DataFrame, DataFrame]:
+        """The two things that a forecast needs of the history, from one sorted pass over it."""
+        labels = self.labels.filter(is_training())
+        matched, ready = in_parallel(
+            labels.sparkSession, lambda: match_readings(labels, self.history, self.tolerance), lambda: self.ready
+        )
+        features, usual_wind = self.history.features_and_usual_wind(matched)
+        return ready.join(with_matched_features(matched, features, self.history.feature_names), "left_semi"), usual_wind
+
     def only(self, plants: DataFrame) -> "Fleet":
         """The fleet made of these rows of ``ready.rows``."""
         chosen = Lookup(plants, [PLANT])

@@ -1,5 +1,6 @@
 """Metered energy as the label: splitting it by month and matching it with sensor readings."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from galeframe.conventions import ENERGY, MATCH_TOLERANCE, PLANT, SPEED, TURBINE
 from galeframe.functions.names import column
 from galeframe.functions.times import HOUR, PARITIES, interval, microseconds_between, month_parity, year_month
 from galeframe.operators.asof import aggregate_preceding, asof_join, asof_join_each
+from galeframe.operators.projection import union_all
 from galeframe.operators.skew import lookup_join
 from galeframe.plans.features import SensorHistory, attributed
 from galeframe.runtime.concurrency import in_parallel
@@ -96,12 +98,22 @@ def with_sensor_features(
 
     The match is found on four narrow columns, and features are then finished only for matched readings.
     """
-    candidates = history.readings.select(PLANT, "row_id", TURBINE, "dt")
-    matches = with_latest_reading(labels, candidates, tolerance)
+    matched = match_readings(labels, history, tolerance)
+    return with_matched_features(matched, history.features(wanted=matched), history.feature_names)
+
+
+def match_readings(labels: DataFrame, history: SensorHistory, tolerance: timedelta | None) -> DataFrame:
+    """The labels, stored, with the id, turbine and time of their latest reading; nulls if there is none."""
+    matches = with_latest_reading(labels, history.readings.select(PLANT, "row_id", TURBINE, "dt"), tolerance)
     matched, _ = in_parallel(labels.sparkSession, lambda: materialize(matches), history.prepare)
-    features = history.features(wanted=matched).select(PLANT, "row_id", *map(column, history.feature_names))
-    joined = matched.join(features, ["row_id", PLANT], "left")
-    return joined.select(*map(column, [*matched.columns, *history.feature_names]))
+    return matched
+
+
+def with_matched_features(matched: DataFrame, features: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named features of each label's reading. Labels without one, however many, bypass the join."""
+    has_match = F.col("row_id").isNotNull()
+    joined = matched.filter(has_match).join(features.select(PLANT, "row_id", *map(column, names)), ["row_id", PLANT])
+    return union_all(matched.filter(~has_match), joined)
 
 
 def match_coverage(meter: DataFrame, readings: DataFrame, tolerance: timedelta = MATCH_TOLERANCE) -> DataFrame:

@@ -65,14 +65,14 @@ def run_plant_forecasts(
     """Forecast the plants, publish them in the order of ``jobs`` as one ``result.csv`` and return its path.
 
     Nothing is published unless every plant has a forecast. Each runs as Spark jobs of its own, since its files
-    may have columns of their own; for more than a handful of plants, use ``run_fleet_forecast``.
+    may have columns of their own; for more than a handful of plants, use ``run_file_forecast``.
     """
     names = [job.name for job in jobs]
     if not names or len(set(names)) < len(names):
         raise ValueError(f"Give at least one plant, and each only once: {names}")
 
     def finished(job: PlantJob) -> DataFrame:
-        forecast = materialize(forecast_plant(spark, job, horizon, tolerance))
+        forecast = forecast_plant(spark, job, horizon, tolerance)
         if forecast.isEmpty():
             raise ValueError(f"Plant {job.name!r} has no reading, no training label or no hour in the horizon")
         return forecast

@@ -8,7 +8,7 @@ from galeframe.functions.numbers import root_mean_square
 from galeframe.functions.times import hour_number, year_month
 from galeframe.operators.resample import hourly_means
 from galeframe.operators.series import Series
-from galeframe.plans.features import TURBINE_KEYS, SensorHistory, attributed, is_operating_speed
+from galeframe.plans.features import TURBINE_KEYS, attributed, is_operating_speed, turbine_table
 from galeframe.plans.scenarios import vocabulary
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
@@ -43,12 +43,12 @@ def quality_report(readings: DataFrame) -> DataFrame:
     )
 
 
-def misspelt_turbines(history: SensorHistory) -> DataFrame:
+def misspelt_turbines(readings: DataFrame) -> DataFrame:
     """The ids that differ from a more frequent id of their plant only in case or outer spaces.
 
     Each gets an indicator and a series of its own, and may count as a whole turbine in the farm's mean.
     """
-    spellings = vocabulary(history).filter(F.col("readings") > 0)
+    spellings = vocabulary(turbine_table(readings)).filter(F.col("readings") > 0)
     commonest = Window.partitionBy(PLANT, F.upper(F.trim(TURBINE))).orderBy(F.desc("readings"), TURBINE)
     named = spellings.withColumn("usual_id", F.first(TURBINE).over(commonest))
     variants = named.filter(F.col(TURBINE) != F.col("usual_id"))

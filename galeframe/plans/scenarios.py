@@ -20,32 +20,34 @@ from galeframe.conventions import (
     UNKNOWN_TURBINE,
 )
 from galeframe.functions.numbers import floor_at_zero
-from galeframe.functions.times import HOUR, month_parity
+from galeframe.functions.times import HOUR, day_number, hour_start, month_parity
 from galeframe.operators.categories import INDEX, WIDTH
 from galeframe.operators.gaps import interpolated, with_neighbours
 from galeframe.operators.projection import union_all
 from galeframe.operators.resample import with_hours
 from galeframe.operators.series import Series
-from galeframe.operators.skew import SALT, salt_hot_keys, task_count
-from galeframe.plans.climatology import month_hour_means
+from galeframe.operators.skew import SALT, key_sizes, salt_hot_keys, task_count
 from galeframe.plans.features import SensorHistory, with_instant_features
 from galeframe.runtime.concurrency import computed_once, in_parallel
 from galeframe.runtime.workspace import materialize
 
 Horizon = tuple[datetime, datetime]
 
+# The features that an empty month-hour cell leaves null, apart from those that just repeat the speed.
+FILLED_FEATURES = (*MEASUREMENTS, "wind_dir_sin", "wind_dir_cos", "wind_x_hour_sin")
+
 
 def indicator_name() -> Column:
     """The name of the feature that is 1 for a row's turbine."""
     return F.concat(F.lit(INDICATOR_PREFIX), TURBINE).alias("indicator_name")
 
 
-def vocabulary(history: SensorHistory, prefix: str = SCENARIO_PREFIX) -> DataFrame:
-    """Each plant's turbines, of which those whose id starts with ``prefix`` are scenarios.
+def vocabulary(turbines: DataFrame, prefix: str = SCENARIO_PREFIX) -> DataFrame:
+    """The turbines of a ``turbine_table``, of which those whose id starts with ``prefix`` are scenarios.
 
     A plant without such a turbine gets a placeholder scenario, which sets no indicator.
     """
-    turbines = history.turbines.withColumnRenamed("rows", "readings")
+    turbines = turbines.withColumnRenamed("rows", "readings")
     turbines = turbines.withColumn("is_scenario", F.col(TURBINE).startswith(prefix))
     without_any = turbines.groupBy(PLANT, WIDTH).agg(F.count_if("is_scenario").alias("readings"))
     placeholders = without_any.filter(F.col("readings") == 0).withColumns(
@@ -56,9 +58,8 @@ def vocabulary(history: SensorHistory, prefix: str = SCENARIO_PREFIX) -> DataFra
 
 def forecast_hours(plants: DataFrame, horizon: Horizon = HORIZON, keep: Sequence[str] = ()) -> DataFrame:
     """Each plant's hours ``dt`` in the horizon's odd months if ``forecast_months`` is ``odd``, else even ones."""
-    parity = F.when(F.col("forecast_months") == "odd", "odd").otherwise("even").alias("_parity")
-    spread = plants.select(PLANT, *keep, parity).repartition(task_count(plants.sparkSession), PLANT)
-    return with_hours(spread, *horizon).filter(month_parity("dt") == F.col("_parity")).drop("_parity")
+    spread = plants.select(PLANT, *keep, "forecast_months").repartition(task_count(plants.sparkSession), PLANT)
+    return _in_forecast_months(with_hours(spread, *horizon))
 
 
 def steady_wind() -> dict[str, Column]:
@@ -67,25 +68,31 @@ def steady_wind() -> dict[str, Column]:
 
 
 class Scenarios:
-    """The future hours of those ``plants`` that have a ``history``."""
+    """The future hours of those ``plants`` that have a ``history``. Its ``usual_wind`` may be given, if known."""
 
     def __init__(
-        self, plants: DataFrame, history: SensorHistory, horizon: Horizon = HORIZON, prefix: str = SCENARIO_PREFIX
+        self,
+        plants: DataFrame,
+        history: SensorHistory,
+        horizon: Horizon = HORIZON,
+        prefix: str = SCENARIO_PREFIX,
+        usual_wind: DataFrame | None = None,
     ):
         self._plants, self._history, self._horizon, self._prefix = plants, history, horizon, prefix
+        self._usual_wind = usual_wind
 
     @computed_once
     def turbines(self) -> DataFrame:
         """Each plant's scenarios, numbered in the order of their ids."""
-        chosen = vocabulary(self._history, self._prefix).filter("is_scenario").select(PLANT, TURBINE, INDEX, WIDTH)
+        chosen = vocabulary(self._history.turbines, self._prefix).filter("is_scenario")
         plant = Window.partitionBy(PLANT)
         place = {"_scenario": F.row_number().over(plant.orderBy(TURBINE)) - 1, "_scenarios": F.count("*").over(plant)}
-        return materialize(chosen.withColumns(place))
+        return materialize(chosen.select(PLANT, TURBINE, INDEX, WIDTH).withColumns(place))
 
     @computed_once
     def _climatology(self) -> DataFrame:
         """Per plant, the cleaned history's means as an array with a place for each hour of each month."""
-        means = month_hour_means(self._history.measurements())
+        means = self._history.usual_wind() if self._usual_wind is None else self._usual_wind
         entry = F.struct(_cell_number(F.col("month"), F.col("hour")), F.struct(*MEASUREMENTS))
         known = means.groupBy(PLANT).agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
         places = F.sequence(F.lit(0), F.lit(_cell_number(12, 23)))
@@ -111,9 +118,7 @@ class Scenarios:
         The means are attached before the hours are generated, so the hours are never shuffled.
         """
         hours = forecast_hours(self._plants.join(self._climatology, PLANT), self._horizon, keep=["_cells"])
-        cell = F.get("_cells", _cell_number(F.month("dt"), F.hour("dt")))
-        usual = hours.select(PLANT, "dt", *(cell[name].alias(name) for name in MEASUREMENTS))
-        return with_instant_features(usual).withColumns(steady_wind()).select(PLANT, "dt", *FEATURES)
+        return _usual_features(hours)
 
     def expand(self, hours: DataFrame, turbines: DataFrame | None = None) -> DataFrame:
         """One copy of each of a plant's ``hours`` per scenario. Plants with many turbines span several tasks."""
@@ -127,11 +132,49 @@ class Scenarios:
         The gaps are located before the expansion, where a plant has no more rows than the horizon has hours.
         ``turbines`` may give the list of scenarios with other indicator numbers.
         """
-        nullable = [*MEASUREMENTS, "wind_dir_sin", "wind_dir_cos", "wind_x_hour_sin"]
-        located = with_neighbours(Series.whole(self.prepare().base(), [PLANT], ["dt"]), nullable)
-        filled = {name: interpolated(name, copy="_scenario", copies="_scenarios") for name in nullable}
-        rows = self.expand(located, turbines).withColumns(filled).withColumns(steady_wind())
-        return rows.select(PLANT, "dt", TURBINE, INDEX, WIDTH, *FEATURES)
+        filled = {name: interpolated(name, copy="_scenario", copies="_scenarios") for name in FILLED_FEATURES}
+        rows = self.expand(self.prepare()._hours_with_neighbours(), turbines).withColumns(filled)
+        return rows.withColumns(steady_wind()).select(PLANT, "dt", TURBINE, INDEX, WIDTH, *FEATURES)
+
+    def _hours_with_neighbours(self) -> DataFrame:
+        return with_neighbours(Series.whole(self.base(), [PLANT], ["dt"]), FILLED_FEATURES)
+
+
+class ChosenScenarios(Scenarios):
+    """The scenarios of only the ``chosen`` plants and hours ``dt``, as far as these lie in forecast months.
+
+    Each calendar year is a horizon of its own, so an hour's features do not depend on what else is chosen.
+    """
+
+    def __init__(
+        self, plants: DataFrame, history: SensorHistory, chosen: DataFrame, usual_wind: DataFrame | None = None
+    ):
+        super().__init__(plants, history, usual_wind=usual_wind)
+        self._chosen = materialize(chosen.select(PLANT, "dt").distinct())
+
+    def sizes(self) -> DataFrame:
+        scenarios = self.turbines.filter(F.col("_scenario") == 0)
+        hours = key_sizes(self._chosen, [PLANT]).join(scenarios, PLANT)
+        return hours.select(PLANT, (F.col("_scenarios") * F.col("rows")).alias("rows"))
+
+    def hours(self) -> DataFrame:
+        return self.base().select(PLANT, "dt")
+
+    def base(self) -> DataFrame:
+        return self._whole_years().join(self._chosen, [PLANT, "dt"], "left_semi")
+
+    def _hours_with_neighbours(self) -> DataFrame:
+        years = Series.whole(self._whole_years().withColumn("_year", F.year("dt")), [PLANT, "_year"], ["dt"])
+        return with_neighbours(years, FILLED_FEATURES).join(self._chosen, [PLANT, "dt"], "left_semi")
+
+    def _whole_years(self) -> DataFrame:
+        """The features of all forecast hours of the years in which a plant has a chosen hour."""
+        years = self._chosen.select(PLANT, F.trunc(F.col("dt").cast("date"), "year").alias("_start")).distinct()
+        years = years.join(self._plants.select(PLANT, "forecast_months"), PLANT).join(self._climatology, PLANT)
+        first, after = (day_number(F.add_months("_start", months)) * 24 for months in (0, 12))
+        spread = years.repartition(task_count(years.sparkSession), PLANT, "_start")
+        hours = spread.withColumn("dt", F.explode(F.sequence(first, after - 1))).withColumn("dt", hour_start("dt"))
+        return _usual_features(_in_forecast_months(hours))
 
 
 def farm_yield(predictions: DataFrame) -> DataFrame:
@@ -144,5 +187,17 @@ def farm_yield(predictions: DataFrame) -> DataFrame:
     return hours.agg(floor_at_zero(F.avg("predicted_kwh")).alias("yield_kwh"))
 
 
+def _in_forecast_months(hours: DataFrame) -> DataFrame:
+    parity = F.when(F.col("forecast_months") == "odd", "odd").otherwise("even")
+    return hours.filter(month_parity("dt") == parity).drop("forecast_months")
+
+
+def _usual_features(hours: DataFrame) -> DataFrame:
+    """The features of hours that carry their plant's array of means."""
+    cell = F.get("_cells", _cell_number(F.month("dt"), F.hour("dt")))
+    usual = hours.select(PLANT, "dt", *(cell[name].alias(name) for name in MEASUREMENTS))
+    return with_instant_features(usual).withColumns(steady_wind()).select(PLANT, "dt", *FEATURES)
+
+
 def _cell_number(month: Column | int, hour: Column | int) -> Column | int:
     return (month - 1) * 24 + hour

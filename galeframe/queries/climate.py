@@ -75,7 +75,9 @@ def future_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every future hour once per turbine scenario, with only that turbine's indicator set."""
-    scenarios = _scenarios(spark, data_dir)
+    # No speed is clipped here, so none needs to be tallied for exact bounds.
+    history = SensorHistory(load_readings(spark, data_dir), exact_bounds=False)
+    scenarios = Scenarios(load_table(spark, data_dir, "plants"), history)
     return scenarios.expand(scenarios.hours()).select(PLANT, "dt", TURBINE, INDEX, WIDTH)
 
 

@@ -20,7 +20,7 @@ from galeframe.operators.categories import INDEX, WIDTH, with_sparse_indicators
 from galeframe.operators.gaps import interpolate, next_known, previous_known, with_neighbours
 from galeframe.operators.ordering import with_position
 from galeframe.operators.quantiles import approximate_percentiles, clip_bounds, exact_percentiles, winsorize
-from galeframe.operators.resample import resample_hourly
+from galeframe.operators.resample import resample_hourly, spanned_hours
 from galeframe.operators.series import Series
 from galeframe.operators.spells import constant_runs, silences
 from galeframe.operators.windows import with_lags_and_rolling, with_trailing_time_statistics
@@ -34,6 +34,7 @@ from galeframe.plans.features import (
     plant_series,
     speed_by_hour,
     turbine_series,
+    turbine_table,
     with_speed_history,
 )
 from galeframe.plans.quality import misspelt_turbines, quality_report, reporting_hours, reporting_sketches, speed_bias
@@ -84,7 +85,7 @@ def speed_trailing_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turbine_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's turbines with their indicators, and which of them are forecast scenarios."""
-    turbines = vocabulary(SensorHistory(load_readings(spark, data_dir)))
+    turbines = vocabulary(turbine_table(load_readings(spark, data_dir)))
     return turbines.select(PLANT, TURBINE, indicator_name(), INDEX, "readings", "is_scenario")
 
 
@@ -109,9 +110,10 @@ def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turbine_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine resampled to hours, so that its lags and rolling statistics really mean hours."""
-    hours = resample_hourly(attributed(load_readings(spark, data_dir)), TURBINE_KEYS, "dt", [SPEED])
-    history = with_lags_and_rolling(Series.whole(hours, TURBINE_KEYS, ["dt"]), SPEED)
-    return history.to_frame().select(*TURBINE_KEYS, "dt", SPEED, *HISTORY_FEATURES)
+    readings = attributed(load_readings(spark, data_dir))
+    hours = resample_hourly(readings, TURBINE_KEYS, "dt", [SPEED])
+    series = Series.split(hours, TURBINE_KEYS, ["dt"], sizes=spanned_hours(readings, TURBINE_KEYS, "dt"))
+    return with_lags_and_rolling(series, SPEED).to_frame().select(*TURBINE_KEYS, "dt", SPEED, *HISTORY_FEATURES)
 
 
 def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +171,7 @@ def frozen_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turbine_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbine ids that look like misspellings of another, and whether they would be forecast."""
-    return misspelt_turbines(SensorHistory(load_readings(spark, data_dir)))
+    return misspelt_turbines(load_readings(spark, data_dir))
 
 
 def turbine_speed_bias(spark: SparkSession, data_dir: str) -> DataFrame:

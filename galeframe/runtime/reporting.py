@@ -26,3 +26,8 @@ def report(title: str, problems: DataFrame, path: str | None = None) -> None:
         logger.warning("%s: the full list is in %s", title, path)
     if path is not None:
         problems.write.parquet(path)
+
+
+def report_path(folder: str | None, name: str) -> str | None:
+    """Where to keep the report of this name, if reports are to be kept in a ``folder``."""
+    return folder and f"{folder}/{name}"

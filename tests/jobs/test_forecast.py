@@ -1,11 +1,13 @@
 """Whole forecast runs on made-up plants whose yield is known: 100 kWh per m/s of a daily wind cycle."""
 
 import csv
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from galeframe.cli import main
 from galeframe.conventions import FEATURES
@@ -17,11 +19,11 @@ from galeframe.plans.plant_jobs import PlantJob
 from galeframe.plans.pooled import PooledModel
 from galeframe.plans.resume import ResumableForecast
 from galeframe.plans.yield_models import YieldModels
-from galeframe.queries import forecasts, models
+from galeframe.queries import forecasts, models, sensors
 from galeframe.sources.tables import SCHEMAS
 from tests.support.documents import parquet_file, vendor_sheet, workbook
 from tests.support.fleets import SEOUL, daily_wind, numbered, plant, steady_history, write_fleet
-from tests.support.frames import at, frame, to_pandas, tuples, values
+from tests.support.frames import at, frame, physical_plan, to_pandas, tuples, values
 
 HORIZON = (at("2024-04-30 00:00"), at("2024-05-01 23:00"))
 HORIZON_OPTION = ["--horizon", *map(str, HORIZON)]
@@ -208,6 +210,37 @@ def test_later_data_and_held_out_labels_never_affect_a_prediction(spark, tmp_pat
     assert predictions(7) == (pytest.approx(held_out, rel=1e-12), pytest.approx(forecast, rel=1e-12))
 
 
+def test_the_date_of_another_plants_label_never_affects_a_backtest(spark, tmp_path):
+    readings, meter = steady_history("a")
+    calm_february = [(*row[:3], row[3] - 3 * (row[2].month == 2), row[4]) for row in readings if row[2].month < 12]
+    other_readings, other_meter = steady_history("b")
+    labels = [("a", datetime(2024, 12, 20, 3, tzinfo=SEOUL), 1.0), *meter, *other_meter]
+
+    def forecasts_of(name: str, later: list) -> list[tuple]:
+        tables = {"plants": [plant("a"), plant("b")], "turbine_readings": numbered(calm_february + other_readings)}
+        data_dir = write_fleet(tmp_path / name, meter_readings=numbered(labels + later), **tables)
+        fleet = models.table_fleet(spark, data_dir)
+        return tuples(backtest(fleet, at("2024-01-01")).select("plant_name", "yield_kwh"))
+
+    # December has no history. It must not be filled towards a February that only the other plant asks for.
+    ((_, alone),) = forecasts_of("alone", [])
+    both = forecasts_of("both", [("b", datetime(year, 2, 1, tzinfo=SEOUL), 1.0) for year in (2025, 2325)])
+    assert both[0] == ("a", pytest.approx(alone, rel=1e-12)) and len(both) == 3
+
+
+def test_the_first_of_two_runs_stops_after_half_of_the_plants_rounded_down(spark, folder):
+    runs = tuples(forecasts.fleet_forecast_resume(spark, folder).groupBy("plant_name", "run_no").count())
+    assert runs == [("first", 1, 4344), ("second", 2, 4416), ("unranked", 2, 4344)]
+
+
+@pytest.mark.parametrize(("job", "scans"), [(sensors.sensor_features, 2), (forecasts.fleet_forecast, 3)])
+def test_the_history_is_sorted_once(spark, folder, stored_plans, job, scans):
+    plans = [physical_plan(job(spark, folder)), *stored_plans]
+    reading = [plan for plan in plans for _ in re.findall(r"FileScan parquet \[[^]]*turbine_id", plan)]
+    assert len(reading) == scans
+    assert sum(plan.count("Exchange hashpartitioning(_block") for plan in reading) == 1
+
+
 def test_the_exported_trees_reproduce_the_predictions(spark, awkward_dir):
     fleet = models.table_fleet(spark, awkward_dir)
     examples = fleet.training_examples()
@@ -223,10 +256,11 @@ def test_the_exported_trees_reproduce_the_predictions(spark, awkward_dir):
         return node.leaf_value
 
     rows = to_pandas(examples).sort_values("meter_row_id").to_dict("records")
-    limits = [nodes[row["plant_name"], 0, 0].prediction_limit for row in rows]
-    sums = pd.Series([sum(walk(row, tree_no) for tree_no in range(16)) for row in rows])
-    predicted = values(fitted.predict(examples, ["meter_row_id"]), "predicted_kwh", "meter_row_id")
-    assert predicted == pytest.approx(list(sums.clip([-limit for limit in limits], limits)))
+    sums = [sum(walk(row, tree_no) for tree_no in range(16)) for row in rows]
+    assert values(fitted.predict(examples, ["meter_row_id"]), "predicted_kwh", "meter_row_id") == pytest.approx(sums)
+
+    doubled = examples.withColumn("kwh", F.expr("energy_kwh * if(plant_name = '바람골', -2, 1)"))
+    assert values(fitted.implausible(doubled, "kwh"), "plant_name") == ["바람골"]
 
 
 def test_a_stored_pooled_model_scales_to_each_plant(spark, tmp_path):

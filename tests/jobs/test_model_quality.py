@@ -6,11 +6,11 @@ import pytest
 
 from galeframe.queries import forecasts, models, streams
 from galeframe.queries.climate_sql import FORECAST_CALENDAR, SCENARIO_EXPANSION, WIND_CLIMATOLOGY
-from galeframe.queries.inputs_sql import DATED_READINGS, KNOWN_SPEEDS, MEANS, MONTH_AND_HOUR, clipped
+from galeframe.queries.inputs_sql import DATED_READINGS, KNOWN_SPEEDS, LABELS, MEANS, MONTH_AND_HOUR, clipped
 from galeframe.queries.labels_sql import MONTH_PARITY_SPLIT, PLANT_INPUT_CHECK, TRAINING_LABELS
 from galeframe.queries.sensors_sql import INDICATOR_COUNTS
 from galeframe.queries.streams_sql import STREAM_FEED_INGEST
-from tests.support.frames import run_sql, to_pandas
+from tests.support.frames import assert_scalable, run_sql, to_pandas
 
 
 class Sample:
@@ -52,6 +52,12 @@ def sample(medium_dir) -> Sample:
     return Sample(medium_dir)
 
 
+@pytest.fixture(autouse=True)
+def scalable_plans(stored_plans):
+    yield
+    assert_scalable(*stored_plans)
+
+
 def rmse(errors) -> float:
     return np.sqrt(np.mean(np.square(errors)))
 
@@ -89,6 +95,8 @@ def test_forecast_of_the_largest_plant(spark, sample):
     forecast = to_pandas(forecasts.plant_forecast(spark, sample.folder))
     assert set(forecast.plant_name) == {sample.sql(DATED_READINGS).plant_name.mode()[0]}
     assert len(forecast) == forecast.end_datetime.nunique() == 4344
+    odd = sample.sql(f"from ({LABELS}) where month(end_datetime) % 2 = 1").merge(forecast[["plant_name"]].head(1))
+    assert forecast.yield_kwh.between(0, 1.25 * odd.energy_kwh.abs().max()).all()
     cells = sample.with_usual_wind(forecast, "end_datetime")
     assert cells.yield_kwh.corr(cells.wind_speed_mps) > 0.6
 
@@ -156,13 +164,20 @@ def test_early_stopping(spark, sample):
     assert sample.median(result, lambda own: own.validation_curve.item().min() / own.baseline_rmse.item()) < 0.65
 
 
-def test_settings_search(spark, sample):
+def test_settings_search(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "scratch_folder", lambda _, purpose: str(tmp_path / purpose))
     result = to_pandas(models.hyperparameter_search(spark, sample.folder))
     check_validation_split(result, sample)
     for _, own in result.sort_values(["validation_rmse", "candidate"]).groupby("plant_name"):
         assert sorted(own.candidate) == [1, 2, 3, 4] and list(own.is_best) == [True, False, False, False]
     assert sample.median(result, lambda own: (own.validation_rmse / own.baseline_rmse).min()) < 0.65
 
+    stored = pd.read_parquet(tmp_path / "best-settings").set_index("plant_name")
+    tried = {1: (3, 0.05), 2: (3, 0.2), 3: (6, 0.05), 4: (6, 0.2)}
+    winners = {row.plant_name: (40, *tried[row.candidate]) for row in result[result.is_best].itertuples()}
+    assert {row.Index: (row.n_estimators, row.max_depth, row.learning_rate) for row in stored.itertuples()} == winners
+    assert list(stored.subsample) == list(sample.plants.subsample[stored.index])
+
 
 def test_importances(spark, sample):
     result = to_pandas(models.feature_importance(spark, sample.folder))

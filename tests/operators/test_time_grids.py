@@ -42,6 +42,13 @@ def test_resampling_spans_a_gap_of_years(spark):
     assert values(dense, "dt") == [after(60 * hour) for hour in range(hours + 1)]
 
 
+def test_a_gap_of_centuries_is_generated_by_many_tasks(spark):
+    hours = 300 * 8760
+    dense = resample_hourly(readings(spark, (0, 1.0), (60 * hours, 2.0)), ["site"], "dt", ["x"])
+    per_task = values(dense.selectExpr("spark_partition_id() as task").groupBy("task").count(), "count")
+    assert sum(per_task) == hours + 1 and max(per_task) < hours / 4
+
+
 def test_generated_hours_include_both_ends(spark):
     site = frame(spark, "site string", [("a",)])
     assert values(with_hours(site, after(60), after(180)), "dt") == [after(60), after(120), after(180)]

@@ -144,7 +144,8 @@ def _without(lines: Column, dropped: Column) -> Column:
 
 
 def _probe_in_place(rows: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    resident, shards, min_chars = share(rows.sparkSession, _ResidentIndex(index.folder)), index.shards, index.min_chars
+    spark, shards, min_chars = rows.sparkSession, index.shards, index.min_chars
+    resident = share(spark, _ResidentIndex(FileSystem(spark, index.folder).qualified(index.folder)))
 
     def dropped_lines(doc_ids: pa.Array, texts: pa.Array) -> pa.Array:
         lines = _long_lines(texts, min_chars)

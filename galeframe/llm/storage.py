@@ -2,15 +2,13 @@
 
 import uuid
 from collections.abc import Iterable
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a location as Spark spells it: a path or an unescaped URI."""
-    if not urlsplit(location).scheme:
-        return fs.LocalFileSystem(), location
+    """The Arrow file system and path for a location as Hadoop qualifies it: an unescaped URI."""
     return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
 

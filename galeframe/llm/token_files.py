@@ -51,7 +51,9 @@ def write_token_files(
     spark = documents.sparkSession
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
-    if FileSystem(spark, folder).names(folder):
+    files = FileSystem(spark, folder)
+    folder = files.qualified(folder)
+    if files.names(folder):
         raise FileExistsError(f"{folder} is not empty")
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ordered = documents.select(id_and_text()).repartitionByRange(task_count(spark), *order).sortWithinPartitions(order)
@@ -64,9 +66,8 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: ``doc_id``, its ``start`` in the whole stream, ``n_tokens`` and the binary ``ids``."""
     manifest = spark.read.parquet(literal_path(f"{folder}/manifest")).repartition(task_count(spark))
-    return manifest.mapInArrow(
-        partial(_read_shards, folder=folder), "doc_id long, start long, n_tokens long, ids binary"
-    )
+    read = partial(_read_shards, folder=FileSystem(spark, folder).qualified(folder))
+    return manifest.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 class ShardReader:

@@ -48,46 +48,49 @@ def split_leaves(tree: Tree, histogram: Histogram, drawn: np.ndarray, job: dict)
     node, line, code, sums = histogram
     if not len(node):
         return tree
-    first, sizes = _runs(node * (len(job["is_known"]) + 1) + line)
-    running, missing = sums.cumsum(), sums[first] * (code[first] == MISSING)
-    whole = np.add.reduceat(sums, first).repeat(sizes)
-    is_indicator = line == len(job["is_known"])
-    left = np.where(is_indicator, whole - sums, running - (running[first] - sums[first] + missing).repeat(sizes))
-
-    # Missing values go right unless they do better on the left.
-    score, missing_left = _split_score(left, whole, job), np.zeros(len(node), bool)
-    retried = np.flatnonzero((missing != 0).repeat(sizes) & ~is_indicator)
-    other_left = left[retried] + missing.repeat(sizes)[retried]
-    other_score = _split_score(other_left, whole[retried], job)
-    missing_left[retried] = better = other_score > score[retried]
-    left[retried[better]], score[retried[better]] = other_left[better], other_score[better]
-
-    feature = line + is_indicator * (code - 1)
-    score *= drawn[feature] & (code != MISSING)
-    first, sizes = _runs(node)
-    peaks = np.flatnonzero(score == np.maximum.reduceat(score, first).repeat(sizes))
-    best = peaks[peaks.searchsorted(first)]
+    cell, left, whole, missing_left = _candidates(histogram, drawn, job)
+    score = _score(left, job) + _score(whole - left, job)
+    peak = np.zeros(len(tree.value))
+    np.maximum.at(peak, node[cell], score)
+    best = (score == peak[node[cell]]).nonzero()[0]
+    best = best[np.unique(node[cell[best]], return_index=True)[1]]
     gain = score[best] - _score(whole[best], job)
     best, gain = best[gain > MIN_GAIN], gain[gain > MIN_GAIN]
 
     children = np.column_stack([left[best], whole[best] - left[best]]).ravel()
-    trunk = tree if len(tree.value) > 1 else _leaves(whole[:1], job)
-    grown, parent = Tree(*map(np.concatenate, zip(trunk, _leaves(children, job)))), node[best]
-    grown.feature[parent], grown.threshold[parent] = feature[best], code[best]
+    trunk = tree if len(tree.value) > 1 else _leaves(sums[line == line[0]].sum(keepdims=True), job)
+    grown = Tree(*map(np.concatenate, zip(trunk, _leaves(children, job))))
+    parent, line, code = node[cell[best]], line[cell[best]], code[cell[best]]
+    grown.feature[parent], grown.threshold[parent] = line + (line == len(job["is_known"])) * (code - 1), code
     grown.missing_left[parent], grown.gain[parent] = missing_left[best], gain
     grown.left_child[parent] = len(trunk.value) + 2 * np.arange(len(best))
     grown.right_child[parent] = grown.left_child[parent] + 1
     return grown
 
 
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    bounds = np.concatenate([[True], values[1:] != values[:-1], [True]]).nonzero()[0]
-    return bounds[:-1], bounds[1:] - bounds[:-1]
+def _candidates(histogram: Histogram, drawn: np.ndarray, job: dict) -> tuple[np.ndarray, ...]:
+    """For each allowed split: its cell, the sums that go left and in all, and whether missing values go left.
 
-
-def _split_score(left: np.ndarray, whole: np.ndarray, job: dict) -> np.ndarray:
-    right = whole - left
-    return (_score(left, job) + _score(right, job)) * (np.minimum(left.imag, right.imag) >= job["min_child_weight"])
+    A bin sends itself and the lower bins left, and an indicator all other rows.
+    """
+    node, line, code, sums = histogram
+    numeric, runs = len(job["is_known"]), node * (len(job["is_known"]) + 1) + line
+    bounds = np.concatenate([[True], runs[1:] != runs[:-1], [True]]).nonzero()[0]
+    first, sizes, running = bounds[:-1], bounds[1:] - bounds[:-1], sums.cumsum()
+    before, missing = running[first] - sums[first], sums[first] * ((code[first] == MISSING) & (line[first] < numeric))
+    left, whole = running - (before + missing).repeat(sizes), (running[bounds[1:] - 1] - before).repeat(sizes)
+    indicators = (line == numeric).nonzero()[0]
+    left[indicators] = whole[indicators] - sums[indicators]
+    is_drawn = drawn.take(line, mode="clip")
+    is_drawn[indicators] = drawn[numeric - 1 + code[indicators]]
+
+    cell = (is_drawn & (code != MISSING)).nonzero()[0]
+    missing = missing.repeat(sizes)
+    retried = cell[missing.imag[cell] > 0]
+    left = np.concatenate([left[cell], left[retried] + missing[retried]])
+    cell = np.concatenate([cell, retried])
+    allowed = (np.minimum(left.imag, whole.imag[cell] - left.imag) >= job["min_child_weight"]).nonzero()[0]
+    return cell[allowed], left[allowed], whole[cell[allowed]], allowed >= len(cell) - len(retried)
 
 
 def _score(sums: np.ndarray, job: dict) -> np.ndarray:

@@ -105,7 +105,7 @@ def interpolate_with_means(
     are far from any gap within their partition instead of keeping them.
     """
     wanted, groups = only | _any_null(averaged), [*series.chain, *by]
-    marked = _with_gap_marks(series, columns, wanted)
+    marked = _with_gap_marks(series, columns, only, always=averaged)
     kept_row = F.when(F.col(NEAR), F.struct(*map(column, marked.columns))).alias("_gap_near_row")
     is_complete = ~F.coalesce(wanted, F.lit(False))
     sums = [F.sum(F.when(is_complete, column(name))).alias(name) for name in averaged]
@@ -133,18 +133,18 @@ def _any_null(columns: Sequence[str]) -> Column:
     return F.expr(" or ".join(f"{quoted(name)} is null" for name in columns))
 
 
-def _with_gap_marks(series: Series, columns: Sequence[str], wanted: Column) -> DataFrame:
+def _with_gap_marks(series: Series, columns: Sequence[str], wanted: Column, always: Sequence[str] = ()) -> DataFrame:
     """Mark the cells that matter, and as ``NEAR`` the rows that have such a cell or are ``wanted``.
 
-    A cell matters at either end of a gap or a block, and where a wanted row lacks it. Columns are tracked
-    as the bits of a mask, so that one lag and one lead serve many of them.
+    A known cell matters beside a gap, a missing one in a wanted row or in the columns ``always``, and any cell at
+    the end of a block. Columns are tracked as the bits of a mask, so that one lag and one lead serve many of them.
     """
     window, masks = series.window(), {}
-    for number, names in enumerate(batched(map(quoted, columns), FLAGS_PER_MASK)):
-        nulls = F.expr(" + ".join(f"if({name} is null, {1 << bit}L, 0L)" for bit, name in enumerate(names)))
-        earlier, later = (nulls.bitwiseXOR(shift(nulls).over(window)) for shift in (F.lag, F.lead))
-        at_edges = F.coalesce(earlier.bitwiseOR(later), F.lit(-1))
-        masks[f"_gap_mask{number}"] = at_edges.bitwiseOR(F.when(wanted, nulls).otherwise(0))
+    for number, names in enumerate(batched(columns, FLAGS_PER_MASK)):
+        nulls = F.expr(" + ".join(f"if({quoted(name)} is null, {1 << bit}L, 0L)" for bit, name in enumerate(names)))
+        beside_gap = F.lag(nulls).over(window).bitwiseOR(F.lead(nulls).over(window)).bitwiseAND(F.bitwise_not(nulls))
+        needed = F.when(wanted, -1).otherwise(sum(1 << bit for bit, name in enumerate(names) if name in always))
+        masks[f"_gap_mask{number}"] = F.coalesce(beside_gap, F.lit(-1)).bitwiseOR(nulls.bitwiseAND(needed))
     marked = series.rows.withColumns({ROW: _row_number(series), **masks})
     return marked.withColumn(NEAR, wanted | F.expr(" or ".join(f"{mask} <> 0" for mask in masks)))
 

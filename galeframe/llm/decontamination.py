@@ -18,7 +18,8 @@ from galeframe.llm.sharing import share
 from galeframe.llm.text import as_utf8, split_words
 from galeframe.operators.projection import union_all
 from galeframe.operators.skew import Lookup
-from galeframe.runtime.workspace import materialize, scratch_folder
+from galeframe.runtime.files import FileSystem
+from galeframe.runtime.workspace import materialize, shared_folder
 
 BLOCK_BYTES = 4 * 2**20
 # ``segment`` and ``ordinal`` name an indexed row even if its id is null or repeated.
@@ -35,9 +36,14 @@ class Windows(NamedTuple):
 
 
 def scan_for_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
-    """Index the documents in the shared folder, and return the ``contamination`` that ``find_matches`` shows."""
-    index = build_phrase_index(documents, scratch_folder(documents.sparkSession, "phrase-index"))
-    return contamination(index, find_matches(index, benchmark, window, slop))
+    """The ``contamination`` that ``find_matches`` shows, through an index that is removed again afterwards.
+
+    That index is about as large as the corpus. To search for further benchmarks later, use ``build_phrase_index``.
+    """
+    shared = shared_folder(documents.sparkSession)
+    with FileSystem(documents.sparkSession, shared).staging_folder(shared) as folder:
+        index = build_phrase_index(documents, f"{folder}/phrase-index")
+        return materialize(contamination(index, find_matches(index, benchmark, window, slop)))
 
 
 def find_matches(

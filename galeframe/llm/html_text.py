@@ -20,6 +20,8 @@ from galeframe.llm.text import map_texts
 SIBLING_SHARE = 0.1
 # A line other than a paragraph or heading is navigation if at least this share of it is link text.
 LINK_SHARE = 0.7
+# Text counts this many times inside an article or main element, and again in the box of the page's headline.
+EMPHASIS = 4
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -44,9 +46,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     prose = np.array([max(len(line.text) - line.link_chars, 0) for line in page.lines], int) * eligible
     if not prose.any():
         return ""
+    container = _containers(page)
+    prose *= _emphasis(page, container, eligible)
     smoothed = smooth(prose / np.array([max(line.tags, 1) for line in page.lines]), sigma)
     is_content = smoothed >= min(cluster_threshold(smoothed), smoothed[prose > 0].max())
-    region = _region(page, prose * is_content)
+    region = _region(page, container, prose * is_content)
     chosen = [*_headline(page, region, eligible), *range(region.start, region.stop)]
     return "\n".join(page.lines[number].text for number in chosen if eligible[number] and not _is_link(page, number))
 
@@ -87,11 +91,31 @@ def _outside_furniture(page: Page) -> np.ndarray:
     return np.array([not (marked[line.element] or in_header[line.element]) for line in page.lines], bool)
 
 
-def _region(page: Page, content: np.ndarray) -> Element:
+def _containers(page: Page) -> list[int]:
+    """For each element, the nearest box around it: itself, unless it is a paragraph, a list or the like."""
+    container = [0] * len(page.elements)
+    for number, element in enumerate(page.elements):
+        container[number] = number if element.tag in CONTAINERS else container[element.parent]
+    return container
+
+
+def _emphasis(page: Page, container: list[int], eligible: np.ndarray) -> np.ndarray:
+    """A weight for each line, so that a short article outweighs a long comment or notice that nothing marks."""
+    depth, with_headline = np.zeros((2, len(page.lines) + 1), int)
+    for element in (element for element in page.elements if element.tag in ("article", "main")):
+        depth[element.start] += 1
+        depth[element.stop] -= 1
+    headlines = (one for one in page.elements if one.tag == "h1" and eligible[one.start : one.stop].any())
+    if headline := next(headlines, None):
+        box = page.elements[container[headline.parent]]
+        with_headline[box.start : box.stop] = 1
+    return EMPHASIS ** ((depth.cumsum() > 0) + with_headline)[:-1]
+
+
+def _region(page: Page, container: list[int], content: np.ndarray) -> Element:
     """The element around the most ``content``, which gives each line's characters in the content cluster."""
-    container, kinds, kind = [0] * len(page.elements), {}, [0] * len(page.elements)
+    kinds, kind = {}, [0] * len(page.elements)
     for number, element in enumerate(page.elements[1:], 1):
-        container[number] = number if element.tag in CONTAINERS else container[element.parent]
         kind[number] = kinds.setdefault((kind[element.parent], element.tag, element.classes), len(kinds) + 1)
     weights = Counter()
     for line, weight in zip(page.lines, content.tolist()):

@@ -21,30 +21,37 @@ from galeframe.llm.tokenizing import ID_BYTES, share_encoder
 from galeframe.operators.skew import task_count
 
 DOCUMENTS_PER_GROUP = 4096
+FULL_PIECE_GROUPS = 2**16
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 class TournamentTree:
-    """The free room of a row of bins. Each inner node holds the larger room of its two children."""
+    """The free room of a growing row of bins. Each inner node holds the larger room of its two children."""
 
-    def __init__(self, bins: int, capacity: int):
-        self._capacity = capacity
-        self._first_leaf = 1 << max(bins - 1, 0).bit_length()
-        self._room = [capacity] * (2 * self._first_leaf)
+    def __init__(self, capacity: int):
+        self._capacity, self._bins, self._room = capacity, 1, [capacity] * 2
 
     def put(self, size: int) -> tuple[int, int]:
         """Put an item into the leftmost bin with enough room, and return the bin and the item's offset in it."""
-        room, node = self._room, 1
-        if room[node] < size:
+        if size > self._capacity:
             raise ValueError(f"A piece of {size} tokens does not fit a sequence of {self._capacity}")
-        while node < self._first_leaf:
+        if self._room[1] < size:
+            self._double()
+        room, node = self._room, 1
+        while node < self._bins:
             node = 2 * node + (room[2 * node] < size)
-        place = node - self._first_leaf, self._capacity - room[node]
+        place = node - self._bins, self._capacity - room[node]
         room[node] -= size
         while node := node // 2:
             room[node] = max(room[2 * node], room[2 * node + 1])
         return place
 
+    def _double(self) -> None:
+        leaves = self._room[self._bins :] + [self._capacity] * self._bins
+        self._bins, self._room = len(leaves), [0] * len(leaves) + leaves
+        for node in reversed(range(1, self._bins)):
+            self._room[node] = max(self._room[2 * node], self._room[2 * node + 1])
+
 
 def pack_documents(documents: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
     """The placed pieces of all documents, with their ids."""
@@ -72,17 +79,17 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) -
     A seeded hash deals the pieces into ``groups`` that are packed independently, longest piece first. Equally
     long pieces go by ``doc_id`` and ``start``, so the layout does not depend on the partitioning. Sequence ids
     are unique but not consecutive: the group is in the upper 32 bits.
+
+    Spark sorts the pieces and tasks stream them, holding only the tree. Pieces that fill a sequence need no
+    partner and are dealt more widely, so that a few huge documents are spread as well.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(groups))
-    dealt = pieces.withColumn("sequence_id", F.shiftleft(group, 32))
-    schema = dealt.withColumn("offset", F.lit(0).cast("long")).schema.toNullable()
-    by_group = dealt.repartition(task_count(pieces.sparkSession), "sequence_id").groupBy("sequence_id")
-
-    def pack(group: pa.Table) -> pa.Table:
-        return _first_fit_decreasing(group, capacity)
-
-    return by_group.applyInArrow(pack, schema)
+    choices = F.when(F.col("length") == capacity, max(groups, FULL_PIECE_GROUPS)).otherwise(groups)
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), choices)
+    dealt = pieces.withColumns({"sequence_id": F.shiftleft(group, 32), "offset": F.lit(0).cast("long")})
+    by_group = dealt.repartition(task_count(pieces.sparkSession), "sequence_id")
+    decreasing = by_group.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
+    return decreasing.mapInArrow(partial(_first_fit, capacity=capacity), dealt.schema.toNullable())
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -125,10 +132,13 @@ def _cut(batches: Iterator[pa.RecordBatch], *, encoder: Broadcast, capacity: int
             )
 
 
-def _first_fit_decreasing(pieces: pa.Table, capacity: int) -> pa.Table:
-    pieces = pieces.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-    bins = TournamentTree(pieces.num_rows, capacity)
-    number, offset = np.array([bins.put(size) for size in pieces["length"].to_numpy().tolist()]).T
-    sequence_id = pieces["sequence_id"].to_numpy() + number
-    unplaced = pieces.drop_columns("sequence_id")
-    return unplaced.append_column("sequence_id", pa.array(sequence_id)).append_column("offset", pa.array(offset))
+def _first_fit(batches: Iterator[pa.RecordBatch], *, capacity: int) -> Iterator[pa.RecordBatch]:
+    group = bins = None
+    for batch in batches:
+        places = []
+        for first_id, size in zip(batch["sequence_id"].to_pylist(), batch["length"].to_pylist()):
+            if first_id != group:
+                group, bins = first_id, TournamentTree(capacity)
+            number, offset = bins.put(size)
+            places.append((first_id + number, offset))
+        yield pa.record_batch([*batch.columns[:-2], *np.array(places, np.int64).T], batch.schema.names)

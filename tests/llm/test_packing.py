@@ -25,7 +25,7 @@ def sequence_lengths(pieces: list[dict]) -> list[int]:
 @settings(max_examples=100)
 @given(st.lists(st.integers(1, 20), max_size=60))
 def test_the_tree_finds_the_first_bin_that_fits(sizes):
-    tree, used = TournamentTree(len(sizes), 20), [0] * len(sizes)
+    tree, used = TournamentTree(20), [0] * len(sizes)
     for size in sizes:
         first = next(number for number, taken in enumerate(used) if taken + size <= 20)
         assert tree.put(size) == (first, used[first])
@@ -34,7 +34,7 @@ def test_the_tree_finds_the_first_bin_that_fits(sizes):
 
 def test_an_oversized_piece_is_refused():
     with pytest.raises(ValueError, match="does not fit"):
-        TournamentTree(2, 10).put(11)
+        TournamentTree(10).put(11)
 
 
 def test_odd_documents_lose_no_id(spark):

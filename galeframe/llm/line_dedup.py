@@ -73,15 +73,16 @@ class LineIndex:
         lines = _line_rows(documents, min_chars).filter("is_first").groupBy("low", "high")
         tallies = materialize(lines.agg(F.count("*").alias("documents"), F.max("owner").alias("keeper")))
         index = cls(folder, max(math.ceil(tallies.count() / shard_keys), 1), min_chars)
-        dealt = tallies.withColumn("shard", index.shard_column()).repartition(index.shards, "shard")
-        schema = f"shard long, level_bounds array<long>, words binary, {', '.join(f'{name} binary' for name in ENTRY)}"
+        sharded = tallies.withColumn("shard", index.shard_column())
+        dealt = sharded.repartitionById(index.shards, "shard")
+        schema = f"shard int, level_bounds array<long>, words binary, {', '.join(f'{name} binary' for name in ENTRY)}"
         # Rows are large, so small row groups keep the memory of writers and readers low.
         options = {"parquet.block.row.count.limit": "1", "compression": "none"}
         dealt.groupBy("shard").applyInArrow(_build_shard, schema).write.options(**options).parquet(folder)
         return index
 
     def shard_column(self) -> Column:
-        return F.pmod("low", F.lit(self.shards))
+        return F.pmod("low", F.lit(self.shards)).cast("int")
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(literal_path(self.folder))
@@ -222,7 +223,7 @@ def _build_shard(tallies: pa.Table) -> pa.Table:
         "keepers": tallies["keeper"].to_numpy(),
     }
     arrays = {name: values[by_slot].astype(ENTRY[name]).tobytes() for name, values in entries.items()}
-    head = {"shard": tallies["shard"][0].as_py(), "level_bounds": perfect.level_bounds}
+    head = {"shard": tallies["shard"][0], "level_bounds": perfect.level_bounds}
     return pa.Table.from_pylist([head | {"words": perfect.words.tobytes()} | arrays])
 
 

@@ -47,7 +47,7 @@ class HashFamily:
         tables = math.log1p(-recall) / math.log1p(-(_collision_chance(WIDTH_RATIO) ** projections))
         return cls(math.ceil(tables), projections, width)
 
-    def buckets(self, vectors: pa.Array) -> pa.Array:
+    def buckets(self, vectors: pa.Array) -> np.ndarray:
         """Each vector's bucket in every table. Vectors of each length have their own projections."""
         sizes = pc.list_value_length(vectors).to_numpy()
         buckets = np.zeros((len(vectors), self.tables), np.uint64)
@@ -57,7 +57,7 @@ class HashFamily:
             for _ in range(self.projections):
                 position = unit @ random.normal(size=(size, self.tables)) / self.width + random.random(self.tables)
                 buckets[rows] = scramble(buckets[rows] + np.floor(position).astype(np.int64).view(np.uint64) + 2**32)
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * self.tables, buckets.astype(np.int32).ravel())
+        return buckets.astype(np.int32)
 
 
 def embedding_components(
@@ -110,42 +110,36 @@ def _neighbours(nodes: DataFrame, threshold: float, recall: float, bucket_rows:
     family = HashFamily.sized_for(nodes.count(), threshold, recall, bucket_rows)
 
     def hash_vectors(vectors: pa.Array) -> pa.Array:
-        return family.buckets(vectors)
-
-    hashed = nodes.select("node", "copies", "vector", F.arrow_udf(hash_vectors, "array<int>")("vector").alias("all"))
-    entries = hashed.select("*", F.posexplode_outer("all").alias("table", "bucket")).select(
-        "bucket",
-        "table",
-        F.size("vector").alias("size"),
-        "node",
-        "copies",
-        "vector",
-        F.slice("all", 1, F.col("table")).alias("earlier"),
-    )
-    check = partial(_check_cosines, threshold=threshold)
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * family.tables, family.buckets(vectors).ravel())
+
+    buckets = F.posexplode_outer(F.arrow_udf(hash_vectors, "array<int>")("vector")).alias("table", "bucket")
+    entries = nodes.select("node", "copies", "vector", F.size("vector").alias("size"), buckets)
+    check = partial(_check_cosines, family=family, threshold=threshold)
     schema = "node long, other long, partners long"
     return compare_in_buckets(entries, ["bucket", "table", "size"], 4 * bucket_rows, check, schema)
 
 
-def _check_cosines(tile: Tile, *, threshold: float) -> pa.RecordBatch:
-    """Links are counted where they are found, and only in the first table in which the pair shares a bucket."""
-    nodes, copies = tile.rows["node"].to_numpy(), tile.rows["copies"].to_numpy()
-    unit = _unit_rows(tile.rows["vector"])
-    earlier = tile.rows["earlier"].flatten().to_numpy().reshape(len(nodes), tile.rows["table"][0].as_py())
+def _check_cosines(tile: Tile, *, family: HashFamily, threshold: float) -> pa.RecordBatch:
+    """Links are counted where they are found, and only in the first table in which the pair shares a bucket.
+
+    The few linked vectors are hashed again for that, which is cheaper than shuffling all buckets with every copy.
+    """
+    nodes, copies, vectors = tile.rows["node"].to_numpy(), tile.rows["copies"].to_numpy(), tile.rows["vector"]
+    unit, table = _unit_rows(vectors), tile.rows["table"][0].as_py()
+    earlier, is_hashed = np.zeros((table, len(nodes)), np.int32), np.zeros(len(nodes), bool)
     forest, partners = LocalForest(len(nodes)), np.zeros(len(nodes), np.int64)
     step = max(COSINES_PER_STEP // len(nodes), 1)
     for start in range(0, tile.left.stop, step):
         first_right = max(tile.right.start, start + 1)
         one, other = np.nonzero(unit[tile.left][start : start + step] @ unit[first_right:].T >= threshold)
-        one, other = one + start, other + first_right
-        is_new = one < other
-        for buckets in earlier.T:
-            one, other = one[is_new], other[is_new]
-            is_new = buckets[one] != buckets[other]
-        one, other = one[is_new], other[is_new]
-        np.add.at(partners, one, copies[other])
-        np.add.at(partners, other, copies[one])
-        forest.link(one, other)
+        pairs = np.stack([one + start, other + first_right])
+        pairs = pairs[:, pairs[0] < pairs[1]]
+        if table and len(fresh := np.unique(pairs[~is_hashed[pairs]])):
+            earlier[:, fresh], is_hashed[fresh] = family.buckets(vectors.take(fresh))[:, :table].T, True
+        for buckets in earlier:
+            pairs = pairs[:, buckets[pairs[0]] != buckets[pairs[1]]]
+        np.add.at(partners, pairs.ravel(), copies[pairs[::-1]].ravel())
+        forest.link(*pairs)
     return pa.record_batch({"node": nodes, "other": forest.smallest(nodes), "partners": partners}).filter(partners > 0)
 
 

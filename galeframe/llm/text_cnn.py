@@ -20,8 +20,9 @@ from galeframe.llm.training import Sample, sigmoid
 # Embedding row 0 stays zero. It stands for padding and for unknown buckets.
 BLANK = 0
 WINDOWS_PER_STEP = 8192
-BLAME_PASSES = 12
+BLAME_PASSES = 25
 BLAME_SCALE = 3
+KEPT_BACK_EVERY = 4
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,10 @@ def fit_network(sample: Sample, settings: NetworkSettings = NetworkSettings()) -
     """Fit on a ``labelled_sample``. Unless it has both labels, every score is the smoothed share of label 1."""
     if not sample.has_both_classes:
         return TextNetwork(np.empty(0, np.int64), np.empty(0), sample.prior_logit, settings)
-    network = TextNetwork(*_bucket_blame(sample, settings), sample.prior_logit, settings)
+    # Some clean texts are kept back from the estimate, so that the network meets words that were blamed by chance.
+    estimates = (sample.labels == 1) | (np.arange(len(sample.labels)) % KEPT_BACK_EVERY > 0)
+    blamed = _bucket_blame(sample.texts.filter(estimates), sample.labels[estimates], settings)
+    network = TextNetwork(*blamed, sample.prior_logit, settings)
     examples = [
         rows[start:stop]
         for rows, bounds in (network.embedding_rows(texts) for _, texts in text_slices(sample.texts))
@@ -121,20 +125,21 @@ def _word_buckets(texts: pa.LargeBinaryArray, settings: NetworkSettings) -> tupl
     return (hashes >> (64 - settings.hash_bits)).view(np.int64), encoded.indices.to_numpy(), words.bounds
 
 
-def _bucket_blame(sample: Sample, settings: NetworkSettings) -> tuple[np.ndarray, np.ndarray]:
+def _bucket_blame(texts: pa.LargeBinaryArray, labels: np.ndarray, settings: NetworkSettings) -> tuple[np.ndarray, ...]:
     """The buckets to embed, and for each the estimated chance that it alone gives a text label 1.
 
     That chance is the first coordinate of the initial embeddings. Max pooling passes gradients to few words, so
     from a purely random start it would learn rare words by heart before it found the telling ones. The estimate
     is that of a noisy-or model, by expectation maximisation: a word loses its blame to better explanations.
     """
-    bits, uses = settings.hash_bits, []
-    for rows, texts in text_slices(sample.texts):
-        buckets, index, bounds = _word_buckets(texts, settings)
-        uses.append(np.unique_counts((rows.start + owners(bounds))[:, None] << bits | buckets[index]).values)
-    uses = np.concatenate(uses)
-    buckets, users = np.unique_counts(uses % 2**bits)
-    text, used = np.divmod(uses[sample.labels[uses >> bits] == 1], 2**bits)
+    bits, uses, positive_uses = settings.hash_bits, [], []
+    for rows, part in text_slices(texts):
+        buckets, index, bounds = _word_buckets(part, settings)
+        pairs = np.unique_counts((rows.start + owners(bounds))[:, None] << bits | buckets[index]).values
+        uses.append((pairs % 2**bits).astype(np.min_scalar_type(2**bits - 1)))
+        positive_uses.append(pairs[labels[pairs >> bits] == 1])
+    buckets, users = np.unique_counts(np.concatenate(uses))
+    buckets, (text, used) = buckets.astype(np.int64), np.divmod(np.concatenate(positive_uses), 2**bits)
     bucket, causes = buckets.searchsorted(used), np.full(len(used), 0.5)
     for _ in range(BLAME_PASSES):
         blame = np.bincount(bucket, causes, len(buckets)) / (users + 1)

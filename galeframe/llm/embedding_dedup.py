@@ -6,7 +6,7 @@ grows, and more hash tables keep the chance of finding a pair at the threshold c
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from galeframe.llm.arrays import scramble
 from galeframe.llm.components import LocalForest, component_ids
 from galeframe.llm.tiles import Tile, compare_in_buckets
+from galeframe.operators.projection import union_all
 from galeframe.operators.skew import Lookup, lookup_join
 from galeframe.runtime.workspace import materialize
 
@@ -37,6 +38,7 @@ class HashFamily:
     projections: int
     width: float
     seed: int = 42
+    _by_size: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float, bucket_rows: int) -> Self:
@@ -47,21 +49,32 @@ class HashFamily:
         tables = math.log1p(-recall) / math.log1p(-(_collision_chance(WIDTH_RATIO) ** projections))
         return cls(math.ceil(tables), projections, width)
 
-    def buckets(self, vectors: pa.Array) -> np.ndarray:
-        """Each vector's bucket in every table. Vectors of each length have their own projections."""
+    def buckets(self, vectors: pa.Array, tables: range) -> np.ndarray:
+        """Each vector's bucket in each of some tables. Vectors of each length have their own projections."""
         sizes = pc.list_value_length(vectors).to_numpy()
-        buckets = np.zeros((len(vectors), self.tables), np.uint64)
-        for size in np.unique(sizes):
-            random, rows = np.random.default_rng([self.seed, size]), sizes == size
-            unit = _unit_rows(vectors.filter(rows))
-            for _ in range(self.projections):
-                position = unit @ random.normal(size=(size, self.tables)) / self.width + random.random(self.tables)
-                buckets[rows] = scramble(buckets[rows] + np.floor(position).astype(np.int64).view(np.uint64) + 2**32)
+        buckets = np.zeros((len(vectors), len(tables)), np.uint64)
+        for size in np.unique(sizes).tolist():
+            unit, own = _unit_rows(vectors.filter(sizes == size)), np.uint64(0)
+            for directions, shifts in zip(*(part[..., tables.start : tables.stop] for part in self._drawn(size))):
+                own = scramble(own + (np.floor(unit @ directions + shifts) + 2**32).astype(np.uint64))
+            buckets[sizes == size] = own
         return buckets.astype(np.int32)
 
+    def _drawn(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The directions and shifts of all projections, in units of ``width``. The last axis is the table."""
+        if size not in self._by_size:
+            random = np.random.default_rng([self.seed, size])
+            directions = random.normal(size=(self.projections, size, self.tables)) / self.width
+            self._by_size[size] = directions, random.random((self.projections, self.tables))
+        return self._by_size[size]
+
 
 def embedding_components(
-    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.995, bucket_rows: int = BUCKET_ROWS
+    vectors: DataFrame,
+    threshold: float = 0.9,
+    recall: float = 0.995,
+    bucket_rows: int = BUCKET_ROWS,
+    tables_per_pass: int = 16,
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links`` and ``component_id``.
 
@@ -72,6 +85,8 @@ def embedding_components(
     Equal vectors, repeated rows included, are always linked and are searched as one. Vectors of different
     lengths are never linked. One that is null, empty or zero, or holds a null or non-finite component, has no
     links. An empty table gives no rows.
+
+    A vector is shuffled once per hash table. ``tables_per_pass`` bounds the size of any one of these shuffles.
     """
     members = _with_digests(vectors)
     distinct = members.dropna(subset="digest").groupBy("digest", "vector").agg(
@@ -79,7 +94,9 @@ def embedding_components(
     )
     numbered = distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
     nodes = materialize(numbered)
-    found = materialize(_neighbours(nodes, threshold, recall, bucket_rows))
+    family = HashFamily.sized_for(nodes.count(), threshold, recall, bucket_rows)
+    passes = (range(family.tables)[start:][:tables_per_pass] for start in range(0, family.tables, tables_per_pass))
+    found = union_all(*(_neighbours(nodes, family, tables, threshold, 4 * bucket_rows) for tables in passes))
 
     components = component_ids(nodes.drop("vector"), found.select("node", "other"))
     partners = Lookup(found.groupBy("node").agg(F.sum("partners").alias("partners")), ["node"], unique_facts=True)
@@ -105,18 +122,19 @@ def _with_digests(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("digest", F.when(is_finite & has_direction, digest))
 
 
-def _neighbours(nodes: DataFrame, threshold: float, recall: float, bucket_rows: int) -> DataFrame:
+def _neighbours(nodes: DataFrame, family: HashFamily, tables: range, threshold: float, block_rows: int) -> DataFrame:
     """For each tile and linked ``node``: how many ``partners`` it has there, and an ``other`` node that they reach."""
-    family = HashFamily.sized_for(nodes.count(), threshold, recall, bucket_rows)
 
     def hash_vectors(vectors: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * family.tables, family.buckets(vectors).ravel())
+        buckets = family.buckets(vectors, tables)
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(tables), buckets.ravel())
 
     buckets = F.posexplode_outer(F.arrow_udf(hash_vectors, "array<int>")("vector")).alias("table", "bucket")
     entries = nodes.select("node", "copies", "vector", F.size("vector").alias("size"), buckets)
+    entries = entries.withColumn("table", F.col("table") + tables.start)
     check = partial(_check_cosines, family=family, threshold=threshold)
     schema = "node long, other long, partners long"
-    return compare_in_buckets(entries, ["bucket", "table", "size"], 4 * bucket_rows, check, schema)
+    return materialize(compare_in_buckets(entries, ["bucket", "table", "size"], block_rows, check, schema))
 
 
 def _check_cosines(tile: Tile, *, family: HashFamily, threshold: float) -> pa.RecordBatch:
@@ -135,7 +153,7 @@ def _check_cosines(tile: Tile, *, family: HashFamily, threshold: float) -> pa.Re
         pairs = np.stack([one + start, other + first_right])
         pairs = pairs[:, pairs[0] < pairs[1]]
         if table and len(fresh := np.unique(pairs[~is_hashed[pairs]])):
-            earlier[:, fresh], is_hashed[fresh] = family.buckets(vectors.take(fresh))[:, :table].T, True
+            earlier[:, fresh], is_hashed[fresh] = family.buckets(vectors.take(fresh), range(table)).T, True
         for buckets in earlier:
             pairs = pairs[:, buckets[pairs[0]] != buckets[pairs[1]]]
         np.add.at(partners, pairs.ravel(), copies[pairs[::-1]].ravel())

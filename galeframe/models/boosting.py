@@ -46,18 +46,19 @@ def grow_tree(
     cells, cell_line, cell_code = cells + starts, lines.repeat(sizes), np.arange(width) - starts.repeat(sizes)
     weights = [values[used].repeat(len(lines)) for values in (residual * rows, rows)]
 
-    tree, node, settled = leaves(np.zeros(1), np.zeros(1)), np.zeros(len(codes), np.intp), 0
+    tree, node, is_open = leaves(np.zeros(1), np.zeros(1)), np.zeros(len(codes), np.intp), np.ones(1, bool)
     for _ in range(job["max_depth"]):
-        # Examples in leaves of earlier levels share slot 0, which is left out.
-        slot = np.maximum(node[used] - settled + 1, 0)
-        occupied, sums = _sum_by((cells + width * slot[:, None]).ravel(), *weights, skipped=width)
-        slot = occupied // width
+        # Leaves that cannot split share slot 0, which is left out.
+        offset = (width * is_open * is_open.cumsum())[node[used]]
+        occupied, sums = _sum_by((cells + offset[:, None]).ravel(), *weights, skipped=width)
+        slot, settled = occupied // width, len(tree.value)
         cell = occupied - slot * width
-        histogram, settled = Histogram(slot + settled - 1, cell_line[cell], cell_code[cell], sums), len(tree.value)
+        histogram = Histogram(is_open.nonzero()[0][slot - 1], cell_line[cell], cell_code[cell], sums)
         tree = split_leaves(tree, histogram, drawn, job)
-        if len(tree.value) == settled:
+        node, is_open = _one_level_down(tree, node, codes), tree.cover >= 2 * job["min_child_weight"]
+        is_open[:settled] = False
+        if not is_open.any():
             break
-        node = _one_level_down(tree, node, codes)
     return tree, node
 
 

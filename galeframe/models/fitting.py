@@ -167,6 +167,7 @@ def _fit_in_tasks(examples: DataFrame, jobs: DataFrame, keys: list[str], patienc
     schema = StructType([*examples.select(*keys).schema, *StructType.fromDDL(TREE_SCHEMA)]).toNullable()
     fit = partial(_fit_one_key, schema=to_arrow_schema(schema), patience=patience)
     tasks = task_count(examples.sparkSession, per_core=4)
+    # Both sides derive from one table. Renewing their columns lets Spark tell them apart.
     left, right = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (examples, jobs))
     return left.cogroup(right).applyInArrow(fit, schema)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from galeframe.functions.names import column
-from galeframe.runtime.workspace import materialize
+from galeframe.runtime.workspace import materialize, materialize_and_sum
 
 TASK_ROWS_SETTING = "spark.galeframe.taskRows"
 BROADCAST_ROWS_SETTING = "spark.galeframe.broadcastRows"
@@ -126,10 +126,9 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], unique_facts: bool = False):
-        self.rows = materialize(rows)
         self.keys = list(keys)
         row_bytes = sum(_bytes_of(column(field.name), field.dataType) for field in rows.schema)
-        self.size, self._bytes = self.rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+        self.rows, (self.size, self._bytes) = materialize_and_sum(rows, F.lit(1), row_bytes)
         self._unique_facts = unique_facts
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:

@@ -7,7 +7,8 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,6 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _without_runaway_estimate(rows.checkpoint())
 
 
+def materialize_and_sum(rows: DataFrame, *values: Column) -> tuple[DataFrame, list[int]]:
+    """``materialize``, and the sums of some whole numbers over the rows, taken in the same job."""
+    observed = rows.observe("sums", *(F.zeroifnull(F.sum(value)) for value in values))
+    stored = materialize(observed)
+    sums = observed._jdf.queryExecution().observedMetrics().apply("sums")
+    return stored, [sums.getLong(place) for place in range(len(values))]
+
+
 def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
     """Drop the size estimate that a checkpoint inherits from its plan, once that is beyond any real size.
 

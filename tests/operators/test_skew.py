@@ -1,10 +1,18 @@
 """Size checks, salted joins and total orders."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from galeframe.operators.ordering import priority_sort, with_position
-from galeframe.operators.skew import BROADCAST_BYTES_SETTING, find_hot_keys, key_sizes, lookup_join, salt_hot_keys
+from galeframe.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    Lookup,
+    find_hot_keys,
+    key_sizes,
+    lookup_join,
+    salt_hot_keys,
+)
 from tests.support.frames import frame, physical_plan, session_settings, tuples, values
 
 FACTS = [(row, 0 if row < 400 else row // 20) for row in range(600)] + [(600, None)]
@@ -30,6 +38,16 @@ def test_a_small_lookup_is_broadcast(facts, lookup):
     assert "BroadcastHashJoin" in physical_plan(lookup_join(facts, lookup, ["key"]))
 
 
+def test_a_lookup_counts_each_row_once_although_tasks_fail(lookup):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    assert Lookup(lookup.mapInArrow(fail_at_first, lookup.schema), ["key"]).size == 25
+    assert Lookup(lookup.filter("key < 0").distinct(), ["key"]).size == Lookup(lookup.limit(0), ["key"]).size == 0
+
+
 @pytest.mark.parametrize("wide", ["repeat(name, 40)", "struct(array(sequence(0, 30)))", "map(1, sequence(0, 30))"])
 def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, facts, lookup, wide):
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "2000"}):

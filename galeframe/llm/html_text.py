@@ -48,9 +48,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     container = _containers(page)
     prose *= _emphasis(page, container, eligible)
-    smoothed = smooth(prose / np.array([max(line.tags, 1) for line in page.lines]), sigma)
-    is_content = smoothed >= min(cluster_threshold(smoothed), smoothed[prose > 0].max())
-    region = _region(page, container, prose * is_content)
+    ratios = prose / np.array([max(line.tags, 1) for line in page.lines])
+    smoothed = smooth(ratios, sigma)
+    threshold = min(cluster_threshold(smoothed), smoothed[prose > 0].max())
+    region = _region(page, container, prose * (smoothed >= threshold))
+    eligible &= ~_in_teasers(page, container, region, ratios >= threshold)
     chosen = [*_headline(page, region, eligible), *range(region.start, region.stop)]
     return "\n".join(page.lines[number].text for number in chosen if eligible[number] and not _is_link(page, number))
 
@@ -134,6 +136,15 @@ def _region(page: Page, container: list[int], content: np.ndarray) -> Element:
     return next(element for element in path if all(_holds(element, part) for part in parts))
 
 
+def _in_teasers(page: Page, container: list[int], region: Element, is_dense: np.ndarray) -> np.ndarray:
+    """For each line, whether it lies in a box inside the region that has links, and whose class has no dense line."""
+    boxes = [container[line.element] for line in page.lines]
+    of_prose = {page.elements[box].classes for box, dense in zip(boxes, is_dense) if dense}
+    linked = {box: page.elements[box] for box, line in zip(boxes, page.lines) if line.link_chars}
+    inner = {box for box, one in linked.items() if one.tag == "div" and one is not region and _holds(region, one)}
+    return np.array([box in inner and page.elements[box].classes not in of_prose for box in boxes], bool)
+
+
 def _headline(page: Page, region: Element, eligible: np.ndarray) -> list[int]:
     """The last line before the region if it is a top-level heading and the region has none of its own."""
     before = np.flatnonzero(eligible[: region.start])[-1:].tolist()

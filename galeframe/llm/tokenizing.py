@@ -2,17 +2,18 @@
 
 import os
 import string
-from collections.abc import Iterable
-from itertools import batched, pairwise
+from collections.abc import Container
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from galeframe.llm.arrays import cut_bytes, joined_bytes
+from galeframe.llm.arrays import bounds_of, cut_bytes, joined_bytes
 from galeframe.llm.sharing import share
 
 ID_TYPE = np.dtype("<u4")
@@ -20,11 +21,17 @@ ID_BYTES = ID_TYPE.itemsize
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHED_CHUNKS = 1_000_000
 LONGEST_CACHED_CHUNK = 32
-CHUNKS_PER_CALL = 256
+CHUNKS_PER_RUN = 64
 
-_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
-# First bytes of UTF-8 sequences, without those that can begin a white space character.
-_LEAD_BYTES = bytes(byte for byte in range(0xC3, 0xF5) if byte not in (0xE1, 0xE2, 0xE3))
+
+def _table(values: Container[int]) -> bytes:
+    return bytes(byte in values for byte in range(256))
+
+
+_ALPHANUMERIC = _table((string.ascii_letters + string.digits).encode())
+_WHITE_SPACE = _table(string.whitespace.encode())
+# ASCII letters and digits, and the first bytes of UTF-8 sequences that cannot be white space.
+_WORD_STARTS = _table({*(string.ascii_letters + string.digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)})
 
 
 class Encoder:
@@ -38,21 +45,46 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._end_id = tokenizer, end_id
-        self._may_cut = _keeps_words_apart(tokenizer)
+        self._token_sizes = _token_sizes(tokenizer) if _keeps_words_apart(tokenizer) else None
         added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        self._word_enders = set((string.punctuation + string.whitespace).encode()) - set(added.encode())
+        self._word_enders = _table(set((string.punctuation + string.whitespace).encode()) - set(added.encode()))
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text's ids in it."""
+        texts = _well_formed(texts)
+        ids, bounds = self._encode_whole(texts) if self._token_sizes is None else self._encode_by_chunks(texts)
+        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _encode_whole(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        strings = texts.cast(pa.large_string()).to_pylist()
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
+
+    def _encode_by_chunks(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = joined_bytes(texts)
-        cuts = self._cuts(data, text_bounds) if self._may_cut else np.unique(text_bounds)
+        cuts = self._cuts(data, text_bounds)
         chunks = cut_bytes(data, cuts).dictionary_encode()
-        distinct = self._encode_distinct(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        encoded, chunk_bounds = joined_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
-        bounds = chunk_bounds[cuts.searchsorted(text_bounds)] // ID_BYTES
-        ids = np.insert(np.frombuffer(encoded, ID_TYPE), bounds[1:], self._end_id)
-        return ids, bounds + np.arange(len(bounds))
+        distinct = pa.array(list(map(self._cache.get, _listed(chunks.dictionary))), pa.large_binary())
+        fresh = self._encode_fresh(chunks.dictionary.filter(distinct.is_null()))
+        encoded, bounds = joined_bytes(pc.replace_with_mask(distinct, distinct.is_null(), fresh).take(chunks.indices))
+        return np.frombuffer(encoded, ID_TYPE), bounds[cuts.searchsorted(text_bounds)] // ID_BYTES
+
+    def _encode_fresh(self, chunks: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Encode and cache new chunks. A blank and a word start a piece after anything, so these go in long runs."""
+        data, bounds = joined_bytes(chunks)
+        first, second = (np.frombuffer(data, np.uint8).take(bounds[:-1] + place, mode="clip") for place in (0, 1))
+        continues_run = (first == ord(" ")) & _among(second.tobytes(), _WORD_STARTS) & (np.diff(bounds) > 1)
+        continues_run[::CHUNKS_PER_RUN] = False
+        ids, _ = self._encode_whole(cut_bytes(data, bounds[np.append(~continues_run, True)]))
+        encoded = cut_bytes(ids, bounds_of(self._token_sizes[ids]).searchsorted(bounds) * ID_BYTES)
+        # Frequent chunks turn up early, so a full cache simply keeps what it has.
+        if len(self._cache) < CACHED_CHUNKS:
+            is_short = np.diff(bounds) <= LONGEST_CACHED_CHUNK
+            self._cache.update(zip(_listed(chunks.filter(is_short)), _listed(encoded.filter(is_short))))
+        return encoded
 
     def _cuts(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
         """Places where the byte-level pattern starts a new piece, whatever lies further to the left or right.
@@ -60,30 +92,15 @@ class Encoder:
         It does so after a run of ASCII letters and digits, and at the last white space before a word. That white
         space belongs to the word if it is a blank, and is a piece of its own otherwise.
         """
-        starts_word = np.append(_among(data, _ALPHANUMERIC + _LEAD_BYTES), False)
+        starts_word = np.append(_among(data, _WORD_STARTS), False)
         starts_word[text_bounds] = False
-        leads_word = _among(data, string.whitespace.encode()) & starts_word[1:]
+        leads_word = _among(data, _WHITE_SPACE) & starts_word[1:]
         is_cut = np.append(leads_word, True)
         is_cut[1:] |= leads_word & (np.frombuffer(data, np.uint8) != ord(" "))
         is_cut[1:-1] |= _among(data, _ALPHANUMERIC)[:-1] & _among(data, self._word_enders)[1:]
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_distinct(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._cache.get, chunks))
-        for numbers in batched([number for number, ids in enumerate(encoded) if ids is None], CHUNKS_PER_CALL):
-            texts = [chunks[number].decode(errors="replace") for number in numbers]
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)) * ID_BYTES
-            # Frequent chunks turn up early, so a full cache simply keeps what it has.
-            longest = LONGEST_CACHED_CHUNK if len(self._cache) < CACHED_CHUNKS else 0
-            for number, (start, stop) in zip(numbers, pairwise(bounds.tolist())):
-                encoded[number] = ids[start:stop]
-                if len(chunks[number]) <= longest:
-                    self._cache[chunks[number]] = encoded[number]
-        return encoded
-
 
 def share_encoder(spark: SparkSession, end_id: int, path: str | None = None) -> Broadcast:
     """Send an ``Encoder`` to the executors, where each Python worker keeps its cache from task to task.
@@ -94,8 +111,28 @@ def share_encoder(spark: SparkSession, end_id: int, path: str | None = None) ->
     return share(spark, Encoder(Tokenizer.from_file(str(file)), end_id))
 
 
-def _among(data: bytes, values: Iterable[int]) -> np.ndarray:
-    return np.frombuffer(data.translate(np.isin(np.arange(256), list(values)).tobytes()), bool)
+def _among(data: bytes, table: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(table), bool)
+
+
+def _listed(values: pa.LargeBinaryArray) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _well_formed(texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    """The texts with the replacement character for any bytes that are not UTF-8."""
+    try:
+        texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in _listed(texts)], pa.large_binary())
+    return texts
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -109,4 +146,5 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         or token.content.split() != [token.content]
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    return is_plain and tokenizer.normalizer is None and not has_odd_added_token
+    has_all_bytes = None not in map(tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
+    return is_plain and has_all_bytes and tokenizer.normalizer is None and not has_odd_added_token

@@ -1,4 +1,5 @@
 import zlib
+from functools import cache
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -22,11 +23,22 @@ from tests.support.frames import tuples
 AWKWARD_PARTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000'.|<a1é漢😀", "  ", "\n\n", "'s", "'ll", "the", "<|endoftext|>"]
 
 
+@cache
+def encoder(name: str) -> Encoder:
+    return Encoder(tokenizer(name), end_id=7)
+
+
+def test_bytes_that_are_not_utf8_are_replaced():
+    # Text corrupted on purpose for the test.
+    ids, _ = encoder("byte_bpe_50k.json").encode(pa.array([b"a \xff\xc3 b"], pa.large_binary()))
+    assert ids.tolist() == token_ids("a \ufffd\ufffd b", 7)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=25).map("".join), min_size=1, max_size=6))
 def test_encoding_by_chunks_equals_encoding_whole_texts(name, texts):
-    ids, bounds = Encoder(tokenizer(name), 7).encode(as_utf8(pa.array(texts)))
+    ids, bounds = encoder(name).encode(as_utf8(pa.array(texts)))
     expected = [[*tokenizer(name).encode(text, add_special_tokens=False).ids, 7] for text in texts]
     assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == expected
 

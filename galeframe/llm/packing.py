@@ -21,7 +21,8 @@ from galeframe.llm.tokenizing import ID_BYTES, share_encoder
 from galeframe.operators.skew import task_count
 
 DOCUMENTS_PER_GROUP = 4096
-FULL_PIECE_GROUPS = 2**16
+# At most this many full pieces of a document stay in its group; further ones are dealt over this many groups.
+GROUPED_PIECES, SURPLUS_GROUPS = 16, 2**16
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -76,18 +77,19 @@ def cut_documents(documents: DataFrame, capacity: int, end_id: int, tokenizer_pa
 def place_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) -> DataFrame:
     """Add, or replace, each piece's ``sequence_id`` and its ``offset`` there. Offsets leave no gaps.
 
-    A seeded hash deals the pieces into ``groups`` that are packed independently, longest piece first. Equally
+    A seeded hash deals the documents into ``groups`` that are packed independently, longest piece first. Equally
     long pieces go by ``doc_id`` and ``start``, so the layout does not depend on the partitioning. Sequence ids
     are unique but not consecutive: the group is in the upper 32 bits.
 
-    Spark sorts the pieces and tasks stream them, holding only the tree. Pieces that fill a sequence need no
-    partner and are dealt more widely, so that a few huge documents are spread as well.
+    Spark sorts the pieces and tasks stream them, holding only the tree. A huge document would still overload its
+    group, so its later full pieces, which need no partner, are dealt over many more.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    choices = F.when(F.col("length") == capacity, max(groups, FULL_PIECE_GROUPS)).otherwise(groups)
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), choices)
+    pieces, tasks = pieces.drop("sequence_id", "offset"), task_count(pieces.sparkSession)
+    is_surplus = (F.col("length") == capacity) & (F.col("start") >= GROUPED_PIECES * capacity)
+    anywhere = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(max(groups, SURPLUS_GROUPS)))
+    group = F.when(is_surplus, anywhere).otherwise(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(groups)))
     dealt = pieces.withColumns({"sequence_id": F.shiftleft(group, 32), "offset": F.lit(0).cast("long")})
-    by_group = dealt.repartition(task_count(pieces.sparkSession), "sequence_id")
+    by_group = dealt.repartitionById(tasks, F.shiftright("sequence_id", 32).cast("int"))
     decreasing = by_group.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
     return decreasing.mapInArrow(partial(_first_fit, capacity=capacity), dealt.schema.toNullable())
 

@@ -48,6 +48,7 @@ def test_odd_documents_lose_no_id(spark):
     found = [(piece["doc_id"], piece["start"], unpacked(piece["ids"]), piece["doc_tokens"]) for piece in pieces]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert max(sequence_lengths(pieces)) == 64
+    assert len({piece["sequence_id"] >> 32 for piece in pieces if piece["doc_id"] == 3}) > 100
     assert pack_documents(documents(spark, []), capacity=64, end_id=1).count() == 0
 
 

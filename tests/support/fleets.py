@@ -52,8 +52,8 @@ TABLES = {
 }
 
 
-def plant(name, rank=None, source="table", workbooks=None, train="odd", forecast="even", trees=15) -> tuple:
-    return (name, rank, source, workbooks, train, forecast, trees, 3, 2, 0.3, 0.9, 0.9, 0.1, 0.1)
+def plant(name, rank=None, source="table", workbooks=None, train="odd", forecast="even", trees=15, share=0.9) -> tuple:
+    return (name, rank, source, workbooks, train, forecast, trees, 3, 2, 0.3, share, share, 0.1, 0.1)
 
 
 def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:

@@ -38,11 +38,12 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment comments "
-    "consent cookie cookies copyright disclaimer discussion footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
+    "ad adbox ads adsbygoogle adslot adunit alert banner byline consent copyright disclaimer discussion gdpr header "
+    "masthead menu modal nav navigation notice pager pagination popup promo recommended related replies reply share "
+    "sharing signup social subscribe teaser toolbar topbar widget".split()
 )
+# Marks that also count as part of a longer word, as in ``commentlist``.
+FURNITURE_STEMS = re.compile("advert|breadcrumb|comment(?!ary)|cookie|disqus|footer|navbar|newsletter|sidebar|sponsor")
 # Words of class names that describe an element's state or topic, as in ``has-sidebar`` or ``tag-ads``.
 MODIFIER_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -62,10 +63,11 @@ class Element:
 
 
 class Line(NamedTuple):
-    """A block's text, the number of tags since the line before, its characters inside links, and its element."""
+    """A block's text, the tags since the line before, its links and the characters in them, and its element."""
 
     text: str
     tags: int
+    links: int
     link_chars: int
     element: int
 
@@ -92,7 +94,8 @@ class _LineParser(HTMLParser):
         self.page = Page([], [Element("html", 0)])
         self._open, self._open_tags = [0], Counter()
         self._parts: list[str] = []
-        self._tags = self._link_chars = self._line_element = 0
+        self._tags = self._links = self._link_chars = self._line_element = 0
+        self._is_bookmark = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -102,6 +105,10 @@ class _LineParser(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._end_implied(*IMPLIED_ENDS[tag])
         self._tags += 1
+        if tag == "a":
+            # A heading's link to itself leads nowhere.
+            self._is_bookmark = self._innermost.tag in HEADINGS and (dict(attrs).get("href") or "#").startswith("#")
+            self._links += 1
         if tag not in VOID:
             element = Element(tag, self._open[-1], start=len(self.page.lines))
             _describe(element, dict(attrs))
@@ -123,7 +130,7 @@ class _LineParser(HTMLParser):
         if not self._parts:
             self._line_element = self._open[-1]
         self._parts.append(data)
-        if self._open_tags["a"]:
+        if self._open_tags["a"] and not self._is_bookmark:
             self._link_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
@@ -143,8 +150,9 @@ class _LineParser(HTMLParser):
     def _end_line(self) -> None:
         if self._parts:
             text = " ".join("".join(self._parts).split())
-            self.page.lines.append(Line(text, self._tags, self._link_chars, self._line_element))
+            self.page.lines.append(Line(text, self._tags, self._links, self._link_chars, self._line_element))
             self._parts, self._tags, self._link_chars = [], 0, 0
+        self._links = 0
 
     def _end_element(self, tag: str) -> None:
         """End the innermost open ``tag`` and all that is open inside it."""
@@ -172,6 +180,7 @@ def _describe(element: Element, attributes: dict[str, str | None]) -> None:
         return
     element.classes = attributes.get("class") or ""
     names = [*element.classes.split(), "" if element.tag in HEADINGS else attributes.get("id") or ""]
+    names += [name for key in ("aria-label", "itemprop") if (name := attributes.get(key)) and " " not in name]
     element.is_furniture |= attributes.get("role") in FURNITURE_ROLES or any(map(_names_furniture, names))
     element.is_unseen |= (
         "hidden" in attributes
@@ -183,4 +192,5 @@ def _describe(element: Element, attributes: dict[str, str | None]) -> None:
 
 def _names_furniture(name: str) -> bool:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
-    return not FURNITURE_WORDS.isdisjoint(words) and MODIFIER_WORDS.isdisjoint(words[:-1])
+    is_marked = not FURNITURE_WORDS.isdisjoint(words) or FURNITURE_STEMS.search(name.lower()) is not None
+    return is_marked and MODIFIER_WORDS.isdisjoint(words[:-1])

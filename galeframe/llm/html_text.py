@@ -2,7 +2,8 @@
 
 Each line gets the ratio of its characters outside links to its tags. The ratios are smoothed with a Gaussian
 kernel, and a threshold splits them into two clusters. The upper cluster says where the content is; the region is
-then widened to the element around it, so that headings and short paragraphs are kept.
+then widened to the element around it, so that headings and short paragraphs are kept. Furniture and comments
+(see ``html_layout``) have the ratio 0.
 """
 
 from collections import Counter
@@ -13,15 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeframe.llm.arrays import bounds_of
-from galeframe.llm.html_lines import CONTAINERS, HEADINGS, Element, Page, parse_page
+from galeframe.llm.html_layout import MENU_LINKS, Layout, holds
+from galeframe.llm.html_lines import Element, parse_page
 from galeframe.llm.text import map_texts
 
 # A region grows over an element of its own kind that holds at least this share of its content.
 SIBLING_SHARE = 0.1
-# A line other than a paragraph or heading is navigation if at least this share of it is link text.
-LINK_SHARE = 0.7
-# Text counts this many times inside an article or main element, and again in the box of the page's headline.
-EMPHASIS = 4
+# Text counts this many times inside an article or main element, and in the box of a headline.
+ARTICLE_EMPHASIS, HEADLINE_EMPHASIS = 4, 16
+PAGE_TAGS = ("html", "body")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -41,20 +42,18 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
-    page = parse_page(html.removeprefix("\ufeff"))
-    eligible = _outside_furniture(page)
-    prose = np.array([max(len(line.text) - line.link_chars, 0) for line in page.lines], int) * eligible
+    page = Layout(parse_page(html.removeprefix("\ufeff")))
+    prose = page.prose * page.eligible
     if not prose.any():
         return ""
-    container = _containers(page)
-    prose *= _emphasis(page, container, eligible)
+    prose *= _emphasis(page)
     ratios = prose / np.array([max(line.tags, 1) for line in page.lines])
     smoothed = smooth(ratios, sigma)
     threshold = min(cluster_threshold(smoothed), smoothed[prose > 0].max())
-    region = _region(page, container, prose * (smoothed >= threshold))
-    eligible &= ~_in_teasers(page, container, region, ratios >= threshold)
-    chosen = [*_headline(page, region, eligible), *range(region.start, region.stop)]
-    return "\n".join(page.lines[number].text for number in chosen if eligible[number] and not _is_link(page, number))
+    box = _densest_box(page, prose * (smoothed >= threshold))
+    region = _from_headline(page, box)
+    kept = page.inside([region]) & page.eligible & ~page.is_navigation & ~_in_teasers(page, box, ratios >= threshold)
+    return "\n".join(page.lines[number].text for number in _without_orphans(page, kept))
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -71,57 +70,18 @@ def cluster_threshold(values: np.ndarray) -> float:
     return descending[explained.argmax()]
 
 
-def _outside_furniture(page: Page) -> np.ndarray:
-    """For each line, whether it lies outside all that the page itself marks as menu, advert, comments and so on.
-
-    A mark is not believed on an element that wraps the page: one with the ``main`` element, or with the first
-    top-level heading and most of the text. An article's header is furniture except for its headings.
-    """
-    chars = bounds_of([len(line.text) for line in page.lines])
-    main, title = (next((one for one in page.elements if one.tag == tag), None) for tag in ("main", "h1"))
-    marked, in_article, in_header = ([False] * len(page.elements) for _ in range(3))
-    for number, element in enumerate(page.elements):
-        parent = element.parent
-        in_article[number] = in_article[parent] or element.tag in ("article", "main")
-        marked[number], in_header[number] = marked[parent], in_header[parent] and element.tag not in HEADINGS
-        if element.is_furniture and not _holds(element, main):
-            has_most_text = 2 * (chars[element.stop] - chars[element.start]) > chars[-1]
-            if in_article[parent] and (element.tag == "header" or "header" in element.classes):
-                in_header[number] = element.tag not in HEADINGS
-            elif not (has_most_text and _holds(element, title) and element.tag in ("article", "div", "form")):
-                marked[number] = True
-    return np.array([not (marked[line.element] or in_header[line.element]) for line in page.lines], bool)
-
-
-def _containers(page: Page) -> list[int]:
-    """For each element, the nearest box around it: itself, unless it is a paragraph, a list or the like."""
-    container = [0] * len(page.elements)
-    for number, element in enumerate(page.elements):
-        container[number] = number if element.tag in CONTAINERS else container[element.parent]
-    return container
-
-
-def _emphasis(page: Page, container: list[int], eligible: np.ndarray) -> np.ndarray:
+def _emphasis(page: Layout) -> np.ndarray:
     """A weight for each line, so that a short article outweighs a long comment or notice that nothing marks."""
-    depth, with_headline = np.zeros((2, len(page.lines) + 1), int)
-    for element in (element for element in page.elements if element.tag in ("article", "main")):
-        depth[element.start] += 1
-        depth[element.stop] -= 1
-    headlines = (one for one in page.elements if one.tag == "h1" and eligible[one.start : one.stop].any())
-    if headline := next(headlines, None):
-        box = page.elements[container[headline.parent]]
-        with_headline[box.start : box.stop] = 1
-    return EMPHASIS ** ((depth.cumsum() > 0) + with_headline)[:-1]
-
-
-def _region(page: Page, container: list[int], content: np.ndarray) -> Element:
+    in_article = page.inside(element for element in page.elements if element.tag in ("article", "main"))
+    with_headline = page.inside(page.headlines.values())
+    return np.where(in_article, ARTICLE_EMPHASIS, 1) * np.where(with_headline, HEADLINE_EMPHASIS, 1)
+
+
+def _densest_box(page: Layout, content: np.ndarray) -> Element:
     """The element around the most ``content``, which gives each line's characters in the content cluster."""
-    kinds, kind = {}, [0] * len(page.elements)
-    for number, element in enumerate(page.elements[1:], 1):
-        kind[number] = kinds.setdefault((kind[element.parent], element.tag, element.classes), len(kinds) + 1)
     weights = Counter()
-    for line, weight in zip(page.lines, content.tolist()):
-        weights[container[line.element]] += weight
+    for box, weight in zip(page.boxes, content.tolist()):
+        weights[box] += weight
 
     ((best, most),) = weights.most_common(1)
     path = [page.elements[best]]
@@ -132,35 +92,50 @@ def _region(page: Page, container: list[int], content: np.ndarray) -> Element:
     # An article in several sections or wrappers is one region. Anonymous boxes and cells may be anything.
     has_kind = path[0].classes or path[0].tag == "section"
     strong = [number for number, weight in weights.items() if weight >= SIBLING_SHARE * most]
-    parts = [page.elements[number] for number in strong if has_kind and kind[number] == kind[best]]
-    return next(element for element in path if all(_holds(element, part) for part in parts))
-
-
-def _in_teasers(page: Page, container: list[int], region: Element, is_dense: np.ndarray) -> np.ndarray:
-    """For each line, whether it lies in a box inside the region that has links, and whose class has no dense line."""
-    boxes = [container[line.element] for line in page.lines]
-    of_prose = {page.elements[box].classes for box, dense in zip(boxes, is_dense) if dense}
-    linked = {box: page.elements[box] for box, line in zip(boxes, page.lines) if line.link_chars}
-    inner = {box for box, one in linked.items() if one.tag == "div" and one is not region and _holds(region, one)}
-    return np.array([box in inner and page.elements[box].classes not in of_prose for box in boxes], bool)
-
-
-def _headline(page: Page, region: Element, eligible: np.ndarray) -> list[int]:
-    """The last line before the region if it is a top-level heading and the region has none of its own."""
-    before = np.flatnonzero(eligible[: region.start])[-1:].tolist()
-    has_own = any(element.tag == "h1" and _holds(region, element) for element in page.elements)
-    return [number for number in before if not has_own and "h1" in _nearest_tags(page, number)]
-
-
-def _is_link(page: Page, number: int) -> bool:
-    line = page.lines[number]
-    return line.link_chars >= LINK_SHARE * len(line.text) and _nearest_tags(page, number).isdisjoint({"p", *HEADINGS})
-
-
-def _nearest_tags(page: Page, number: int) -> set[str]:
-    element = page.elements[page.lines[number].element]
-    return {element.tag, page.elements[element.parent].tag}
-
-
-def _holds(outer: Element, inner: Element | None) -> bool:
-    return inner is not None and outer.start <= inner.start < inner.stop <= outer.stop
+    parts = [page.elements[number] for number in strong if has_kind and page.kinds[number] == page.kinds[best]]
+    return next(element for element in path if all(holds(element, part) for part in parts))
+
+
+def _from_headline(page: Layout, box: Element) -> range:
+    """The lines of the article whose densest part is ``box``: with its headline, and the lead between the two."""
+    headline = max((number for number in page.headlines if number < box.stop), default=None)
+    if headline is not None and headline >= box.start:
+        opening = (n for n in range(box.start, box.stop) if n in page.headlines or _is_own_text(page, n, box))
+        return range(next(opening) if box.tag in PAGE_TAGS else box.start, box.stop)
+    if headline is not None and box.tag != "article":
+        home = page.headlines[headline]
+        opens_home = home.tag not in PAGE_TAGS and not page.eligible[home.start : headline].any()
+        if opens_home and holds(home, box) and page.is_navigation[headline : box.start].sum() < MENU_LINKS:
+            # A section, or a box of one line, is only a part of the text below the headline.
+            is_part = box.tag == "section" or box.stop - box.start == 1
+            return range(headline, home.stop if is_part else box.stop)
+    for number in np.flatnonzero(page.eligible[: box.start])[-1:].tolist():
+        is_sibling = page.blocks[number].parent == box.parent
+        if number == headline or (page.is_heading[number] and is_sibling and not page.is_heading[box.start]):
+            return range(number, box.stop)
+    return range(box.start, box.stop)
+
+
+def _is_own_text(page: Layout, number: int, box: Element) -> bool:
+    return page.elements[page.boxes[number]] is box and not page.is_navigation[number]
+
+
+def _in_teasers(page: Layout, densest: Element, is_dense: np.ndarray) -> np.ndarray:
+    """For each line, whether it lies in a lesser box that has links, and whose kind has no dense line."""
+    of_prose = {page.kinds[box] for box, dense in zip(page.boxes, is_dense) if dense}
+    linked = {box: page.elements[box] for box, line in zip(page.boxes, page.lines) if line.link_chars}
+    lesser = {box for box, element in linked.items() if element.tag == "div" and not holds(element, densest)}
+    lesser -= {page.boxes[number] for number in page.headlines}
+    return np.array([box in lesser and page.kinds[box] not in of_prose for box in page.boxes], bool)
+
+
+def _without_orphans(page: Layout, kept: np.ndarray) -> list[int]:
+    """The ``kept`` lines, less the later headings that stand above nothing but dropped lines."""
+    numbers, text_before = np.flatnonzero(kept).tolist(), bounds_of(kept & ~page.is_heading)
+
+    def is_orphan(number: int) -> bool:
+        stop = page.elements[page.blocks[number].parent].stop
+        return text_before[stop] == text_before[number] > 0 and not kept[number:stop].all()
+
+    in_header = page.inside(element for element in page.elements if element.tag == "header")
+    return [number for number in numbers if not page.is_heading[number] or in_header[number] or not is_orphan(number)]

@@ -1,8 +1,11 @@
 """A small convolutional text classifier (Kim, EMNLP 2014): hashed word embeddings, filters, max pooling.
 
-A word's embedding is the sum of two hashed ones, for the word and for its stem, so that unseen inflections are
-recognised. There are far more hash buckets than a sample fills, so harmless words rarely share one with telling
-words. Only the buckets that training met are stored; all others embed as zero.
+A word's embedding is the sum of hashed ones for the word and for its stems of several lengths, so that unseen
+inflections are recognised. There are far more hash buckets than a sample fills, so harmless words rarely share one
+with telling words. Only the buckets that training met are stored; all others embed as zero.
+
+Pooling keeps each filter's maximum and its runner-up (k-max pooling; Kalchbrenner et al., ACL 2014), so the network
+can tell one ambiguous word from several telling ones.
 """
 
 import math
@@ -19,8 +22,12 @@ from galeframe.llm.training import Sample, sigmoid
 
 # Embedding row 0 stays zero. It stands for padding and for unknown buckets.
 BLANK = 0
+# The bucket of a stem that would not be shorter than its word. It never gets an embedding.
+NO_STEM = 0
+POOLED = 2
 WINDOWS_PER_STEP = 8192
-BLAME_PASSES = 25
+# Further passes would hand all the blame for a text to one of its telling words.
+BLAME_PASSES = 10
 BLAME_SCALE = 3
 KEPT_BACK_EVERY = 4
 
@@ -30,7 +37,7 @@ class NetworkSettings:
     """A bucket gets an embedding if ``min_documents`` sampled texts use it. Small samples get ``min_steps``."""
 
     hash_bits: int = 32
-    stem_bytes: int = 6
+    stem_bytes: tuple[int, ...] = (4, 5, 6, 7, 8)
     min_documents: int = 4
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
@@ -55,39 +62,44 @@ class TextNetwork:
         widths = np.repeat(settings.widths, settings.filters_per_width)
         self.taps = np.arange(self.reach).repeat(settings.dimensions) < widths[:, None]
         self.filters = (random.normal(0, 0.3, self.taps.shape) * self.taps).astype(np.float32)
-        self.biases, self.output = np.zeros((2, len(widths)), np.float32)
+        self.biases, self.output = np.zeros(len(widths), np.float32), np.zeros((POOLED, len(widths)), np.float32)
         self.intercept = np.array([intercept], np.float32)
 
     def score(self, texts: pa.LargeBinaryArray) -> np.ndarray:
         """The chance of label 1. Windows are pooled step by step, so the responses of a long text never pile up."""
-        stream, bounds = self.padded(*self.embedding_rows(texts))
-        pooled = np.zeros((len(texts), len(self.filters)), np.float32)
+        rows, index, bounds = self.embedding_rows(texts)
+        vectors = np.pad(self.embedded(rows), ((1, 0), (0, 0)))
+        stream, bounds = self.padded(index + 1, bounds)
+        pooled = np.zeros((len(texts), POOLED, len(self.filters)), np.float32)
         for start in range(0, bounds[-1], WINDOWS_PER_STEP):
             stop = min(start + WINDOWS_PER_STEP, bounds[-1])
             touched = slice(bounds.searchsorted(start, "right") - 1, bounds.searchsorted(stop))
-            responses = self.filters @ self.windows(stream[start : stop + self.reach - 1]).T
-            peaks = np.maximum.reduceat(responses, np.maximum(bounds[touched] - start, 0), axis=1)
-            np.maximum(pooled[touched], peaks.T, out=pooled[touched])
-        return sigmoid(np.maximum(pooled + self.biases, 0).astype(float) @ self.output + self.intercept)
+            responses = self.filters @ self.windows(vectors.take(stream[start : stop + self.reach - 1], axis=0)).T
+            peaks, _ = _take_peaks(responses, np.append(np.maximum(bounds[touched], start), stop) - start)
+            pooled[touched] = -np.sort(-np.hstack([pooled[touched], peaks]), axis=1)[:, :POOLED]
+        return sigmoid(np.tensordot(np.maximum(pooled + self.biases, 0).astype(float), self.output) + self.intercept)
 
-    def embedding_rows(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The two embedding rows of every word, and the bounds of each text's words."""
+    def embedding_rows(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The embedding rows of each distinct word, every word's index among these, and the bounds of the texts."""
         buckets, index, bounds = _word_buckets(texts, self.settings)
-        place = self.buckets.searchsorted(buckets)
-        rows = np.where(np.append(self.buckets, -1)[place] == buckets, place + 1, BLANK)
-        return rows.astype(np.int32).take(index, axis=0), bounds
+        place = pc.index_in(pa.array(buckets.ravel()), pa.array(self.buckets)).fill_null(BLANK - 1).to_numpy()
+        return place.reshape(buckets.shape) + 1, index, bounds
+
+    def embedded(self, rows: np.ndarray) -> np.ndarray:
+        """The vectors of the words that have these embedding rows."""
+        return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
-    def padded(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows with blanks around each text, so that no window sees two texts, and the bounds of its windows."""
+    def padded(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words with blanks around each text, so that no window sees two texts, and the bounds of its windows."""
         window_bounds = bounds + 2 * self.reach * np.arange(len(bounds))
-        stream = np.full((window_bounds[-1] + self.reach - 1, 2), BLANK, rows.dtype)
-        stream[np.arange(len(rows)) + self.reach * (2 * owners(bounds) + 1)] = rows
+        stream = np.full((window_bounds[-1] + self.reach - 1, *words.shape[1:]), BLANK, words.dtype)
+        stream[np.arange(len(words)) + self.reach * (2 * owners(bounds) + 1)] = words
         return stream, window_bounds
 
-    def windows(self, stream: np.ndarray) -> np.ndarray:
-        """For each run of ``reach`` words, their embeddings side by side."""
-        words = self.embeddings.take(stream[:, 0], axis=0) + self.embeddings.take(stream[:, 1], axis=0)
-        return np.lib.stride_tricks.sliding_window_view(words.ravel(), self.filters.shape[1])[:: words.shape[1]].copy()
+    def windows(self, vectors: np.ndarray) -> np.ndarray:
+        """For each run of ``reach`` words, their vectors side by side."""
+        runs = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), self.filters.shape[1])
+        return runs[:: vectors.shape[1]].copy()
 
 
 def fit_network(sample: Sample, settings: NetworkSettings = NetworkSettings()) -> TextNetwork:
@@ -99,8 +111,8 @@ def fit_network(sample: Sample, settings: NetworkSettings = NetworkSettings()) -
     blamed = _bucket_blame(sample.texts.filter(estimates), sample.labels[estimates], settings)
     network = TextNetwork(*blamed, sample.prior_logit, settings)
     examples = [
-        rows[start:stop]
-        for rows, bounds in (network.embedding_rows(texts) for _, texts in text_slices(sample.texts))
+        (rows, index[start:stop])
+        for rows, index, bounds in (network.embedding_rows(texts) for _, texts in text_slices(sample.texts))
         for start, stop in pairwise(bounds)
     ]
     batches = math.ceil(len(examples) / settings.batch_size)
@@ -108,21 +120,34 @@ def fit_network(sample: Sample, settings: NetworkSettings = NetworkSettings()) -
     trainer, random = _Trainer(network, epochs * batches), np.random.default_rng(settings.seed)
     for _ in range(epochs):
         for batch in np.array_split(random.permutation(len(examples)), batches):
-            rows = np.concatenate([examples[number] for number in batch])
+            texts = [np.take(*examples[number], axis=0) for number in batch]
+            rows = np.concatenate(texts)
             rows[random.random(rows.shape) < settings.word_dropout] = BLANK
-            trainer.step(rows, bounds_of([len(examples[number]) for number in batch]), sample.labels[batch])
+            trainer.step(rows, bounds_of(list(map(len, texts))), sample.labels[batch])
     network.intercept += sample.prior_shift
     return network
 
 
+def _take_peaks(responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By text, rank and filter: the ``POOLED`` greatest responses, which are struck out, and their windows."""
+    filters, peaks, places = np.arange(len(responses)), [], []
+    for _ in range(POOLED):
+        places.append(np.stack([start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(bounds)]))
+        peaks.append(responses[filters, places[-1]])
+        responses[filters, places[-1]] = -np.inf
+    return np.stack(peaks, axis=1), np.stack(places, axis=1)
+
+
 def _word_buckets(texts: pa.LargeBinaryArray, settings: NetworkSettings) -> tuple[np.ndarray, ...]:
-    """The two buckets of each distinct word, every word's index among these, and the bounds of the texts."""
+    """The buckets of each distinct word, every word's index among these, and the bounds of the texts."""
     words = split_words(texts)
     encoded = words.values.dictionary_encode()
-    stems = pc.binary_slice(encoded.dictionary, 0, settings.stem_bytes).dictionary_encode()
-    stem_hashes = scramble(hash_words(stems.dictionary))[stems.indices.to_numpy()]
-    hashes = np.column_stack([hash_words(encoded.dictionary), stem_hashes])
-    return (hashes >> (64 - settings.hash_bits)).view(np.int64), encoded.indices.to_numpy(), words.bounds
+    hashes, sizes = [hash_words(encoded.dictionary)], pc.binary_length(encoded.dictionary).to_numpy()
+    for size in settings.stem_bytes:
+        stems = pc.binary_slice(encoded.dictionary, 0, size).dictionary_encode()
+        hashes.append(np.where(sizes > size, scramble(hash_words(stems.dictionary))[stems.indices.to_numpy()], NO_STEM))
+    buckets = np.column_stack(hashes) >> (64 - settings.hash_bits)
+    return buckets.view(np.int64), encoded.indices.to_numpy(), words.bounds
 
 
 def _bucket_blame(texts: pa.LargeBinaryArray, labels: np.ndarray, settings: NetworkSettings) -> tuple[np.ndarray, ...]:
@@ -136,14 +161,17 @@ def _bucket_blame(texts: pa.LargeBinaryArray, labels: np.ndarray, settings: Netw
     for rows, part in text_slices(texts):
         buckets, index, bounds = _word_buckets(part, settings)
         pairs = np.unique_counts((rows.start + owners(bounds))[:, None] << bits | buckets[index]).values
-        uses.append((pairs % 2**bits).astype(np.min_scalar_type(2**bits - 1)))
+        pairs = pairs[pairs % 2**bits != NO_STEM]
+        uses.append(np.unique_counts(pairs % 2**bits))
         positive_uses.append(pairs[labels[pairs >> bits] == 1])
-    buckets, users = np.unique_counts(np.concatenate(uses))
-    buckets, (text, used) = buckets.astype(np.int64), np.divmod(np.concatenate(positive_uses), 2**bits)
-    bucket, causes = buckets.searchsorted(used), np.full(len(used), 0.5)
-    for _ in range(BLAME_PASSES):
-        blame = np.bincount(bucket, causes, len(buckets)) / (users + 1)
-        causes = blame[bucket] / -np.expm1(np.bincount(text, np.log1p(-blame[bucket])))[text]
+    buckets = np.unique_counts(np.concatenate([used for used, _ in uses])).values
+    users = sum(np.bincount(buckets.searchsorted(used), counts, len(buckets)) for used, counts in uses)
+    text = np.concatenate([pairs >> bits for pairs in positive_uses])
+    bucket = np.concatenate([buckets.searchsorted(pairs % 2**bits) for pairs in positive_uses])
+    blame = 0.5 * np.bincount(bucket, minlength=len(buckets)) / (users + 1)
+    for _ in range(BLAME_PASSES - 1):
+        explained = -np.expm1(np.bincount(text, np.log1p(-blame)[bucket]))
+        blame *= np.bincount(bucket, 1 / explained[text], len(buckets)) / (users + 1)
     common = users >= settings.min_documents
     return buckets[common], blame[common]
 
@@ -160,21 +188,23 @@ class _Trainer:
     def step(self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> None:
         network, settings = self._network, self._network.settings
         stream, bounds = network.padded(rows, bounds)
-        windows = network.windows(stream)
-        responses = network.filters @ windows.T
-        peaks = np.stack([start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(bounds)])
-        hidden = np.maximum(responses[np.arange(len(responses)), peaks] + network.biases, 0)
+        windows = network.windows(network.embedded(stream))
+        peaks, places = _take_peaks(network.filters @ windows.T, bounds)
+        hidden = np.maximum(peaks + network.biases, 0)
 
-        errors = sigmoid(hidden @ network.output + network.intercept) - labels
-        by_peak = errors[:, None] * network.output * (hidden > 0)
-        by_filter = np.einsum("tf,tfi->fi", by_peak, windows[peaks]) * network.taps
-        by_word = (by_peak[:, :, None] * network.filters).reshape(-1, 1, settings.dimensions)
+        errors = sigmoid(np.tensordot(hidden, network.output) + network.intercept) - labels
+        by_peak = errors[:, None, None] * network.output * (hidden > 0)
+        by_filter = np.einsum("tkf,tkfi->fi", by_peak, windows[places]) * network.taps
+        by_word = (by_peak[..., None] * network.filters).reshape(-1, settings.dimensions)
+        by_output = np.tensordot(errors, hidden, 1)
 
         decay = 1 - self._taken / self._steps
-        peak_words = stream[(peaks[:, :, None] + np.arange(network.reach)).ravel()]
-        np.subtract.at(network.embeddings, peak_words, decay * settings.embedding_rate * by_word)
-        network.embeddings[BLANK] = 0
-        self._adam([by_filter, by_peak.sum(axis=0), errors @ hidden, errors.sum()], decay * settings.learning_rate)
+        peak_rows = stream[(places[..., None] + np.arange(network.reach)).ravel()]
+        word, part = (peak_rows != BLANK).nonzero()
+        moves = (decay * settings.embedding_rate * by_word).astype(np.float32)
+        for coordinates, move in zip(network.embeddings.T, moves[word].T):
+            np.subtract.at(coordinates, peak_rows[word, part], move)
+        self._adam([by_filter, by_peak.sum(axis=(0, 1)), by_output, errors.sum()], decay * settings.learning_rate)
 
     def _adam(self, gradients: list[np.ndarray], rate: float) -> None:
         self._taken += 1

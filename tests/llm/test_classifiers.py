@@ -80,12 +80,25 @@ def test_wide_filters_learn_the_order_of_words():
     assert model.score(texts(map(phrase("zab zib"), range(1000, 1020)))).max() < 0.3
 
 
+def test_one_ambiguous_word_is_told_from_several():
+    def twice(seed: int) -> str:
+        return f"{rude(seed)} {rude(seed + 5000)}"
+
+    def at_most_once(seed: int) -> str:
+        return prose(seed) if seed % 3 else f"{rude(seed // 3)} {prose(seed, 30)}"
+
+    model = fit_network(sample(twice, at_most_once))
+    assert model.score(texts(map(twice, range(1000, 1050)))).min() > 0.7
+    assert model.score(texts(map(at_most_once, range(1000, 1050)))).max() < 0.3
+
+
 def test_stepwise_pooling_equals_a_plain_convolution(network, monkeypatch):
     def plain(text: str) -> float:
-        rows, _ = network.embedding_rows(texts([text]))
-        words = np.pad(network.embeddings[rows].sum(axis=1), ((3, 3), (0, 0)))
-        peaks = np.max([network.filters @ words[start : start + 3].ravel() for start in range(len(words) - 2)], axis=0)
-        return sigmoid(np.maximum(peaks + network.biases, 0).astype(float) @ network.output + network.intercept[0])
+        rows, index, _ = network.embedding_rows(texts([text]))
+        words = np.pad(network.embeddings[rows[index]].sum(axis=1), ((3, 4), (0, 0)))
+        responses = [network.filters @ words[start : start + 3].ravel() for start in range(len(words) - 2)]
+        hidden = np.maximum(np.sort(responses, axis=0)[[-1, -2]] + network.biases, 0).astype(float)
+        return sigmoid((hidden * network.output).sum() + network.intercept[0])
 
     monkeypatch.setattr(text_cnn, "WINDOWS_PER_STEP", 7)
     values = [rude(1), "", prose(2), "zorgle", prose(3, 2)]

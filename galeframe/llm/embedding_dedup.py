@@ -6,6 +6,7 @@ grows, and more hash tables keep the chance of finding a pair at the threshold c
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 from galeframe.llm.arrays import scramble
 from galeframe.llm.components import LocalForest, component_ids
 from galeframe.llm.tiles import Tile, compare_in_buckets
+from galeframe.llm.vector_sketches import COSINES_PER_STEP, may_have_partner, sketch_rows
 from galeframe.operators.projection import union_all
 from galeframe.operators.skew import Lookup, lookup_join
 from galeframe.runtime.workspace import materialize
 
+BUCKET = ("bucket", "table", "size")
 BUCKET_ROWS = 1024
 LEAST_PROJECTIONS = 4
 # An interval is this many times as wide as the distance of a pair at the threshold.
 WIDTH_RATIO = 4.0
-COSINES_PER_STEP = 2**19
 
 
 @dataclass(frozen=True)
@@ -49,15 +51,11 @@ class HashFamily:
         tables = math.log1p(-recall) / math.log1p(-(_collision_chance(WIDTH_RATIO) ** projections))
         return cls(math.ceil(tables), projections, width)
 
-    def buckets(self, vectors: pa.Array, tables: range) -> np.ndarray:
-        """Each vector's bucket in each of some tables. Vectors of each length have their own projections."""
-        sizes = pc.list_value_length(vectors).to_numpy()
-        buckets = np.zeros((len(vectors), len(tables)), np.uint64)
-        for size in np.unique(sizes).tolist():
-            unit, own = _unit_rows(vectors.filter(sizes == size)), np.uint64(0)
-            for directions, shifts in zip(*(part[..., tables.start : tables.stop] for part in self._drawn(size))):
-                own = scramble(own + (np.floor(unit @ directions + shifts) + 2**32).astype(np.uint64))
-            buckets[sizes == size] = own
+    def buckets(self, unit: np.ndarray, tables: range) -> np.ndarray:
+        """Each unit vector's bucket in each of some tables. Vectors of each length have their own projections."""
+        buckets, drawn = np.uint64(0), self._drawn(unit.shape[1])
+        for directions, shifts in zip(*(part[..., tables.start : tables.stop] for part in drawn)):
+            buckets = scramble(buckets + (np.floor(unit @ directions + shifts) + 2**32).astype(np.uint64))
         return buckets.astype(np.int32)
 
     def _drawn(self, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +84,8 @@ def embedding_components(
     lengths are never linked. One that is null, empty or zero, or holds a null or non-finite component, has no
     links. An empty table gives no rows.
 
-    A vector is shuffled once per hash table. ``tables_per_pass`` bounds the size of any one of these shuffles.
+    Only a small sketch is shuffled once per hash table, and ``tables_per_pass`` bounds the size of any one shuffle.
+    The vector follows to the buckets in which it may have a partner, which loses no link (see ``vector_sketches``).
     """
     members = _with_digests(vectors)
     distinct = members.dropna(subset="digest").groupBy("digest", "vector").agg(
@@ -124,17 +123,37 @@ def _with_digests(vectors: DataFrame) -> DataFrame:
 
 def _neighbours(nodes: DataFrame, family: HashFamily, tables: range, threshold: float, block_rows: int) -> DataFrame:
     """For each tile and linked ``node``: how many ``partners`` it has there, and an ``other`` node that they reach."""
-
-    def hash_vectors(vectors: pa.Array) -> pa.Array:
-        buckets = family.buckets(vectors, tables)
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(tables), buckets.ravel())
-
-    buckets = F.posexplode_outer(F.arrow_udf(hash_vectors, "array<int>")("vector")).alias("table", "bucket")
-    entries = nodes.select("node", "copies", "vector", F.size("vector").alias("size"), buckets)
-    entries = entries.withColumn("table", F.col("table") + tables.start)
+    promising = _promising_buckets(nodes, family, tables, threshold, block_rows)
+    entries = promising.join(nodes, "inner").select("node", "copies", "vector", F.inline("buckets"))
     check = partial(_check_cosines, family=family, threshold=threshold)
-    schema = "node long, other long, partners long"
-    return materialize(compare_in_buckets(entries, ["bucket", "table", "size"], block_rows, check, schema))
+    return materialize(compare_in_buckets(entries, BUCKET, block_rows, check, "node long, other long, partners long"))
+
+
+def _promising_buckets(
+    nodes: DataFrame, family: HashFamily, tables: range, threshold: float, block_rows: int
+) -> Lookup:
+    """Per ``node``, the ``buckets`` in which sketches cannot rule out a partner: at most one for each table."""
+
+    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size in batch["size"].unique():
+                rows = batch.filter(pc.equal(batch["size"], size))
+                unit = _unit_rows(rows["vector"])
+                bounds = np.arange(len(rows) + 1) * len(tables)
+                buckets = pa.ListArray.from_arrays(bounds, family.buckets(unit, tables).ravel())
+                sketches = sketch_rows(unit).cast(pa.binary())
+                yield rows.select(["node", "size"]).append_column("sketch", sketches).append_column("buckets", buckets)
+
+    def screen(tile: Tile) -> pa.RecordBatch:
+        return tile.rows.select(["node", *BUCKET]).filter(may_have_partner(tile, threshold))
+
+    sized = nodes.select("node", "vector", F.size("vector").alias("size"))
+    hashed = sized.mapInArrow(hash_vectors, "node long, size int, sketch binary, buckets array<int>")
+    entries = materialize(hashed).select("node", "size", "sketch", F.posexplode("buckets").alias("table", "bucket"))
+    entries = entries.withColumn("table", F.col("table") + tables.start)
+    kept = compare_in_buckets(entries, BUCKET, block_rows, screen, "node long, bucket int, table int, size int")
+    listed = kept.groupBy("node").agg(F.collect_set(F.struct(*BUCKET)).alias("buckets"))
+    return Lookup(listed, ["node"], unique_facts=True)
 
 
 def _check_cosines(tile: Tile, *, family: HashFamily, threshold: float) -> pa.RecordBatch:
@@ -142,8 +161,8 @@ def _check_cosines(tile: Tile, *, family: HashFamily, threshold: float) -> pa.Re
 
     The few linked vectors are hashed again for that, which is cheaper than shuffling all buckets with every copy.
     """
-    nodes, copies, vectors = tile.rows["node"].to_numpy(), tile.rows["copies"].to_numpy(), tile.rows["vector"]
-    unit, table = _unit_rows(vectors), tile.rows["table"][0].as_py()
+    nodes, copies = tile.rows["node"].to_numpy(), tile.rows["copies"].to_numpy()
+    unit, table = _unit_rows(tile.rows["vector"]), tile.rows["table"][0].as_py()
     earlier, is_hashed = np.zeros((table, len(nodes)), np.int32), np.zeros(len(nodes), bool)
     forest, partners = LocalForest(len(nodes)), np.zeros(len(nodes), np.int64)
     step = max(COSINES_PER_STEP // len(nodes), 1)
@@ -153,7 +172,7 @@ def _check_cosines(tile: Tile, *, family: HashFamily, threshold: float) -> pa.Re
         pairs = np.stack([one + start, other + first_right])
         pairs = pairs[:, pairs[0] < pairs[1]]
         if table and len(fresh := np.unique(pairs[~is_hashed[pairs]])):
-            earlier[:, fresh], is_hashed[fresh] = family.buckets(vectors.take(fresh), range(table)).T, True
+            earlier[:, fresh], is_hashed[fresh] = family.buckets(unit[fresh], range(table)).T, True
         for buckets in earlier:
             pairs = pairs[:, buckets[pairs[0]] != buckets[pairs[1]]]
         np.add.at(partners, pairs.ravel(), copies[pairs[::-1]].ravel())

@@ -34,7 +34,7 @@ def asof_join(
     Both sides are reduced to one timeline with a row per key and distinct time, so repeated times cost
     nothing after the first partial aggregation. The latest right row is then carried along each bucket of
     the timeline; no task sees a key's whole history, and no pairs of rows are formed. The answers return to
-    the left rows in an equi-join, whose skewed partitions adaptive execution splits.
+    the left rows in an equi-join, in which a much-repeated time is salted.
     """
     payload = [name for name in right.columns if name not in by]
     require_distinct_names(left.columns, payload, "the as-of join")
@@ -53,7 +53,7 @@ def asof_join(
         answers = _latest_within(timeline, by, max(bucket_width, tolerance), tolerance)
         answers = answers.filter(F.col("_time") - F.col("_match")[right_on] <= interval(tolerance))
     answers = answers.filter("_asked").select(*by, F.col("_time").alias(left_on), "_match.*")
-    return left.join(answers, [left_on, *by], "left").select(*map(column, [*left.columns, *payload]))
+    return salted_join(left, answers, [left_on, *by]).select(*map(column, [*left.columns, *payload]))
 
 
 def asof_join_each(

@@ -12,6 +12,7 @@ from galeframe.functions.times import DAY, interval, time_literal, year_month
 from galeframe.operators.projection import union_all
 from galeframe.operators.quantiles import approximate_percentiles, clip_bounds, winsorize
 from galeframe.operators.resample import hourly_means
+from galeframe.operators.skew import salted_join
 from galeframe.plans.features import dated
 
 CELL = (PLANT, "month", "hour")
@@ -90,7 +91,7 @@ def with_day_ahead_speed(meter: DataFrame, readings: DataFrame, deadline: timede
     mean = F.try_divide(F.sum("total").over(so_far), speeds)
     known = days.select(*CELL, "_day", speeds.alias("speeds"), mean.alias(SPEED))
     cutoff = F.col("_day").cast("timestamp_ntz") - interval(DAY - deadline)
-    return hours.join(known, [*CELL, "_day"], "left").select(*meter.columns, cutoff.alias("cutoff"), "speeds", SPEED)
+    return salted_join(hours, known, [*CELL, "_day"]).select(*meter.columns, cutoff.alias("cutoff"), "speeds", SPEED)
 
 
 def climatology_error(readings: DataFrame, cutoff: datetime) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galeframe.operators.asof import aggregate_preceding, asof_join, asof_join_each
 from galeframe.operators.projection import SchemaError
-from tests.support.frames import at, frame, tuples, values
+from tests.support.frames import at, frame, physical_plan, tuples, values
 
 LEFT = "left_id int, site string, asked timestamp_ntz"
 RIGHT = "right_id int, site string, seen timestamp_ntz, unit string, x double"
@@ -46,6 +46,16 @@ def test_all_columns_come_from_one_row_even_if_null(spark):
     assert tuples(matched.select("right_id", "unit", "x")) == [(2, None, None)]
 
 
+@pytest.mark.parametrize("tolerance", [TOLERANCE, None])
+def test_a_much_repeated_time_is_salted_and_every_copy_is_matched(spark, tiny_tasks, tolerance):
+    asked = [*[at("2024-01-01 10:20")] * 300, at("2024-01-01 09:00"), None]
+    left = frame(spark, LEFT, [(number, "a", time) for number, time in enumerate(asked)])
+    right = frame(spark, RIGHT, [(7, "a", at("2024-01-01 10:00"), "u", 5.0)])
+    matched = asof_join(left, right, **ON, tolerance=tolerance)
+    assert "_salt" in physical_plan(matched)
+    assert values(matched, "right_id", "left_id") == [*[7] * 300, None, None]
+
+
 def test_clashing_column_names_are_refused(spark):
     with pytest.raises(SchemaError, match="unit"):
         asof_join(frame(spark, f"{LEFT}, unit string", []), frame(spark, RIGHT, []), **ON)

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from galeframe.models import fitting
 from galeframe.models.fitting import Models, fit_models
 from galeframe.models.scoring import predict
 from galeframe.models.settings import BoostSettings
 from galeframe.models.trees import Tree
-from galeframe.operators.skew import TASK_ROWS_SETTING
+from galeframe.operators.skew import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from tests.support.frames import frame, session_settings, to_pandas, tuples, values
 
 SETTINGS = BoostSettings(n_estimators=8, learning_rate=0.5, max_depth=3, min_child_weight=3, colsample_bytree=1.0)
@@ -98,3 +99,16 @@ def test_a_stored_model_predicts_like_one_fitted_on_other_partitions(spark, rows
 
     at_zero = predict(stored, rows.withColumn("x", F.lit(0)), ["row"])
     assert tuples(predict(stored, rows.drop("x"), ["row"])) == tuples(at_zero)
+
+
+def test_each_key_is_boosted_once_although_nothing_can_be_broadcast(spark, rows, monkeypatch):
+    fits, fit_one_key = spark.sparkContext.accumulator(0), fitting._fit_one_key
+
+    def counted(examples, jobs, **options):
+        fits.add(1)
+        return fit_one_key(examples, jobs, **options)
+
+    monkeypatch.setattr(fitting, "_fit_one_key", counted)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1"}):
+        assert fit(rows).trees.count() == 2 * 9
+    assert fits.value == 2

@@ -87,3 +87,17 @@ def test_an_equal_error_is_no_improvement():
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
         BoostSettings(**change)
+
+
+def test_examples_in_finished_leaves_are_not_summed_again(monkeypatch):
+    summed, sum_by = [], boosting._sum_by
+
+    def counted(cells, *others, **options):
+        summed.append(len(cells))
+        return sum_by(cells, *others, **options)
+
+    monkeypatch.setattr(boosting, "_sum_by", counted)
+    x, settings = np.arange(100.0), BoostSettings(1, 1.0, 2, 20, 1.0, 1.0, 0.0, 0.0)
+    tree, leaf = grow(x[None], np.full(100, -1), 8.0 * (x < 30), np.ones(100, int), settings)
+    assert list(tree.value[leaf]) == [8] * 30 + [0] * 70
+    assert summed == [2 * 100, 2 * 70]

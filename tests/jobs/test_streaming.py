@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from galeframe.operators.skew import TASK_ROWS_SETTING
 from galeframe.queries import streams_sql
 from galeframe.queries.inputs_sql import FEED
 from galeframe.queries.models import table_fleet
@@ -20,7 +21,7 @@ from galeframe.streaming.scoring import LiveScoring, store_live_models
 from galeframe.streaming.turbines import TurbineState
 from tests.support.documents import vendor_sheet, workbook
 from tests.support.fleets import SEOUL, numbered, plant, write_fleet
-from tests.support.frames import assert_same_rows, at, run_sql, tuples
+from tests.support.frames import assert_same_rows, at, run_sql, session_settings, tuples
 
 PARTS = 3
 
@@ -156,3 +157,13 @@ def test_a_watched_folder_loads_each_workbook_once(spark, tmp_path):
     log = tuples(job.read().select("file_name", "status"))
     assert log == [("2023 추가+1.xlsx", "loaded"), ("2024.XLSX", "loaded"), ("cut.xlsx", "unreadable")]
     assert job.readings.read().count() == 2
+
+
+def test_a_plant_with_more_messages_than_a_task_holds_is_scored_alike(spark, awkward_dir, tmp_path):
+    models, feed = str(tmp_path / "models"), stream_table(spark, awkward_dir, "sensor_feed")
+    store_live_models(table_fleet(spark, awkward_dir), models)
+    expected = LiveScoring(spark, str(tmp_path / "whole"), models).catch_up(feed).read()
+    assert expected.groupBy("plant_name").count().agg(F.max("count")).first()[0] > 10
+    with session_settings(spark, {TASK_ROWS_SETTING: "10"}):
+        job = LiveScoring(spark, str(tmp_path / "dealt"), models).catch_up(feed)
+    assert_same_rows(job.read(), expected.toArrow())

@@ -1,12 +1,14 @@
 """The paths that jobs take on a large fleet, reached here by lowering the limits. The plants are made up."""
 
+import re
+
 import pytest
 
 from galeframe.models import fitting
-from galeframe.operators.skew import BROADCAST_BYTES_SETTING
+from galeframe.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
 from galeframe.queries import models
 from tests.support.fleets import numbered, plant, steady_history, write_fleet
-from tests.support.frames import session_settings
+from tests.support.frames import physical_plan, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +26,7 @@ def folder(tmp_path_factory) -> str:
     ("job", "expected"),
     [
         (models.forecast_backtest, 1),
+        (models.scenario_scoring, 1),
     ],
 )
 def test_each_model_is_boosted_once_although_its_bins_exceed_a_broadcast(spark, folder, monkeypatch, job, expected):
@@ -37,3 +40,14 @@ def test_each_model_is_boosted_once_although_its_bins_exceed_a_broadcast(spark,
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "500"}):
         job(spark, folder).toArrow()
     assert fits.value == expected
+
+
+def dealt_tasks(plan: str, key: str) -> list[int]:
+    """The numbers of tasks that a plan asks for in its shuffles by ``key``."""
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\({key}#.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+def test_more_scenarios_are_scored_in_more_tasks(spark, folder):
+    with session_settings(spark, {SORT_ROWS_SETTING: "300"}):
+        scored = models.scenario_scoring(spark, folder)
+    assert min(dealt_tasks(physical_plan(scored), "plant_name")) >= scored.count() / 300 > 8

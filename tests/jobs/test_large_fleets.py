@@ -32,6 +32,7 @@ def folder(tmp_path_factory) -> str:
         (models.feature_importance, 1),
         (models.boosting_early_stopping, 1),
         (models.yield_model_tree_export, 1),
+        (models.hyperparameter_search, 4),
     ],
 )
 def test_each_model_is_boosted_once_although_its_bins_exceed_a_broadcast(spark, folder, monkeypatch, job, expected):

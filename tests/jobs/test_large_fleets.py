@@ -6,7 +6,7 @@ import pytest
 
 from galeframe.models import fitting
 from galeframe.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
-from galeframe.queries import models
+from galeframe.queries import forecasts, models
 from tests.support.fleets import numbered, plant, steady_history, write_fleet
 from tests.support.frames import physical_plan, session_settings
 
@@ -33,6 +33,7 @@ def folder(tmp_path_factory) -> str:
         (models.boosting_early_stopping, 1),
         (models.yield_model_tree_export, 1),
         (models.hyperparameter_search, 4),
+        (forecasts.fleet_forecast, 1),
     ],
 )
 def test_each_model_is_boosted_once_although_its_bins_exceed_a_broadcast(spark, folder, monkeypatch, job, expected):

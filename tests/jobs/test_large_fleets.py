@@ -8,7 +8,7 @@ from galeframe.models import fitting
 from galeframe.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
 from galeframe.queries import forecasts, models
 from tests.support.fleets import numbered, plant, steady_history, write_fleet
-from tests.support.frames import physical_plan, session_settings
+from tests.support.frames import assert_same_rows, physical_plan, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,10 @@ def test_more_scenarios_are_scored_in_more_tasks(spark, folder):
     with session_settings(spark, {SORT_ROWS_SETTING: "300"}):
         scored = models.scenario_scoring(spark, folder)
     assert min(dealt_tasks(physical_plan(scored), "plant_name")) >= scored.count() / 300 > 8
+
+
+def test_the_steps_of_a_batch_of_plants_do_not_read_the_whole_history_again(spark, folder):
+    fleet = models.table_fleet(spark, folder)
+    whole, part = fleet.history.readings, fleet.only(fleet.ready.rows).history.readings
+    assert set(part.inputFiles()).isdisjoint(whole.inputFiles())
+    assert_same_rows(part, whole.toArrow())

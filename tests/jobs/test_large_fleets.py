@@ -6,7 +6,10 @@ import pytest
 
 from galeframe.models import fitting
 from galeframe.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
+from galeframe.plans.features import SensorHistory
 from galeframe.queries import forecasts, models
+from galeframe.sources.tables import load_readings
+from tests.jobs.test_streaming import shuffled_rows
 from tests.support.fleets import numbered, plant, steady_history, write_fleet
 from tests.support.frames import assert_same_rows, physical_plan, session_settings
 
@@ -65,3 +68,13 @@ def test_the_steps_of_a_batch_of_plants_do_not_read_the_whole_history_again(spar
     whole, part = fleet.history.readings, fleet.only(fleet.ready.rows).history.readings
     assert set(part.inputFiles()).isdisjoint(whole.inputFiles())
     assert_same_rows(part, whole.toArrow())
+
+
+def test_marking_the_wanted_readings_shuffles_few_others(spark, folder):
+    history = SensorHistory(load_readings(spark, folder))
+    wanted = history.readings.filter("row_id % 10 = 0")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "500"}):
+        marked = history._marked(wanted)
+    rows = marked.collect()
+    assert [row["_wanted"] for row in rows] == [row.row_id % 10 == 0 or None for row in rows]
+    assert 0 < shuffled_rows(marked._jdf.queryExecution().executedPlan()) < len(rows) / 2

@@ -81,3 +81,9 @@ def test_priority_sort_interleaves_equal_ranks_and_puts_unranked_keys_last(spark
     rows = frame(spark, "site string, step int", [(site, step) for site in "abcde" for step in (1, 2)])
     result = priority_sort(rows, ranks, "site", "rank", then=["step", "site"]).collect()
     assert " ".join(f"{site}{step}" for site, step in result) == "c1 c2 a1 b1 a2 b2 d1 e1 d2 e2"
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_screening_the_facts_of_a_large_lookup_changes_no_result(facts, lookup, tiny_tasks, how):
+    wider = lookup.withColumn("key", F.col("key").cast("long"))
+    assert tuples(Lookup(wider, ["key"]).join_few(facts, how)) == tuples(facts.join(wider, "key", how))

@@ -88,7 +88,7 @@ class CurrentReadings:
         accepted = messages.filter(F.col("reason").isNull()).groupBy(*READING_KEY)
         newest = accepted.agg(F.max(F.struct("received_at", "message_id", *MEASUREMENTS)).alias("winner"))
         winners = Lookup(newest.select(*READING_KEY, "winner.*"), READING_KEY, unique_facts=True)
-        touched = winners.join(self.table.read(days_of(winners.rows, "dt")), "left_semi")
+        touched = winners.join_few(self.table.read(days_of(winners.rows, "dt")), "left_semi")
         stored = touched.select(*READING_KEY, F.col("merge_action").alias("_action"), version.alias("_stored"))
         newer = winners.rows.join(stored, list(READING_KEY), "left").filter(
             F.col("_stored").isNull() | (version > F.col("_stored"))

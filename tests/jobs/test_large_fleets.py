@@ -8,6 +8,7 @@ from galeframe.models import fitting
 from galeframe.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
 from galeframe.plans.features import SensorHistory
 from galeframe.queries import forecasts, models
+from galeframe.sinks.tables import KeyedTable
 from galeframe.sources.tables import load_readings
 from tests.jobs.test_streaming import shuffled_rows
 from tests.support.fleets import numbered, plant, steady_history, write_fleet
@@ -78,3 +79,13 @@ def test_marking_the_wanted_readings_shuffles_few_others(spark, folder):
     rows = marked.collect()
     assert [row["_wanted"] for row in rows] == [row.row_id % 10 == 0 or None for row in rows]
     assert 0 < shuffled_rows(marked._jdf.queryExecution().executedPlan()) < len(rows) / 2
+
+
+def test_reading_a_large_table_does_not_shuffle_its_unchanged_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.upsert(spark.range(2000).selectExpr("id", "0L as value"), "first")
+    table.upsert(spark.range(1950, 2050).selectExpr("id", "1L as value"), "second")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        current = table.read()
+        assert sorted(map(tuple, current.collect())) == [(key, int(key >= 1950)) for key in range(2050)]
+    assert shuffled_rows(current._jdf.queryExecution().executedPlan()) < 300

@@ -7,7 +7,7 @@ import pytest
 from galeframe.models import fitting
 from galeframe.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
 from galeframe.plans.features import SensorHistory
-from galeframe.queries import forecasts, models
+from galeframe.queries import forecasts, labels, models
 from galeframe.sinks.tables import KeyedTable
 from galeframe.sources.tables import load_readings
 from tests.jobs.test_streaming import shuffled_rows
@@ -89,3 +89,10 @@ def test_reading_a_large_table_does_not_shuffle_its_unchanged_rows(spark, tmp_pa
         current = table.read()
         assert sorted(map(tuple, current.collect())) == [(key, int(key >= 1950)) for key in range(2050)]
     assert shuffled_rows(current._jdf.queryExecution().executedPlan()) < 300
+
+
+def test_a_training_set_is_the_same_when_its_readings_are_screened(spark, awkward_dir, stored_plans):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "500"}):
+        screened = labels.training_set(spark, awkward_dir)
+    assert any("_screen_row" in plan for plan in stored_plans)
+    assert_same_rows(screened, labels.training_set(spark, awkward_dir).toArrow())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from galeframe.functions.names import column
 from galeframe.functions.times import interval, time_bucket
 from galeframe.operators.projection import require_distinct_names, union_all
-from galeframe.operators.skew import lookup_join, salted_join
+from galeframe.operators.skew import key_sizes, lookup_join, measure_keys, salted_join, spread
 
 # A week holds at most 604,800 distinct seconds, which one task handles with ease.
 BUCKET_WIDTH = timedelta(days=7)
@@ -31,26 +31,26 @@ def asof_join(
     A match has the same ``by`` keys and is at most ``tolerance`` old. Of right rows with the same time, the
     one with the greatest ``ties`` wins, null counting as lowest. All columns come from that one row.
 
-    Both sides are reduced to one timeline with a row per key and distinct time, so repeated times cost
-    nothing after the first partial aggregation. The latest right row is then carried along each bucket of
+    Both sides are dealt by key and time bucket over tasks of bounded size, and reduced there to one timeline
+    with a row per key and distinct time. The latest right row is then carried along each bucket of
     the timeline; no task sees a key's whole history, and no pairs of rows are formed. The answers return to
     the left rows in an equi-join, in which a much-repeated time is salted.
     """
     payload = [name for name in right.columns if name not in by]
     require_distinct_names(left.columns, payload, "the as-of join")
     ranked = list(dict.fromkeys([right_on, *ties, *payload]))
-    offers = right.select(*by, column(right_on).alias("_time"), F.struct(*map(column, ranked)).alias("_match"))
+    others = [column(name) for name in ranked[1:]]
+    offers = right.select(*by, column(right_on).alias("_time"), F.lit(False).alias("_asked"), *others)
     requests = left.select(*by, column(left_on).alias("_time"), F.lit(True).alias("_asked"))
-    timeline = (
-        union_all(offers, requests)
-        .filter(F.col("_time").isNotNull())
-        .groupBy("_time", *by)
-        .agg(F.max("_match").alias("_match"), F.bool_or("_asked").alias("_asked"))
-    )
+    events = union_all(offers, requests).filter(F.col("_time").isNotNull())
+    offered_at = F.col("_time").cast(right.schema[right_on].dataType).alias(right_on)
+    match = F.when(~F.col("_asked"), F.struct(offered_at, *others))
     if tolerance is None:
-        answers = _latest_ever(timeline, by, bucket_width)
+        answers = _latest_ever(_timeline(events, by, match, bucket_width), by)
     else:
-        answers = _latest_within(timeline, by, max(bucket_width, tolerance), tolerance)
+        width = max(bucket_width, tolerance)
+        answers = _timeline(events, by, match, width, tolerance).withColumn("_match", _latest_in_bucket(by))
+        answers = answers.filter(F.col("_bucket") == time_bucket("_time", width))
         answers = answers.filter(F.col("_time") - F.col("_match")[right_on] <= interval(tolerance))
     answers = answers.filter("_asked").select(*by, F.col("_time").alias(left_on), "_match.*")
     return salted_join(left, answers, [left_on, *by]).select(*map(column, [*left.columns, *payload]))
@@ -105,18 +105,31 @@ def _latest_in_bucket(by: Sequence[str]) -> Column:
     return F.last("_match", ignorenulls=True).over(so_far)
 
 
-def _latest_within(timeline: DataFrame, by: Sequence[str], width: timedelta, tolerance: timedelta) -> DataFrame:
-    """Offers near the end of a bucket are repeated in the next one, where they may still be fresh."""
-    own = time_bucket("_time", width)
-    reached = F.sequence(own, time_bucket(F.col("_time") + interval(tolerance), width))
-    return timeline.withColumn("_bucket", F.explode(reached)).withColumns(
-        {"_match": _latest_in_bucket(by), "_asked": F.col("_asked") & (F.col("_bucket") == own)}
-    )
-
+def _timeline(
+    events: DataFrame, by: Sequence[str], match: Column, width: timedelta, reach: timedelta | None = None
+) -> DataFrame:
+    """Per bucket, key and distinct time, the best ``match`` on offer and whether one is asked for.
 
-def _latest_ever(timeline: DataFrame, by: Sequence[str], width: timedelta) -> DataFrame:
+    Offers within ``reach`` of the next bucket are repeated there, where they may still be fresh. Only the rows of
+    hot buckets are reduced before the shuffle too, as that sorts them in the tasks that read them, however large.
+    """
+    bucket, best = ["_bucket", *by], F.max(match).alias("_match")
+    events = events.withColumn("_bucket", time_bucket("_time", width))
+    size, hot = measure_keys(key_sizes(events, bucket))
+    if hot is not None:
+        crowded = F.broadcast(hot.sizes.select(*bucket))
+        reduced = events.join(crowded, bucket, "left_semi").groupBy(*bucket, "_time", "_asked").agg(best)
+        reduced = reduced.select("*", "_match.*").select(*map(column, events.columns))
+        events = union_all(events.join(crowded, bucket, "left_anti"), reduced)
+    if reach:
+        last = F.when(F.col("_asked"), F.col("_bucket")).otherwise(time_bucket(F.col("_time") + interval(reach), width))
+        events = events.withColumn("_bucket", F.explode(F.sequence("_bucket", last)))
+    dealt = spread(events.repartition(*bucket), bucket, size)
+    return dealt.groupBy(*bucket, "_time").agg(best, F.bool_or("_asked").alias("_asked"))
+
+
+def _latest_ever(timeline: DataFrame, by: Sequence[str]) -> DataFrame:
     """A table with one row per bucket hands each bucket the last offer of all earlier ones."""
-    timeline = timeline.withColumn("_bucket", time_bucket("_time", width))
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         timeline.groupBy("_bucket", *by)

@@ -6,7 +6,7 @@ import pytest
 
 from galeframe.models import fitting
 from galeframe.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
-from galeframe.plans.features import SensorHistory
+from galeframe.plans.features import SensorHistory, attributed
 from galeframe.queries import forecasts, labels, models
 from galeframe.sinks.tables import KeyedTable
 from galeframe.sources.tables import load_readings
@@ -96,3 +96,17 @@ def test_a_training_set_is_the_same_when_its_readings_are_screened(spark, awkwar
         screened = labels.training_set(spark, awkward_dir)
     assert any("_screen_row" in plan for plan in stored_plans)
     assert_same_rows(screened, labels.training_set(spark, awkward_dir).toArrow())
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (labels.meter_asof_join, "_bucket"),
+    ],
+)
+def test_more_rows_are_sorted_in_more_tasks_with_the_same_result(spark, awkward_dir, stored_plans, job, key):
+    with session_settings(spark, {SORT_ROWS_SETTING: "100"}):
+        dealt = job(spark, awkward_dir)
+    tasks = dealt_tasks("\n".join([physical_plan(dealt), *stored_plans]), key)
+    assert max(tasks, default=0) >= attributed(load_readings(spark, awkward_dir)).count() / 100 > 8
+    assert_same_rows(dealt, job(spark, awkward_dir).toArrow())

@@ -30,7 +30,7 @@ FLAGS_PER_MASK = 63
 
 def with_neighbours(series: Series, columns: Sequence[str]) -> DataFrame:
     """The rows with the helper columns that ``previous_known``, ``next_known`` and ``interpolated`` read."""
-    numbered = series.with_columns({ROW: _row_number(series)}).with_columns({AXIS: F.col(ROW)})
+    numbered = series.dealt().with_columns({ROW: _row_number(series)}).with_columns({AXIS: F.col(ROW)})
     return _locate_neighbours(numbered, columns, counts_rows=True)
 
 

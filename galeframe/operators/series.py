@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from galeframe.functions.names import column, quoted
 from galeframe.operators.ordering import ascending, with_position
 from galeframe.operators.projection import union_all
-from galeframe.operators.skew import PIECES_PER_TASK, find_hot_keys, key_sizes
+from galeframe.operators.skew import PIECES_PER_TASK, key_sizes, measure_keys, spread
 
 # A struct of a series' keys and a block number. Structs compare equal on null fields, so that joins on it
 # keep null keys and still reuse the partitioning of the windows.
@@ -33,6 +33,7 @@ class Series:
 
     Series that agree on the leading keys ``chain`` follow one another, ordered by their other keys. Gap
     filling and running aggregates continue along a chain; ``trailing`` frames never leave a series.
+    ``size`` is about the number of rows, where that is known.
     """
 
     rows: DataFrame
@@ -40,6 +41,8 @@ class Series:
     order: tuple[str, ...]
     chain: tuple[str, ...]
     block_rows: int | None = None
+    size: int = 0
+    is_dealt: bool = False
 
     @classmethod
     def whole(
@@ -63,8 +66,8 @@ class Series:
         Only the rows of long series pay for a range sort. ``sizes`` (see ``key_sizes``) may give the series'
         lengths, or upper bounds on them, where these are cheaper to get than ``rows``.
         """
-        series = cls.whole(rows, keys, order, chain)
-        hot = find_hot_keys(key_sizes(rows, keys) if sizes is None else sizes)
+        size, hot = measure_keys(key_sizes(rows, keys) if sizes is None else sizes)
+        series = replace(cls.whole(rows, keys, order, chain), size=size)
         if hot is None:
             return series
         long_keys = F.broadcast(hot.sizes.select(F.struct(*keys).alias("_long")))
@@ -97,6 +100,12 @@ class Series:
         """The rows of one block, in order."""
         return Window.partitionBy(*map(column, self.partition)).orderBy(*ascending(self.order))
 
+    def dealt(self) -> Self:
+        """The series ready for a window function: on so many tasks that their sorts do not grow with the table."""
+        if self.is_dealt:
+            return self
+        return replace(self, rows=spread(self.rows, self.partition, self.size), is_dealt=True)
+
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
@@ -149,7 +158,7 @@ class Series:
 
     def _in_blocks(self, rows: DataFrame, number: Column) -> Self:
         block = F.struct(*map(column, self.keys), number.alias(BLOCK_NUMBER))
-        return replace(self, rows=rows.withColumn(BLOCK, block))
+        return replace(self, rows=rows.withColumn(BLOCK, block), is_dealt=False)
 
     def _block_number(self, rows_ahead: int = 0) -> Column:
         return F.expr(f"coalesce(({quoted(SLOT)} + {rows_ahead}) div {self.block_rows}, 0)")

@@ -121,31 +121,31 @@ class Series:
         for the time of the computation.
         """
         if self.block_rows is None:
-            return self.with_columns(columns(self.window()))
+            return self.dealt().with_columns(columns(self.window()))
         own = self._block_number()
         visits = self.rows.withColumn("_visited", F.explode(F.sequence(own, self._block_number(reach))))
-        padded = self._in_blocks(visits, F.col("_visited")).with_columns(columns(self.window()))
+        padded = self._in_blocks(visits, F.col("_visited")).dealt().with_columns(columns(self.window()))
         return replace(self, rows=padded.rows.filter(F.col("_visited") == own).drop("_visited"))
 
     def sum_before(self, name: str, value: Column) -> Self:
         """Add the sum of ``value`` over all earlier rows; 0 in the first row."""
         parts, rows = self._aggregate_before(F.sum, value)
         total = sum(F.coalesce(part, F.lit(0)) for part in parts)
-        return replace(self, rows=rows.withColumn(name, total).drop("_carried"))
+        return replace(self, rows=rows.withColumn(name, total).drop("_carried"), is_dealt=True)
 
     def max_before(self, name: str, value: Column) -> Self:
         """Add the greatest ``value`` of all earlier rows; null if there is none."""
         parts, rows = self._aggregate_before(F.max, value)
         greatest = F.greatest(*parts) if self.has_blocks else parts[0]
-        return replace(self, rows=rows.withColumn(name, greatest).drop("_carried"))
+        return replace(self, rows=rows.withColumn(name, greatest).drop("_carried"), is_dealt=True)
 
     def sum_overall(self, name: str, value: Column) -> Self:
         """Add the sum of ``value`` over the row's whole chain."""
         if not self.has_blocks:
             whole = self.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return self.with_columns({name: F.sum(value).over(whole)})
+            return self.dealt().with_columns({name: F.sum(value).over(whole)})
         rows = self._carry(F.sum, value, Window.unboundedFollowing)
-        return replace(self, rows=rows.withColumnRenamed("_carried", name))
+        return replace(self, rows=rows.withColumnRenamed("_carried", name), is_dealt=True)
 
     def block_summary(self, *aggregates: Column) -> DataFrame:
         """One row per block, with its keys and number."""
@@ -167,7 +167,7 @@ class Series:
         """The aggregate over the block's earlier rows and, if there can be any, over earlier blocks."""
         within = aggregate(value).over(self.window().rowsBetween(Window.unboundedPreceding, -1))
         if not self.has_blocks:
-            return [within], self.rows
+            return [within], self.dealt().rows
         return [within, F.col("_carried")], self._carry(aggregate, value, -1)
 
     def _carry(self, aggregate: Callable, value: Column, last_block: int) -> DataFrame:
@@ -175,4 +175,4 @@ class Series:
         chain = Window.partitionBy(*map(column, self.chain)).orderBy(*ascending(self.block_order))
         carried = aggregate("_own").over(chain.rowsBetween(Window.unboundedPreceding, last_block))
         blocks = self.block_summary(aggregate(value).alias("_own"))
-        return self.rows.join(blocks.select(BLOCK, carried.alias("_carried")), BLOCK, "left")
+        return self.dealt().rows.join(blocks.select(BLOCK, carried.alias("_carried")), BLOCK, "left")

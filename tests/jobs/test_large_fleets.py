@@ -7,7 +7,7 @@ import pytest
 from galeframe.models import fitting
 from galeframe.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
 from galeframe.plans.features import SensorHistory, attributed
-from galeframe.queries import forecasts, labels, models, sensors
+from galeframe.queries import forecasts, labels, models, sensors, stores
 from galeframe.sinks.tables import KeyedTable
 from galeframe.sources.tables import load_readings
 from tests.jobs.test_streaming import shuffled_rows
@@ -103,6 +103,7 @@ def test_a_training_set_is_the_same_when_its_readings_are_screened(spark, awkwar
     [
         (labels.meter_asof_join, "_bucket"),
         (sensors.backward_forward_fill, "_block"),
+        (stores.late_reading_feature_refresh, "plant_name"),
     ],
 )
 def test_more_rows_are_sorted_in_more_tasks_with_the_same_result(spark, awkward_dir, stored_plans, job, key):

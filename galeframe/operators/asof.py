@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galeframe.functions.names import column
+from galeframe.functions.names import column, quoted
 from galeframe.functions.times import interval, time_bucket
 from galeframe.operators.projection import require_distinct_names, union_all
 from galeframe.operators.skew import key_sizes, lookup_join, measure_keys, salted_join, spread
@@ -42,7 +42,8 @@ def asof_join(
     others = [column(name) for name in ranked[1:]]
     offers = right.select(*by, column(right_on).alias("_time"), F.lit(False).alias("_asked"), *others)
     requests = left.select(*by, column(left_on).alias("_time"), F.lit(True).alias("_asked"))
-    events = union_all(offers, requests).filter(F.col("_time").isNotNull())
+    # Null keys match nothing. Leaving them out here lets every step that reads the timeline share one shuffle.
+    events = union_all(offers, requests).filter(" and ".join(f"{quoted(name)} is not null" for name in ["_time", *by]))
     offered_at = F.col("_time").cast(right.schema[right_on].dataType).alias(right_on)
     match = F.when(~F.col("_asked"), F.struct(offered_at, *others))
     if tolerance is None:

@@ -112,3 +112,9 @@ def test_more_rows_are_sorted_in_more_tasks_with_the_same_result(spark, awkward_
     tasks = dealt_tasks("\n".join([physical_plan(dealt), *stored_plans]), key)
     assert max(tasks, default=0) >= attributed(load_readings(spark, awkward_dir)).count() / 100 > 8
     assert_same_rows(dealt, job(spark, awkward_dir).toArrow())
+
+
+def test_an_unlimited_match_shuffles_the_readings_once(spark, folder):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(labels.meter_asof_join_unlimited(spark, folder))
+    assert len(re.findall(r"FileScan parquet \[[^]]*turbine_id", plan)) == 1

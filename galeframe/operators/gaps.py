@@ -6,6 +6,7 @@ that end at ``unbounded following`` in quadratic time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from galeframe.functions.names import column, quoted
 from galeframe.operators.projection import union_all
 from galeframe.operators.series import BLOCK, Series
-from galeframe.runtime.workspace import materialize
+from galeframe.runtime.workspace import materialize, materialize_and_sum
 
 # For each side of a row: the sort order that reaches it last, and how to pick a block's outermost value.
 SIDES = {"before": ("asc nulls last", "max_by"), "after": ("desc nulls first", "min_by")}
@@ -90,8 +91,8 @@ def interpolate(
     marked = _with_gap_marks(series, columns, wanted)
     if single_pass:
         marked = materialize(marked)
-    near_gaps = materialize(marked.filter(NEAR).withColumn(GAP_ID, F.monotonically_increasing_id()))
-    filled = _patched(series, near_gaps, columns, wanted, axis, fill_start)
+    near_gaps, cells = _stored_with_ids(marked.filter(NEAR), columns)
+    filled = _patched(replace(series, size=cells), near_gaps, columns, wanted, axis, fill_start)
     complete = (marked if single_pass else series.rows).filter(~has_gap).select(*map(column, filled.columns))
     return complete.unionByName(filled) if only is None else filled
 
@@ -111,10 +112,10 @@ def interpolate_with_means(
     sums = [F.sum(F.when(is_complete, column(name))).alias(name) for name in averaged]
     summed = marked.withColumns(dict(by)).groupBy(*dict.fromkeys([*series.partition, *groups]), kept_row)
     stored = summed.agg(F.count_if(is_complete).alias("_gap_rows"), *sums)
-    stored = materialize(stored.withColumn(GAP_ID, F.monotonically_increasing_id()))
+    stored, cells = _stored_with_ids(stored, columns, within="_gap_near_row.")
 
     near_gaps = stored.dropna(subset="_gap_near_row").select("_gap_near_row.*", GAP_ID)
-    filled = materialize(_patched(series, near_gaps, columns, wanted))
+    filled = materialize(_patched(replace(series, size=cells), near_gaps, columns, wanted))
     parts = union_all(stored, filled.withColumns({**by, "_gap_rows": F.lit(1)}))
     means = [F.try_divide(F.sum(column(name)), F.sum("_gap_rows")).alias(name) for name in averaged]
     return filled.filter(only), parts.groupBy(*groups).agg(*means)
@@ -145,10 +146,20 @@ def _with_gap_marks(series: Series, columns: Sequence[str], wanted: Column, alwa
         beside_gap = F.lag(nulls).over(window).bitwiseOR(F.lead(nulls).over(window)).bitwiseAND(F.bitwise_not(nulls))
         needed = F.when(wanted, -1).otherwise(sum(1 << bit for bit, name in enumerate(names) if name in always))
         masks[f"_gap_mask{number}"] = F.coalesce(beside_gap, F.lit(-1)).bitwiseOR(nulls.bitwiseAND(needed))
-    marked = series.rows.withColumns({ROW: _row_number(series), **masks})
+    marked = series.dealt().rows.withColumns({ROW: _row_number(series), **masks})
     return marked.withColumn(NEAR, wanted | F.expr(" or ".join(f"{mask} <> 0" for mask in masks)))
 
 
+def _stored_with_ids(rows: DataFrame, columns: Sequence[str], within: str = "") -> tuple[DataFrame, int]:
+    """The rows, stored with a ``GAP_ID``, and the number of their marked cells. ``within`` leads to the masks."""
+    cells = " + ".join(
+        f"bit_count({within}_gap_mask{number} & {(1 << len(names)) - 1}L)"
+        for number, names in enumerate(batched(columns, FLAGS_PER_MASK))
+    )
+    stored, (count,) = materialize_and_sum(rows.withColumn(GAP_ID, F.monotonically_increasing_id()), F.expr(cells))
+    return stored, count
+
+
 def _patched(
     series: Series,
     near_gaps: DataFrame,
@@ -179,7 +190,7 @@ def _patched(
 
 def _locate_neighbours(series: Series, columns: Sequence[str], counts_rows: bool) -> DataFrame:
     """Find each row's neighbours in its own block, and where it has none there, in the rest of the chain."""
-    rows = series.rows
+    rows = series.dealt().rows
     for side, order in (("before", series.order), ("after", [ROW])):
         frame = _running(series.partition, order, side, "current row")
         nearest = [

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from galeframe.models import fitting
+from galeframe.operators.gaps import interpolate
+from galeframe.operators.series import Series
 from galeframe.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
 from galeframe.plans.features import SensorHistory, attributed
 from galeframe.queries import forecasts, labels, models, sensors, stores
@@ -118,3 +120,13 @@ def test_an_unlimited_match_shuffles_the_readings_once(spark, folder):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         plan = physical_plan(labels.meter_asof_join_unlimited(spark, folder))
     assert len(re.findall(r"FileScan parquet \[[^]]*turbine_id", plan)) == 1
+
+
+def test_long_gaps_in_many_columns_are_dealt_by_their_number_of_cells(spark):
+    names = [f"x{number}" for number in range(6)]
+    ends = (f"if(id div 10 in (0, 19), double(id), null) as {name}" for name in names)
+    rows = spark.range(200).selectExpr("id % 10 as site", "id", *ends)
+    with session_settings(spark, {SORT_ROWS_SETTING: "20"}):
+        filled = interpolate(Series.split(rows, ["site"], ["id"]), names, single_pass=True)
+    assert max(dealt_tasks(physical_plan(filled), "_column"), default=0) >= 200 * 6 / 20
+    assert sorted(tuple(row)[1:] for row in filled.collect()) == [pytest.approx((step,) * 7) for step in range(200)]

@@ -106,6 +106,7 @@ def test_a_training_set_is_the_same_when_its_readings_are_screened(spark, awkwar
         (labels.meter_asof_join, "_bucket"),
         (sensors.backward_forward_fill, "_block"),
         (stores.late_reading_feature_refresh, "plant_name"),
+        (labels.asof_match_coverage, "_bucket"),
     ],
 )
 def test_more_rows_are_sorted_in_more_tasks_with_the_same_result(spark, awkward_dir, stored_plans, job, key):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from galeframe.models import fitting
+from galeframe.models import fitting, scoring
 from galeframe.models.fitting import Models, fit_models
 from galeframe.models.scoring import predict
 from galeframe.models.settings import BoostSettings
@@ -112,3 +112,10 @@ def test_each_key_is_boosted_once_although_nothing_can_be_broadcast(spark, rows,
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "1"}):
         assert fit(rows).trees.count() == 2 * 9
     assert fits.value == 2
+
+
+def test_rows_share_a_number_only_if_all_their_digits_agree_even_beyond_64_bits():
+    distinct = np.vstack([np.full((1, 30), -1), 255 * np.eye(30, dtype=int) - 1])
+    numbers = scoring._row_numbers(list(np.vstack([distinct, distinct]).T))
+    assert list(numbers[:31]) == list(numbers[31:])
+    assert len(set(numbers)) == 31

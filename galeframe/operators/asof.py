@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeframe.functions.names import column, quoted
-from galeframe.functions.times import interval, time_bucket
+from galeframe.functions.times import MICROSECOND, interval, time_bucket
 from galeframe.operators.projection import require_distinct_names, union_all
 from galeframe.operators.skew import key_sizes, lookup_join, measure_keys, salted_join, spread
 
@@ -51,8 +51,7 @@ def asof_join(
     else:
         width = max(bucket_width, tolerance)
         answers = _timeline(events, by, match, width, tolerance).withColumn("_match", _latest_in_bucket(by))
-        answers = answers.filter(F.col("_bucket") == time_bucket("_time", width))
-        answers = answers.filter(F.col("_time") - F.col("_match")[right_on] <= interval(tolerance))
+        answers = answers.filter(F.col("_asked") & (F.col("_time") - F.col("_match")[right_on] <= interval(tolerance)))
     answers = answers.filter("_asked").select(*by, F.col("_time").alias(left_on), "_match.*")
     return salted_join(left, answers, [left_on, *by]).select(*map(column, [*left.columns, *payload]))
 
@@ -115,7 +114,7 @@ def _timeline(
     hot buckets are reduced before the shuffle too, as that sorts them in the tasks that read them, however large.
     """
     bucket, best = ["_bucket", *by], F.max(match).alias("_match")
-    events = events.withColumn("_bucket", time_bucket("_time", width))
+    events = events.withColumn("_bucket", _period(width)["start"])
     size, hot = measure_keys(key_sizes(events, bucket))
     if hot is not None:
         crowded = F.broadcast(hot.sizes.select(*bucket))
@@ -123,12 +122,23 @@ def _timeline(
         reduced = reduced.select("*", "_match.*").select(*map(column, events.columns))
         events = union_all(events.join(crowded, bucket, "left_anti"), reduced)
     if reach:
-        last = F.when(F.col("_asked"), F.col("_bucket")).otherwise(time_bucket(F.col("_time") + interval(reach), width))
-        events = events.withColumn("_bucket", F.explode(F.sequence("_bucket", last)))
+        is_near_end = _period(width, offset=width - reach)["start"] >= F.col("_bucket")
+        events = events.withColumn("_repeated", ~F.col("_asked") & is_near_end)
+        buckets = F.when(F.col("_repeated"), F.array("_bucket", _period(width)["end"])).otherwise(F.array("_bucket"))
+        events = events.withColumn("_bucket", buckets).withColumn("_bucket", F.explode("_bucket")).drop("_repeated")
     dealt = spread(events.repartition(*bucket), bucket, size)
     return dealt.groupBy(*bucket, "_time").agg(best, F.bool_or("_asked").alias("_asked"))
 
 
+def _period(width: timedelta, offset: timedelta = timedelta()) -> Column:
+    """The ``start`` and ``end`` of the period that an event falls in. Periods are counted from 1970 plus ``offset``.
+
+    Spark finds these by integer arithmetic, whereas adding to a time or subtracting from it builds calendar dates.
+    """
+    length, shift = (f"{span // MICROSECOND} microseconds" for span in (width, offset % width))
+    return F.window("_time", length, startTime=shift)
+
+
 def _latest_ever(timeline: DataFrame, by: Sequence[str]) -> DataFrame:
     """A table with one row per bucket hands each bucket the last offer of all earlier ones."""
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

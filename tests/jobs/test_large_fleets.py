@@ -131,3 +131,10 @@ def test_long_gaps_in_many_columns_are_dealt_by_their_number_of_cells(spark):
         filled = interpolate(Series.split(rows, ["site"], ["id"]), names, single_pass=True)
     assert max(dealt_tasks(physical_plan(filled), "_column"), default=0) >= 200 * 6 / 20
     assert sorted(tuple(row)[1:] for row in filled.collect()) == [pytest.approx((step,) * 7) for step in range(200)]
+
+
+def test_readings_reach_their_time_buckets_without_calendar_arithmetic(spark, folder):
+    plan = physical_plan(labels.meter_asof_join(spark, folder))
+    before_shuffle = plan[plan.index("hashpartitioning(_bucket") :]
+    assert "precisetimestampconversion" in before_shuffle
+    assert not re.search(r"(dt|_time)#\d+ [-+] ", before_shuffle)

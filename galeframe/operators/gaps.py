@@ -92,9 +92,10 @@ def interpolate(
     if single_pass:
         marked = materialize(marked)
     near_gaps, cells = _stored_with_ids(marked.filter(NEAR), columns)
-    filled = _patched(replace(series, size=cells), near_gaps, columns, wanted, axis, fill_start)
-    complete = (marked if single_pass else series.rows).filter(~has_gap).select(*map(column, filled.columns))
-    return complete.unionByName(filled) if only is None else filled
+    filled = _patched(replace(series, size=cells), near_gaps, columns, wanted & has_gap, axis, fill_start)
+    every_row = marked if single_pass else series.rows
+    chosen = every_row if only is None else near_gaps.filter(only)
+    return chosen.filter(~has_gap).select(*map(column, filled.columns)).unionByName(filled)
 
 
 def interpolate_with_means(

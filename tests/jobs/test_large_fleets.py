@@ -138,3 +138,9 @@ def test_readings_reach_their_time_buckets_without_calendar_arithmetic(spark, fo
     before_shuffle = plan[plan.index("hashpartitioning(_bucket") :]
     assert "precisetimestampconversion" in before_shuffle
     assert not re.search(r"(dt|_time)#\d+ [-+] ", before_shuffle)
+
+
+def test_importances_unpack_only_the_features_and_gains_of_nodes(spark, folder):
+    shares = models.feature_importance(spark, folder)
+    assert re.search(r"arrays_zip\(feature#\d+, gain#\d+, feature, gain\)", physical_plan(shares))
+    assert sum(row.importance for row in shares.collect()) == pytest.approx(1)

@@ -4,6 +4,7 @@ A ``job`` is a key's row of the catalog: its settings, its number of ``indicator
 whether it ``is_known`` in any example.
 """
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -42,10 +43,16 @@ def drawn_features(job: dict, tree_no: int) -> np.ndarray:
     offered = np.flatnonzero(job["is_known"] + [True] * job["indicators"])
     count = max(1, int(len(offered) * job["colsample_bytree"]))
     drawn = np.zeros(len(job["is_known"]) + job["indicators"], bool)
-    drawn[np.random.default_rng([SEED, tree_no]).permutation(offered)[:count]] = True
+    drawn[offered[_feature_order(len(offered), tree_no)[:count]]] = True
     return drawn
 
 
+@lru_cache(maxsize=4096)
+def _feature_order(features: int, tree_no: int) -> np.ndarray:
+    """The order in which a tree draws its features. All keys with equally many features share it."""
+    return np.random.default_rng([SEED, tree_no]).permutation(features)
+
+
 def drawn_lines(drawn: np.ndarray, job: dict) -> np.ndarray:
     """The lines of a tree's histograms: its ``drawn`` numeric inputs, and the indicator."""
     return np.append(drawn[: len(job["is_known"])], True).nonzero()[0]
@@ -127,5 +134,4 @@ def _penalised(sums: np.ndarray, job: dict) -> tuple[np.ndarray, np.ndarray]:
     """The size of the residuals' sum less the L1 penalty, and the rows plus the L2 penalty."""
     size, rows = np.abs(sums.real), sums.imag + job["reg_lambda"]
     size -= job["reg_alpha"]
-    size[size < 0], rows[rows < 1] = 0, 1
-    return size, rows
+    return np.maximum(size, 0.0, out=size), np.maximum(rows, 1.0, out=rows)

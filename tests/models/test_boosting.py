@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from galeframe.models import boosting
-from galeframe.models.settings import BoostSettings
+from galeframe.models.settings import SEED, BoostSettings
 from galeframe.models.splits import MODULUS, drawn_features, drawn_share
 from galeframe.models.trees import has_stalled
 
@@ -101,3 +101,12 @@ def test_examples_in_finished_leaves_are_not_summed_again(monkeypatch):
     tree, leaf = grow(x[None], np.full(100, -1), 8.0 * (x < 30), np.ones(100, int), settings)
     assert list(tree.value[leaf]) == [8] * 30 + [0] * 70
     assert summed == [2 * 100, 2 * 70]
+
+
+def test_keys_with_equally_many_features_share_one_random_order(monkeypatch):
+    job = {"is_known": [True] * 6 + [False], "indicators": 2, "colsample_bytree": 0.5}
+    expected = np.random.default_rng([SEED, 3]).permutation(np.arange(1, 9))[:4]
+    drawn_features(job, tree_no=3)
+    monkeypatch.delattr(np.random, "default_rng")
+    drawn = drawn_features(job | {"is_known": [False] + [True] * 6}, tree_no=3)
+    assert set(np.flatnonzero(drawn)) == set(expected)

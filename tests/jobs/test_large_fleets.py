@@ -144,3 +144,10 @@ def test_importances_unpack_only_the_features_and_gains_of_nodes(spark, folder):
     shares = models.feature_importance(spark, folder)
     assert re.search(r"arrays_zip\(feature#\d+, gain#\d+, feature, gain\)", physical_plan(shares))
     assert sum(row.importance for row in shares.collect()) == pytest.approx(1)
+
+
+def test_exported_nodes_get_their_indicator_names_without_a_shuffle(spark, folder):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(models.yield_model_tree_export(spark, folder))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan

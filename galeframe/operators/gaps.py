@@ -106,7 +106,8 @@ def interpolate_with_means(
     The means are per chain and value of ``by``. Both results come from one sorted pass, which sums the rows that
     are far from any gap within their partition instead of keeping them.
     """
-    wanted, groups = only | _any_null(averaged), [*series.chain, *by]
+    has_gap = _any_null(columns)
+    wanted, groups = (only & has_gap) | _any_null(averaged), [*series.chain, *by]
     marked = _with_gap_marks(series, columns, only, always=averaged)
     kept_row = F.when(F.col(NEAR), F.struct(*map(column, marked.columns))).alias("_gap_near_row")
     is_complete = ~F.coalesce(wanted, F.lit(False))
@@ -119,7 +120,8 @@ def interpolate_with_means(
     filled = materialize(_patched(replace(series, size=cells), near_gaps, columns, wanted))
     parts = union_all(stored, filled.withColumns({**by, "_gap_rows": F.lit(1)}))
     means = [F.try_divide(F.sum(column(name)), F.sum("_gap_rows")).alias(name) for name in averaged]
-    return filled.filter(only), parts.groupBy(*groups).agg(*means)
+    complete = near_gaps.filter(only & ~has_gap).select(*map(column, filled.columns))
+    return complete.unionByName(filled.filter(only)), parts.groupBy(*groups).agg(*means)
 
 
 def _fill(series: Series, columns: Sequence[str], neighbour: Callable[[str], Column]) -> DataFrame:

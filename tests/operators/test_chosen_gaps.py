@@ -33,3 +33,10 @@ def test_chosen_rows_without_a_gap_are_not_joined(line, patched_rows):
     filled = gaps.interpolate(line, ["x"], only=F.col("id") < 50)
     assert tuples(filled) == [pytest.approx((0, step, step)) for step in range(50)]
     assert patched_rows == [5]
+
+
+def test_chosen_rows_without_a_gap_count_once_in_the_means_and_are_not_joined(line, patched_rows):
+    filled, means = gaps.interpolate_with_means(line, ["x"], F.col("id") < 50, ["x"], {"odd": F.col("id") % 2})
+    assert tuples(filled) == [pytest.approx((0, step, step)) for step in range(50)]
+    assert tuples(means) == [pytest.approx((0, 0, 49)), pytest.approx((0, 1, 50))]
+    assert patched_rows == [10]

@@ -84,16 +84,20 @@ def fit_models(
 
     Features may be null. Two columns of ``rows`` are optional: ``indicator_index`` adds one-hot features, and
     ``is_validation`` marks rows that are only scored. ``settings`` may lack ``max_bins``. With ``patience``, a
-    model stops growing after that many trees without a new lowest validation error.
+    model stops growing after that many trees without a new lowest validation error. Trailing ``keys`` may be
+    absent from ``rows``: models that differ only in these learn from the same examples, which are prepared once.
     """
     keys, inputs = list(keys), [f"x{number}" for number in range(len(features))]
-    examples = materialize(_weighted_examples(rows, keys, dict(zip(inputs, features)), label))
-    catalog = Lookup(_catalog(examples, settings, keys), keys)
+    row_keys = keys[:1] + [key for key in keys[1:] if key in rows.columns]
+    examples = materialize(_weighted_examples(rows, row_keys, dict(zip(inputs, features)), label))
+    catalog = Lookup(_catalog(examples, settings, keys, row_keys), row_keys)
     joined, jobs = catalog.join(examples, "inner"), _jobs(catalog.rows, inputs)
 
     is_large = F.col("is_distributed")
     trees = _fit_in_tasks(joined.filter(~is_large), jobs.filter(~is_large), keys, inputs, patience)
     if not jobs.filter(is_large).isEmpty():
+        if row_keys != keys:
+            examples = Lookup(jobs.filter(is_large).select(*keys).toDF(*keys), row_keys).join(examples, "inner")
         large = _fit_across_cluster(examples, Lookup(jobs.filter(is_large), keys), inputs, patience)
         trees = trees.unionByName(large.select(trees.columns))
     return Models(keys, list(features), catalog.rows, materialize(trees))
@@ -116,10 +120,10 @@ def _weighted_examples(rows: DataFrame, keys: list[str], inputs: dict[str, str],
     )
 
 
-def _catalog(examples: DataFrame, settings: DataFrame, keys: list[str]) -> DataFrame:
+def _catalog(examples: DataFrame, settings: DataFrame, keys: list[str], row_keys: list[str]) -> DataFrame:
     fits, weight = ~F.col(VALIDATES), F.col("weight")
     fit_rows = F.sum(F.when(fits, weight).otherwise(0))
-    sizes = examples.groupBy(*keys).agg(
+    sizes = examples.groupBy(*row_keys).agg(
         fit_rows.alias("fit_rows"),
         (F.sum(weight) - fit_rows).alias("validation_rows"),
         F.count("*").alias("examples"),
@@ -130,7 +134,7 @@ def _catalog(examples: DataFrame, settings: DataFrame, keys: list[str]) -> DataF
     )
     if "max_bins" not in settings.columns:
         settings = settings.withColumn("max_bins", F.lit(BoostSettings.max_bins))
-    return settings.select(*keys, *SETTING_COLUMNS).join(sizes.filter(F.col("fit_rows") > 0), keys)
+    return settings.select(*keys, *SETTING_COLUMNS).join(sizes.filter(F.col("fit_rows") > 0), row_keys)
 
 
 def _with_targets(examples: DataFrame, keys: list[str], inputs: list[str], *kept: ColumnOrName) -> DataFrame:

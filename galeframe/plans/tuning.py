@@ -47,13 +47,11 @@ def search_settings(fleet: Fleet, candidates: Sequence[Mapping[str, float]] = CA
 
     A candidate overrides some of a plant's settings. All plants' candidates are fitted in the same stage.
     """
-    numbers = list(range(1, len(candidates) + 1))
     jobs = [
         fleet.ready.rows.withColumns({name: F.lit(value) for name, value in {**changes, "candidate": number}.items()})
-        for number, changes in zip(numbers, candidates)
+        for number, changes in enumerate(candidates, start=1)
     ]
-    examples = validation_examples(fleet).withColumn("candidate", F.explode(F.lit(numbers)))
-    models = fit_models(examples, union_all(*jobs), [PLANT, "candidate"], fleet.feature_names, ENERGY)
+    models = fit_models(validation_examples(fleet), union_all(*jobs), [PLANT, "candidate"], fleet.feature_names, ENERGY)
     ranking = Window.partitionBy(PLANT).orderBy("validation_rmse", "candidate")
     return materialize(models.summary().withColumn("is_best", F.row_number().over(ranking) == 1))
 

@@ -119,3 +119,17 @@ def test_rows_share_a_number_only_if_all_their_digits_agree_even_beyond_64_bits(
     numbers = scoring._row_numbers(list(np.vstack([distinct, distinct]).T))
     assert list(numbers[:31]) == list(numbers[31:])
     assert len(set(numbers)) == 31
+
+
+@pytest.mark.parametrize("task_rows", ["1000", "100"])
+def test_variants_of_a_key_share_its_examples_and_get_the_trees_of_own_copies(spark, rows, task_rows):
+    # Whole labels add up exactly in any order.
+    small, keys = rows.filter("site = 'small'").withColumn("y", F.round("y")), ["site", "variant"]
+    variants = [replace(SETTINGS, n_estimators=1, max_depth=1, learning_rate=rate) for rate in (0.5, 0.25)]
+    settings = spark.createDataFrame([{"site": "small", "variant": n, **asdict(one)} for n, one in enumerate(variants)])
+    with session_settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        shared = fit_models(small, settings, keys, ["x"], "y")
+    copied = fit_models(small.join(settings.select(*keys).toDF(*keys), "site"), settings, keys, ["x"], "y")
+    found, expected = (one.trees.select(*keys, "tree_no", *Tree._fields) for one in (shared, copied))
+    assert tuples(found, *keys, "tree_no") == tuples(expected, *keys, "tree_no")
+    assert found.count() == 4

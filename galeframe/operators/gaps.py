@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from galeframe.functions.names import column, quoted
@@ -140,19 +140,29 @@ def _any_null(columns: Sequence[str]) -> Column:
 def _with_gap_marks(series: Series, columns: Sequence[str], wanted: Column, always: Sequence[str] = ()) -> DataFrame:
     """Mark the cells that matter, and as ``NEAR`` the rows that have such a cell or are ``wanted``.
 
-    A known cell matters beside a gap, a missing one in a wanted row or in the columns ``always``, and any cell at
-    the end of a block. Columns are tracked as the bits of a mask, so that one lag and one lead serve many of them.
+    A missing cell matters in a wanted row or in the columns ``always``, and any cell at the end of a block. A known
+    one matters beside a gap, unless that is a single cell which does not matter. Columns are tracked as the bits
+    of a mask, so that each lag and lead serves many of them.
     """
-    window, masks = series.window(), {}
+    window, own, masks = series.window(), {}, {}
     for number, names in enumerate(batched(columns, FLAGS_PER_MASK)):
         nulls = F.expr(" + ".join(f"if({quoted(name)} is null, {1 << bit}L, 0L)" for bit, name in enumerate(names)))
-        beside_gap = F.lag(nulls).over(window).bitwiseOR(F.lead(nulls).over(window)).bitwiseAND(F.bitwise_not(nulls))
         needed = F.when(wanted, -1).otherwise(sum(1 << bit for bit, name in enumerate(names) if name in always))
-        masks[f"_gap_mask{number}"] = F.coalesce(beside_gap, F.lit(-1)).bitwiseOR(nulls.bitwiseAND(needed))
-    marked = series.dealt().rows.withColumns({ROW: _row_number(series), **masks})
+        missing, to_fill = f"_gap_missing{number}", f"_gap_to_fill{number}"
+        own |= {missing: nulls, to_fill: nulls.bitwiseAND(needed)}
+        before, after = (_gap_beside(shift, window, missing, to_fill) for shift in (F.lag, F.lead))
+        beside_gap = before.bitwiseOR(after).bitwiseAND(F.bitwise_not(missing))
+        masks[f"_gap_mask{number}"] = F.coalesce(beside_gap, F.lit(-1)).bitwiseOR(F.col(to_fill))
+    marked = series.dealt().rows.withColumns(own).withColumns({ROW: _row_number(series), **masks}).drop(*own)
     return marked.withColumn(NEAR, wanted | F.expr(" or ".join(f"{mask} <> 0" for mask in masks)))
 
 
+def _gap_beside(shift: Callable, window: WindowSpec, missing: str, to_fill: str) -> Column:
+    """The mask of the gaps on one side of a row that may have a cell ``to_fill``; null at the end of a block."""
+    goes_on = shift(missing).over(window).bitwiseAND(shift(missing, 2, -1).over(window))
+    return goes_on.bitwiseOR(shift(to_fill).over(window))
+
+
 def _stored_with_ids(rows: DataFrame, columns: Sequence[str], within: str = "") -> tuple[DataFrame, int]:
     """The rows, stored with a ``GAP_ID``, and the number of their marked cells. ``within`` leads to the masks."""
     cells = " + ".join(

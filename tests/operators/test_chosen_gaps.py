@@ -40,3 +40,16 @@ def test_chosen_rows_without_a_gap_count_once_in_the_means_and_are_not_joined(li
     assert tuples(filled) == [pytest.approx((0, step, step)) for step in range(50)]
     assert tuples(means) == [pytest.approx((0, 0, 49)), pytest.approx((0, 1, 50))]
     assert patched_rows == [10]
+
+
+def test_the_neighbours_of_single_gaps_in_other_rows_are_not_kept(line):
+    marked = gaps._with_gap_marks(line, ["x"], F.col("id") == 24)
+    assert tuples(marked.filter(gaps.NEAR).select("id")) == [(0,), (23,), (24,), (25,), (99,)]
+
+
+def test_chosen_rows_get_the_values_of_a_whole_fill_across_gaps_of_any_length_and_block_ends(spark):
+    holes = (f"if(pmod(hash(id, {n}), 5) < {n}, null, double(id * id)) as x{n}" for n in (1, 3))
+    rows = spark.range(600).selectExpr("id div 200 as site", "id div 7 as unit", "id", *holes)
+    series, only = Series.whole(rows, ["site", "unit"], ["id"], chain=["site"]), F.col("id") % 3 == 0
+    whole = gaps.with_neighbours(series, ["x1", "x3"]).withColumns({x: gaps.interpolated(x) for x in ("x1", "x3")})
+    assert tuples(gaps.interpolate(series, ["x1", "x3"], only=only)) == tuples(whole.filter(only).select(rows.columns))

@@ -4,6 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from galeframe.operators import skew
 from galeframe.operators.ordering import priority_sort, with_position
 from galeframe.operators.skew import (
     BROADCAST_BYTES_SETTING,
@@ -87,3 +88,23 @@ def test_priority_sort_interleaves_equal_ranks_and_puts_unranked_keys_last(spark
 def test_screening_the_facts_of_a_large_lookup_changes_no_result(facts, lookup, tiny_tasks, how):
     wider = lookup.withColumn("key", F.col("key").cast("long"))
     assert tuples(Lookup(wider, ["key"]).join_few(facts, how)) == tuples(facts.join(wider, "key", how))
+
+
+def test_keys_that_share_a_counter_are_hot_only_by_their_own_rows(facts, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "SHARED_COUNTERS", 3)
+    size, hot = skew.measure_rows(facts, ["key"])
+    assert (size, tuples(hot.sizes), hot.largest) == (601, [(0, 400)], 400)
+    assert skew.measure_rows(facts, ["row"]) == (601, None)
+    assert skew.measure_rows(facts.filter("row < 0"), ["key"]) == (0, None)
+
+
+def test_a_salted_join_does_not_keep_a_count_for_each_of_many_keys(spark, monkeypatch):
+    counts, measure_keys = [], skew.measure_keys
+
+    def counted(sizes):
+        counts.append(sizes.count())
+        return measure_keys(sizes)
+
+    monkeypatch.setattr(skew, "measure_keys", counted)
+    assert skew.salted_join(spark.range(100_000), spark.range(10), ["id"], "inner").count() == 10
+    assert max(counts) < 20_000

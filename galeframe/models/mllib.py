@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,8 @@ MISSING = -1e30
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add MLlib's ``features`` column from the numeric ``features``, which may be null."""
-    filled = {f"_input{number}": F.coalesce(column(name), F.lit(MISSING)) for number, name in enumerate(features)}
-    assembler = VectorAssembler(inputCols=list(filled), outputCol="features")
-    return assembler.transform(rows.withColumns(filled)).drop(*filled)
+    filled = (F.coalesce(column(name), F.lit(MISSING)) for name in features)
+    return rows.withColumn("features", array_to_vector(F.array(*filled)))
 
 
 def mllib_booster(settings: BoostSettings) -> GBTRegressor:

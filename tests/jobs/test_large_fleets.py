@@ -2,19 +2,21 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from galeframe.models import fitting
 from galeframe.operators.gaps import interpolate
 from galeframe.operators.series import Series
 from galeframe.operators.skew import BROADCAST_BYTES_SETTING, SORT_ROWS_SETTING
+from galeframe.plans import features
 from galeframe.plans.features import SensorHistory, attributed
 from galeframe.queries import forecasts, labels, models, sensors, stores
 from galeframe.sinks.tables import KeyedTable
-from galeframe.sources.tables import load_readings
+from galeframe.sources.tables import SCHEMAS, load_readings
 from tests.jobs.test_streaming import shuffled_rows
 from tests.support.fleets import numbered, plant, steady_history, write_fleet
-from tests.support.frames import assert_same_rows, physical_plan, session_settings
+from tests.support.frames import assert_same_rows, frame, physical_plan, session_settings, tuples
 
 
 @pytest.fixture(scope="module")
@@ -151,3 +153,40 @@ def test_exported_nodes_get_their_indicator_names_without_a_shuffle(spark, folde
         plan = physical_plan(models.yield_model_tree_export(spark, folder))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_a_pooled_model_slides_no_frame_over_every_reading_and_joins_no_marks_to_them(spark, folder, stored_plans):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "500"}):
+        assert models.fleet_pooled_model(spark, folder).count() > 0
+    (sorted_pass,) = [plan for plan in stored_plans if "FileScan" in plan and "_gap_mask" in plan]
+    assert sorted_pass.count("FileScan") == 1
+    assert not re.search("Window|SortMergeJoin", sorted_pass)
+
+
+def test_the_features_of_wanted_readings_are_those_of_the_whole_history(spark, awkward_dir):
+    history, keys = SensorHistory(load_readings(spark, awkward_dir)), ["row_id", "plant_name"]
+    wanted = history.readings.filter("row_id % 7 = 0").select(*keys)
+    expected = history.features().join(wanted, keys, "left_semi").toArrow()
+    assert_same_rows(history.features(wanted), expected)
+    assert_same_rows(history.features_to_join(wanted).join(wanted, keys, "left_semi"), expected)
+
+
+def test_exact_speed_bounds_need_no_count_of_every_distinct_speed(spark, monkeypatch):
+    draw, sizes, of_tally = np.random.default_rng(1), [], features.percentiles_of_tally
+    speeds = {
+        "usual": draw.weibull(2, 3000) * 8,
+        "halves": draw.integers(0, 60, 150) / 2,
+        "beyond": [-9.0, -0.2, 3.0, 40.0, 999.0],
+        "single": [7.3],
+    }
+    rows = [(name, "WTG01", None, x, None) for name in [*speeds, "mute"] for x in [*speeds.get(name, []), None]]
+
+    def counted(tally, *arguments):
+        sizes.append(tally.count())
+        return of_tally(tally, *arguments)
+
+    monkeypatch.setattr(features, "percentiles_of_tally", counted)
+    history = SensorHistory(frame(spark, SCHEMAS["turbine_readings"], numbered(rows)))
+    expected = {name: pytest.approx(list(np.quantile(own, [0.01, 0.99])), abs=1e-12) for name, own in speeds.items()}
+    assert {name: ends for name, *ends in tuples(history.speed_bounds.rows)} == expected | {"mute": [None, None]}
+    assert sizes[0] < 300
